@@ -87,16 +87,13 @@ def _stack(resources: Mapping[str, DataFrame]) -> DataFrame:
     A row then carries one null per other resource through a shuffle, instead of one per other column.
     """
     slots = _slots(resources)
-    packed = {
-        name: df.selectExpr(
-            PATIENT_ID,
-            f"{text_literal(name)} AS {RESOURCE}",
-            LINE_NO,
-            f"struct({', '.join(map(quoted, _data_columns(df)))}) AS {slots[name]}",
-        )
-        for name, df in resources.items()
-    }
-    return union_all(packed.values()).where(f"{PATIENT_ID} IS NOT NULL")
+
+    def pack(name: str, df: DataFrame) -> DataFrame:
+        # A resource without columns still makes records taller, but an empty struct cannot be stored.
+        row = f"struct({', '.join(map(quoted, _data_columns(df))) or 'true'}) AS {slots[name]}"
+        return df.selectExpr(PATIENT_ID, f"{text_literal(name)} AS {RESOURCE}", LINE_NO, row)
+
+    return union_all(pack(name, df) for name, df in resources.items()).where(f"{PATIENT_ID} IS NOT NULL")
 
 
 def _unpack(zipped: DataFrame, resources: Mapping[str, DataFrame], hot: HotKeys) -> DataFrame:

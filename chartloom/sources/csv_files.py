@@ -20,6 +20,7 @@ from chartloom.sources.storage import child_names
 _DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "timestampFormat": TIMESTAMP_FORMAT,
