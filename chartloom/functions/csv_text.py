@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 _QUOTED = r'"[^"]*+"'
 _RECORD = rf'(?:[^"\r\n]++|{_QUOTED}|\r(?!\n))++'
 _FIELD_AND_COMMA = rf'((?:[^",]++|{_QUOTED})*+),'
-_FILLED_FIELD = rf'(?:[^",\r\n]++|{_QUOTED})++'
 _HEADER_LINE = r"\A\x{feff}?([^\r\n]*)"
 
 
@@ -37,19 +36,9 @@ def split_lines(file_text: Column | str) -> Column:
     return F.regexp_extract_all(file_text, F.lit(_RECORD), 0)
 
 
-def count_lines(file_text: Column | str) -> Column:
-    """The number of elements that :func:`split_lines` gives."""
-    return F.regexp_count(file_text, F.lit(_RECORD)).cast("bigint")
-
-
 def count_records(file_text: Column | str) -> Column:
     """The number of records after the header."""
-    return F.greatest(count_lines(file_text) - 1, F.lit(0))
-
-
-def count_filled_fields(text: Column | str) -> Column:
-    """The number of non-empty fields in CSV text whose empty fields are unquoted, as this module writes."""
-    return F.regexp_count(text, F.lit(_FILLED_FIELD)).cast("bigint")
+    return F.greatest(F.regexp_count(file_text, F.lit(_RECORD)) - 1, F.lit(0)).cast("bigint")
 
 
 def split_fields_sql(record: str) -> str:
@@ -66,7 +55,8 @@ def split_fields(record: str) -> Column:
 
 def quote_field_sql(text: str) -> str:
     """SQL for ``text`` as a CSV field, quoted only where a comma, quote or line break requires it."""
-    return rf"""IF({text} RLIKE r'[",\r\n]', '"' || replace({text}, '"', '""') || '"', {text})"""
+    special = " OR ".join(f"contains({text}, '{character}')" for character in (",", '"', r"\n", r"\r"))
+    return f"""IF({special}, '"' || replace({text}, '"', '""') || '"', {text})"""
 
 
 def join_fields(fields: str) -> Column:

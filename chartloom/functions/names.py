@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from chartloom.errors import InputError
 from chartloom.schema import RESOURCES
 
 # Join keys, which keep their spelling when a file's columns are prefixed.
@@ -33,8 +34,15 @@ _ESCAPED_IN_FOLDER_NAMES = "%/\\\0"
 _RESOURCE_PREFIXES = rf"\A(({'|'.join(RESOURCES)})_)\1*+"
 
 
+def can_be_quoted(name: str) -> bool:
+    """Whether ``name`` is safe in SQL text. Spark expands ``${...}`` to a setting even inside quotes."""
+    return "${" not in name
+
+
 def quoted(name: str) -> str:
-    """``name`` as a Spark SQL identifier, whatever characters it holds."""
+    """``name`` as a Spark SQL identifier."""
+    if not can_be_quoted(name):
+        raise InputError(f"{name!r} cannot be the name of a column or table.")
     return "`" + name.replace("`", "``") + "`"
 
 
@@ -50,7 +58,7 @@ def text_array(texts: Sequence[str]) -> Column:
 
 def bare_name(name: Column, resource: Column | str) -> Column:
     """``name`` without any leading repeats of ``<resource>_``, for a resource that varies by row."""
-    # The back-reference keeps the pattern constant. A resource is a file name, so it holds no slash.
+    # Matching the prefix as a group keeps the pattern constant. A resource is a file name, so it has no slash.
     return F.regexp_replace(F.concat(resource, F.lit("_/"), name), r"\A([^/]*)/\1*+", "")
 
 

@@ -50,7 +50,7 @@ def format_sql(value: str, data_type: str) -> str:
         return text
     # Spark switches to an exponent outside 0.001 to 10,000,000; going through a decimal avoids it.
     decimal = f"TRY_CAST({value} AS DECIMAL(38, 20))"
-    plain = rf"regexp_replace(trim(to_char({decimal}, 'MI{'9' * 17}0D{'9' * 20}')), r'(?<=[0-9])0+\z', '')"
+    plain = f"format_number({decimal}, '0.0{'#' * 19}')"
     return f"""CASE WHEN {value} = 0 OR abs({value}) >= 1e-3 AND abs({value}) < 1e7 THEN {text}
         WHEN {decimal} = {value} THEN {plain} WHEN NOT isnan({value}) THEN {text} END"""
 

@@ -16,7 +16,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce and
     Beyond" (2014). Edges never grow in number, and even a long chain takes a logarithmic number of steps.
     """
-    edges = edges.where("source != target").selectExpr("greatest(source, target) AS high", "least(source, target) AS low")
+    edges = edges.where("source != target").selectExpr(
+        "greatest(source, target) AS high", "least(source, target) AS low"
+    )
     edges = materialize(edges.distinct())
     while True:
         unsettled, widest = _inspect(edges)
@@ -32,7 +34,9 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 
 def _inspect(edges: DataFrame) -> tuple[bool, int]:
     """Whether some node is neither a root nor a leaf of one, and the largest number of neighbours."""
-    nodes = _both_ways(edges).groupBy("node").agg(F.expr("count(*) AS degree"), F.expr("any(neighbour < node) AS below"))
+    nodes = (
+        _both_ways(edges).groupBy("node").agg(F.expr("count(*) AS degree"), F.expr("any(neighbour < node) AS below"))
+    )
     return tuple(nodes.selectExpr("any(below AND degree > 1)", "max(degree)").first())
 
 

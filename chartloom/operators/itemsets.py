@@ -133,7 +133,9 @@ def _overlaps_of_large_sets(sets: DataFrame, min_similarity: float) -> DataFrame
     Uses the length and prefix filters of Bayardo et al., "Scaling Up All Pairs Similarity Search" (2007): similar
     sets are of similar size, and share one of their rarest items.
     """
-    holdings = sets.where(f"size >= {min_similarity}D * {MAX_ENUMERATED_SIZE}").select("set", F.explode("items").alias("item"))
+    holdings = sets.where(
+        f"size >= {min_similarity}D * {MAX_ENUMERATED_SIZE}"
+    ).select("set", F.explode("items").alias("item"))
     rarest = f"slice(items, 1, size(items) - CAST({min_similarity}D * size(items) AS INT) + 1)"
     prefixes = materialize(
         lookup_join(holdings, holdings.groupBy("item").count(), ["item"], spread_by=["set"])
@@ -141,7 +143,9 @@ def _overlaps_of_large_sets(sets: DataFrame, min_similarity: float) -> DataFrame
         .agg(F.expr("sort_array(collect_list((count, item))).item AS items"))
         .selectExpr("set", "items", f"explode({rarest}) AS item")
     )
-    large = prefixes.where(f"size(items) > {MAX_ENUMERATED_SIZE}").selectExpr("item", "set AS other", "items AS other_items")
+    large = prefixes.where(f"size(items) > {MAX_ENUMERATED_SIZE}").selectExpr(
+        "item", "set AS other", "items AS other_items"
+    )
     return (
         lookup_join(prefixes, large, ["item"], spread_by=["set"])
         .where("size(items) < size(other_items) OR size(items) = size(other_items) AND set < other")

@@ -37,20 +37,23 @@ def for_patient(df: DataFrame, patient_id: str | None) -> DataFrame:
 
 def merge_records(
     resources: Mapping[str, DataFrame],
-    patients: DataFrame | None = None,
+    listed: DataFrame | None = None,
     after: DataFrame | None = None,
     hot: HotKeys | None = None,
 ) -> DataFrame:
     """Merge tables that have ``patient_id`` and ``line_no`` into one row per ``patient_id`` and ``pos``.
 
-    Only patients in ``patients``, by default the resource of that name, are kept. Every other column is carried
-    over, so select only what is needed. Where resources share a column name, a patient gets the column of the
-    alphabetically first resource in which that patient has rows. Given the manifest of rows merged earlier as
+    Every other column is carried over, so select only what is needed. Where resources share a column name, a
+    patient gets the column of the alphabetically first resource in which that patient has rows.
+
+    ``listed`` has one row per patient to keep, and its other columns are repeated on that patient's merged rows;
+    by default it is the cohort of the resource ``patients``. Given the manifest of rows merged earlier as
     ``after``, each resource continues below those rows.
     """
-    listed = cohort(_patient_list(resources) if patients is None else patients)
+    listed = _default_cohort(resources) if listed is None else listed
+    carried = [column for column in listed.columns if column != PATIENT_ID]
     if after is not None:
-        listed = listed.join(after.select(PATIENT_ID, "resource_rows"), PATIENT_ID, "left")
+        listed = listed.join(after.selectExpr(PATIENT_ID, "resource_rows AS _rows_before"), PATIENT_ID, "left")
     stacked = _stack(resources)
     hot = find_hot_keys(stacked, [PATIENT_ID]) if hot is None else hot
     ordinary, crowded = hot.split(stacked)
@@ -58,9 +61,9 @@ def merge_records(
     def zip_rows(rows: DataFrame, hot_among_them: HotKeys) -> DataFrame:
         numbered = number_rows(rows, [PATIENT_ID, RESOURCE], [LINE_NO], POS, hot_among_them)
         if after is not None:
-            numbered = numbered.withColumn(POS, F.expr(f"{POS} + coalesce(resource_rows[{RESOURCE}], 0)"))
-        slots = (F.expr(f"any_value({slot}, true) AS {slot}") for slot in _slots(resources).values())
-        return numbered.groupBy(PATIENT_ID, POS).agg(*slots)
+            numbered = numbered.withColumn(POS, F.expr(f"{POS} + coalesce(_rows_before[{RESOURCE}], 0)"))
+        values = (F.expr(f"any_value({c}, true) AS {c}") for c in (*carried, *_slots(resources).values()))
+        return numbered.groupBy(PATIENT_ID, POS).agg(*values)
 
     # Partitioning by patient alone lets the cohort join, the numbering and the grouping share one shuffle.
     merged = zip_rows(ordinary.repartition(PATIENT_ID).join(listed, PATIENT_ID), NO_HOT_KEYS)
@@ -68,17 +71,17 @@ def merge_records(
         # The broadcast holds one row for each hot key, and hot keys are bounded in number.
         crowded = crowded.join(F.broadcast(listed.where(hot.matches())), PATIENT_ID)
         merged = merged.unionByName(zip_rows(crowded, hot))
-    return _unpack(merged, resources, hot)
+    return _unpack(merged, resources, carried, hot)
 
 
-def resource_manifest(resources: Mapping[str, DataFrame], patients: DataFrame | None = None) -> DataFrame:
+def resource_manifest(resources: Mapping[str, DataFrame], listed: DataFrame | None = None) -> DataFrame:
     """Per listed patient, ``resource_rows``, the rows of each resource held, and the merged ``columns`` in use."""
-    listed = cohort(_patient_list(resources) if patients is None else patients)
     columns_of = F.map_from_arrays(
         text_array(list(resources)), F.array(*(text_array(_data_columns(df)) for df in resources.values()))
     )
     columns = F.array_distinct(F.flatten(F.transform(F.map_keys("resource_rows"), lambda name: columns_of[name])))
-    return _count_resource_rows(resources).join(listed, PATIENT_ID).withColumn("columns", columns)
+    held = _count_resource_rows(resources).join(_default_cohort(resources) if listed is None else listed, PATIENT_ID)
+    return held.withColumn("columns", columns)
 
 
 def _stack(resources: Mapping[str, DataFrame]) -> DataFrame:
@@ -96,14 +99,15 @@ def _stack(resources: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(pack(name, df) for name, df in resources.items()).where(f"{PATIENT_ID} IS NOT NULL")
 
 
-def _unpack(zipped: DataFrame, resources: Mapping[str, DataFrame], hot: HotKeys) -> DataFrame:
+def _unpack(zipped: DataFrame, resources: Mapping[str, DataFrame], carried: list[str], hot: HotKeys) -> DataFrame:
     cells: dict[str, dict[str, str]] = {}
     for name, slot in _slots(resources).items():
         for column in _data_columns(resources[name]):
             cells.setdefault(column, {})[name] = f"{slot}.{quoted(column)}"
     if any(len(sources) > 1 for sources in cells.values()):
         zipped = lookup_join(zipped, _count_resource_rows(resources), [PATIENT_ID], spread_by=[POS], hot=hot)
-    return zipped.selectExpr(PATIENT_ID, POS, *(f"{_leftmost(s)} AS {quoted(c)}" for c, s in cells.items()))
+    columns = (f"{_leftmost(sources)} AS {quoted(name)}" for name, sources in cells.items())
+    return zipped.selectExpr(PATIENT_ID, POS, *carried, *columns)
 
 
 def _leftmost(sources: Mapping[str, str]) -> str:
@@ -119,10 +123,10 @@ def _count_resource_rows(resources: Mapping[str, DataFrame]) -> DataFrame:
     return keys.groupBy(PATIENT_ID, RESOURCE).count().groupBy(PATIENT_ID).agg(by_name)
 
 
-def _patient_list(resources: Mapping[str, DataFrame]) -> DataFrame:
+def _default_cohort(resources: Mapping[str, DataFrame]) -> DataFrame:
     if "patients" not in resources:
         raise InputError("There is no patients table to say who is in the cohort.")
-    return resources["patients"]
+    return cohort(resources["patients"])
 
 
 def _slots(resources: Mapping[str, DataFrame]) -> dict[str, str]:

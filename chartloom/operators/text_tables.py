@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartloom.functions.csv_text import split_fields, split_fields_sql, split_lines
-from chartloom.functions.names import quoted, text_array
+from chartloom.functions.names import can_be_quoted, quoted, text_array
 from chartloom.functions.sql_text import EMPTY, TEXT, type_rank_sql
 from chartloom.functions.values import parse_sql
 from chartloom.operators.columns import compute_once
@@ -58,12 +58,12 @@ class TableLayout:
     def covering(cls, declared: Sequence[Field], extra: Iterable[str], reserved: Iterable[str]) -> TableLayout:
         """The declared fields, a text column for each ``extra`` header name, and a map for anything else.
 
-        Spark ignores case in column names, so a name that is already taken in that sense stays in the map.
+        Spark ignores case in column names, so a name that is taken in that sense, or unsafe, stays in the map.
         """
         fields = list(declared)
         taken = {name.lower() for name in (*reserved, *(f.name for f in declared), *_RECORD_COLUMNS)}
         for name in extra:
-            if name.lower() not in taken:
+            if name.lower() not in taken and can_be_quoted(name):
                 taken.add(name.lower())
                 fields.append(Field(name, "string", name))
         return cls(tuple(fields), keep_others=True)

@@ -38,7 +38,9 @@ def file_manifest(files: DataFrame) -> DataFrame:
 def merged_table(files: DataFrame, layout: TableLayout) -> DataFrame:
     """The records of all merged files, as ``patient_id``, ``pos`` and the columns of ``layout``."""
     records = read_records(files, layout, [PATIENT_ID])
-    return records.selectExpr(PATIENT_ID, f"{RECORD_NO} - 1 AS {POS}", f"* EXCEPT ({PATIENT_ID}, {RECORD_NO}, raw, ragged)")
+    return records.selectExpr(
+        PATIENT_ID, f"{RECORD_NO} - 1 AS {POS}", f"* EXCEPT ({PATIENT_ID}, {RECORD_NO}, raw, ragged)"
+    )
 
 
 def merged_text(files: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -107,7 +109,10 @@ def unmerge_patient_files(spark: SparkSession, data_dir: str, output_dir: str |
     last_filled = (F.expr(f"max({POS}) FILTER (WHERE _filled.{r} > 0) AS {r}") for r in RESOURCES)
     ends, hot = run_together(
         spark,
-        [lambda: materialize(merged.groupBy(PATIENT_ID).agg(*last_filled)), lambda: find_hot_keys(merged, [PATIENT_ID])],
+        [
+            lambda: materialize(merged.groupBy(PATIENT_ID).agg(*last_filled)),
+            lambda: find_hot_keys(merged, [PATIENT_ID]),
+        ],
     )
     return union_all(run_together(spark, [partial(_recover, r, merged, ends, hot, output) for r in RESOURCES]))
 
@@ -131,7 +136,9 @@ def _recover(resource: str, merged: DataFrame, ends: DataFrame, hot: HotKeys, ou
     bare = {column: column.removeprefix(prefix) for column in merged.columns if column.startswith(prefix)}
     renamed = (f"{quoted(old)} AS {quoted(new)}" for old, new in bare.items())
     own = merged.selectExpr(PATIENT_ID, POS, *renamed, f"{_own_others_sql(resource)} AS {OTHER_FIELDS}")
-    bounded = lookup_join(own, ends.selectExpr(PATIENT_ID, f"{resource} AS _end"), [PATIENT_ID], spread_by=[POS], hot=hot)
+    bounded = lookup_join(
+        own, ends.selectExpr(PATIENT_ID, f"{resource} AS _end"), [PATIENT_ID], spread_by=[POS], hot=hot
+    )
     stored = write_table(bounded.where(f"{POS} <= _end").drop("_end"), f"{output}/{resource}")
 
     counted = stored.withColumn("_filled", F.expr(_filled_count_sql(list(bare.values()), OTHER_FIELDS)))

@@ -47,7 +47,11 @@ def column_type_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, per column, the files in which it looks empty, integer, real or text, and pick one type for all."""
     classes = {"empty_files": EMPTY, "integer_files": INTEGER, "real_files": REAL, "text_files": TEXT}
     counts = (F.expr(f"count_if(rank = {rank}) AS {name}") for name, rank in classes.items())
-    return _column_ranks(spark, data_dir).groupBy("column_name").agg(*counts, type_name(F.max("rank")).alias("common_type"))
+    return (
+        _column_ranks(spark, data_dir)
+        .groupBy("column_name")
+        .agg(*counts, type_name(F.max("rank")).alias("common_type"))
+    )
 
 
 def sql_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,8 +61,8 @@ def sql_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     files = _exported_files(spark, data_dir)
     files = compute_once(files, "folded", F.transform("names", lambda name: ascii_lower(sql_column_name(name))))
-    repeated = """IF(size(array_distinct(folded)) < size(folded),
-        zip_with(names, folded, (name, own) -> (name AS source_name, size(filter(folded, f -> f = own)) AS uses)), NULL)"""
+    repeated = """IF(size(array_distinct(folded)) = size(folded), NULL,
+        zip_with(names, folded, (name, own) -> (name AS source_name, size(filter(folded, f -> f = own)) AS uses)))"""
     files = materialize(files.select(PATIENT_ID, F.expr(f"{repeated} AS columns")))
 
     columns = files.select(PATIENT_ID, F.inline("columns")).where("uses > 1").select(
@@ -68,7 +72,9 @@ def sql_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
         sql_column_name(F.col("source_name")).alias("sql_name"),
         F.expr("CAST(uses AS BIGINT) AS group_size"),
     )
-    tables = files.select(PATIENT_ID, table_name(PATIENT_ID).alias("sql_name")).withColumn("folded", ascii_lower("sql_name"))
+    tables = files.select(
+        PATIENT_ID, table_name(PATIENT_ID).alias("sql_name")
+    ).withColumn("folded", ascii_lower("sql_name"))
     shared = tables.groupBy("folded").count().where("count > 1")
     return lookup_join(tables, shared, ["folded"], spread_by=[PATIENT_ID]).selectExpr(
         PATIENT_ID, "'table' AS kind", f"{PATIENT_ID} AS source_name", "sql_name", "count AS group_size"

@@ -69,7 +69,8 @@ def backup_drift_check(spark: SparkSession, data_dir: str) -> DataFrame:
         renamed = (f"{column} AS {label}_{column}" for column in ("header", "names", "file_text"))
         return merged_files(archive, file_name).selectExpr(PATIENT_ID, *renamed)
 
-    folders = side(MERGED_FILE, "current").join(side(BACKUP_FILE, "backup"), PATIENT_ID)
+    # File texts are far larger in memory than on disk, so their stored size must not invite a broadcast.
+    folders = side(MERGED_FILE, "current").join(side(BACKUP_FILE, "backup").hint("merge"), PATIENT_ID)
     places = """transform(array_intersect(current_names, backup_names), name -> (
         CAST(array_position(current_names, name) AS INT) - 1 AS current,
         CAST(array_position(backup_names, name) AS INT) - 1 AS backup))"""

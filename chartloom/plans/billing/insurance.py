@@ -34,7 +34,11 @@ def charges_by_payer(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         aggregate_covering(materialize(charges), periods, ["patient"], newest)
         .groupBy(F.expr("coalesce(cover.payer, 'uncovered') AS payer"), "calendar_year")
-        .agg(F.count("*").alias("charges"), F.count_distinct("patient").alias("patients"), total("amount").alias("charged"))
+        .agg(
+            F.count("*").alias("charges"),
+            F.count_distinct("patient").alias("patients"),
+            total("amount").alias("charged"),
+        )
     )
 
 

@@ -20,7 +20,7 @@ CHARGED_SQL = "IF(txn_type = 'CHARGE', amount, NULL)"
 
 
 def counted_transactions(ledger: DataFrame, *columns: str) -> DataFrame:
-    """``line_no`` and ``columns`` of each transaction as first sent. Rows without an id cannot repeat, and all count."""
+    """``line_no`` and ``columns`` of each transaction as first sent. Rows without an id all count."""
     told_apart = ledger.withColumn("unidentified", F.expr(f"IF(id IS NULL, {LINE_NO}, NULL)"))
     return first_per_key(told_apart, ["id", "unidentified"], [LINE_NO, *columns]).drop("id", "unidentified")
 
@@ -57,7 +57,9 @@ def claim_balances(spark: SparkSession, data_dir: str, day: date = date(2026, 1,
 def patient_running_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each patient's statement: transactions in time order, with the balance after each."""
     ledger = read_table(spark, data_dir, "claims_transactions")
-    transactions = counted_transactions(ledger, "patientid", "fromdate", "txn_type", "amount", "payments", "adjustments")
+    transactions = counted_transactions(
+        ledger, "patientid", "fromdate", "txn_type", "amount", "payments", "adjustments"
+    )
     change = money(money(F.expr(CHARGED_SQL)) - money("payments") - money("adjustments"))
     statement = scan_in_order(
         transactions.dropna(subset="patientid").select(LINE_NO, "patientid", "fromdate", change.alias("net_change")),
@@ -66,7 +68,9 @@ def patient_running_balance(spark: SparkSession, data_dir: str) -> DataFrame:
         {"entry_no": running_sum(F.lit(1)), "balance": running_sum(F.col("net_change"))},
         hot=find_hot_keys(ledger, ["patientid"]),
     )
-    return statement.select(LINE_NO, "patientid", "entry_no", "fromdate", "net_change", money("balance").alias("balance"))
+    return statement.select(
+        LINE_NO, "patientid", "entry_no", "fromdate", "net_change", money("balance").alias("balance")
+    )
 
 
 def transfer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,10 +52,14 @@ def with_next_stay(stays: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     Admissions and discharges are swept backwards in time, so a discharge sees the nearest later admission
     without being paired with every stay of its patient.
     """
-    events = stays.selectExpr("*", "stack(2, start_time, true, stop_time, false) AS (time, admitted)").dropna(subset="time")
+    events = stays.selectExpr(
+        "*", "stack(2, start_time, true, stop_time, false) AS (time, admitted)"
+    ).dropna(subset="time")
     admission = F.when(F.col("admitted"), F.struct("start_time", "encounter_id"))
     order = [F.desc("time"), "admitted", "encounter_id"]
-    discharges = scan_in_order(events, ["patient"], order, {"next": running_min(admission)}, hot=hot).where("NOT admitted")
+    discharges = scan_in_order(
+        events, ["patient"], order, {"next": running_min(admission)}, hot=hot
+    ).where("NOT admitted")
     gap = seconds_between("stop_time", "next.start_time")
     return discharges.select(
         *stays.columns,
@@ -98,7 +102,13 @@ def daily_inpatient_census(
     )
     days = Window.partitionBy("organization").orderBy("day")
     levels = by_day.withColumns(
-        {"stays": F.sum("stays").over(days), "patients": F.sum("patients").over(days), "until": F.lead("day").over(days)}
+        {
+            "stays": F.sum("stays").over(days),
+            "patients": F.sum("patients").over(days),
+            "until": F.lead("day").over(days),
+        }
     )
     nights = levels.where("stays > 0").withColumn("day", F.expr("explode(sequence(day, until - 1))"))
-    return nights.selectExpr("organization", "date_from_unix_date(CAST(day AS INT)) AS census_date", "stays", "patients")
+    return nights.selectExpr(
+        "organization", "date_from_unix_date(CAST(day AS INT)) AS census_date", "stays", "patients"
+    )

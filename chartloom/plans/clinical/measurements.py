@@ -36,7 +36,9 @@ YEAR_SECONDS = 365.25 * DAY_SECONDS
 def vitals_per_encounter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each visit one row with its last reading of every vital sign, in metric units, and the BMI."""
     codes = [code for code, _ in VITAL_SIGNS.values()]
-    observations = read_table(spark, data_dir, "observations").where(F.col("code").isin(codes)).dropna(subset="encounter")
+    observations = (
+        read_table(spark, data_dir, "observations").where(F.col("code").isin(codes)).dropna(subset="encounter")
+    )
     accepted = (
         F.when((F.col("code") == code) & (F.col("units").isin(*units) if units else F.lit(True)), sign)
         for sign, (code, units) in VITAL_SIGNS.items()
@@ -54,7 +56,11 @@ def observation_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     The median is exact. It is read off the running count of distinct values, so no task holds a measure's values.
     """
     # As a struct, a measure without units still joins to itself.
-    rows = read_table(spark, data_dir, "observations").dropna(subset="code").withColumn("measure", F.struct("code", "units"))
+    rows = (
+        read_table(spark, data_dir, "observations")
+        .dropna(subset="code")
+        .withColumn("measure", F.struct("code", "units"))
+    )
     values = materialize(rows.groupBy("measure", parsed("obs_value", "double").alias("value")).count())
     counts = values.groupBy("measure").agg(
         F.expr("sum(IF(value IS NULL, 0, count)) AS numeric_rows"),
@@ -85,7 +91,9 @@ def observation_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 def observation_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a straight line to each patient's readings of a measure, given three or more that span a year."""
     keys = ["patient", "code", "units"]
-    readings = numeric_readings(read_table(spark, data_dir, "observations").dropna(subset=keys).where(is_dated("obs_time")))
+    readings = numeric_readings(
+        read_table(spark, data_dir, "observations").dropna(subset=keys).where(is_dated("obs_time"))
+    )
     reading = F.struct("obs_time", LINE_NO, "value")
     series = readings.groupBy(*keys).agg(
         F.count("*").alias("readings"),

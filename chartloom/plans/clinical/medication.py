@@ -54,7 +54,9 @@ def allergy_medication_conflicts(spark: SparkSession, data_dir: str) -> DataFram
 def medication_eras(spark: SparkSession, data_dir: str, max_gap_days: int = 30) -> DataFrame:
     """Join each patient's prescriptions of a drug into periods of treatment, bridging short pauses."""
     periods = _prescription_periods(spark, data_dir).where("start <= end")
-    eras = merge_intervals(periods, PATIENT_DRUG, max_gap_days * DAY_SECONDS * 10**6, [F.count("*").alias("prescriptions")])
+    eras = merge_intervals(
+        periods, PATIENT_DRUG, max_gap_days * DAY_SECONDS * 10**6, [F.count("*").alias("prescriptions")]
+    )
     return eras.selectExpr(
         *PATIENT_DRUG,
         "timestamp_micros(start) AS era_start",

@@ -2,7 +2,8 @@ WITH events(resource, patient_id, line_no, event_time, code, description) AS (
     SELECT 'allergies', patient, line_no, start_date::TIMESTAMPTZ, code, description FROM ehr_allergies
     UNION ALL SELECT 'conditions', patient, line_no, start_date::TIMESTAMPTZ, code, description FROM ehr_conditions
     UNION ALL SELECT 'encounters', patient, line_no, start_time::TIMESTAMPTZ, code, description FROM ehr_encounters
-    UNION ALL SELECT 'immunizations', patient, line_no, given_time::TIMESTAMPTZ, code, description FROM ehr_immunizations
+    UNION ALL SELECT 'immunizations', patient, line_no, given_time::TIMESTAMPTZ, code, description
+              FROM ehr_immunizations
     UNION ALL SELECT 'medications', patient, line_no, start_time::TIMESTAMPTZ, code, description FROM ehr_medications
     UNION ALL SELECT 'observations', patient, line_no, obs_time::TIMESTAMPTZ, code, description FROM ehr_observations
     UNION ALL SELECT 'procedures', patient, line_no, start_time::TIMESTAMPTZ, code, description FROM ehr_procedures

@@ -52,7 +52,7 @@ def answer_doctor_prompt(spark: SparkSession, data_dir: str, prompt: str = EXAMP
     the treatments given for it are always included. Returns one row per patient, resource, item and reason.
     """
     words = list(dict.fromkeys(_words(prompt)))
-    patients, naming = _patients_asked_about(spark, data_dir, words)
+    patients, naming = _patients_asked_about(spark, data_dir, prompt)
     asked = {resource for resource, cues in RESOURCE_WORDS.items() if set(cues.split()) & set(words)}
     ignored = FILLER_WORDS.union(naming, *(cues.split() for cues in RESOURCE_WORDS.values()))
     topic = [word for word in words if word not in ignored]
@@ -93,26 +93,30 @@ def _words_in(text: Column | str) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), 0)
 
 
-def _patients_asked_about(spark: SparkSession, data_dir: str, words: list[str]) -> tuple[DataFrame, list[str]]:
+def _patients_asked_about(spark: SparkSession, data_dir: str, prompt: str) -> tuple[DataFrame, list[str]]:
     """The patients that the question names, or all if it names none, and the words used to name them."""
 
-    def if_all_asked(*texts: str) -> Column:
-        own = _words_in(F.concat_ws(" ", *texts))
-        complete = F.expr(" AND ".join(f"trim({text}) != ''" for text in texts))
-        return F.when(complete & (F.size(own) > 0) & (F.size(F.array_except(own, text_array(words))) == 0), own)
+    def spelled_out(name: str) -> Column:
+        phrase = F.concat(F.lit(" "), F.array_join(_words_in(name), " "), F.lit(" "))
+        # The plain test is cheap and rules out nearly everyone; the second one insists on whole words.
+        in_text = F.contains(F.lit(" ".join(prompt.lower().split())), F.lower(name))
+        return F.when(in_text & F.contains(F.lit(f" {' '.join(_words(prompt))} "), phrase), F.col(name))
 
     patients = registered_patients(spark, data_dir, "first_name", "last_name")
-    naming = F.coalesce(if_all_asked(PATIENT_ID, "first_name", "last_name"), if_all_asked(PATIENT_ID), if_all_asked("first_name", "last_name"))
-    named = patients.withColumn("naming", naming).dropna(subset="naming")
+    patients = patients.withColumn("full_name", F.expr("first_name || ' ' || last_name"))
+    named = patients.withColumn("naming", F.concat_ws(" ", spelled_out(PATIENT_ID), spelled_out("full_name")))
+    named = named.where("naming != ''")
     # These are words of the question, so there are only a few.
-    used = [row[0] for row in named.select(F.explode("naming")).distinct().collect()]
-    return (named.drop("naming") if used else patients), used
+    used = [row[0] for row in named.select(F.explode(_words_in("naming"))).distinct().collect()]
+    return (named if used else patients), used
 
 
 def _citable_columns(resource: Resource) -> list[str]:
     columns = {field.name for field in resource.fields}
     item = {"claims_transactions": "notes", "payer_transitions": "'cover by payer ' || payer"}
-    detail = {"allergies": "lower(severity1) || ' reaction'", "observations": "'value ' || concat_ws(' ', obs_value, units)"}
+    detail = {
+        "allergies": "lower(severity1) || ' reaction'", "observations": "'value ' || concat_ws(' ', obs_value, units)"
+    }
     return [
         f"{item.get(resource.name, 'description')} AS item",
         f"{'reasondescription' if 'reasondescription' in columns else 'string(NULL)'} AS reason",

@@ -60,7 +60,9 @@ class DeliveredRecords:
         if last == 0:
             return rows
         newest = self.finished.read().groupBy("batch").agg(F.max("load_no").alias("load_no"))
-        return lookup_join(rows, newest, ["batch", "load_no"], spread_by=[c for c in (PATIENT_ID, POS) if c in rows.columns])
+        return lookup_join(
+            rows, newest, ["batch", "load_no"], spread_by=[c for c in (PATIENT_ID, POS) if c in rows.columns]
+        )
 
     def _run(self, log: DataFrame, load_no: int) -> None:
         files = self.files.read_version(load_no)
@@ -69,7 +71,10 @@ class DeliveredRecords:
         manifest = self.manifest.read_version(load_no)
         run_together(
             self.spark,
-            [lambda: self._write_scripts(manifest, load_no), lambda: self.problems.append(_problems(files, manifest), load_no)],
+            [
+                lambda: self._write_scripts(manifest, load_no),
+                lambda: self.problems.append(_problems(files, manifest), load_no),
+            ],
         )
         self.finished.append(files.select("batch", F.lit(load_no).alias("load_no")).distinct(), load_no)
 
@@ -99,7 +104,9 @@ class DeliveredRecords:
         ragged = parsed.where("raw IS NOT NULL").selectExpr("path", RECORD_NO, "'ragged' AS reason", "raw")
         additions = {
             self.records: merged.select(*BATCH_PATIENT, POS, filled_cells("names", "fields").alias("cells"), load),
-            self.manifest: layouts.select(*BATCH_PATIENT, F.expr("slices AS resources"), F.expr("names AS columns"), load),
+            self.manifest: layouts.select(
+                *BATCH_PATIENT, F.expr("slices AS resources"), F.expr("names AS columns"), load
+            ),
             self.quarantine: ragged,
         }
         run_together(self.spark, [lambda table=table: table.append(additions[table], load_no) for table in additions])
@@ -108,8 +115,7 @@ class DeliveredRecords:
         path = f"{self.folder}/scripts/load_no={load_no}"
         if not is_complete(self.spark, path):
             statements = record_statements(self.records.read_version(load_no), manifest, BATCH_PATIENT)
-            in_order = statements.sortWithinPartitions(*BATCH_PATIENT, "stmt_no").select("batch", "statement")
-            in_order.write.mode("overwrite").partitionBy("batch").text(path)
+            statements.select("batch", "statement").write.mode("overwrite").partitionBy("batch").text(path)
 
 
 def _problems(files: DataFrame, manifest: DataFrame) -> DataFrame:

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartloom.functions.csv_text import count_records, header_names, with_header
+from chartloom.functions.csv_text import header_names, with_header
 from chartloom.functions.names import ID_FIRST_KEY_NAMES, first_present, prefixed_name
 from chartloom.schema import PATIENT_ID, RESOURCE
 from chartloom.sources.file_logs import keyed_records, read_delivery_log, resource_files, resource_headers
-from chartloom.sources.named_files import read_parts, write_whole_files
+from chartloom.sources.named_files import measure_files, write_whole_files
 from chartloom.sources.storage import output_folder
 
 
@@ -24,9 +24,7 @@ def prefix_resource_files(spark: SparkSession, data_dir: str, output_dir: str |
     log = read_delivery_log(spark, data_dir)
     new_names = F.transform("header", lambda name: prefixed_name(name, RESOURCE))
     parts = write_whole_files(resource_files(log).withColumn("file_text", with_header("file_text", new_names)), root)
-    written = read_parts(parts, root).select(
-        "path", header_names("file_text").alias("new_name"), count_records("file_text").alias("records")
-    )
+    written = measure_files(parts, root).select("path", header_names("header").alias("new_name"), "records")
     both = written.join(resource_headers(log).selectExpr("path", "header AS old_name"), "path")
     columns = both.selectExpr("path", "records", "posexplode(arrays_zip(old_name, new_name))")
     return columns.selectExpr("path", "pos + 1 AS column_no", "col.*", "records")

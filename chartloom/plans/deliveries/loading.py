@@ -46,12 +46,16 @@ def load_resource_catalog(spark: SparkSession, data_dir: str, output_dir: str |
 
     def quarantine() -> DataFrame:
         records = _with_reason(explode_records(files, [RESOURCE, "source_path", "typed"]))
-        rejected = records.where("reason IS NOT NULL").select(RESOURCE, "source_path", RECORD_NO, "reason", "misfit", "raw")
+        rejected = records.where("reason IS NOT NULL").select(
+            RESOURCE, "source_path", RECORD_NO, "reason", "misfit", "raw"
+        )
         return write_table(rejected, f"{output}/quarantine").selectExpr(RESOURCE, "reason AS counted_as")
 
     loads = [partial(_load_table, files, resource, layout, output) for resource, layout in _layouts(files).items()]
     headed = files.where("size(names) > 0").selectExpr(RESOURCE, "'files' AS counted_as")
-    counts = (F.expr(f"count_if(counted_as = '{name}') AS {name}") for name in ("files", "loaded", "ragged", "mistyped"))
+    counts = (
+        F.expr(f"count_if(counted_as = '{name}') AS {name}") for name in ("files", "loaded", "ragged", "mistyped")
+    )
     return union_all([headed, *run_together(spark, [quarantine, *loads])]).groupBy(RESOURCE).agg(*counts)
 
 
@@ -69,7 +73,9 @@ def ingest_observation_files(spark: SparkSession, data_dir: str, output_dir: str
         WHEN obs_time IS NULL AND written_time IS NOT NULL THEN 'bad_time' ELSE 'accepted' END"""
     values = (f"IF(ragged, NULL, {field.name}) AS {field.name}" for field in fields)
     checked = records.withColumns({"status": F.expr(status), "code": clean_code("code")})
-    checked = materialize(checked.selectExpr("path", RECORD_NO, *values, "status", "IF(status = 'accepted', NULL, raw) AS raw"))
+    checked = materialize(
+        checked.selectExpr("path", RECORD_NO, *values, "status", "IF(status = 'accepted', NULL, raw) AS raw")
+    )
     stored = run_together(
         spark,
         [
@@ -95,7 +101,9 @@ def _typed_columns() -> Column:
 def _with_reason(records: DataFrame) -> DataFrame:
     """Add ``misfit``, the first column whose value does not fit its type, and the ``reason`` to reject, if any."""
     field = "fields[c.place]"
-    unreadable = " ".join(f"WHEN '{data_type}' THEN {parse_sql(field, data_type)} IS NULL" for data_type in WRITTEN_FORMS)
+    unreadable = " ".join(
+        f"WHEN '{data_type}' THEN {parse_sql(field, data_type)} IS NULL" for data_type in WRITTEN_FORMS
+    )
     misfit = f"IF(ragged, NULL, get(filter(typed, c -> {field} != '' AND CASE c.type {unreadable} END), 0).name)"
     reason = "CASE WHEN ragged THEN 'ragged' WHEN misfit IS NOT NULL THEN 'mistyped' END"
     return compute_once(records, "misfit", F.expr(misfit)).withColumn("reason", F.expr(reason))

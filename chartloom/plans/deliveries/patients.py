@@ -79,6 +79,8 @@ def patient_address_history(spark: SparkSession, data_dir: str, output_dir: str
         entries.where("period IS NOT NULL")
         .groupBy(PATIENT_ID, "period")
         .agg(F.max("valid_to").alias("valid_to"), F.sum("versions").alias("versions"))
-        .selectExpr(PATIENT_ID, "period.arrived_at AS valid_from", "valid_to", "period.address", "period.city", "versions")
+        .selectExpr(
+            PATIENT_ID, "period.arrived_at AS valid_from", "valid_to", "period.address", "period.city", "versions"
+        )
     )
     return write_table(periods, f"{output}/address_history")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chartloom.functions.times import instant_sql
 from chartloom.functions.values import parsed
@@ -26,6 +27,12 @@ def stack_tables(
     )
 
 
+def rows_per_resource(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per listed patient, with a column of row counts named after each resource."""
+    counts = (F.expr(f"count_if({RESOURCE} = '{resource}') AS {resource}") for resource in tables)
+    return stack_tables(tables).dropna(subset=PATIENT_ID).groupBy(PATIENT_ID).agg(*counts).where("patients > 0")
+
+
 def clinical_events(spark: SparkSession, data_dir: str, resources: Sequence[str] = CLINICAL_RESOURCES) -> DataFrame:
     """Clinical rows of all kinds with ``event_time``, ``stop_time``, ``code`` and ``description``."""
     return stack_tables(

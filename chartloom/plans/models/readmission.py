@@ -53,9 +53,13 @@ def readmission_risk_model(
     labelled = training.withColumn("label", F.col("readmitted").cast("double"))
     model = fit_and_reload(LogisticRegression(family="binomial", regParam=0.01, tol=1e-4), labelled, f"{output}/model")
 
-    later = discharges.where((F.col("stop_time") >= midnight(score_from)) & (F.col("stop_time") < midnight(score_until)))
+    later = discharges.where(
+        (F.col("stop_time") >= midnight(score_from)) & (F.col("stop_time") < midnight(score_until))
+    )
     risk = vector_to_array("probability")[1].alias("risk")
-    scores = write_table(model.transform(later).select("encounter_id", "patient", "readmitted", risk), f"{output}/scores")
+    scores = write_table(
+        model.transform(later).select("encounter_id", "patient", "readmitted", risk), f"{output}/scores"
+    )
     write_report(spark, f"{output}/report.json", _quality(scores))
     return scores
 
@@ -88,7 +92,9 @@ def discharge_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _quality(scores: DataFrame) -> dict[str, float | None]:
-    bins = scores.groupBy(F.round("risk", RISK_DECIMALS)).agg(F.count_if("readmitted"), F.count_if(~F.col("readmitted")))
+    bins = scores.groupBy(F.round("risk", RISK_DECIMALS)).agg(
+        F.count_if("readmitted"), F.count_if(~F.col("readmitted"))
+    )
     readmitted = others = ranked_right = 0
     for _, readmitted_here, others_here in sorted(bins.collect()):
         ranked_right += readmitted_here * (others + others_here / 2)

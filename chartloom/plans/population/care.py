@@ -40,7 +40,9 @@ def treatments_by_condition(spark: SparkSession, data_dir: str, k: int = 5) -> D
     )
 
 
-def immunization_coverage(spark: SparkSession, data_dir: str, first_year: int = 2016, last_year: int = 2025) -> DataFrame:
+def immunization_coverage(
+    spark: SparkSession, data_dir: str, first_year: int = 2016, last_year: int = 2025
+) -> DataFrame:
     """Give, per year, county and vaccine, the share vaccinated of the patients who lived through the whole year.
 
     Every vaccine gets a row in every county, so that places where nobody had it show up with a zero.
@@ -52,7 +54,9 @@ def immunization_coverage(spark: SparkSession, data_dir: str, first_year: int =
     years = patients.selectExpr("*", f"explode(sequence({first_year}, {last_year})) AS calendar_year")
     eligible = years.where(lived_through).groupBy(*place).agg(F.count("*").alias("eligible"))
 
-    given = doses.select(F.col("patient").alias(PATIENT_ID), "code", utc_year("given_time").alias("calendar_year")).distinct()
+    given = doses.select(
+        F.col("patient").alias(PATIENT_ID), "code", utc_year("given_time").alias("calendar_year")
+    ).distinct()
     vaccinated = given.join(patients, PATIENT_ID).where(lived_through).groupBy(*place, "code").count()
     # The list of vaccines is a code list: it does not grow with the patients.
     vaccines = doses.agg(F.collect_set("code")).scalar()

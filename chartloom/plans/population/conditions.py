@@ -27,7 +27,9 @@ def condition_prevalence(spark: SparkSession, data_dir: str, day: date = date(20
         .withColumn("age", completed_years("birthdate", day))
         .selectExpr(PATIENT_ID, "coalesce(upper(gender), 'unknown') AS gender", f"{AGE_BAND_SQL} AS age_band")
     )
-    current = _diagnoses(spark, data_dir).where(f"start_date <= {on_day} AND (stop_date IS NULL OR stop_date > {on_day})")
+    current = _diagnoses(spark, data_dir).where(
+        f"start_date <= {on_day} AND (stop_date IS NULL OR stop_date > {on_day})"
+    )
     cases = current.select(PATIENT_ID, "code").distinct().join(alive, PATIENT_ID)
     return (
         cases.groupBy("code", *stratum)
@@ -52,7 +54,9 @@ def survival_after_diagnosis(spark: SparkSession, data_dir: str, last_day: date
         .agg(F.expr("count(*) AS leaving"), F.expr(f"count_if(deathdate <= {end}) AS deaths"))
     )
     by_code = Window.partitionBy("code")
-    deaths = exits.withColumn("at_risk", F.sum("leaving").over(by_code.orderBy(F.desc("days_since_diagnosis")))).where("deaths > 0")
+    deaths = exits.withColumn(
+        "at_risk", F.sum("leaving").over(by_code.orderBy(F.desc("days_since_diagnosis")))
+    ).where("deaths > 0")
     survival = F.product(F.expr("1 - deaths / at_risk")).over(by_code.orderBy("days_since_diagnosis"))
     return deaths.select("code", "days_since_diagnosis", "at_risk", "deaths", survival.alias("survival"))
 

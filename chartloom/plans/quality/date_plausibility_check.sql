@@ -2,8 +2,10 @@ WITH periods(resource, line_no, patient, began, ended) AS (
     SELECT 'allergies', line_no, patient, start_date::TIMESTAMPTZ, stop_date::TIMESTAMPTZ FROM ehr_allergies
     UNION ALL SELECT 'conditions', line_no, patient, start_date::TIMESTAMPTZ, stop_date::TIMESTAMPTZ FROM ehr_conditions
     UNION ALL SELECT 'encounters', line_no, patient, start_time::TIMESTAMPTZ, stop_time::TIMESTAMPTZ FROM ehr_encounters
-    UNION ALL SELECT 'immunizations', line_no, patient, given_time::TIMESTAMPTZ, NULL::TIMESTAMPTZ FROM ehr_immunizations
-    UNION ALL SELECT 'medications', line_no, patient, start_time::TIMESTAMPTZ, stop_time::TIMESTAMPTZ FROM ehr_medications
+    UNION ALL SELECT 'immunizations', line_no, patient, given_time::TIMESTAMPTZ, NULL::TIMESTAMPTZ
+              FROM ehr_immunizations
+    UNION ALL SELECT 'medications', line_no, patient, start_time::TIMESTAMPTZ, stop_time::TIMESTAMPTZ
+              FROM ehr_medications
     UNION ALL SELECT 'observations', line_no, patient, obs_time::TIMESTAMPTZ, NULL::TIMESTAMPTZ FROM ehr_observations
     UNION ALL SELECT 'procedures', line_no, patient, start_time::TIMESTAMPTZ, stop_time::TIMESTAMPTZ FROM ehr_procedures
 ),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from chartloom.functions.values import comparable_sql
 from chartloom.operators.graphs import connected_components
 from chartloom.operators.merge import cohort
-from chartloom.operators.skew import lookup_join
+from chartloom.operators.skew import find_hot_keys, lookup_join
 from chartloom.plans.inputs import patient_list, stack_tables
 from chartloom.schema import LINE_NO, PATIENT_ID, RESOURCE, Resource
 from chartloom.session import run_together
@@ -30,8 +30,11 @@ def remove_repeated_rows(spark: SparkSession, data_dir: str, output_dir: str | N
     output = output_folder(spark, data_dir, output_dir)
     tables = read_tables(spark, data_dir)
     digests = materialize(stack_tables(tables, lambda r: [f"{_digest_sql(r)} AS digest"]).drop(PATIENT_ID))
-    kept = digests.groupBy(RESOURCE, "digest").agg(F.min(LINE_NO).alias("kept_line_no"), F.count("*").alias("copies"))
-    copies = lookup_join(digests, kept.where("copies > 1"), [RESOURCE, "digest"])
+    originals = digests.groupBy("digest").agg(F.min(LINE_NO).alias("kept_line_no"), F.count("*").alias("copies"))
+    repeated, hot = run_together(
+        spark, [lambda: materialize(originals.where("copies > 1")), lambda: find_hot_keys(digests, ["digest"])]
+    )
+    copies = lookup_join(digests, repeated, ["digest"], hot=hot)
     removed = copies.where(f"{LINE_NO} > kept_line_no").select(RESOURCE, LINE_NO, "kept_line_no")
     removed = write_table(removed, f"{output}/removed")
 
@@ -45,7 +48,7 @@ def remove_repeated_rows(spark: SparkSession, data_dir: str, output_dir: str | N
 
 def _digest_sql(resource: Resource) -> str:
     values = ", ".join(f"'{i}', {comparable_sql(f.name, f.data_type)}" for i, f in enumerate(resource.fields))
-    return f"unhex(sha2(to_json(named_struct({values})), 256))"
+    return f"unhex(sha2('{resource.name}' || to_json(named_struct({values})), 256))"
 
 
 def duplicate_patient_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

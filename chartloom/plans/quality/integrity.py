@@ -10,7 +10,7 @@ from chartloom.functions.values import ascii_lower
 from chartloom.operators.merge import cohort
 from chartloom.operators.skew import find_hot_keys, lookup_join
 from chartloom.plans.inputs import clinical_events, patient_list, registered_patients, stack_tables
-from chartloom.schema import CLINICAL_RESOURCES, LINE_NO, PATIENT_ID, RESOURCE
+from chartloom.schema import CLINICAL_RESOURCES, LINE_NO, PATIENT_ID, RESOURCE, RESOURCES
 from chartloom.session import run_together
 from chartloom.sources.storage import materialize, output_folder, write_table
 from chartloom.sources.tables import read_table, read_tables
@@ -30,28 +30,38 @@ def cohort_exclusion_report(spark: SparkSession, data_dir: str, output_dir: str
     """
     output = output_folder(spark, data_dir, output_dir)
     tables = read_tables(spark, data_dir)
-    rows = stack_tables(tables, lambda r: [f"struct({', '.join(f.name for f in r.fields)}) AS {r.name}"])
-    listed = cohort(tables["patients"].withColumnRenamed("id", PATIENT_ID))
+    rows = stack_tables(tables)
+    classified = _with_status(rows.groupBy(RESOURCE, PATIENT_ID).count(), cohort(patient_list(spark, data_dir)))
+    keys, hot = run_together(spark, [lambda: materialize(classified), lambda: find_hot_keys(rows, [PATIENT_ID])])
+    unlisted = materialize(keys.where("status IN ('near_match', 'unknown')").select(PATIENT_ID, "status").distinct())
+
+    def excluded_rows(resource: str) -> DataFrame:
+        keyed = tables[resource].withColumn(PATIENT_ID, F.col(RESOURCES[resource].key))
+        marked = lookup_join(keyed, unlisted, [PATIENT_ID], "left", hot=hot)
+        return marked.where(f"status IS NOT NULL OR {PATIENT_ID} IS NULL")
+
+    quarantine = stack_tables(
+        {resource: excluded_rows(resource) for resource in tables},
+        lambda r: [
+            "coalesce(status, 'null_key') AS status",
+            f"to_json(struct({', '.join(f.name for f in r.fields)}), map('timeZone', 'UTC')) AS row",
+        ],
+    )
+    write_table(quarantine, f"{output}/quarantine")
+    totals = [F.sum("count").alias("row_count"), F.count(PATIENT_ID).alias("distinct_keys")]
+    return keys.groupBy(RESOURCE, "status").agg(*totals)
+
+
+def _with_status(keys: DataFrame, listed: DataFrame) -> DataFrame:
     folded = ascii_lower(F.trim(PATIENT_ID)).alias("folded")
     status = f"""CASE WHEN {PATIENT_ID} IS NULL THEN 'null_key' WHEN exact THEN 'kept'
         WHEN near THEN 'near_match' ELSE 'unknown' END AS status"""
-    keys = (
-        rows.groupBy(RESOURCE, PATIENT_ID)
-        .count()
-        .join(listed.withColumn("exact", F.lit(True)), PATIENT_ID, "left")
+    return (
+        keys.join(listed.withColumn("exact", F.lit(True)), PATIENT_ID, "left")
         .select("*", folded)
         .join(listed.select(folded).distinct().withColumn("near", F.lit(True)), "folded", "left")
-        .selectExpr(RESOURCE, PATIENT_ID, status, "count")
+        .selectExpr(*keys.columns, status)
     )
-    keys, hot = run_together(spark, [lambda: materialize(keys), lambda: find_hot_keys(rows, [PATIENT_ID])])
-
-    excluded = keys.where("status IN ('near_match', 'unknown')").select(PATIENT_ID, "status").distinct()
-    unlisted = lookup_join(rows, excluded, [PATIENT_ID], hot=hot)
-    keyless = rows.where(f"{PATIENT_ID} IS NULL").withColumn("status", F.lit("null_key"))
-    as_json = ", ".join(f"to_json({resource}, map('timeZone', 'UTC'))" for resource in tables)
-    quarantine = unlisted.unionByName(keyless).selectExpr(RESOURCE, LINE_NO, PATIENT_ID, "status", f"coalesce({as_json}) AS row")
-    write_table(quarantine, f"{output}/quarantine")
-    return keys.groupBy(RESOURCE, "status").agg(F.sum("count").alias("row_count"), F.count(PATIENT_ID).alias("distinct_keys"))
 
 
 def encounter_link_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +74,9 @@ def encounter_link_check(spark: SparkSession, data_dir: str) -> DataFrame:
         read_tables(spark, data_dir, ENCOUNTER_LINKS),
         lambda r: [f"{ENCOUNTER_LINKS[r.name]} AS link", "1L AS row_count", f"{LINE_NO} AS first_line_no"],
     )
-    encounters = read_table(spark, data_dir, "encounters").selectExpr("id AS link", f"patient AS {PATIENT_ID}").distinct()
+    encounters = (
+        read_table(spark, data_dir, "encounters").selectExpr("id AS link", f"patient AS {PATIENT_ID}").distinct()
+    )
     status = """CASE WHEN link IS NULL THEN 'no_link' WHEN own THEN 'linked'
         WHEN known THEN 'patient_mismatch' ELSE 'unknown_encounter' END AS status"""
     return (

@@ -1,6 +1,7 @@
 WITH source_rows(resource, line_no, content) AS (
     SELECT 'allergies', line_no, to_json(row(*COLUMNS(* EXCLUDE line_no))) FROM ehr_allergies
-    UNION ALL SELECT 'claims_transactions', line_no, to_json(row(*COLUMNS(* EXCLUDE line_no))) FROM ehr_claims_transactions
+    UNION ALL SELECT 'claims_transactions', line_no, to_json(row(*COLUMNS(* EXCLUDE line_no)))
+              FROM ehr_claims_transactions
     UNION ALL SELECT 'conditions', line_no, to_json(row(*COLUMNS(* EXCLUDE line_no))) FROM ehr_conditions
     UNION ALL SELECT 'encounters', line_no, to_json(row(*COLUMNS(* EXCLUDE line_no))) FROM ehr_encounters
     UNION ALL SELECT 'immunizations', line_no, to_json(row(*COLUMNS(* EXCLUDE line_no))) FROM ehr_immunizations

@@ -8,15 +8,17 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chartloom.errors import InputError
 from chartloom.functions.times import instant_sql, midnight
-from chartloom.operators.merge import merge_records, resource_manifest
+from chartloom.operators.merge import cohort, merge_records, resource_manifest
 from chartloom.plans.records.merging import LINE_NUMBER_COLUMNS, prefixed_resources
 from chartloom.schema import PATIENT_ID, POS, RESOURCES
-from chartloom.session import run_together
 from chartloom.sources.storage import output_folder
 from chartloom.sources.tables import read_tables
 from chartloom.sources.versioned import KeyedTable
 
+MANIFEST_SCHEMA = f"{PATIENT_ID} string, resource_rows map<string, bigint>"
+
 
 class RecordStore:
     """Merged records that grow by numbered loads, with a manifest of each patient's rows per resource.
@@ -26,49 +28,37 @@ class RecordStore:
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.spark = spark
         self.records = KeyedTable(spark, f"{folder}/merged", [PATIENT_ID, POS])
-        self.manifest = KeyedTable(spark, f"{folder}/manifest", [PATIENT_ID])
+        self.manifest = KeyedTable(spark, f"{folder}/manifest", [PATIENT_ID], MANIFEST_SCHEMA)
 
-    def load(self, resources: Mapping[str, DataFrame], patients: DataFrame, load_no: int) -> None:
-        """Add the rows of listed ``patients`` as load ``load_no``, writing only the merged rows that change.
+    def load(self, resources: Mapping[str, DataFrame], listed: DataFrame, load_no: int) -> None:
+        """Add the rows of the ``listed`` patients as load ``load_no``, writing only the merged rows that change.
 
-        Both tables are worked out from their state before this load. Repeating the load, even after a stop
-        between the two, completes what is missing and doubles nothing.
+        The manifest is written last, and both tables are worked out from their state before this load. Repeating
+        the load, even after a stop between the two, completes what is missing and doubles nothing.
         """
-        stored_load = self.manifest.latest_version(before=load_no)
-        stored_rows = None if stored_load is None else self.manifest.read(before=load_no)
-        steps = {self.records: self._merged_changes, self.manifest: self._manifest_changes}
-        run_together(
-            self.spark,
-            [
-                lambda table=table: table.upsert(steps[table](resources, patients, stored_rows, load_no), load_no)
-                for table in steps
-                if not table.has_version(load_no)
-            ],
-        )
-
-    def _merged_changes(
-        self, resources: Mapping[str, DataFrame], patients: DataFrame, stored_rows: DataFrame | None, load_no: int
-    ) -> DataFrame:
-        new = merge_records(resources, patients, after=stored_rows)
-        new = new.withColumns({"first_load": F.lit(load_no), "last_load": F.lit(load_no)})
-        if stored_rows is None:
-            return new
-        both = new.alias("new").join(self.records.read(before=load_no).alias("old"), [PATIENT_ID, POS], "left")
+        if self.manifest.has_version(load_no):
+            return
+        if self.records.latest_version(before=load_no) != self.manifest.latest_version(before=load_no):
+            raise InputError(f"Load {self.records.latest_version(before=load_no)} was stopped; repeat it first.")
+        if not self.records.has_version(load_no):
+            self.records.upsert(self._changed_records(resources, listed, load_no), load_no)
+
+        stored = self.manifest.read().withColumnRenamed("resource_rows", "stored")
+        total = "map_zip_with(stored, resource_rows, (resource, old, new) -> coalesce(old + new, old, new))"
+        both = resource_manifest(resources, listed).join(stored, PATIENT_ID, "left")
+        self.manifest.upsert(both.selectExpr(PATIENT_ID, f"coalesce({total}, resource_rows) AS resource_rows"), load_no)
+
+    def _changed_records(self, resources: Mapping[str, DataFrame], listed: DataFrame, load_no: int) -> DataFrame:
+        loads = {"first_load": F.lit(load_no), "last_load": F.lit(load_no)}
+        if self.records.latest_version() is None:
+            return merge_records(resources, listed).withColumns(loads)
+        new = merge_records(resources, listed, after=self.manifest.read()).withColumns(loads)
+        # Sparse rows are far larger in memory than on disk, so their file size must not invite a broadcast.
+        both = new.alias("new").join(self.records.read().hint("merge").alias("old"), [PATIENT_ID, POS], "left")
         cells = (f"coalesce(old.{c}, new.{c}) AS {c}" for c in new.columns if c not in (PATIENT_ID, POS, "last_load"))
         return both.selectExpr(PATIENT_ID, POS, *cells, "new.last_load")
 
-    def _manifest_changes(
-        self, resources: Mapping[str, DataFrame], patients: DataFrame, stored_rows: DataFrame | None, load_no: int
-    ) -> DataFrame:
-        new = resource_manifest(resources, patients).select(PATIENT_ID, "resource_rows")
-        if stored_rows is None:
-            return new
-        both = new.join(stored_rows.withColumnRenamed("resource_rows", "stored"), PATIENT_ID, "left")
-        total = "map_zip_with(stored, resource_rows, (resource, old, new) -> coalesce(old + new, old, new))"
-        return both.selectExpr(PATIENT_ID, f"coalesce({total}, resource_rows) AS resource_rows")
-
 
 def append_to_merged_records(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, new_year: int = 2025
@@ -88,8 +78,9 @@ def append_to_merged_records(
     history = prefixed_resources({name: df.where(~is_new[name]) for name, df in tables.items()})
     increment = prefixed_resources({name: df.where(is_new[name]) for name, df in tables.items()})
 
-    store.load(history, history["patients"], load_no=new_year - 1)
-    store.load(increment, history["patients"], load_no=new_year)
+    listed = cohort(history["patients"])
+    store.load(history, listed, load_no=new_year - 1)
+    store.load(increment, listed, load_no=new_year)
     changed = store.records.read().where(F.col("last_load") == new_year)
     action = "IF(first_load < last_load, 'updated', 'inserted') AS action"
     return changed.selectExpr(PATIENT_ID, POS, action, *LINE_NUMBER_COLUMNS)

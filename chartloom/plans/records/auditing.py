@@ -14,7 +14,9 @@ from chartloom.schema import LINE_NO, PATIENT_ID
 from chartloom.sources.tables import read_tables
 
 
-def audit_merged_records(spark: SparkSession, data_dir: str, queries: Sequence[PatientQuery] = AUDIT_QUERIES) -> DataFrame:
+def audit_merged_records(
+    spark: SparkSession, data_dir: str, queries: Sequence[PatientQuery] = AUDIT_QUERIES
+) -> DataFrame:
     """Run the standard queries on every listed patient's merged record, as they would run on an exported file.
 
     A query fails for a patient who has no rows in a resource that it reads. Returns each answer or failure.

@@ -66,8 +66,8 @@ def csv_named_resources(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]
 def merge_patient_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge all resources of every listed patient into one wide table, by row position.
 
-    Writes ``merged``, with every column of every resource, and ``manifest``, with the resources and columns
-    that each patient has. Returns the stored rows with their source line numbers and a few telling cells.
+    Writes ``merged``, with every column of every resource, and ``manifest``, with each patient's number of rows
+    per resource. Returns the stored rows with their source line numbers and a few telling cells.
     """
     output = output_folder(spark, data_dir, output_dir)
     resources = prefixed_resources(read_tables(spark, data_dir))
@@ -75,7 +75,7 @@ def merge_patient_records(spark: SparkSession, data_dir: str, output_dir: str |
         spark,
         [
             lambda: write_table(merge_records(resources), f"{output}/merged"),
-            lambda: write_table(resource_manifest(resources), f"{output}/manifest"),
+            lambda: write_table(resource_manifest(resources).drop("columns"), f"{output}/manifest"),
         ],
     )
     return merged.select(PATIENT_ID, POS, *LINE_NUMBER_COLUMNS, *OVERVIEW_COLUMNS)
@@ -101,6 +101,8 @@ def medication_search(spark: SparkSession, data_dir: str, pattern: str = "%insul
     match = F.when(matches_like("description", pattern), F.struct(*details))
     medications = with_patient_key(read_table(spark, data_dir, "medications"), "medications").dropna(subset=PATIENT_ID)
     hot = find_hot_keys(medications, [PATIENT_ID])
-    numbered = number_rows(medications.select(PATIENT_ID, LINE_NO, match.alias("match")), [PATIENT_ID], [LINE_NO], POS, hot)
+    numbered = number_rows(
+        medications.select(PATIENT_ID, LINE_NO, match.alias("match")), [PATIENT_ID], [LINE_NO], POS, hot
+    )
     matches = restrict_to_cohort(numbered.where("match IS NOT NULL"), patient_list(spark, data_dir), hot)
     return matches.select(LINE_NO, PATIENT_ID, POS, "match.*")

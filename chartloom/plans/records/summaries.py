@@ -5,8 +5,6 @@ A merged record is as tall as its longest resource, so these jobs count rows per
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +17,7 @@ from chartloom.operators.patient_queries import (
     PatientQuery,
     grouped_distinct,
 )
-from chartloom.plans.inputs import registered_patients, stack_tables
+from chartloom.plans.inputs import registered_patients, rows_per_resource, stack_tables
 from chartloom.plans.records.merging import prefixed_resources
 from chartloom.schema import PATIENT_ID, RESOURCE, RESOURCES
 from chartloom.sources.tables import read_table, read_tables
@@ -77,7 +75,7 @@ def procedures_by_cost_group(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     # Below those two resources all three cells are null, so the rest of a record is one weighted row.
     below = f"greatest({', '.join(RESOURCES)}) - greatest({', '.join(columns)}) AS merged_rows"
-    padding = _rows_per_resource(tables).selectExpr(PATIENT_ID, below).where("merged_rows > 0")
+    padding = rows_per_resource(tables).selectExpr(PATIENT_ID, below).where("merged_rows > 0")
     rows = top.unionByName(padding, allowMissingColumns=True)
     height = F.sum("merged_rows").alias("merged_rows")
     return grouped_distinct(rows, ["total_expenses", "coverage"], "procedures_code", "total_procedures", height)
@@ -90,7 +88,7 @@ def patient_resource_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
         return " AND ".join(f"{resource} > 0" for query in queries for resource in query.resources)
 
     held = ", ".join(f"IF({resource} > 0, '{resource}', NULL)" for resource in sorted(RESOURCES))
-    return _rows_per_resource(read_tables(spark, data_dir)).selectExpr(
+    return rows_per_resource(read_tables(spark, data_dir)).selectExpr(
         PATIENT_ID,
         f"concat_ws(',', {held}) AS resources",
         f"{' + '.join(RESOURCES)} AS source_rows",
@@ -99,9 +97,3 @@ def patient_resource_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
         f"{answers(UTILIZATION_SUMMARY)} AS answers_utilization",
         f"{answers(*AUDIT_QUERIES)} AS passes_audit",
     )
-
-
-def _rows_per_resource(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per listed patient, with a column of row counts named after each resource."""
-    counts = (F.expr(f"count_if({RESOURCE} = '{resource}') AS {resource}") for resource in tables)
-    return stack_tables(tables).dropna(subset=PATIENT_ID).groupBy(PATIENT_ID).agg(*counts).where("patients > 0")

@@ -55,7 +55,7 @@ def read_resource(spark: SparkSession, path: str, resource: str, multi_line: boo
     """
     text = spark.read.options(**_DIALECT, multiLine=multi_line, enforceSchema=False).csv(path)
     numbered = _with_line_numbers(text)
-    numbered = numbered.toDF(*(name.removeprefix("﻿") for name in numbered.columns))
+    numbered = numbered.toDF(*(name.removeprefix("\ufeff") for name in numbered.columns))
     if resource in RESOURCES:
         return _with_declared_types(numbered, RESOURCES[resource])
     return _with_inferred_types(numbered)
@@ -103,4 +103,6 @@ def _with_inferred_types(text: DataFrame) -> DataFrame:
     widths = text.selectExpr(*(f"max(length({quoted(c)}))" for c in types)).first()
     # Digit strings too long for a 64-bit integer are identifiers, and stay text.
     types = {c: "TEXT" if t == "INTEGER" and width > 18 else t for (c, t), width in zip(types.items(), widths)}
-    return text.selectExpr(LINE_NO, *(f"{parse_sql(quoted(c), _SPARK_TYPES[t])} AS {quoted(c)}" for c, t in types.items()))
+    return text.selectExpr(
+        LINE_NO, *(f"{parse_sql(quoted(c), _SPARK_TYPES[t])} AS {quoted(c)}" for c, t in types.items())
+    )

@@ -61,7 +61,9 @@ def stream_split_deliveries(spark: SparkSession, data_dir: str, output_dir: str
     deliveries = stream_files(spark, f"{data_dir}/{DELIVERY_LOG}", DELIVERY_LOG_SCHEMA)
     catch_up(spark, output, {"records": deliveries.writeStream.foreachBatch(split)})
     return store.read().groupBy(PATIENT_ID, RESOURCE).agg(
-        F.count("*").alias("records"), F.count_distinct("path").alias("files"), F.max("arrived_at").alias("last_arrival")
+        F.count("*").alias("records"), F.count_distinct("path").alias("files"), F.max("arrived_at").alias(
+            "last_arrival"
+        )
     )
 
 

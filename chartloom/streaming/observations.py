@@ -109,7 +109,11 @@ def _sessions_near(stored: DataFrame, stretches: DataFrame) -> DataFrame:
 
 
 def _join_stretches(stretches: DataFrame) -> DataFrame:
-    totals = [F.sum("readings").alias("readings"), F.sum("high_readings").alias("high_readings"), F.max("max_pulse").alias("max_pulse")]
+    totals = [
+        F.sum("readings").alias("readings"),
+        F.sum("high_readings").alias("high_readings"),
+        F.max("max_pulse").alias("max_pulse"),
+    ]
     return merge_intervals(stretches, ["patient"], SESSION_PAUSE_MICROS - 1, totals).selectExpr(
         "patient",
         "timestamp_micros(start) AS session_start",
@@ -129,7 +133,9 @@ def stream_encounter_results(spark: SparkSession, data_dir: str, output_dir: str
     output = output_folder(spark, data_dir, output_dir)
     visit = ["encounter", "patient"]
     labs = stream_table(spark, data_dir, "observations").where("category = 'laboratory'")
-    labs = labs.selectExpr(*visit, "unix_micros(obs_time) AS at", LINE_NO, "code", "obs_value").dropna(subset=[*visit, "at"])
+    labs = labs.selectExpr(
+        *visit, "unix_micros(obs_time) AS at", LINE_NO, "code", "obs_value"
+    ).dropna(subset=[*visit, "at"])
     encounters = stream_table(spark, data_dir, "encounters").selectExpr(
         "id AS encounter", "patient", "unix_micros(start_time) AS start", f"struct({LINE_NO}, provider) AS version"
     )
@@ -144,12 +150,16 @@ def stream_encounter_results(spark: SparkSession, data_dir: str, output_dir: str
             touched = rows.select(*visit).distinct()
             earlier = lookup_join(arrivals.read(before=batch_no), touched, visit, spread_by=[LINE_NO, "version"])
             rows = rows.unionByName(materialize(earlier))
-        windows = rows.dropna(subset="start").selectExpr(*encounters.columns, f"start + {RESULT_WINDOW_MICROS + 1} AS end")
+        windows = rows.dropna(subset="start").selectExpr(
+            *encounters.columns, f"start + {RESULT_WINDOW_MICROS + 1} AS end"
+        )
         first_version = {"seen_by": running_min(F.struct("version", "start"))}
         matched = aggregate_covering(rows.dropna(subset="at").select(*labs.columns), windows, visit, first_version)
         found = ["seen_by.version.provider", "(at - seen_by.start) DIV 1000000 AS delay_seconds"]
         results.upsert(
-            matched.where("seen_by IS NOT NULL").selectExpr(LINE_NO, "patient", "encounter", "code", "obs_value", *found), batch_no
+            matched.where("seen_by IS NOT NULL").selectExpr(
+                LINE_NO, "patient", "encounter", "code", "obs_value", *found
+            ), batch_no
         )
 
     catch_up(spark, output, {"results": both.writeStream.foreachBatch(match)})

@@ -68,4 +68,6 @@ def stream_ledger_once(spark: SparkSession, data_dir: str, output_dir: str | Non
     ledger = KeyedTable(spark, f"{output}/ledger", ["id"], once.schema)
     unidentified = append_sink(transactions.where("id IS NULL"), f"{output}/quarantine")
     catch_up(spark, output, {"ledger": upsert_sink(once, ledger), "quarantine": unidentified})
-    return ledger.read().select("id", LINE_NO, "claimid", "patientid", "txn_type", "fromdate", "amount", "payments", "deliveries")
+    return ledger.read().select(
+        "id", LINE_NO, "claimid", "patientid", "txn_type", "fromdate", "amount", "payments", "deliveries"
+    )

@@ -68,7 +68,7 @@ class File:
 
 
 def parse_csv(text):
-    rows = [row for row in csv.reader(io.StringIO(text.removeprefix("﻿"), newline="")) if row]
+    rows = [row for row in csv.reader(io.StringIO(text.removeprefix("\ufeff"), newline="")) if row]
     return (rows[0], rows[1:]) if rows else ([], [])
 
 
@@ -100,7 +100,9 @@ def typed(text, data_type):
         "bigint": (r"-?[0-9]{1,18}(\.0)?", lambda t: int(t.removesuffix(".0"))),
         "double": (r"-?[0-9]+(\.[0-9]+)?", float),
         "date": (r"[0-9]{4}-[0-9]{2}-[0-9]{2}", date.fromisoformat),
-        "timestamp": (r"[0-9-]{10}T[0-9:]{8}Z", lambda t: datetime.strptime(t, "%Y-%m-%dT%H:%M:%SZ").replace(tzinfo=UTC)),
+        "timestamp": (
+            r"[0-9-]{10}T[0-9:]{8}Z", lambda t: datetime.strptime(t, "%Y-%m-%dT%H:%M:%SZ").replace(tzinfo=UTC)
+        ),
     }
     form, convert = forms[data_type]
     try:
@@ -274,7 +276,9 @@ def passes(file):
 
 def grade(files):
     passed = sum(map(passes, files))
-    verdict = "EXCELLENT" if 100 * passed > 95 * len(files) else "GOOD" if 100 * passed > 85 * len(files) else "NEEDS WORK"
+    verdict = "EXCELLENT" if 100 * passed > 95 * len(
+        files
+    ) else "GOOD" if 100 * passed > 85 * len(files) else "NEEDS WORK"
     return len(files), passed, len(files) - passed, verdict
 
 
@@ -377,7 +381,10 @@ def export_sql_script(folder):
             f"DROP TABLE IF EXISTS {table};",
             f"CREATE TABLE {table} ({','.join(f'\n    {n} {t}' for n, t in zip(names, types))}\n);",
             f"-- DATA FOR PATIENT: {file.patient_id}",
-            *(f"INSERT INTO {table} ({', '.join(names)}) VALUES ({', '.join(map(literal, r, types))});" for r in file.records),
+            *(
+                f"INSERT INTO {table} ({', '.join(names)}) VALUES ({', '.join(map(literal, r, types))});"
+                for r in file.records
+            ),
         ]
         yield from ((file.patient_id, number, statement) for number, statement in enumerate(statements, 1))
 
@@ -410,7 +417,9 @@ def leftover_files(folder):
     sizes = {row["path"]: len(row["file_text"].encode()) for row in records_of(folder, "patient_files")}
     for file in archived(folder, r"(?!merged_patient_data\.csv$)[^/]*\.csv"):
         if file.patient_id in finished:
-            yield file.patient_id, file.path, "backup" if file.path.endswith("_backup.csv") else "slice", sizes[file.path]
+            yield file.patient_id, file.path, "backup" if file.path.endswith(
+                "_backup.csv"
+            ) else "slice", sizes[file.path]
 
 
 def backup_drift_check(folder):
@@ -430,7 +439,9 @@ def export_patient_csv_files(folder):
         height = max(map(len, tables.values()))
         filled = sum(not is_missing(row[field.name]) for name, field in fields for row in tables[name])
         if patient_id:
-            yield patient_id, ",".join(["patient_id", *(f"{n}_{f.csv_name}" for n, f in fields)]), height, height + filled
+            yield patient_id, ",".join(
+                ["patient_id", *(f"{n}_{f.csv_name}" for n, f in fields)]
+            ), height, height + filled
 
 
 def export_patient_slices(folder):

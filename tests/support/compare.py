@@ -64,6 +64,18 @@ def assert_matches_sql(result: DataFrame, job: str, data_dir: str | Path) -> Non
     assert_same_rows(result, rows_of(expected))
 
 
+def assert_nearest(found: list[tuple], sets: dict[str, set]) -> None:
+    """Assert that ``found`` gives each owner five others as similar as any, among those with a Jaccard index of 0.4."""
+    assert len({row[:2] for row in found}) == len(found) and {row[0] for row in found} <= set(sets)
+    for owner, own in sets.items():
+        exact = {other: (len(own & items), len(own & items) / len(own | items)) for other, items in sets.items()}
+        del exact[owner]
+        returned = {other: (shared, similarity) for key, other, shared, similarity in found if key == owner}
+        assert returned.items() <= exact.items()
+        best = sorted(similarity for _, similarity in exact.values() if similarity >= 0.4)[-5:]
+        assert sorted(similarity for _, similarity in returned.values()) == best
+
+
 def _order(row: tuple) -> tuple:
     return [repr(v) for v in row if not isinstance(v, float)], [f"{v + 0.0:.6g}" for v in row if isinstance(v, float)]
 

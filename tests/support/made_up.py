@@ -104,7 +104,9 @@ def odd_tables(seed: int = 1) -> dict[str, list[dict]]:
         if field.data_type == "bigint":
             return rng.choice([1, 2**53 + 1, rng.randrange(100)])
         if field.data_type == "double":
-            return rng.choice([float("nan"), 1e-5, 1e300] if field.name == "lat" else [0.0, 0.1, 19.99, -5.0, 12345678.9])
+            return rng.choice(
+                [float("nan"), 1e-5, 1e300] if field.name == "lat" else [0.0, 0.1, 19.99, -5.0, 12345678.9]
+            )
         if field.data_type == "date":
             return date.fromisoformat(rng.choice(DAYS))
         return at(rng.choice(DAYS)) + timedelta(seconds=rng.choice(OFFSETS))
@@ -137,7 +139,7 @@ def csv_text(rng: random.Random, rows: Sequence[Sequence[str]]) -> str:
         line = io.StringIO()
         csv.writer(line, lineterminator="\r\n").writerow(row)
         lines += [line.getvalue()[:-2], *[""] * (rng.random() < 0.1)]
-    return rng.choice(["", "", "﻿"]) + ending.join(lines) + rng.choice(["", ending])
+    return rng.choice(["", "", "\ufeff"]) + ending.join(lines) + rng.choice(["", ending])
 
 
 def _header(rng: random.Random, resource: str, prefixes: Sequence[int]) -> dict[str, str]:
@@ -185,7 +187,9 @@ def odd_archive(seed: int = 1) -> list[tuple[str, datetime, str]]:
         names = rng.sample(list(columns), len(columns))
         return [names, *([columns[name][n] for name in names] for n in range(height))]
 
-    for patient_id in ["mrn-1 A", "MRN 1-a", "mrn_1_a", "mrn.1.a", "É-2", "é-2", "patient_3", "50%", *map(str, range(24))]:
+    for patient_id in [
+        "mrn-1 A", "MRN 1-a", "mrn_1_a", "mrn.1.a", "É-2", "é-2", "patient_3", "50%", *map(str, range(24))
+    ]:
         folder = f"patients/patient_{patient_id}"
         merged = table([resource for resource in RESOURCES if rng.random() < 0.85])
         if rng.random() < 0.85:
@@ -193,7 +197,9 @@ def odd_archive(seed: int = 1) -> list[tuple[str, datetime, str]]:
         if rng.random() < 0.6:
             older = [row[::-1] for row in merged][: rng.choice([3, 99, 99])]
             older[0] = [name.replace("conditions_conditions_", "conditions_") for name in older[0]]
-            older[1:2] = [[rng.choice([field, "8"]) for field in row] for row in older[1:2]] * (rng.random() < 0.4) or older[1:2]
+            edited = [[rng.choice([field, "8"]) for field in row] for row in older[1:2]]
+            if rng.random() < 0.4:
+                older[1:2] = edited
             backup = rng.choice([older, older, [row[1:] for row in older], []])
             texts[f"{folder}/merged_patient_data_backup.csv"] = csv_text(rng, backup) if backup else ""
         for resource in rng.sample(list(RESOURCES), rng.choice([0, 2, 4])):
