@@ -107,10 +107,15 @@ def written_patient_id(path: Column | str) -> Column:
 
 def table_name(patient_id: Column | str) -> Column:
     """The name of a patient's table in a SQL script."""
-    safe_id = F.translate(patient_id, TABLE_NAME_SEPARATORS, "_" * len(TABLE_NAME_SEPARATORS))
-    return F.concat(F.lit("patient_"), safe_id)
+    return F.concat(F.lit("patient_"), _with_underscores(patient_id, TABLE_NAME_SEPARATORS))
 
 
 def sql_column_name(name: Column) -> Column:
     """The name of a column in a SQL script."""
-    return F.translate(name, COLUMN_NAME_SEPARATORS, "_" * len(COLUMN_NAME_SEPARATORS))
+    return _with_underscores(name, COLUMN_NAME_SEPARATORS)
+
+
+def _with_underscores(text: Column | str, separators: str) -> Column:
+    for separator in separators:
+        text = F.replace(text, F.lit(separator), F.lit("_"))
+    return text

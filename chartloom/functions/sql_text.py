@@ -28,6 +28,12 @@ def type_name(rank: Column) -> Column:
     return F.when(rank == INTEGER, "INTEGER").when(rank == REAL, "REAL").otherwise("TEXT")
 
 
+def safe_identifier(name: Column) -> Column:
+    """A table or column name, in double quotes unless it has only letters, digits and underscores."""
+    in_quotes = F.concat(F.lit('"'), F.replace(name, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(name.rlike(r"\A[A-Za-z_]\w*\z"), name).otherwise(in_quotes)
+
+
 def sql_literal(field: Column, rank: Column) -> Column:
     """A field as a literal: ``NULL`` if empty, bare under a numeric type, else quoted on one line."""
     escaped = F.replace(F.replace(field, F.lit("'"), F.lit("''")), F.lit("\n"), F.lit(" "))
@@ -38,19 +44,20 @@ def sql_literal(field: Column, rank: Column) -> Column:
 def opening_statements(patient_id: str, table: str, names: str, ranks: str) -> Column:
     """The statements that come before a patient's rows. Arguments are column names."""
     columns = F.zip_with(names, ranks, lambda name, rank: F.concat_ws(" ", name, type_name(rank)))
+    on_one_line = F.translate(patient_id, "\r\n", "  ")
     return F.array(
-        F.format_string("-- TABLE FOR PATIENT: %s", patient_id),
+        F.format_string("-- TABLE FOR PATIENT: %s", on_one_line),
         F.format_string("DROP TABLE IF EXISTS %s;", table),
         F.format_string("CREATE TABLE %s (\n    %s\n);", table, F.array_join(columns, ",\n    ")),
-        F.format_string("-- DATA FOR PATIENT: %s", patient_id),
+        F.format_string("-- DATA FOR PATIENT: %s", on_one_line),
     )
 
 
 def insert_head(table: str, names: str) -> Column:
-    """The part of an ``INSERT`` that all rows of a table share, so that it is built once per table."""
-    return F.format_string("INSERT INTO %s (%s) VALUES (", table, F.array_join(names, ", "))
+    """An ``INSERT`` up to its values. Rows that name the same columns can share it."""
+    return F.concat(F.lit("INSERT INTO "), table, F.lit(" ("), F.array_join(names, ", "), F.lit(") VALUES ("))
 
 
-def insert_statement(head: str, fields: Column | str, ranks: str) -> Column:
+def insert_statement(head: Column | str, fields: Column | str, ranks: str) -> Column:
     """The ``INSERT`` for one record."""
     return F.concat(head, F.array_join(F.zip_with(fields, ranks, sql_literal), ", "), F.lit(");"))

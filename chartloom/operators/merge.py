@@ -7,7 +7,7 @@ clinical meaning. Join on the encounter, or use the timeline, to relate events.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +30,30 @@ def restrict_to_cohort(rows: DataFrame, patients: DataFrame, hot: HotKeys | None
     return lookup_join(rows.dropna(subset=PATIENT_ID), cohort(patients), [PATIENT_ID], hot=hot)
 
 
+def by_listed_patient(
+    rows: DataFrame,
+    listed: DataFrame,
+    work: Callable[[DataFrame, HotKeys], DataFrame],
+    hot: HotKeys | None = None,
+    partitions: int | None = None,
+) -> DataFrame:
+    """Join ``rows`` to ``listed``, which has one row per patient, and apply per-patient ``work`` to the result.
+
+    ``work`` is called for the ordinary patients and, apart, for the hot ones, and is told the hot keys among its
+    rows. Ordinary rows reach it partitioned by patient, so the join and all its windows and groupings on
+    ``patient_id`` share one shuffle. Hot rows reach it without having been shuffled.
+    """
+    rows = rows.dropna(subset=PATIENT_ID)
+    hot = find_hot_keys(rows, [PATIENT_ID]) if hot is None else hot
+    ordinary, crowded = hot.split(rows)
+    ordinary = ordinary.repartition(partitions, PATIENT_ID) if partitions else ordinary.repartition(PATIENT_ID)
+    result = work(ordinary.join(listed, PATIENT_ID), NO_HOT_KEYS)
+    if not hot:
+        return result
+    # The broadcast holds one row for each hot key, and hot keys are bounded in number.
+    return result.unionByName(work(crowded.join(F.broadcast(listed.where(hot.matches())), PATIENT_ID), hot))
+
+
 def for_patient(df: DataFrame, patient_id: str | None) -> DataFrame:
     """One patient's rows, by a filter that reaches the file scan."""
     return df.where(F.col(PATIENT_ID) == F.lit(patient_id))
@@ -55,8 +79,7 @@ def merge_records(
     if after is not None:
         listed = listed.join(after.selectExpr(PATIENT_ID, "resource_rows AS _rows_before"), PATIENT_ID, "left")
     stacked = _stack(resources)
-    hot = find_hot_keys(stacked, [PATIENT_ID]) if hot is None else hot
-    ordinary, crowded = hot.split(stacked)
+    hot = find_hot_keys(stacked.dropna(subset=PATIENT_ID), [PATIENT_ID]) if hot is None else hot
 
     def zip_rows(rows: DataFrame, hot_among_them: HotKeys) -> DataFrame:
         numbered = number_rows(rows, [PATIENT_ID, RESOURCE], [LINE_NO], POS, hot_among_them)
@@ -65,13 +88,7 @@ def merge_records(
         values = (F.expr(f"any_value({c}, true) AS {c}") for c in (*carried, *_slots(resources).values()))
         return numbered.groupBy(PATIENT_ID, POS).agg(*values)
 
-    # Partitioning by patient alone lets the cohort join, the numbering and the grouping share one shuffle.
-    merged = zip_rows(ordinary.repartition(PATIENT_ID).join(listed, PATIENT_ID), NO_HOT_KEYS)
-    if hot:
-        # The broadcast holds one row for each hot key, and hot keys are bounded in number.
-        crowded = crowded.join(F.broadcast(listed.where(hot.matches())), PATIENT_ID)
-        merged = merged.unionByName(zip_rows(crowded, hot))
-    return _unpack(merged, resources, carried, hot)
+    return _unpack(by_listed_patient(stacked, listed, zip_rows, hot), resources, carried, hot)
 
 
 def resource_manifest(resources: Mapping[str, DataFrame], listed: DataFrame | None = None) -> DataFrame:
@@ -96,7 +113,7 @@ def _stack(resources: Mapping[str, DataFrame]) -> DataFrame:
         row = f"struct({', '.join(map(quoted, _data_columns(df))) or 'true'}) AS {slots[name]}"
         return df.selectExpr(PATIENT_ID, f"{text_literal(name)} AS {RESOURCE}", LINE_NO, row)
 
-    return union_all(pack(name, df) for name, df in resources.items()).where(f"{PATIENT_ID} IS NOT NULL")
+    return union_all(pack(name, df) for name, df in resources.items())
 
 
 def _unpack(zipped: DataFrame, resources: Mapping[str, DataFrame], carried: list[str], hot: HotKeys) -> DataFrame:

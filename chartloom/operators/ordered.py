@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from chartloom.operators.skew import HotKeys, find_hot_keys, pieces_for
 from chartloom.schema import LINE_NO
+from chartloom.session import shuffle_partitions
 from chartloom.sources.storage import materialize
 
 _RANGE = "_range"
@@ -64,7 +65,9 @@ def scan_in_order(
     subset of ``keys``.
     """
     ranged = _cut_hot_keys(df, keys, order, hot)
-    rows, groups = (df, keys) if ranged is None else (ranged, [*keys, _RANGE])
+    groups = keys if ranged is None else [*keys, _RANGE]
+    # A hot key's rows compress so well that adaptive execution, left to choose, would put its ranges together again.
+    rows = df if ranged is None else ranged.repartition(shuffle_partitions(df.sparkSession), *groups)
     window = Window.partitionBy(*groups).orderBy(*order)
     frames = {True: window.rowsBetween(Window.unboundedPreceding, Window.currentRow)}
     frames[False] = window.rowsBetween(Window.unboundedPreceding, -1)

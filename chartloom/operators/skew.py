@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartloom.schema import LINE_NO
-from chartloom.session import max_group_rows
+from chartloom.session import max_group_rows, shuffle_partitions
 
 # A key outside the largest 10,000 holds less than 0.01% of the rows, and takes the ordinary path.
 MAX_HOT_KEYS = 10_000
@@ -69,8 +69,9 @@ def find_hot_keys(df: DataFrame, columns: Sequence[str], max_rows: int | None =
 
 
 def pieces_for(df: DataFrame, rows: int) -> int:
-    """Into how many pieces to cut ``rows`` rows so that each fits a task."""
-    return max(2, min(MAX_PIECES, math.ceil(2 * rows / max_group_rows(df.sparkSession))))
+    """Into how many pieces to cut ``rows`` rows: enough for each to fit a task, or to fill every partition evenly."""
+    spark = df.sparkSession
+    return max(2, min(math.ceil(2 * rows / max_group_rows(spark)), 4 * shuffle_partitions(spark), MAX_PIECES))
 
 
 def lookup_join(

@@ -144,5 +144,10 @@ def _recover(resource: str, merged: DataFrame, ends: DataFrame, hot: HotKeys, ou
     counted = stored.withColumn("_filled", F.expr(_filled_count_sql(list(bare.values()), OTHER_FIELDS)))
     shown = {PATIENT_ID: PATIENT_ID, POS: POS, "_filled": "filled_fields", "CODE": "code", "DESCRIPTION": "description"}
     return project(counted, shown).selectExpr(
-        PATIENT_ID, f"'{resource}' AS {RESOURCE}", POS, "filled_fields", f"{clean_code_sql('code')} AS code", "description"
+        PATIENT_ID,
+        f"'{resource}' AS {RESOURCE}",
+        POS,
+        "filled_fields",
+        f"{clean_code_sql('code')} AS code",
+        "description",
     )

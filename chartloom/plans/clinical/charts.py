@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 
 from chartloom.functions.times import UNKNOWN_TIME_SQL, midnight, seconds_between
 from chartloom.functions.values import mentions
-from chartloom.operators.merge import cohort, restrict_to_cohort
+from chartloom.operators.merge import by_listed_patient, cohort
 from chartloom.operators.ordered import running_max, running_sum, scan_in_order
-from chartloom.operators.skew import find_hot_keys
 from chartloom.plans.inputs import clinical_events, patient_list, registered_patients
 from chartloom.schema import LINE_NO, PATIENT_ID, RESOURCE
 
@@ -21,15 +20,13 @@ SEARCH_TERMS = ("insulin", "sugar", "1%", "'s syndrome")
 
 def patient_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number each listed patient's dated clinical events in time order, with the time since the one before."""
-    events = clinical_events(spark, data_dir).where(f"event_time != {UNKNOWN_TIME_SQL} AND {PATIENT_ID} IS NOT NULL")
-    events = events.select(PATIENT_ID, "event_time", RESOURCE, LINE_NO, "code")
-    hot = find_hot_keys(events, [PATIENT_ID])
-    timeline = scan_in_order(
-        restrict_to_cohort(events, patient_list(spark, data_dir), hot),
-        [PATIENT_ID],
-        ["event_time", RESOURCE, LINE_NO],
-        {"event_no": running_sum(F.lit(1)), "previous": running_max(F.col("event_time"), with_current=False)},
-        hot=hot,
+    events = clinical_events(spark, data_dir).where(f"event_time != {UNKNOWN_TIME_SQL}")
+    order = ["event_time", RESOURCE, LINE_NO]
+    running = {"event_no": running_sum(F.lit(1)), "previous": running_max(F.col("event_time"), with_current=False)}
+    timeline = by_listed_patient(
+        events.select(PATIENT_ID, *order, "code"),
+        cohort(patient_list(spark, data_dir)),
+        lambda rows, hot: scan_in_order(rows, [PATIENT_ID], order, running, hot=hot),
     )
     since = seconds_between("previous", "event_time").alias("seconds_since_previous")
     return timeline.select(PATIENT_ID, "event_no", "event_time", RESOURCE, LINE_NO, "code", since)

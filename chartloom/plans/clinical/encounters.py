@@ -73,7 +73,13 @@ def readmissions_30_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each finished hospital stay the patient's next admission, and mark those within 30 days."""
     hot = find_hot_keys(read_table(spark, data_dir, "encounters").where("encounterclass = 'inpatient'"), ["patient"])
     return with_next_stay(hospital_stays(spark, data_dir, "organization"), hot).selectExpr(
-        "encounter_id", "patient", "organization", "stop_time AS discharged", "next_encounter_id", "gap_seconds", "readmitted"
+        "encounter_id",
+        "patient",
+        "organization",
+        "stop_time AS discharged",
+        "next_encounter_id",
+        "gap_seconds",
+        "readmitted",
     )
 
 

@@ -84,7 +84,15 @@ def observation_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     patients = rows.groupBy("measure").agg(F.count_distinct("patient").alias("patients"))
     return counts.join(patients, "measure").join(spread, "measure", "left").select(
-        "measure.*", "numeric_rows", "other_rows", "patients", "min_value", "max_value", "mean_value", "median_value", "stddev_value"
+        "measure.*",
+        "numeric_rows",
+        "other_rows",
+        "patients",
+        "min_value",
+        "max_value",
+        "mean_value",
+        "median_value",
+        "stddev_value",
     )
 
 

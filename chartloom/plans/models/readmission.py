@@ -9,7 +9,6 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartloom.errors import InputError
 from chartloom.functions.times import DAY_SECONDS, midnight, utc_date
 from chartloom.operators.columns import union_all
 from chartloom.operators.ordered import running_sum, scan_in_order
@@ -28,6 +27,9 @@ FEATURES = (
     "ln(1 + coalesce(diagnoses, 0))",
 )
 
+# The risk given to every stay when there is no earlier stay to learn from.
+UNINFORMED_RISK = 0.5
+
 # The area under the ROC curve is computed from risks rounded to this many decimals.
 RISK_DECIMALS = 4
 
@@ -47,20 +49,17 @@ def readmission_risk_model(
     """
     output = output_folder(spark, data_dir, output_dir)
     discharges = materialize(discharge_features(spark, data_dir))
-    training = discharges.where(F.col("stop_time") < midnight(learn_until))
-    if training.isEmpty():
-        raise InputError(f"No hospital stay ended before {learn_until}, so there is nothing to learn from.")
-    labelled = training.withColumn("label", F.col("readmitted").cast("double"))
-    model = fit_and_reload(LogisticRegression(family="binomial", regParam=0.01, tol=1e-4), labelled, f"{output}/model")
+    stopped = F.col("stop_time")
+    training = discharges.where(stopped < midnight(learn_until)).withColumn("label", F.col("readmitted").cast("double"))
+    later = discharges.where((stopped >= midnight(score_from)) & (stopped < midnight(score_until)))
 
-    later = discharges.where(
-        (F.col("stop_time") >= midnight(score_from)) & (F.col("stop_time") < midnight(score_until))
-    )
-    risk = vector_to_array("probability")[1].alias("risk")
-    scores = write_table(
-        model.transform(later).select("encounter_id", "patient", "readmitted", risk), f"{output}/scores"
-    )
-    write_report(spark, f"{output}/report.json", _quality(scores))
+    model = fit_and_reload(LogisticRegression(family="binomial", regParam=0.01, tol=1e-4), training, f"{output}/model")
+    if model is None:
+        scored = later.withColumn("risk", F.lit(UNINFORMED_RISK))
+    else:
+        scored = model.transform(later).withColumn("risk", vector_to_array("probability")[1])
+    scores = write_table(scored.select("encounter_id", "patient", "readmitted", "risk"), f"{output}/scores")
+    write_report(spark, f"{output}/report.json", {"trained": model is not None, **_quality(scores)})
     return scores
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.ml import Estimator, Model
@@ -9,6 +10,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+log = logging.getLogger(__name__)
+
 # Stands in for an age that is unknown or impossible, so that every patient can be scored.
 TYPICAL_AGE = 45
 MAX_AGE = 120
@@ -25,8 +28,14 @@ def feature_vector(features: Sequence[str]) -> Column:
     return array_to_vector(F.expr(f"CAST(array({', '.join(features)}) AS ARRAY<DOUBLE>)"))
 
 
-def fit_and_reload(estimator: Estimator, training: DataFrame, path: str) -> Model:
-    """Train, save at ``path`` and return the saved copy, so that what is scored is what was stored."""
+def fit_and_reload(estimator: Estimator, training: DataFrame, path: str) -> Model | None:
+    """Train, save at ``path`` and return the saved copy, so that what is scored is what was stored.
+
+    Returns ``None``, with a warning, if there is nothing to learn from.
+    """
+    if training.isEmpty():
+        log.warning("There are no training rows for %s; its job falls back to a constant.", path)
+        return None
     model = estimator.fit(training)
     model.write().overwrite().save(path)
     return type(model).load(path)

@@ -11,7 +11,6 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartloom.errors import InputError
 from chartloom.operators.merge import cohort
 from chartloom.plans.inputs import patient_list, registered_patients, stack_tables
 from chartloom.plans.models.training import age_sql, feature_vector, fit_and_reload
@@ -71,20 +70,19 @@ def expense_model(
         )
     )
     training = patients.where("NOT held_out AND actual_expenses > 0").withColumn("label", F.log("actual_expenses"))
-    if training.isEmpty():
-        raise InputError("No patient outside the held-out ones has positive expenses to learn from.")
     model = fit_and_reload(LinearRegression(regParam=0.01, solver="normal"), training, f"{output}/model")
 
     low, high = map(math.log, EXPENSE_RANGE)
     predicted = f"exp(least(greatest(prediction, {low}D), {high}D)) AS predicted_expenses"
-    predictions = model.transform(patients).selectExpr(PATIENT_ID, "held_out", "actual_expenses", predicted)
+    scored = patients.withColumn("prediction", F.lit(low)) if model is None else model.transform(patients)
+    predictions = scored.selectExpr(PATIENT_ID, "held_out", "actual_expenses", predicted)
     predictions = write_table(predictions, f"{output}/predictions")
     quality = predictions.where("held_out AND actual_expenses > 0").selectExpr(
         "count(*) AS held_out_patients",
         "avg(pow(ln(predicted_expenses / actual_expenses), 2)) AS mean_squared_log_error",
         "var_pop(ln(actual_expenses)) AS log_variance",
     )
-    write_report(spark, f"{output}/report.json", quality.first().asDict())
+    write_report(spark, f"{output}/report.json", {"trained": model is not None, **quality.first().asDict()})
     return predictions
 
 
@@ -98,12 +96,12 @@ def patient_segments(spark: SparkSession, data_dir: str, output_dir: str | None
     patients = materialize(with_use_counts(spark, data_dir, cohort(patient_list(spark, data_dir))).drop("stays"))
     coordinates = {count: f"ln(1 + {count})" for count in COUNT_COLUMNS}
     point = feature_vector(list(coordinates.values()))
-    if patients.isEmpty():
+    points = materialize(patients.groupBy(*COUNT_COLUMNS).count()).withColumn("features", point)
+    k_means = KMeans(k=k, seed=1, tol=0.01, weightCol="count", predictionCol="segment")
+    model = fit_and_reload(k_means, points, f"{output}/model")
+    if model is None:
         segmented = patients.withColumn("segment", F.lit(0))
     else:
-        points = materialize(patients.groupBy(*COUNT_COLUMNS).count()).withColumn("features", point)
-        k_means = KMeans(k=k, seed=1, tol=0.01, weightCol="count", predictionCol="segment")
-        model = fit_and_reload(k_means, points, f"{output}/model")
         segmented = model.transform(patients.withColumn("features", point)).drop("features")
     centre = (F.expr(f"avg({coordinate}) AS log_{count}") for count, coordinate in coordinates.items())
     write_table(segmented.groupBy("segment").agg(F.count("*").alias("patients"), *centre), f"{output}/segments")

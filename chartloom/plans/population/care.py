@@ -69,7 +69,9 @@ def immunization_coverage(
 def allergy_reaction_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, per allergen and reaction, the reports by severity and the patients. A row has two reaction slots."""
     slots = read_table(spark, data_dir, "allergies").selectExpr(
-        "code AS allergen_code", "patient", "stack(2, reaction1, severity1, reaction2, severity2) AS (reaction, severity)"
+        "code AS allergen_code",
+        "patient",
+        "stack(2, reaction1, severity1, reaction2, severity2) AS (reaction, severity)",
     )
     return (
         slots.dropna(subset=["allergen_code", "reaction"])

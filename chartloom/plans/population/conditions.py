@@ -86,7 +86,10 @@ def frequent_condition_sets(spark: SparkSession, data_dir: str, min_patients: in
     baskets = materialize(_diagnosis_sets(spark, data_dir))
     patients = baskets.count()
     return frequent_sets(baskets, patients, max(min_patients, math.ceil(patients / one_in))).selectExpr(
-        "array_join(items, '|') AS codes", "size(items) AS set_size", "freq AS patients", f"try_divide(freq, {patients}) AS support"
+        "array_join(items, '|') AS codes",
+        "size(items) AS set_size",
+        "freq AS patients",
+        f"try_divide(freq, {patients}) AS support",
     )
 
 

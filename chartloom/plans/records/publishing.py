@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chartloom.operators.merge import merge_records
 from chartloom.plans.records.merging import csv_named_resources
-from chartloom.sources.catalog import explaining_failure, publish, run_sql
+from chartloom.sources.catalog import explaining_failure, publish, register, run_sql
 from chartloom.sources.reports import write_report
-from chartloom.sources.storage import output_folder, write_table
+from chartloom.sources.storage import is_complete, output_folder, write_table
 from chartloom.sources.tables import read_tables
 
 RECORDS_TABLE = "patient_records"
@@ -66,14 +66,17 @@ def adhoc_patient_sql(
     args: Mapping[str, Any] = PRESCRIPTIONS_ARGS,
     table: str = RECORDS_TABLE,
 ) -> DataFrame:
-    """Publish the merged records and run any SQL on them; by default, a summary of insulin prescriptions.
+    """Run any SQL on the published records; by default, a summary of each patient's insulin prescriptions.
 
+    Records already published in ``output_dir`` are queried as they are, and otherwise they are published first.
     ``:name`` markers are bound from ``args``, never pasted into the text, and ``:table`` names the published
     table. The answer is stored as ``answer``, so that errors at run time raise :class:`QueryError` here too.
-    For further questions to the same table, call ``run_sql`` and skip the publishing.
     """
     output = output_folder(spark, data_dir, output_dir)
-    publish_records(spark, data_dir, output, table)
+    if is_complete(spark, f"{output}/records"):
+        register(spark, table, f"{output}/records")
+    else:
+        publish_records(spark, data_dir, output, table)
     answer = run_sql(spark, query, {"table": table, **args})
     with explaining_failure(query):
         return write_table(answer, f"{output}/answer") if answer.columns else answer

@@ -10,7 +10,7 @@ from typing import Any
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
-from chartloom.errors import QueryError
+from chartloom.errors import InputError, QueryError
 from chartloom.functions.names import TABLE_NAME_SEPARATORS, quoted
 from chartloom.operators.columns import sanitize_columns
 from chartloom.operators.merge import for_patient
@@ -27,6 +27,14 @@ def publish(merged: DataFrame, table: str, path: str) -> int:
     return merged.sparkSession.table(table).where(f"{POS} = 0").count()
 
 
+def register(spark: SparkSession, table: str, path: str) -> None:
+    """Enter records that were published at ``path`` in this session's catalog, unless it knows them already."""
+    if not spark.catalog.tableExists(table):
+        spark.catalog.createTable(table, path, "parquet")
+    elif set(spark.table(table).inputFiles()) != set(spark.read.parquet(path).inputFiles()):
+        raise InputError(f"Table {table} holds other records than those at {path}; choose another table name.")
+
+
 @contextmanager
 def explaining_failure(query: str) -> Iterator[None]:
     """Turn an error that Spark raises for ``query`` into a :class:`QueryError` that shows cause and text."""

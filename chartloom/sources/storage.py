@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from chartloom.errors import StorageError
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+OUTPUT_MARKER = "_CHARTLOOM_OUTPUT"
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -59,12 +60,20 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
 
 
 def output_folder(spark: SparkSession, data_dir: str, output_dir: str | None) -> str:
-    """The folder that a job writes to: a fresh one by default, and never one that overlaps its input."""
+    """The folder that a job writes to; a fresh one by default.
+
+    A rerun replaces the job's tables, so the folder must lie apart from the input and be new, empty or marked as
+    the output of an earlier run. Nothing that this library did not write is ever replaced.
+    """
     if output_dir is None:
         return fresh_folder(spark, "output")
     source, target = as_uri(spark, data_dir) + "/", as_uri(spark, output_dir) + "/"
     if source.startswith(target) or target.startswith(source):
         raise StorageError(f"The output folder {output_dir} must lie apart from the input {data_dir}.")
+    if not exists(spark, f"{output_dir}/{OUTPUT_MARKER}"):
+        if child_names(spark, output_dir):
+            raise StorageError(f"{output_dir} holds files that no job wrote; choose a new or empty output folder.")
+        write_small_file(spark, f"{output_dir}/{OUTPUT_MARKER}", "")
     return str(output_dir).rstrip("/")
 
 
@@ -106,9 +115,3 @@ def materialize(df: DataFrame, partition_by: str | None = None) -> DataFrame:
     file_system, location = _resolve(df.sparkSession, path)
     file_system.deleteOnExit(location)
     return stored
-
-
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Checkpoint ``df`` reliably, so that an iterative job neither grows its plan nor starts over."""
-    shared_folder(df.sparkSession)
-    return df.checkpoint()

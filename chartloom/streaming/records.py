@@ -42,7 +42,9 @@ def stream_record_counts(spark: SparkSession, data_dir: str, output_dir: str | N
     summary.upsert(at_start, version=0)
 
     def summarize(changed: DataFrame) -> DataFrame:
-        return materialize(changed).join(summary.read(before=1).select(PATIENT_ID, "total_records"), PATIENT_ID).selectExpr(
+        listed = summary.read(before=1).select(PATIENT_ID, "total_records")
+        # Stored first, the batch is computed in full, as the state store needs, whatever the join makes of it.
+        return materialize(changed).join(listed, PATIENT_ID).selectExpr(
             PATIENT_ID,
             f"{' + '.join(STREAMED_RESOURCES)} AS streamed_rows",
             f"greatest(total_records, {', '.join(STREAMED_RESOURCES)}) AS total_records",

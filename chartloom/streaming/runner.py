@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,9 @@ STATE_SETTINGS = {
     f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# A query copies the session's settings as it starts, so jobs on other threads must not restore them meanwhile.
+_STARTING = threading.Lock()
+
 
 def stream_files(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """A Parquet table, one file or a growing folder, as a stream in batches of bounded size."""
@@ -66,7 +70,7 @@ def catch_up(spark: SparkSession, output: str, sinks: Mapping[str, DataStreamWri
     """Run the named ``sinks`` side by side from their checkpoints until all input that is there has been taken in."""
     queries = []
     try:
-        with session_settings(spark, STATE_SETTINGS):
+        with _STARTING, session_settings(spark, STATE_SETTINGS):
             for name, sink in sinks.items():
                 resumable = sink.option("checkpointLocation", f"{output}/checkpoints/{name}")
                 queries.append(resumable.trigger(availableNow=True).start())

@@ -7,8 +7,8 @@ from pathlib import Path
 
 import pytest
 
-from chartloom.session import GROUP_ROWS_SETTING, build_session, session_settings
-from tests.support import made_up
+from chartloom.session import build_session, session_settings
+from tests.support import TINY_GROUPS, made_up
 
 pytest.register_assert_rewrite("tests.support.compare")
 
@@ -54,8 +54,7 @@ def empty(tmp_path_factory):
 
 @pytest.fixture
 def tiny_groups(spark):
-    """Make a dozen rows too many for one task and forbid automatic broadcasts, as very large data would."""
-    with session_settings(spark, {GROUP_ROWS_SETTING: "12", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with session_settings(spark, TINY_GROUPS):
         yield
 
 
@@ -64,12 +63,6 @@ def odd_and_hot(odd, tiny_groups):
     return odd
 
 
-@pytest.fixture(params=["sample", "odd_and_hot", "empty"])
-def data_dir(request):
-    """Realistic tables, odd rows on the plans for hot keys, and tables without rows."""
-    return request.getfixturevalue(request.param)
-
-
 @pytest.fixture
 def output(tmp_path):
     return str(tmp_path / "out put")

@@ -1 +1,6 @@
 """Made-up inputs, brute-force versions of the jobs, and comparison helpers."""
+
+from chartloom.session import GROUP_ROWS_SETTING
+
+# Makes a dozen rows too many for one task and forbids automatic broadcasts, as very large data would.
+TINY_GROUPS = {GROUP_ROWS_SETTING: "12", "spark.sql.autoBroadcastJoinThreshold": "-1"}

@@ -15,8 +15,10 @@ from pyspark.sql import DataFrame
 
 from chartloom.jobs import JOBS
 
+Result = DataFrame | pa.Table
 
-def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
+
+def rows_of(result: Result) -> list[tuple]:
     """The rows of a small result. Going through Arrow keeps timestamps zone-aware."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
     columns = (c.cast(pa.timestamp("us", "UTC")) if pa.types.is_timestamp(c.type) else c for c in table.columns)
@@ -33,10 +35,10 @@ def report_in(folder: str | Path) -> dict:
     return json.loads(Path(folder, "report.json").read_text())
 
 
-def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame | Iterable[tuple]) -> None:
+def assert_same_rows(actual: Result | Iterable[tuple], expected: Result | Iterable[tuple]) -> None:
     """Assert that both sides hold the same rows equally often, with floats equal to nine digits."""
     actual, expected = (
-        sorted(rows_of(side) if isinstance(side, DataFrame) else side, key=_order) for side in (actual, expected)
+        sorted(rows_of(side) if isinstance(side, Result) else side, key=_order) for side in (actual, expected)
     )
     for got, wanted in zip(actual, expected):
         assert len(got) == len(wanted) and all(map(_same, got, wanted)), f"got {got}, expected {wanted}"
@@ -57,10 +59,10 @@ def run_duckdb(sql: str, data_dir: str | Path) -> pa.Table:
         return pa.table(database.sql(sql))
 
 
-def assert_matches_sql(result: DataFrame, job: str, data_dir: str | Path) -> None:
+def assert_matches_sql(result: Result, job: str, data_dir: str | Path) -> None:
     """Assert that ``result`` has the columns and rows that the job's SQL gives."""
     expected = run_duckdb(sql_file(job).read_text(), data_dir)
-    assert result.columns == expected.column_names
+    assert result.schema.names == expected.column_names
     assert_same_rows(result, rows_of(expected))
 
 

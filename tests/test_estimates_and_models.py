@@ -8,7 +8,6 @@ from statistics import fmean, pvariance
 import numpy as np
 import pytest
 
-from chartloom.errors import InputError
 from chartloom.jobs import JOBS
 from chartloom.plans import models, population
 from chartloom.plans.models.readmission import discharge_features
@@ -159,7 +158,9 @@ def test_suggestions_fall_back_to_common_drugs_and_never_use_later_ones(spark, t
         "answer_doctor_prompt",
         "approx_observation_percentiles",
         "approx_patients_per_code",
+        "expense_model",
         "patient_segments",
+        "readmission_risk_model",
         "similar_patients",
         "treatment_suggestions",
     ],
@@ -168,7 +169,11 @@ def test_empty_tables_give_no_rows(spark, empty, job):
     assert rows_of(JOBS[job](spark, empty)) == []
 
 
-@pytest.mark.parametrize("job", ["expense_model", "readmission_risk_model"])
-def test_a_model_without_training_data_is_a_clear_error(spark, empty, job):
-    with pytest.raises(InputError, match="to learn from"):
-        JOBS[job](spark, empty)
+@pytest.mark.parametrize(("job", "constant"), [("expense_model", 0.01), ("readmission_risk_model", 0.5)])
+def test_without_training_data_everyone_gets_a_constant_and_the_report_says_so(spark, tmp_path, output, job, constant):
+    stay = {"id": "e", "patient": "0", "encounterclass": "inpatient", "start_time": at("2024-01-01")}
+    data = made_up.write_tables(
+        tmp_path / "in", patients=[{"id": "0"}], encounters=[{**stay, "stop_time": at("2024-01-02")}]
+    )
+    assert [row[-1] for row in rows_of(JOBS[job](spark, data, output))] == [pytest.approx(constant)]
+    assert report_in(output)["trained"] is False

@@ -1,9 +1,13 @@
 """Every job with a fixed result, against its DuckDB SQL or a brute-force version."""
 
+import inspect
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from chartloom.jobs import JOBS
-from tests.support import brute_force
+from chartloom.session import session_settings
+from tests.support import TINY_GROUPS, brute_force
 from tests.support.compare import assert_matches_sql, assert_same_rows, sql_file
 
 WITH_SQL = [job for job in JOBS if sql_file(job).exists()]
@@ -22,15 +26,35 @@ OPEN_ENDED = [
 ]
 
 
+@pytest.fixture(scope="module", params=["sample", "odd", "empty"])
+def data_dir(request):
+    """Realistic tables, odd rows, and tables without rows."""
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir, odd):
+    """The future result of each selected job. Small jobs leave cores idle, so several run at a time."""
+    tests = (item for item in request.session.items if item.module is request.module and hasattr(item, "callspec"))
+    selected = dict.fromkeys(test.callspec.params["job"] for test in tests)
+
+    def run(job):
+        own_table = {"table": job} if "table" in inspect.signature(JOBS[job]).parameters else {}
+        return JOBS[job](spark, data_dir, **own_table).toArrow()
+
+    with session_settings(spark, TINY_GROUPS if data_dir == odd else {}), ThreadPoolExecutor(4) as pool:
+        return {job: pool.submit(run, job) for job in selected}
+
+
 def test_no_job_goes_unchecked():
     assert sorted(JOBS) == sorted(WITH_SQL + WITH_BRUTE_FORCE + OPEN_ENDED)
 
 
 @pytest.mark.parametrize("job", WITH_SQL)
-def test_job_matches_its_sql(spark, data_dir, job):
-    assert_matches_sql(JOBS[job](spark, data_dir), job, data_dir)
+def test_job_matches_its_sql(results, data_dir, job):
+    assert_matches_sql(results[job].result(), job, data_dir)
 
 
 @pytest.mark.parametrize("job", WITH_BRUTE_FORCE)
-def test_job_matches_brute_force(spark, data_dir, job):
-    assert_same_rows(JOBS[job](spark, data_dir), getattr(brute_force, job)(data_dir))
+def test_job_matches_brute_force(results, data_dir, job):
+    assert_same_rows(results[job].result(), getattr(brute_force, job)(data_dir))

@@ -101,4 +101,17 @@ def test_the_script_of_a_merged_table_loads_in_sqlite(resources):
     assert first == [
         ("O'Made", 1, None), (None, 2, "2024-05-01T00:00:00Z"), (None, 3, "1970-01-01T00:00:00Z"), (None, 3, None)
     ]
-    assert second == [("Cough", "Bo", "Up Line", "M", None, None, 2.0)]
+    assert second == [("b", "Cough", "Bo", "Up Line", "M", None, None, 2.0)]
+
+
+def test_a_hostile_id_and_a_mixed_column_survive_the_script(spark, tiny_groups):
+    # A made-up id that would end a comment and a table name if it were pasted in as it is.
+    hostile = 'x"; DROP TABLE kept;\nDROP TABLE kept; --'
+    values = ["007", "None", *map(str, range(40))]
+    resources = {"patients": resource(spark, "`a value` string", *((hostile, value) for value in values))}
+    statements = sql_script(merge_records(resources), resource_manifest(resources)).collect()
+    with closing(sqlite3.connect(":memory:")) as database:
+        database.executescript("\n".join(["CREATE TABLE kept (x);", *(row.statement for row in statements)]))
+        (kept,), (table,) = database.execute("SELECT name FROM sqlite_master").fetchall()
+        stored = database.execute(f"""SELECT patient_id, a_value FROM "{table.replace('"', '""')}" """).fetchall()
+    assert kept == "kept" and stored == [(hostile.replace("\n", " "), value) for value in values]

@@ -13,6 +13,7 @@ from chartloom.plans.records.appending import RecordStore
 from chartloom.plans.records.splitting import read_slice
 from chartloom.schema import RESOURCES
 from chartloom.sources.catalog import create_patient_view, run_sql
+from chartloom.sources.storage import OUTPUT_MARKER
 from chartloom.sources.versioned import KeyedTable
 from tests.support import brute_force, made_up
 from tests.support.compare import assert_matches_sql, assert_same_rows, records_of, report_in, rows_of
@@ -69,7 +70,7 @@ def test_a_chart_is_looked_up_by_any_id(spark, odd):
 def test_exported_files_hold_every_value_at_its_position(spark, odd_and_hot, output):
     records.export_patient_csv_files(spark, odd_and_hot, output)
     expected = {key: tables for key, tables in brute_force.slices(odd_and_hot).items() if key}
-    files = [path for path in Path(output).rglob("*") if path.is_file()]
+    files = [path for path in Path(output).rglob("*") if path.is_file() and OUTPUT_MARKER not in path.name]
     assert len(files) == len(expected) and {path.name for path in files} == {"merged_patient_data.csv"}
     for path in files:
         header, lines = brute_force.parse_csv(path.read_bytes().decode())
@@ -99,12 +100,17 @@ def test_an_exported_resource_folder_gives_the_same_answers(spark, sample_data,
 
 
 def test_the_published_table_is_replaced_and_answers_sql(spark, odd, output):
-    records.publish_and_query_utilization(spark, odd, output)
+    for _ in range(2):
+        assert_matches_sql(
+            records.publish_and_query_utilization(spark, odd, output), "publish_and_query_utilization", odd
+        )
+    published = set(spark.table("patient_records").inputFiles())
+    spark.sql("DROP TABLE patient_records")
     query = "SELECT count(*) AS n FROM IDENTIFIER(:table) WHERE patient_id = :id"
     answer = records.adhoc_patient_sql(spark, odd, output, query, {"id": "0-catch-all"})
     patients = brute_force.slices(odd)
     height = max(map(len, patients["0-catch-all"].values()))
-    assert rows_of(answer) == [(height,)]
+    assert rows_of(answer) == [(height,)] and set(spark.table("patient_records").inputFiles()) == published
     assert report_in(output) == {"table": "patient_records", "patients": len(patients)}
 
     assert create_patient_view(spark, "patient_records", "0-catch-all") == "patient_0_catch_all"

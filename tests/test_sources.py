@@ -111,6 +111,13 @@ def test_output_may_not_overlap_the_input(spark, odd, inside):
         records.merge_patient_records(spark, odd, odd + inside)
 
 
+def test_a_folder_with_other_files_is_never_written_to(spark, odd, tmp_path):
+    folder = write_files(tmp_path, {"merged/precious.txt": "made up"})
+    with pytest.raises(StorageError, match="no job wrote"):
+        records.merge_patient_records(spark, odd, folder)
+    assert [path.name for path in tmp_path.rglob("*")] == ["merged", "precious.txt"]
+
+
 def test_intermediate_tables_go_to_the_checkpoint_folder(spark):
     configured = spark.conf.get(storage.CHECKPOINT_SETTING, None) or storage.shared_folder(spark)
     (stored, *_) = storage.materialize(spark.range(3)).inputFiles()
