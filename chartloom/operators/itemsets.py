@@ -133,9 +133,8 @@ def _overlaps_of_large_sets(sets: DataFrame, min_similarity: float) -> DataFrame
     Uses the length and prefix filters of Bayardo et al., "Scaling Up All Pairs Similarity Search" (2007): similar
     sets are of similar size, and share one of their rarest items.
     """
-    holdings = sets.where(
-        f"size >= {min_similarity}D * {MAX_ENUMERATED_SIZE}"
-    ).select("set", F.explode("items").alias("item"))
+    large_enough = sets.where(f"size >= {min_similarity}D * {MAX_ENUMERATED_SIZE}")
+    holdings = large_enough.select("set", F.explode("items").alias("item"))
     rarest = f"slice(items, 1, size(items) - CAST({min_similarity}D * size(items) AS INT) + 1)"
     prefixes = materialize(
         lookup_join(holdings, holdings.groupBy("item").count(), ["item"], spread_by=["set"])

@@ -2,10 +2,10 @@
 
 from chartloom.plans.archive.auditing import audit_passing_samples, audit_patient_files, audit_report, audit_top_errors
 from chartloom.plans.archive.reading import (
+    adhoc_archive_sql,
     archive_utilization,
     read_merged_files,
     search_patient_files,
-    unmerge_patient_files,
 )
 from chartloom.plans.archive.scripting import (
     column_type_drift,
@@ -13,9 +13,11 @@ from chartloom.plans.archive.scripting import (
     patient_column_types,
     sql_name_collisions,
 )
+from chartloom.plans.archive.unmerging import unmerge_patient_files
 from chartloom.plans.archive.upkeep import backup_drift_check, leftover_files, resume_folder_merge
 
 __all__ = [
+    "adhoc_archive_sql",
     "archive_utilization",
     "audit_passing_samples",
     "audit_patient_files",

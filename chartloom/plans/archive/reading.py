@@ -2,23 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import replace
-from functools import partial
+from collections.abc import Mapping, Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartloom.functions.names import quoted, text_array
+from chartloom.functions.names import text_array
 from chartloom.functions.values import clean_code_sql, parsed
-from chartloom.operators.columns import project, search, union_all
+from chartloom.operators.columns import search
 from chartloom.operators.patient_queries import UTILIZATION_SUMMARY, answer
-from chartloom.operators.skew import HotKeys, find_hot_keys, lookup_join
 from chartloom.operators.text_tables import MAX_EXTRA_COLUMNS, OTHER_FIELDS, RECORD_NO, TableLayout, read_records
-from chartloom.schema import PATIENT_ID, POS, RESOURCE, RESOURCES, Field
-from chartloom.session import run_together
+from chartloom.plans.records.publishing import PRESCRIPTIONS_ARGS, PRESCRIPTIONS_QUERY
+from chartloom.schema import PATIENT_ID, POS, RESOURCES, Field
+from chartloom.sources.catalog import run_sql
 from chartloom.sources.file_logs import merged_files, read_patient_archive
-from chartloom.sources.storage import materialize, output_folder, write_table
+from chartloom.sources.storage import output_folder, write_table
+
+ARCHIVE_VIEW = "archived_records"
 
 DECLARED_COLUMNS = tuple(
     Field(f"{resource.name}_{field.csv_name}", field.data_type, f"{resource.name}_{field.csv_name}")
@@ -93,61 +94,14 @@ def search_patient_files(
     return search(merged_table(files, TableLayout.of_text({"field_value": column})), "field_value", pattern)
 
 
-def unmerge_patient_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Recover one table per resource from the merged files, for when the source tables are gone.
+def adhoc_archive_sql(
+    spark: SparkSession, data_dir: str, query: str = PRESCRIPTIONS_QUERY, args: Mapping[str, Any] = PRESCRIPTIONS_ARGS
+) -> DataFrame:
+    """Run any SQL on the merged files where they lie; by default, a summary of each patient's insulin prescriptions.
 
-    A resource's rows end at the last record in which it has a value; what follows is padding. Each table has
-    ``patient_id``, ``pos`` and the resource's columns as written, under names without the prefix. Returns the
-    recovered rows with their number of filled fields, code and description.
+    ``:table`` names a view with ``patient_id``, ``pos`` and the typed columns of all files, so the same text runs
+    here and on the published records. Only the columns that the query uses are converted.
     """
-    output = output_folder(spark, data_dir, output_dir)
     files = merged_files(read_patient_archive(spark, data_dir))
-    layout = archive_layout(file_manifest(files), [replace(f, data_type="string") for f in DECLARED_COLUMNS])
-    # In columnar form the files are parsed once, and each resource then reads only its own columns.
-    merged = merged_table(files, layout)
-    merged = materialize(merged.withColumn("_filled", F.expr(f"struct({_filled_counts_sql(layout)})")))
-    last_filled = (F.expr(f"max({POS}) FILTER (WHERE _filled.{r} > 0) AS {r}") for r in RESOURCES)
-    ends, hot = run_together(
-        spark,
-        [
-            lambda: materialize(merged.groupBy(PATIENT_ID).agg(*last_filled)),
-            lambda: find_hot_keys(merged, [PATIENT_ID]),
-        ],
-    )
-    return union_all(run_together(spark, [partial(_recover, r, merged, ends, hot, output) for r in RESOURCES]))
-
-
-def _filled_count_sql(columns: Sequence[str], others: str) -> str:
-    return " + ".join([*(f"CAST({quoted(column)} IS NOT NULL AS INT)" for column in columns), f"size({others})"])
-
-
-def _own_others_sql(resource: str) -> str:
-    own = f"map_filter({OTHER_FIELDS}, (name, field) -> startswith(name, '{resource}_'))"
-    return f"transform_keys({own}, (name, field) -> substr(name, {len(resource) + 2}))"
-
-
-def _filled_counts_sql(layout: TableLayout) -> str:
-    own = {r: [f.name for f in layout.fields if f.name.startswith(f"{r}_")] for r in RESOURCES}
-    return ", ".join(f"{_filled_count_sql(columns, _own_others_sql(r))} AS {r}" for r, columns in own.items())
-
-
-def _recover(resource: str, merged: DataFrame, ends: DataFrame, hot: HotKeys, output: str) -> DataFrame:
-    prefix = f"{resource}_"
-    bare = {column: column.removeprefix(prefix) for column in merged.columns if column.startswith(prefix)}
-    renamed = (f"{quoted(old)} AS {quoted(new)}" for old, new in bare.items())
-    own = merged.selectExpr(PATIENT_ID, POS, *renamed, f"{_own_others_sql(resource)} AS {OTHER_FIELDS}")
-    bounded = lookup_join(
-        own, ends.selectExpr(PATIENT_ID, f"{resource} AS _end"), [PATIENT_ID], spread_by=[POS], hot=hot
-    )
-    stored = write_table(bounded.where(f"{POS} <= _end").drop("_end"), f"{output}/{resource}")
-
-    counted = stored.withColumn("_filled", F.expr(_filled_count_sql(list(bare.values()), OTHER_FIELDS)))
-    shown = {PATIENT_ID: PATIENT_ID, POS: POS, "_filled": "filled_fields", "CODE": "code", "DESCRIPTION": "description"}
-    return project(counted, shown).selectExpr(
-        PATIENT_ID,
-        f"'{resource}' AS {RESOURCE}",
-        POS,
-        "filled_fields",
-        f"{clean_code_sql('code')} AS code",
-        "description",
-    )
+    merged_table(files, archive_layout(file_manifest(files))).createOrReplaceTempView(ARCHIVE_VIEW)
+    return run_sql(spark, query, {"table": ARCHIVE_VIEW, **args})

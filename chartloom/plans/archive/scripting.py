@@ -65,20 +65,21 @@ def sql_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
         zip_with(names, folded, (name, own) -> (name AS source_name, size(filter(folded, f -> f = own)) AS uses)))"""
     files = materialize(files.select(PATIENT_ID, F.expr(f"{repeated} AS columns")))
 
-    columns = files.select(PATIENT_ID, F.inline("columns")).where("uses > 1").select(
+    repeated_columns = files.select(PATIENT_ID, F.inline("columns")).where("uses > 1")
+    columns = repeated_columns.select(
         PATIENT_ID,
         F.lit("column").alias("kind"),
         "source_name",
         sql_column_name(F.col("source_name")).alias("sql_name"),
         F.expr("CAST(uses AS BIGINT) AS group_size"),
     )
-    tables = files.select(
-        PATIENT_ID, table_name(PATIENT_ID).alias("sql_name")
-    ).withColumn("folded", ascii_lower("sql_name"))
-    shared = tables.groupBy("folded").count().where("count > 1")
-    return lookup_join(tables, shared, ["folded"], spread_by=[PATIENT_ID]).selectExpr(
+    name = table_name(PATIENT_ID)
+    named = files.select(PATIENT_ID, name.alias("sql_name"), ascii_lower(name).alias("folded"))
+    shared = named.groupBy("folded").count().where("count > 1")
+    tables = lookup_join(named, shared, ["folded"], spread_by=[PATIENT_ID]).selectExpr(
         PATIENT_ID, "'table' AS kind", f"{PATIENT_ID} AS source_name", "sql_name", "count AS group_size"
-    ).unionByName(columns)
+    )
+    return tables.unionByName(columns)
 
 
 def _exported_files(spark: SparkSession, data_dir: str) -> DataFrame:

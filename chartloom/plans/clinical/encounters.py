@@ -52,16 +52,16 @@ def with_next_stay(stays: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     Admissions and discharges are swept backwards in time, so a discharge sees the nearest later admission
     without being paired with every stay of its patient.
     """
-    events = stays.selectExpr(
-        "*", "stack(2, start_time, true, stop_time, false) AS (time, admitted)"
-    ).dropna(subset="time")
-    admission = F.when(F.col("admitted"), F.struct("start_time", "encounter_id"))
-    order = [F.desc("time"), "admitted", "encounter_id"]
-    discharges = scan_in_order(
-        events, ["patient"], order, {"next": running_min(admission)}, hot=hot
-    ).where("NOT admitted")
+    events = stays.selectExpr("*", "stack(2, start_time, true, stop_time, false) AS (time, admitted)")
+    swept = scan_in_order(
+        events.dropna(subset="time"),
+        ["patient"],
+        [F.desc("time"), "admitted", "encounter_id"],
+        {"next": running_min(F.when(F.col("admitted"), F.struct("start_time", "encounter_id")))},
+        hot=hot,
+    )
     gap = seconds_between("stop_time", "next.start_time")
-    return discharges.select(
+    return swept.where("NOT admitted").select(
         *stays.columns,
         F.col("next.encounter_id").alias("next_encounter_id"),
         gap.alias("gap_seconds"),

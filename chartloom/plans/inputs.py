@@ -65,9 +65,8 @@ def distinct_encounters(spark: SparkSession, data_dir: str, *columns: str) -> Da
 def hospital_stays(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """Inpatient encounters with a patient and a start that do not end before it. An open stay has no stop."""
     encounters = distinct_encounters(spark, data_dir, "encounterclass", "patient", "start_time", "stop_time", *columns)
-    return encounters.where(
-        "encounterclass = 'inpatient' AND patient IS NOT NULL AND coalesce(stop_time, start_time) >= start_time"
-    ).drop("encounterclass")
+    inpatient = encounters.where("encounterclass = 'inpatient'").drop("encounterclass")
+    return inpatient.where("patient IS NOT NULL AND coalesce(stop_time, start_time) >= start_time")
 
 
 def numeric_readings(observations: DataFrame) -> DataFrame:

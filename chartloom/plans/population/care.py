@@ -51,16 +51,15 @@ def immunization_coverage(
     doses = read_table(spark, data_dir, "immunizations").dropna(subset="code")
     patients = registered_patients(spark, data_dir, "birthdate", "deathdate", "county").fillna({"county": "unknown"})
     lived_through = "year(birthdate) < calendar_year AND (deathdate IS NULL OR year(deathdate) > calendar_year)"
-    years = patients.selectExpr("*", f"explode(sequence({first_year}, {last_year})) AS calendar_year")
-    eligible = years.where(lived_through).groupBy(*place).agg(F.count("*").alias("eligible"))
+    each_year = f"explode(sequence({first_year}, {last_year})) AS calendar_year"
+    eligible = (
+        patients.selectExpr("*", each_year).where(lived_through).groupBy(*place).agg(F.count("*").alias("eligible"))
+    )
 
-    given = doses.select(
-        F.col("patient").alias(PATIENT_ID), "code", utc_year("given_time").alias("calendar_year")
-    ).distinct()
-    vaccinated = given.join(patients, PATIENT_ID).where(lived_through).groupBy(*place, "code").count()
-    # The list of vaccines is a code list: it does not grow with the patients.
-    vaccines = doses.agg(F.collect_set("code")).scalar()
-    grid = eligible.withColumn("vaccines", vaccines).withColumn("code", F.explode("vaccines"))
+    given = doses.select(F.col("patient").alias(PATIENT_ID), "code", utc_year("given_time").alias("calendar_year"))
+    vaccinated = given.distinct().join(patients, PATIENT_ID).where(lived_through).groupBy(*place, "code").count()
+    # Both sides are totals by now, and every row of this grid is a row of the result.
+    grid = eligible.join(doses.select("code").distinct().selectExpr("code", each_year), "calendar_year")
     return grid.join(vaccinated, [*place, "code"], "left").selectExpr(
         *place, "code", "eligible", "coalesce(count, 0) AS vaccinated", "coalesce(count, 0) / eligible AS coverage"
     )

@@ -54,9 +54,8 @@ def survival_after_diagnosis(spark: SparkSession, data_dir: str, last_day: date
         .agg(F.expr("count(*) AS leaving"), F.expr(f"count_if(deathdate <= {end}) AS deaths"))
     )
     by_code = Window.partitionBy("code")
-    deaths = exits.withColumn(
-        "at_risk", F.sum("leaving").over(by_code.orderBy(F.desc("days_since_diagnosis")))
-    ).where("deaths > 0")
+    followed_this_long = F.sum("leaving").over(by_code.orderBy(F.desc("days_since_diagnosis")))
+    deaths = exits.withColumn("at_risk", followed_this_long).where("deaths > 0")
     survival = F.product(F.expr("1 - deaths / at_risk")).over(by_code.orderBy("days_since_diagnosis"))
     return deaths.select("code", "days_since_diagnosis", "at_risk", "deaths", survival.alias("survival"))
 

@@ -46,9 +46,6 @@ def patients_in_years(sketches: DataFrame, years: range | None = None) -> DataFr
 def approx_observation_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the quartiles and the central 95% range of every numeric measure, as a guide to what is normal."""
     readings = numeric_readings(read_table(spark, data_dir, "observations").dropna(subset=["code", "units"]))
-    measures = readings.groupBy("code", "units").agg(
-        F.count("*").alias("readings"), F.percentile_approx(
-            "value", list(QUANTILES.values()), QUANTILE_ACCURACY
-        ).alias("at")
-    )
+    quantiles = F.percentile_approx("value", list(QUANTILES.values()), QUANTILE_ACCURACY)
+    measures = readings.groupBy("code", "units").agg(F.count("*").alias("readings"), quantiles.alias("at"))
     return measures.selectExpr("code", "units", "readings", *(f"at[{i}] AS {name}" for i, name in enumerate(QUANTILES)))

@@ -132,10 +132,12 @@ def stream_encounter_results(spark: SparkSession, data_dir: str, output_dir: str
     """
     output = output_folder(spark, data_dir, output_dir)
     visit = ["encounter", "patient"]
-    labs = stream_table(spark, data_dir, "observations").where("category = 'laboratory'")
-    labs = labs.selectExpr(
-        *visit, "unix_micros(obs_time) AS at", LINE_NO, "code", "obs_value"
-    ).dropna(subset=[*visit, "at"])
+    labs = (
+        stream_table(spark, data_dir, "observations")
+        .where("category = 'laboratory'")
+        .dropna(subset=[*visit, "obs_time"])
+        .selectExpr(*visit, "unix_micros(obs_time) AS at", LINE_NO, "code", "obs_value")
+    )
     encounters = stream_table(spark, data_dir, "encounters").selectExpr(
         "id AS encounter", "patient", "unix_micros(start_time) AS start", f"struct({LINE_NO}, provider) AS version"
     )

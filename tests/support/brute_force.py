@@ -338,6 +338,14 @@ def search_patient_files(folder):
                 yield file.patient_id, pos, text
 
 
+def adhoc_archive_sql(folder):
+    files = {file.patient_id: file for file in archived(folder)}
+    for patient_id, matches in groupby(search_patient_files(folder), lambda match: match[0]):
+        starts = [typed(files[patient_id].column("medications_START")[pos], "timestamp") for _, pos, _ in matches]
+        known = [start for start in starts if start]
+        yield patient_id, len(starts), min(known, default=None), max(known, default=None)
+
+
 def unmerge_patient_files(folder):
     for file in archived(folder):
         for resource in RESOURCES:
