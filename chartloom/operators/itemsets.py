@@ -17,6 +17,9 @@ from chartloom.sources.storage import materialize
 # A task forms the combinations of at most this many codes with as many others at a time.
 TILE_SIZE = 64
 
+# At most this many of the fullest baskets are looked up instead of being combined.
+MAX_SET_ASIDE = 100
+
 # Sets up to this size find their neighbours through their subsets, of which there are 2 ** size.
 MAX_ENUMERATED_SIZE = 15
 
@@ -27,12 +30,32 @@ def to_baskets(rows: DataFrame, owner: str, item: str) -> DataFrame:
     return filled.groupBy(F.col(owner).alias("owner")).agg(F.sort_array(F.collect_set(item)).alias("items"))
 
 
-def co_occurrences(baskets: DataFrame) -> DataFrame:
-    """``item_a``, ``item_b`` and ``together``, the number of baskets that hold both.
+def co_occurrences(baskets: DataFrame, min_together: int) -> DataFrame:
+    """The items that at least ``min_together`` baskets hold together, with the baskets that hold each and both.
 
-    Equal baskets are counted as one with a weight, a very full basket is cut into tiles that go to different
-    tasks, and each task adds up its counts before the shuffle.
+    Returns ``item_a``, ``item_b``, ``together``, ``holders_a`` and ``holders_b``. Any such two items share a basket
+    outside the ``min_together - 1`` fullest. Those, where a catch-all lies, therefore form no combinations and are
+    only looked up afterwards.
     """
+    by_size = baskets.select("owner", F.size("items").alias("size")).orderBy(F.desc("size"), "owner")
+    is_fullest = F.col("owner").isin([row.owner for row in by_size.take(min(min_together - 1, MAX_SET_ASIDE))])
+    singles = (
+        baskets.select(F.explode("items").alias("item"), F.when(is_fullest, F.col("owner")).alias("fullest"))
+        .groupBy("item")
+        .agg(F.count("*"), F.collect_list("fullest"))
+    )
+    return (
+        _count_combinations(baskets.where(~is_fullest))
+        .join(singles.toDF("item_a", "holders_a", "fullest_a"), "item_a")
+        .join(singles.toDF("item_b", "holders_b", "fullest_b"), "item_b")
+        .withColumn("together", F.expr("together + size(array_intersect(fullest_a, fullest_b))"))
+        .where(f"together >= {min_together}")
+        .select("item_a", "item_b", "together", "holders_a", "holders_b")
+    )
+
+
+def _count_combinations(baskets: DataFrame) -> DataFrame:
+    """Equal baskets count as one with a weight, and a very full one is cut into tiles for different tasks."""
     weighted = baskets.groupBy("items").count()
     small = weighted.where(f"size(items) <= {TILE_SIZE}").selectExpr("items AS left", "items AS right", "count")
     tiles = (

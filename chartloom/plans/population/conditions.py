@@ -63,21 +63,9 @@ def survival_after_diagnosis(spark: SparkSession, data_dir: str, last_day: date
 def comorbidity_pairs(spark: SparkSession, data_dir: str, min_patients: int = 3) -> DataFrame:
     """Count the patients who have each pair of conditions; ``lift`` is how much more that is than chance gives."""
     baskets = materialize(_diagnosis_sets(spark, data_dir))
-    singles = baskets.select(F.explode("items").alias("item")).groupBy("item").count()
-    return (
-        co_occurrences(baskets)
-        .where(f"together >= {min_patients}")
-        .join(singles.toDF("item_a", "patients_a"), "item_a")
-        .join(singles.toDF("item_b", "patients_b"), "item_b")
-        .selectExpr(
-            "item_a AS code_a",
-            "item_b AS code_b",
-            "together AS patients_both",
-            "patients_a",
-            "patients_b",
-            f"together * {baskets.count()}D / (CAST(patients_a AS DOUBLE) * patients_b) AS lift",
-        )
-    )
+    pairs = co_occurrences(baskets, min_patients).toDF("code_a", "code_b", "patients_both", "patients_a", "patients_b")
+    lift = f"patients_both * {baskets.count()}D / (CAST(patients_a AS DOUBLE) * patients_b)"
+    return pairs.withColumn("lift", F.expr(lift))
 
 
 def frequent_condition_sets(spark: SparkSession, data_dir: str, min_patients: int = 3, one_in: int = 200) -> DataFrame:

@@ -144,10 +144,13 @@ def baskets():
     return {f"o{number}": sorted(map(str, items)) for number, items in enumerate(sets)}
 
 
-def test_co_occurrences_include_baskets_that_span_tiles(spark, baskets):
-    counted = itemsets.co_occurrences(spark.createDataFrame(baskets.items(), "owner string, items array<string>"))
-    expected = Counter(pair for items in baskets.values() for pair in combinations(items, 2))
-    assert_same_rows(counted, [(*pair, count) for pair, count in expected.items()])
+@pytest.mark.parametrize("min_together", [1, 2, 3])
+def test_co_occurrences_count_very_full_baskets_in_full(spark, baskets, min_together):
+    table = spark.createDataFrame(baskets.items(), "owner string, items array<string>")
+    holders = Counter(item for items in baskets.values() for item in items)
+    pairs = Counter(pair for items in baskets.values() for pair in combinations(items, 2))
+    expected = [(a, b, count, holders[a], holders[b]) for (a, b), count in pairs.items() if count >= min_together]
+    assert_same_rows(itemsets.co_occurrences(table, min_together), expected)
 
 
 def test_nearest_baskets_are_the_true_nearest(spark, either_plan, baskets):
