@@ -11,15 +11,15 @@ from chartloom.sources.storage import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """``node`` and ``component``, its component's smallest node, for every other node of ``source``-``target`` edges.
+    """Label each ``node`` of ``source``-``target`` edges with ``component``, the smallest node connected to it.
+
+    The smallest nodes themselves get no row.
 
     Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce and
     Beyond" (2014). Edges never grow in number, and even a long chain takes a logarithmic number of steps.
     """
-    edges = edges.where("source != target").selectExpr(
-        "greatest(source, target) AS high", "least(source, target) AS low"
-    )
-    edges = materialize(edges.distinct())
+    oriented = edges.selectExpr("greatest(source, target) AS high", "least(source, target) AS low")
+    edges = materialize(oriented.where("high != low").distinct())
     while True:
         unsettled, widest = _inspect(edges)
         if not unsettled:
@@ -34,9 +34,8 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 
 def _inspect(edges: DataFrame) -> tuple[bool, int]:
     """Whether some node is neither a root nor a leaf of one, and the largest number of neighbours."""
-    nodes = (
-        _both_ways(edges).groupBy("node").agg(F.expr("count(*) AS degree"), F.expr("any(neighbour < node) AS below"))
-    )
+    around = [F.expr("count(*) AS degree"), F.expr("any(neighbour < node) AS below")]
+    nodes = _both_ways(edges).groupBy("node").agg(*around)
     return tuple(nodes.selectExpr("any(below AND degree > 1)", "max(degree)").first())
 
 

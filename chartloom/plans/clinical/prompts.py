@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from chartloom.functions.names import text_array
 from chartloom.functions.times import UNKNOWN_TIME_SQL, instant_sql, utc_date
+from chartloom.operators.columns import compute_once
 from chartloom.plans.inputs import registered_patients, stack_tables
 from chartloom.schema import LINE_NO, PATIENT_ID, RESOURCE, Resource
 from chartloom.sources.storage import materialize
@@ -51,19 +52,20 @@ def answer_doctor_prompt(spark: SparkSession, data_dir: str, prompt: str = EXAMP
     cited are those whose description or reason has the most of them, shown in ``matched_words``. With a topic,
     the treatments given for it are always included. Returns one row per patient, resource, item and reason.
     """
-    words = list(dict.fromkeys(_words(prompt)))
     patients, naming = _patients_asked_about(spark, data_dir, prompt)
-    asked = {resource for resource, cues in RESOURCE_WORDS.items() if set(cues.split()) & set(words)}
-    ignored = FILLER_WORDS.union(naming, *(cues.split() for cues in RESOURCE_WORDS.values()))
-    topic = [word for word in words if word not in ignored]
+    topic = _topic(prompt, naming)
+    asked = {resource for resource, cues in RESOURCE_WORDS.items() if set(cues.split()) & set(_words(prompt))}
     if not asked or (topic and asked.isdisjoint(TREATMENT_RESOURCES)):
         asked.update(TREATMENT_RESOURCES)
+    # A misspelt name or id must give no answer, rather than an answer about everybody else.
+    essential = text_array([word for word in topic if word in _name_like_words(prompt)])
 
     rows = stack_tables(read_tables(spark, data_dir, sorted(asked)), _citable_columns)
     matched = F.array_intersect(text_array(topic), _words_in(F.concat_ws(" ", "item", "reason")))
     items = (
-        rows.withColumn("matched_words", matched)
+        compute_once(rows, "matched_words", matched)
         .where(F.size("matched_words") >= (len(topic) + 1) // 2)
+        .where(F.size(F.array_except(essential, "matched_words")) == 0)
         .groupBy(PATIENT_ID, RESOURCE, "item", "reason", "matched_words")
         .agg(F.count("*").alias("times"), F.max(F.struct("event_time", LINE_NO, "detail")).alias("cited"))
     )
@@ -89,6 +91,16 @@ def _words(text: str) -> list[str]:
     return re.findall(r"[^\W_]+", text.lower())
 
 
+def _topic(prompt: str, naming: list[str]) -> list[str]:
+    ignored = FILLER_WORDS.union(naming, *(cues.split() for cues in RESOURCE_WORDS.values()))
+    return [word for word in dict.fromkeys(_words(prompt)) if word not in ignored]
+
+
+def _name_like_words(prompt: str) -> list[str]:
+    """The words after the first that begin with a capital or hold a digit."""
+    return _words(" ".join(token for token in prompt.split()[1:] if token[0].isupper() or re.search(r"\d", token)))
+
+
 def _words_in(text: Column | str) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), 0)
 

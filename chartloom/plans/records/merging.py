@@ -81,13 +81,15 @@ def merge_patient_records(spark: SparkSession, data_dir: str, output_dir: str |
     return merged.select(PATIENT_ID, POS, *LINE_NUMBER_COLUMNS, *OVERVIEW_COLUMNS)
 
 
-def patient_chart_lookup(spark: SparkSession, data_dir: str, patient_id: str | None = None) -> DataFrame:
-    """Open one patient's merged record; an unknown id gives no rows.
+def patient_chart_lookup(
+    spark: SparkSession, data_dir: str, patient_id: str | None = None, all_columns: bool = False
+) -> DataFrame:
+    """Open one patient's merged record, with its main columns or all of them; an unknown id gives no rows.
 
     The id is pushed down to every scan, so only that patient's rows are merged. Without an id, the chart of
     the first patient who has a prescription is shown.
     """
-    resources = prefixed_resources(read_tables(spark, data_dir), CHART_COLUMNS)
+    resources = prefixed_resources(read_tables(spark, data_dir), None if all_columns else CHART_COLUMNS)
     if patient_id is None:
         treated = resources["medications"].select(PATIENT_ID).distinct()
         patient_id = treated.join(resources["patients"], PATIENT_ID, "left_semi").agg(F.min(PATIENT_ID)).first()[0]

@@ -5,7 +5,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import closing, contextmanager
+from contextlib import ExitStack, closing, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +15,8 @@ from chartloom.errors import StorageError
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 OUTPUT_MARKER = "_CHARTLOOM_OUTPUT"
 
+_STAGE_CLEANUP: ContextVar[ExitStack | None] = ContextVar("stage_cleanup", default=None)
+
 
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
@@ -109,9 +112,23 @@ def is_complete(spark: SparkSession, path: str) -> bool:
 
 
 def materialize(df: DataFrame, partition_by: str | None = None) -> DataFrame:
-    """Compute ``df`` once into the shared folder. The table made here is removed when the application ends."""
+    """Compute ``df`` once into a new table in the shared folder.
+
+    The table is removed when the enclosing :func:`temporary_stages` block ends, or else with the application.
+    """
     path = fresh_folder(df.sparkSession, "stage")
     stored = write_table(df, path, partition_by)
     file_system, location = _resolve(df.sparkSession, path)
-    file_system.deleteOnExit(location)
+    if (cleanup := _STAGE_CLEANUP.get()) is not None:
+        cleanup.callback(file_system.delete, location, True)
+    else:
+        file_system.deleteOnExit(location)
     return stored
+
+
+@contextmanager
+def temporary_stages() -> Iterator[None]:
+    """Remove, at the end of the block, the tables that :func:`materialize` made in it on this thread."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_STAGE_CLEANUP.reset, _STAGE_CLEANUP.set(cleanup))
+        yield

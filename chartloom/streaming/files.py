@@ -24,7 +24,7 @@ from chartloom.sources.file_logs import (
 )
 from chartloom.sources.storage import materialize, output_folder
 from chartloom.sources.versioned import AppendOnlyTable, KeyedTable
-from chartloom.streaming.runner import append_sink, catch_up, stream_files, upsert_sink
+from chartloom.streaming.runner import append_sink, batch_sink, catch_up, stream_files, upsert_sink
 
 STORE_SCHEMA = f"""{PATIENT_ID} string, {RESOURCE} string, path string, {RECORD_NO} bigint, arrived_at timestamp,
     fields map<string, string>"""
@@ -59,7 +59,7 @@ def stream_split_deliveries(spark: SparkSession, data_dir: str, output_dir: str
         )
 
     deliveries = stream_files(spark, f"{data_dir}/{DELIVERY_LOG}", DELIVERY_LOG_SCHEMA)
-    catch_up(spark, output, {"records": deliveries.writeStream.foreachBatch(split)})
+    catch_up(spark, output, {"records": batch_sink(deliveries, split)})
     return store.read().groupBy(PATIENT_ID, RESOURCE).agg(
         F.count("*").alias("records"), F.count_distinct("path").alias("files"), F.max("arrived_at").alias(
             "last_arrival"

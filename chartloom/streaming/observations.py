@@ -14,7 +14,7 @@ from chartloom.plans.inputs import numeric_readings
 from chartloom.schema import LINE_NO
 from chartloom.sources.storage import materialize, output_folder
 from chartloom.sources.versioned import AppendOnlyTable, KeyedTable
-from chartloom.streaming.runner import catch_up, stream_table, upsert_sink
+from chartloom.streaming.runner import batch_sink, catch_up, stream_table, upsert_sink
 
 HIGH_PULSE = 100
 SESSION_PAUSE_MICROS = 30 * 60 * 10**6
@@ -80,7 +80,7 @@ def stream_monitoring_sessions(spark: SparkSession, data_dir: str, output_dir: s
 
     pulses = stream_table(spark, data_dir, "observations").where(f"code = '{PULSE_CODE}' AND patient IS NOT NULL")
     readings = numeric_readings(pulses.where(is_dated("obs_time"))).select("patient", "obs_time", "value")
-    catch_up(spark, output, {"sessions": readings.writeStream.foreachBatch(extend)})
+    catch_up(spark, output, {"sessions": batch_sink(readings, extend)})
     return sessions.read()
 
 
@@ -164,5 +164,5 @@ def stream_encounter_results(spark: SparkSession, data_dir: str, output_dir: str
             ), batch_no
         )
 
-    catch_up(spark, output, {"results": both.writeStream.foreachBatch(match)})
+    catch_up(spark, output, {"results": batch_sink(both, match)})
     return results.read()

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from chartloom.errors import InputError
 from chartloom.schema import RESOURCES
 from chartloom.session import session_settings
-from chartloom.sources.storage import exists
+from chartloom.sources.storage import exists, temporary_stages
 from chartloom.sources.tables import table_path
 from chartloom.sources.versioned import KeyedTable
 
@@ -51,6 +51,16 @@ def append_sink(rows: DataFrame, path: str) -> DataStreamWriter:
     return rows.writeStream.format("parquet").option("path", path)
 
 
+def batch_sink(rows: DataFrame, write: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+    """Hand each batch and its number to ``write``. What it stages on the way does not pile up from batch to batch."""
+
+    def write_and_clean_up(batch: DataFrame, batch_no: int) -> None:
+        with temporary_stages():
+            write(batch, batch_no)
+
+    return rows.writeStream.foreachBatch(write_and_clean_up)
+
+
 def upsert_sink(
     aggregates: DataFrame, table: KeyedTable, finish: Callable[[DataFrame], DataFrame] = lambda changed: changed
 ) -> DataStreamWriter:
@@ -63,7 +73,7 @@ def upsert_sink(
         else:
             table.upsert(finish(changed), batch_no + 1)
 
-    return aggregates.writeStream.outputMode("update").foreachBatch(write)
+    return batch_sink(aggregates, write).outputMode("update")
 
 
 def catch_up(spark: SparkSession, output: str, sinks: Mapping[str, DataStreamWriter]) -> None:

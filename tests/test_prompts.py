@@ -39,6 +39,9 @@ def clinic(tmp_path_factory):
         ("Who was diagnosed with a cough?", {("mrn-1", "Chronic cough"), ("mrn-1", "Tussol")}),
         ("What was given for gout?", set()),
         ("What does Nobody Known take?", set()),
+        ("What did Bo Lynd take for chronic migraine?", set()),
+        ("What did patient mrn-99 take for chronic migraine?", set()),
+        ("Who currently takes Tussol?", {("mrn-1", "Tussol")}),
     ],
 )
 def test_a_question_selects_patients_resources_and_topic(spark, clinic, prompt, cited):

@@ -64,6 +64,7 @@ def test_the_merged_table_has_every_column_once_and_a_manifest(spark, odd, outpu
 def test_a_chart_is_looked_up_by_any_id(spark, odd):
     height = max(map(len, brute_force.slices(odd)["0-catch-all"].values()))
     assert records.patient_chart_lookup(spark, odd, "0-catch-all").count() == height
+    assert "patients_zip" in records.patient_chart_lookup(spark, odd, "0-catch-all", all_columns=True).columns
     assert records.patient_chart_lookup(spark, odd, "x' OR '1' = '1").isEmpty()
 
 

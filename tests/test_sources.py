@@ -124,6 +124,14 @@ def test_intermediate_tables_go_to_the_checkpoint_folder(spark):
     assert storage.as_uri(spark, stored).startswith(storage.as_uri(spark, configured))
 
 
+def test_temporary_stages_remove_only_what_was_staged_inside_them(spark):
+    before = storage.materialize(spark.range(3))
+    with storage.temporary_stages():
+        inside = storage.materialize(spark.range(3)).inputFiles()
+    assert not any(storage.exists(spark, file) for file in inside)
+    assert before.count() == storage.materialize(spark.range(3)).count() == 3
+
+
 def test_a_cluster_must_name_its_checkpoint_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(StorageError, match="spark.checkpoint.dir"):
