@@ -5,6 +5,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PythonException
 
 from chartloom.errors import StorageError
@@ -72,6 +73,22 @@ def test_long_files_are_written_in_parts_and_replaced_whole(spark, tiny_groups,
     assert sorted(path.name for path in Path(output).iterdir()) == ["a", "c", "d", "é b"]
 
 
+def test_a_task_that_dies_while_writing_leaves_each_file_once_and_whole(spark, output):
+    def die_halfway_once(batches):
+        for number, batch in enumerate(batches):
+            if number == 50 and TaskContext.get().attemptNumber() == 0:
+                raise InterruptedError
+            yield batch
+
+    files = spark.range(500, numPartitions=1).selectExpr("id || '.csv' AS path", "repeat(id, 5000) AS file_text")
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "5"}):
+        parts = named_files.write_whole_files(files.mapInArrow(die_halfway_once, files.schema), output)
+    assert parts.count() == 500
+    assert {
+        path.name: path.read_text() for path in Path(output).iterdir()
+    } == {f"{n}.csv": str(n) * 5000 for n in range(500)}
+
+
 def test_a_path_from_the_data_cannot_leave_the_output_folder(spark, output):
     files = spark.createDataFrame([("../escaped.csv", "x")], "path string, file_text string")
     with pytest.raises(PythonException, match="inside the output folder"):
