@@ -36,6 +36,11 @@ def split_lines(file_text: Column | str) -> Column:
     return F.regexp_extract_all(file_text, F.lit(_RECORD), 0)
 
 
+def split_records(file_text: Column | str) -> Column:
+    """The raw text of each record after the header."""
+    return F.filter(split_lines(file_text), lambda _, number: number > 0)
+
+
 def count_records(file_text: Column | str) -> Column:
     """The number of records after the header."""
     return F.greatest(F.regexp_count(file_text, F.lit(_RECORD)) - 1, F.lit(0)).cast("bigint")

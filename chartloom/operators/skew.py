@@ -20,6 +20,9 @@ from chartloom.session import max_group_rows, shuffle_partitions
 MAX_HOT_KEYS = 10_000
 MAX_PIECES = 10_000
 
+# Pieces are hashed to partitions. With only a few each, some partition would get twice its share.
+_PIECES_PER_PARTITION = 16
+
 # The probe expects to see this many rows of a key that is just at the limit.
 _PROBE_ROWS_PER_KEY = 50
 _SALT = "_salt"
@@ -71,7 +74,8 @@ def find_hot_keys(df: DataFrame, columns: Sequence[str], max_rows: int | None =
 def pieces_for(df: DataFrame, rows: int) -> int:
     """Into how many pieces to cut ``rows`` rows: enough for each to fit a task, or to fill every partition evenly."""
     spark = df.sparkSession
-    return max(2, min(math.ceil(2 * rows / max_group_rows(spark)), 4 * shuffle_partitions(spark), MAX_PIECES))
+    to_fit, to_fill = math.ceil(2 * rows / max_group_rows(spark)), _PIECES_PER_PARTITION * shuffle_partitions(spark)
+    return max(2, min(to_fit, to_fill, MAX_PIECES))
 
 
 def lookup_join(

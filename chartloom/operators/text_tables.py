@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartloom.functions.csv_text import split_fields, split_fields_sql, split_lines
+from chartloom.functions.csv_text import split_fields, split_fields_sql, split_records
 from chartloom.functions.names import can_be_quoted, quoted, text_array
 from chartloom.functions.sql_text import EMPTY, TEXT, type_rank_sql
 from chartloom.functions.values import parse_sql
@@ -30,10 +30,14 @@ MAX_EXTRA_COLUMNS = 500
 _RECORD_COLUMNS = (RECORD_NO, "raw", "ragged", OTHER_FIELDS)
 
 
-def explode_records(files: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """One row per record: ``keep``, ``record_no`` from 1, the ``raw`` text, its ``fields`` and ``ragged``."""
-    lines = files.select(*keep, F.size("names").alias("_width"), F.posexplode(split_lines("file_text")))
-    records = lines.where("pos > 0").selectExpr(*keep, "_width", f"CAST(pos AS BIGINT) AS {RECORD_NO}", "col AS raw")
+def explode_records(files: DataFrame, keep: Sequence[str], outer: bool = False) -> DataFrame:
+    """One row per record: ``keep``, ``record_no`` from 1, the ``raw`` text, its ``fields`` and ``ragged``.
+
+    With ``outer``, a file without records gives one row in which all but ``keep`` is null.
+    """
+    explode = F.posexplode_outer if outer else F.posexplode
+    lines = files.select(*keep, F.size("names").alias("_width"), explode(split_records("file_text")))
+    records = lines.selectExpr(*keep, "_width", f"pos + 1L AS {RECORD_NO}", "col AS raw")
     return compute_once(records, "fields", split_fields("raw")).selectExpr(
         *keep, RECORD_NO, "raw", "fields", "size(fields) != _width AS ragged"
     )
@@ -69,13 +73,13 @@ class TableLayout:
         return cls(tuple(fields), keep_others=True)
 
 
-def read_records(files: DataFrame, layout: TableLayout, keep: Sequence[str]) -> DataFrame:
+def read_records(files: DataFrame, layout: TableLayout, keep: Sequence[str], outer: bool = False) -> DataFrame:
     """One row per record: ``keep``, ``record_no``, ``raw``, ``ragged`` and the typed columns of ``layout``.
 
     A column is null where the file lacks it, the field is empty, or the field does not fit the type.
     """
     located = locate_columns(files, layout)
-    records = explode_records(located, [*keep, *PLACES])
+    records = explode_records(located, [*keep, *PLACES], outer)
     return select_columns(records, layout, [*keep, RECORD_NO, "raw", "ragged"])
 
 
@@ -112,8 +116,7 @@ def with_type_ranks(files: DataFrame) -> DataFrame:
     ranks = f"""aggregate(records, array_repeat({EMPTY}, size(names)),
         (ranks, record) -> zip_with(ranks, {split_fields_sql("record")}, {widen}),
         ranks -> slice(ranks, 1, size(names)))"""
-    records = F.filter(split_lines("file_text"), lambda _, number: number > 0)
-    return compute_once(compute_once(files, "records", records), "ranks", F.expr(ranks))
+    return compute_once(compute_once(files, "records", split_records("file_text")), "ranks", F.expr(ranks))
 
 
 def zip_slices(

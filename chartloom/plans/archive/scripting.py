@@ -19,7 +19,7 @@ from chartloom.sources.storage import materialize, output_folder
 
 
 def write_script(statements: DataFrame, path: str) -> int:
-    """Write ordered statements below a banner, as text parts to run in name order. Returns the table count."""
+    """Replace ``path`` with a banner and the ordered statements, in text parts. Returns the number of tables."""
     tables = Observation()
     counted = statements.observe(tables, F.expr("count_if(stmt_no = 1) AS count")).select("statement")
     banner = statements.sparkSession.range(1, numPartitions=1).select(F.lit(SCRIPT_BANNER))

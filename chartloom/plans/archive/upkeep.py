@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartloom.functions.csv_text import join_fields, split_fields, split_lines
+from chartloom.functions.csv_text import join_fields, split_fields, split_records
 from chartloom.functions.names import BACKUP_FILE, MERGED_FILE
 from chartloom.operators.columns import compute_once
 from chartloom.operators.skew import find_hot_keys
@@ -74,15 +74,15 @@ def backup_drift_check(spark: SparkSession, data_dir: str) -> DataFrame:
     places = """transform(array_intersect(current_names, backup_names), name -> (
         CAST(array_position(current_names, name) AS INT) - 1 AS current,
         CAST(array_position(backup_names, name) AS INT) - 1 AS backup))"""
-    both_lines = F.arrays_zip(*(split_lines(f"{label}_file_text").alias(label) for label in ("current", "backup")))
-    lines = compute_once(folders, "pairs", F.expr(places)).select(
+    side_by_side = F.arrays_zip(*(split_records(f"{label}_file_text").alias(label) for label in ("current", "backup")))
+    headers = compute_once(folders, "pairs", F.expr(places)).select(
         PATIENT_ID,
         "pairs",
         F.expr("size(filter(pairs, p -> current_header[p.current] != backup_header[p.backup])) AS renamed_columns"),
         F.expr("size(current_names) + size(backup_names) - 2 * size(pairs) AS unpaired_columns"),
-        both_lines.alias("lines"),
+        side_by_side.alias("records"),
     )
-    records = lines.selectExpr("* EXCEPT (lines)", "inline_outer(filter(lines, (line, number) -> number > 0))")
+    records = headers.selectExpr("* EXCEPT (records)", "inline_outer(records)")
     records = compute_once(records, "current", split_fields("current"))
     records = compute_once(records, "backup", split_fields("backup"))
     changed = "size(filter(pairs, p -> get(current, p.current) != get(backup, p.backup)))"

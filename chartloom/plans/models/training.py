@@ -28,13 +28,13 @@ def feature_vector(features: Sequence[str]) -> Column:
     return array_to_vector(F.expr(f"CAST(array({', '.join(features)}) AS ARRAY<DOUBLE>)"))
 
 
-def fit_and_reload(estimator: Estimator, training: DataFrame, path: str) -> Model | None:
+def fit_and_reload(estimator: Estimator, training: DataFrame, path: str, min_rows: int = 1) -> Model | None:
     """Train, save at ``path`` and return the saved copy, so that what is scored is what was stored.
 
-    Returns ``None``, with a warning, if there is nothing to learn from.
+    Returns ``None``, with a warning, if there are fewer than ``min_rows`` rows to learn from.
     """
-    if training.isEmpty():
-        log.warning("There are no training rows for %s; its job falls back to a constant.", path)
+    if len(training.take(min_rows)) < min_rows:
+        log.warning("There are too few training rows for %s; its job falls back to a constant.", path)
         return None
     model = estimator.fit(training)
     model.write().overwrite().save(path)

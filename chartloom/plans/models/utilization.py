@@ -98,7 +98,7 @@ def patient_segments(spark: SparkSession, data_dir: str, output_dir: str | None
     point = feature_vector(list(coordinates.values()))
     points = materialize(patients.groupBy(*COUNT_COLUMNS).count()).withColumn("features", point)
     k_means = KMeans(k=k, seed=1, tol=0.01, weightCol="count", predictionCol="segment")
-    model = fit_and_reload(k_means, points, f"{output}/model")
+    model = fit_and_reload(k_means, points, f"{output}/model", min_rows=2)
     if model is None:
         segmented = patients.withColumn("segment", F.lit(0))
     else:

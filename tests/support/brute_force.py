@@ -135,12 +135,12 @@ def archived(folder, file_name="merged_patient_data\\.csv"):
             yield File(row["path"], row["modified_at"], header, list(map(repaired, header)), records)
 
 
-def slices(folder):
+def slices(folder, resources=RESOURCES):
     """Each listed patient's rows by resource."""
     by_patient = {row["id"]: {} for row in records_of(folder, "ehr_patients") if row["id"] is not None}
-    for name, resource in RESOURCES.items():
+    for name in resources:
         for row in records_of(folder, f"ehr_{name}"):
-            by_patient.get(row[resource.key], {}).setdefault(name, []).append(row)
+            by_patient.get(row[RESOURCES[name].key], {}).setdefault(name, []).append(row)
     return by_patient
 
 

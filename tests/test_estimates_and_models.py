@@ -115,7 +115,7 @@ def test_segments_are_compact_and_equal_points_share_one(spark, folder, output):
     counted = {"encounters": "id", "conditions": "code", "medications": "code", "procedures": "code"}
     counts = [
         (key, *(brute_force.distinct(row[column] for row in tables.get(name, ())) for name, column in counted.items()))
-        for key, tables in brute_force.slices(folder).items()
+        for key, tables in brute_force.slices(folder, counted).items()
     ]
     assert_same_rows([row[:5] for row in segmented], counts)
     assert len({row[1:] for row in segmented}) == len({row[1:5] for row in segmented})
@@ -177,3 +177,17 @@ def test_without_training_data_everyone_gets_a_constant_and_the_report_says_so(s
     )
     assert [row[-1] for row in rows_of(JOBS[job](spark, data, output))] == [pytest.approx(constant)]
     assert report_in(output)["trained"] is False
+
+
+def test_risk_is_still_a_probability_when_no_training_stay_was_followed_by_another(spark, tmp_path):
+    stays = [
+        {"id": day, "patient": day, "encounterclass": "inpatient", "start_time": at(day), "stop_time": at(day)}
+        for day in ("2020-01-01", "2024-01-01")
+    ]
+    (scored,) = models.readmission_risk_model(spark, made_up.write_tables(tmp_path, encounters=stays)).collect()
+    assert 0 <= scored.risk < 0.5
+
+
+def test_identical_patients_form_one_segment(spark, tmp_path):
+    data = made_up.write_tables(tmp_path, patients=[{"id": "a"}, {"id": "b"}])
+    assert [row.segment for row in models.patient_segments(spark, data).collect()] == [0, 0]

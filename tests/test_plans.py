@@ -9,9 +9,10 @@ from chartloom.jobs import JOBS
 from chartloom.operators.merge import merge_records
 from chartloom.operators.sql_script import file_statements
 from chartloom.plans import clinical, population, records
+from chartloom.plans.archive.auditing import audit_files
 from chartloom.plans.records.merging import prefixed_resources
 from chartloom.session import session_settings
-from chartloom.sources.file_logs import merged_files
+from chartloom.sources.file_logs import merged_files, read_patient_archive
 from chartloom.sources.tables import read_tables
 
 READ_ONLY_JOBS = [name for name, job in JOBS.items() if "output_dir" not in inspect.signature(job).parameters]
@@ -64,5 +65,9 @@ def test_top_treatments_are_limited_before_the_shuffle(spark, odd, plan_of):
     assert re.search("WindowGroupLimit .* Partial", plan_of(population.treatments_by_condition(spark, odd)))
 
 
+def test_the_audit_reads_the_archive_once(spark, odd, plan_of):
+    assert plan_of(audit_files(merged_files(read_patient_archive(spark, odd)))).count("FileScan") == 1
+
+
 def test_the_sql_script_needs_no_shuffle(spark, odd, plan_of):
     assert "Exchange" not in plan_of(file_statements(merged_files(spark.read.parquet(f"{odd}/patient_files.parquet"))))
