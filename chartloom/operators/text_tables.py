@@ -136,7 +136,8 @@ def zip_slices(
         "transform(array_distinct(all_names), n -> CAST(array_position(all_names, n) AS INT) - 1) AS kept",
     )
     beside = records.groupBy(*keys, POS).agg(F.expr("map_from_entries(collect_list((slice, fields))) AS parts"))
-    laid_out = lookup_join(beside, layouts, keys, spread_by=[POS], hot=hot)
+    # Every key has a layout. An inner join would let Spark broadcast the rows, whose size it underestimates.
+    laid_out = lookup_join(beside, layouts, keys, "left", spread_by=[POS], hot=hot)
     padded = """flatten(transform(widths,
         w -> slice(concat(coalesce(parts[w.slice], array()), array_repeat('', w.width)), 1, w.width)))"""
     merged = compute_once(laid_out, "all_fields", F.expr(padded))
