@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
+from collections.abc import Iterable, Sequence
+from itertools import chain, count
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -46,6 +48,25 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def plain_name(name: str) -> str:
+    """``name`` with an underscore for everything but ASCII letters and digits."""
+    return re.sub(r"\W", "_", name, flags=re.ASCII) or "_"
+
+
+def distinct_names(names: Iterable[str], taken: Iterable[str] = ()) -> list[str]:
+    """A column or view name for each of ``names``, in order.
+
+    Spark ignores case, so a name that is in use in that sense gets a number, as in ``ward_2``.
+    """
+    in_use, chosen = {name.lower() for name in taken}, []
+    for name in names:
+        safe = name.replace("${", "_{")
+        spellings = chain([safe], (f"{safe}_{number}" for number in count(2)))
+        chosen.append(next(spelling for spelling in spellings if spelling.lower() not in in_use))
+        in_use.add(chosen[-1].lower())
+    return chosen
+
+
 def text_literal(text: str) -> str:
     """``text`` as a Spark SQL string literal, safe from quoting and from variable substitution."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
@@ -105,6 +126,11 @@ def written_patient_id(path: Column | str) -> Column:
     return patient_id
 
 
+def storable_path(path: Column | str) -> Column:
+    """``path`` with a percent sign before a first folder ``.`` or ``..``, or before one that looks so escaped."""
+    return F.regexp_replace(path, r"\A%*\.\.?/", "%$0")
+
+
 def table_name(patient_id: Column | str) -> Column:
     """The name of a patient's table in a SQL script."""
     return F.concat(F.lit("patient_"), _with_underscores(patient_id, TABLE_NAME_SEPARATORS))

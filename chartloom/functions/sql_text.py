@@ -8,10 +8,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from chartloom.functions.values import WRITTEN_FORMS, wholly_matches_sql
+from chartloom.functions.values import WRITTEN_FORMS, format_sql, wholly_matches_sql
 
 EMPTY, INTEGER, REAL, TEXT = range(4)
 
+NUMERIC_TYPES = {"bigint": "INTEGER", "double": "REAL"}
+
 # A table's statements are two comments, DROP and CREATE, and then the inserts.
 STATEMENTS_BEFORE_ROWS = 4
 
@@ -61,3 +63,14 @@ def insert_head(table: str, names: str) -> Column:
 def insert_statement(head: Column | str, fields: Column | str, ranks: str) -> Column:
     """The ``INSERT`` for one record."""
     return F.concat(head, F.array_join(F.zip_with(fields, ranks, sql_literal), ", "), F.lit(");"))
+
+
+def typed_literal_sql(value: str, data_type: str) -> str:
+    """SQL for the literal of a typed value: ``NULL`` if it is null, NaN or empty, bare if a number, else quoted."""
+    text = format_sql(value, data_type)
+    if data_type == "string":
+        return rf"""IF({text} != '', "'" || replace(replace({text}, "'", "''"), '\n', ' ') || "'", 'NULL')"""
+    if data_type == "double":
+        # SQL has no word for infinity, but databases that know it read a number too large as it.
+        return f"coalesce(replace({text}, 'Infinity', '9e999'), 'NULL')"
+    return f"coalesce({text}, 'NULL')" if data_type in NUMERIC_TYPES else f"""coalesce("'" || {text} || "'", 'NULL')"""

@@ -48,11 +48,13 @@ def format_sql(value: str, data_type: str) -> str:
     text = f"CAST({value} AS STRING)"
     if data_type != "double":
         return text
-    # Spark switches to an exponent outside 0.001 to 10,000,000; going through a decimal avoids it.
-    decimal = f"TRY_CAST({value} AS DECIMAL(38, 20))"
-    plain = f"format_number({decimal}, '0.0{'#' * 19}')"
-    return f"""CASE WHEN {value} = 0 OR abs({value}) >= 1e-3 AND abs({value}) < 1e7 THEN {text}
-        WHEN {decimal} = {value} THEN {plain} WHEN NOT isnan({value}) THEN {text} END"""
+    # Spark switches to an exponent outside 0.001 to 10,000,000; there the decimal point is moved in the text.
+    digits = f"trim(TRAILING '0' FROM translate(substring_index({text}, 'E', 1), '-.', ''))"
+    exponent, sign = f"CAST(substring_index({text}, 'E', -1) AS INT)", f"IF({value} < 0, '-', '')"
+    fraction = f"IF(length({digits}) > {exponent} + 1, substr({digits}, {exponent} + 2), '0')"
+    return f"""CASE WHEN abs({value}) >= 1e-3 AND abs({value}) < 1e7 OR abs({value}) IN (0, double('inf')) THEN {text}
+        WHEN abs({value}) < 1 THEN {sign} || '0.' || repeat('0', -{exponent} - 1) || {digits}
+        WHEN NOT isnan({value}) THEN {sign} || rpad({digits}, {exponent} + 1, '0') || '.' || {fraction} END"""
 
 
 def clean_code_sql(code: str) -> str:

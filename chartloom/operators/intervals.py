@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from chartloom.operators.columns import union_all
 from chartloom.operators.ordered import Running, running_max, scan_in_order
-from chartloom.operators.skew import HotKeys, find_hot_keys, lookup_join
+from chartloom.operators.skew import EVERY_KEY, HotKeys, find_hot_keys, lookup_join
 from chartloom.session import max_group_rows, run_together
 from chartloom.sources.storage import materialize
 
@@ -111,7 +111,7 @@ def _crowded_keys(points: DataFrame, intervals: DataFrame, keys: Sequence[str])
     many_points, many_intervals = run_together(
         spark, [lambda: find_hot_keys(points, keys), lambda: find_hot_keys(intervals, keys, max_intervals)]
     )
-    return many_points | many_intervals
+    return EVERY_KEY if many_points.is_full or many_intervals.is_full else many_points | many_intervals
 
 
 def _join_on_key(points: DataFrame, intervals: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

@@ -16,7 +16,7 @@ from chartloom.errors import InputError
 from chartloom.functions.names import quoted, text_array, text_literal
 from chartloom.operators.columns import union_all
 from chartloom.operators.ordered import number_rows
-from chartloom.operators.skew import NO_HOT_KEYS, HotKeys, find_hot_keys, lookup_join
+from chartloom.operators.skew import NO_HOT_KEYS, HotKeys, counted_hot_keys, find_hot_keys, lookup_join
 from chartloom.schema import LINE_NO, PATIENT_ID, POS, RESOURCE
 
 
@@ -64,6 +64,7 @@ def merge_records(
     listed: DataFrame | None = None,
     after: DataFrame | None = None,
     hot: HotKeys | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Merge tables that have ``patient_id`` and ``line_no`` into one row per ``patient_id`` and ``pos``.
 
@@ -72,7 +73,7 @@ def merge_records(
 
     ``listed`` has one row per patient to keep, and its other columns are repeated on that patient's merged rows;
     by default it is the cohort of the resource ``patients``. Given the manifest of rows merged earlier as
-    ``after``, each resource continues below those rows.
+    ``after``, each resource continues below those rows. Ordinary patients are hashed to ``partitions`` tasks.
     """
     listed = _default_cohort(resources) if listed is None else listed
     carried = [column for column in listed.columns if column != PATIENT_ID]
@@ -88,7 +89,7 @@ def merge_records(
         values = (F.expr(f"any_value({c}, true) AS {c}") for c in (*carried, *_slots(resources).values()))
         return numbered.groupBy(PATIENT_ID, POS).agg(*values)
 
-    return _unpack(by_listed_patient(stacked, listed, zip_rows, hot), resources, carried, hot)
+    return _unpack(by_listed_patient(stacked, listed, zip_rows, hot, partitions), resources, carried, hot)
 
 
 def resource_manifest(resources: Mapping[str, DataFrame], listed: DataFrame | None = None) -> DataFrame:
@@ -97,7 +98,7 @@ def resource_manifest(resources: Mapping[str, DataFrame], listed: DataFrame | No
         text_array(list(resources)), F.array(*(text_array(_data_columns(df)) for df in resources.values()))
     )
     columns = F.array_distinct(F.flatten(F.transform(F.map_keys("resource_rows"), lambda name: columns_of[name])))
-    held = _count_resource_rows(resources).join(_default_cohort(resources) if listed is None else listed, PATIENT_ID)
+    held = count_resource_rows(resources).join(_default_cohort(resources) if listed is None else listed, PATIENT_ID)
     return held.withColumn("columns", columns)
 
 
@@ -122,7 +123,7 @@ def _unpack(zipped: DataFrame, resources: Mapping[str, DataFrame], carried: list
         for column in _data_columns(resources[name]):
             cells.setdefault(column, {})[name] = f"{slot}.{quoted(column)}"
     if any(len(sources) > 1 for sources in cells.values()):
-        zipped = lookup_join(zipped, _count_resource_rows(resources), [PATIENT_ID], spread_by=[POS], hot=hot)
+        zipped = lookup_join(zipped, count_resource_rows(resources), [PATIENT_ID], spread_by=[POS], hot=hot)
     columns = (f"{_leftmost(sources)} AS {quoted(name)}" for name, sources in cells.items())
     return zipped.selectExpr(PATIENT_ID, POS, *carried, *columns)
 
@@ -134,10 +135,18 @@ def _leftmost(sources: Mapping[str, str]) -> str:
     return f"CASE {' '.join(held)} END"
 
 
-def _count_resource_rows(resources: Mapping[str, DataFrame]) -> DataFrame:
+def count_resource_rows(resources: Mapping[str, DataFrame]) -> DataFrame:
+    """Every ``patient_id``, listed or not, with ``resource_rows``: its number of rows in each resource that has any."""
     keys = union_all(df.selectExpr(PATIENT_ID, f"{text_literal(r)} AS {RESOURCE}") for r, df in resources.items())
     by_name = F.expr(f"map_from_entries(sort_array(collect_list(struct({RESOURCE}, count)))) AS resource_rows")
-    return keys.groupBy(PATIENT_ID, RESOURCE).count().groupBy(PATIENT_ID).agg(by_name)
+    return keys.dropna().groupBy(PATIENT_ID, RESOURCE).count().groupBy(PATIENT_ID).agg(by_name)
+
+
+def patients_and_hot_keys(counts: DataFrame) -> tuple[DataFrame, HotKeys]:
+    """From stored :func:`count_resource_rows`, the rows of listed patients and the exact hot keys, listed or not."""
+    rows = F.expr("aggregate(map_values(resource_rows), 0L, (total, rows) -> total + rows)")
+    hot = counted_hot_keys(counts, [PATIENT_ID], rows)
+    return counts.where("map_contains_key(resource_rows, 'patients')"), hot
 
 
 def _default_cohort(resources: Mapping[str, DataFrame]) -> DataFrame:

@@ -6,6 +6,7 @@ Which keys count as hot changes only how work is spread, never a result.
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
@@ -16,7 +17,9 @@ from pyspark.sql import functions as F
 from chartloom.schema import LINE_NO
 from chartloom.session import max_group_rows, shuffle_partitions
 
-# A key outside the largest 10,000 holds less than 0.01% of the rows, and takes the ordinary path.
+log = logging.getLogger(__name__)
+
+# A key outside the largest 10,000 holds less than 0.01% of the rows. Sorts and joins spill it on the ordinary path.
 MAX_HOT_KEYS = 10_000
 MAX_PIECES = 10_000
 
@@ -42,6 +45,11 @@ class HotKeys:
         hashes = self.rows.keys() | other.rows.keys()
         return HotKeys(self.columns, {h: self.rows.get(h, 0) + other.rows.get(h, 0) for h in hashes})
 
+    @property
+    def is_full(self) -> bool:
+        """Whether there may be further hot keys beyond those listed."""
+        return len(self.rows) >= MAX_HOT_KEYS
+
     def matches(self) -> Column:
         """Whether a row has one of the hot keys. Never null."""
         hashes = ", ".join(f"{key_hash}L" for key_hash in sorted(self.rows))
@@ -52,23 +60,39 @@ class HotKeys:
         return df.where(~self.matches()), df.where(self.matches())
 
 
+class _EveryKey(HotKeys):
+    def __bool__(self) -> bool:
+        return True
+
+    def matches(self) -> Column:
+        return F.lit(True)
+
+
 NO_HOT_KEYS = HotKeys()
 
+# For operators whose ordinary path must not meet a single hot key, when there are too many to list.
+EVERY_KEY = _EveryKey()
+
 
 def find_hot_keys(df: DataFrame, columns: Sequence[str], max_rows: int | None = None) -> HotKeys:
     """Estimate, from a thin sample of the key columns, which keys have more than ``max_rows`` rows."""
     max_rows = max_rows or max_group_rows(df.sparkSession)
     fraction = min(1.0, _PROBE_ROWS_PER_KEY / max_rows)
-    largest = (
-        df.sample(fraction, seed=0)
-        .selectExpr(f"xxhash64({', '.join(columns)}) AS key_hash")
-        .groupBy("key_hash")
-        .count()
-        .where(f"count > {round(max_rows * fraction)}")
-        .orderBy(F.desc("count"))
-        .take(MAX_HOT_KEYS)
-    )
-    return HotKeys(tuple(columns), {key_hash: round(seen / fraction) for key_hash, seen in largest})
+    seen = df.sample(fraction, seed=0).groupBy(F.xxhash64(*map(F.expr, columns)).alias("key_hash")).count()
+    return _largest_keys(seen.selectExpr("key_hash", f"bigint(round(count / {fraction}D)) AS rows"), columns, max_rows)
+
+
+def counted_hot_keys(counts: DataFrame, columns: Sequence[str], rows: Column) -> HotKeys:
+    """The hot keys according to ``counts``, a table with one row per key from which ``rows`` gives that key's size."""
+    sizes = counts.select(F.xxhash64(*columns), rows.alias("rows"))
+    return _largest_keys(sizes, columns, max_group_rows(counts.sparkSession))
+
+
+def _largest_keys(sizes: DataFrame, columns: Sequence[str], max_rows: int) -> HotKeys:
+    hot = HotKeys(tuple(columns), dict(sizes.where(f"rows > {max_rows}").orderBy(F.desc("rows")).take(MAX_HOT_KEYS)))
+    if hot.is_full:
+        log.warning("At least %d values of %s have over %d rows each.", MAX_HOT_KEYS, ", ".join(columns), max_rows)
+    return hot
 
 
 def pieces_for(df: DataFrame, rows: int) -> int:

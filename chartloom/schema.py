@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 PATIENT_ID = "patient_id"
@@ -136,3 +137,14 @@ CLINICAL_RESOURCES = (
     "observations",
     "procedures",
 )
+
+
+def describe(resource: str, columns: Iterable[tuple[str, str]]) -> Resource:
+    """A resource as a site exports it, from the names and types of its table: declared fields first, then any others.
+
+    A resource beyond the ten has only other fields, and its key is ``patient_id``.
+    """
+    declared = RESOURCES.get(resource, Resource(resource, PATIENT_ID, ()))
+    known = {LINE_NO, *(field.name for field in declared.fields)}
+    others = (Field(name, data_type, name) for name, data_type in columns if name not in known)
+    return Resource(resource, declared.key, (*declared.fields, *others))

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import json
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import ExitStack, closing, contextmanager
 from contextvars import ContextVar
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -99,6 +101,27 @@ def write_small_file(spark: SparkSession, path: str, text: str) -> None:
         stream.write(text.encode())
 
 
+def write_json(spark: SparkSession, path: str, content: object) -> None:
+    """Write a new JSON file that has its name only once it is whole."""
+    unfinished = f"{path}.{uuid.uuid4().hex}.unfinished"
+    write_small_file(spark, unfinished, json.dumps(content))
+    file_system, location = _resolve(spark, unfinished)
+    if not file_system.rename(location, _resolve(spark, path)[1]):
+        raise StorageError(f"{path} could not be written; is another job writing there?")
+
+
+def read_json(spark: SparkSession, path: str) -> Any:
+    """The content of a small JSON file, without starting a Spark job."""
+    file_system, location = _resolve(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return json.loads(bytes(stream.readAllBytes()))
+
+
+def stored_bytes(table: DataFrame) -> int:
+    """About how many bytes the files of a stored table take."""
+    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Replace the Parquet table at ``path`` with ``df`` and return the table as stored."""
     writer = df.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")

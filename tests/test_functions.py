@@ -75,6 +75,7 @@ def test_only_whole_well_formed_fields_are_typed(evaluate, data_type, readable,
 
 def test_values_are_written_in_a_form_that_reads_back(evaluate):
     numbers = {0.0: "0.0", 19.99: "19.99", 1e7: "10000000.0", -12345678.9: "-12345678.9", -1e-5: "-0.00001"}
+    numbers |= {1.5e300: "15" + "0" * 299 + ".0", 1.25e-30: "0." + "0" * 29 + "125", 123456789.0: "123456789.0"}
     assert evaluate(values.format_sql("x", "double"), [*numbers, float("nan")], "double") == [*numbers.values(), None]
     written = evaluate(
         values.format_sql("x", "timestamp"), [at("2023-11-05 04:00"), at("1969-12-31 23:59:59")], "timestamp"
