@@ -7,11 +7,12 @@ basket can be no larger than the code list, however many rows its owner has.
 from __future__ import annotations
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chartloom.operators.ordered import top_per_key
+from chartloom.operators.ordered import number_rows, top_per_key
 from chartloom.operators.skew import lookup_join
+from chartloom.session import shuffle_partitions
 from chartloom.sources.storage import materialize
 
 # A task forms the combinations of at most this many codes with as many others at a time.
@@ -20,8 +21,13 @@ TILE_SIZE = 64
 # At most this many of the fullest baskets are looked up instead of being combined.
 MAX_SET_ASIDE = 100
 
-# Sets up to this size find their neighbours through their subsets, of which there are 2 ** size.
-MAX_ENUMERATED_SIZE = 15
+# Sets are sorted once per band, by that band's MinHash values, and each is compared with the next few.
+BANDS = 24
+HASHES_PER_BAND = 6
+COMPARED_WITH_NEXT = 6
+
+# A bucket is windowed in stretches of this many sets, so that a very common code does not land in one task.
+_STRETCH = 4096
 
 
 def to_baskets(rows: DataFrame, owner: str, item: str) -> DataFrame:
@@ -85,20 +91,19 @@ def frequent_sets(baskets: DataFrame, basket_count: int, min_baskets: int) -> Da
 
 
 def nearest_baskets(baskets: DataFrame, k: int, min_similarity: float) -> DataFrame:
-    """Each owner's ``k`` most similar others by Jaccard index, among those that reach ``min_similarity``.
+    """Up to ``k`` of each owner's most similar others by Jaccard index, among those that reach ``min_similarity``.
 
-    Returns ``owner``, ``neighbour``, ``shared`` and ``similarity``. The search is exact. It runs on distinct
-    sets, and since owners of one set are interchangeable, ``k + 1`` of them can stand for all as neighbours.
+    Returns ``owner``, ``neighbour``, ``shared`` and ``similarity``. Those figures are exact, but the search by
+    :func:`candidate_pairs` may miss a neighbour. It runs on distinct sets, and since owners of one set are
+    interchangeable, ``k + 1`` of them can stand for all as neighbours.
     """
     baskets = materialize(baskets.withColumn("set", F.expr(_fingerprint_sql("items"))))
     stand_ins = top_per_key(baskets, ["set"], ["owner"], k + 1, "rank")
     sets = materialize(stand_ins.groupBy("set", "items").agg(F.collect_list("owner").alias("owners")))
-    sets = sets.withColumn("size", F.size("items"))
 
-    overlaps = sets.selectExpr("set", "set AS other", "size AS shared", "size AS either")
-    overlaps = overlaps.unionByName(_overlaps_by_subset(sets, k + 1, min_similarity))
-    if not sets.where(f"size > {MAX_ENUMERATED_SIZE}").isEmpty():
-        overlaps = overlaps.unionByName(_overlaps_of_large_sets(sets, min_similarity))
+    scored = candidate_pairs(sets).where(f"shared / either >= {min_similarity}D")
+    overlaps = scored.selectExpr("stack(2, set, other, other, set) AS (set, other)", "shared", "either").distinct()
+    overlaps = overlaps.union(sets.selectExpr("set", "set", "size(items)", "size(items)"))
     similar = overlaps.withColumn("similarity", F.expr("shared / either"))
     closest = top_per_key(similar, ["set"], [F.desc("similarity"), "other"], k + 1, "rank")
 
@@ -116,65 +121,27 @@ def _fingerprint_sql(items: str) -> str:
     return f"unhex(md5(to_json({items})))"
 
 
-def _overlaps_by_subset(sets: DataFrame, k: int, min_similarity: float) -> DataFrame:
-    """Candidates that include each small set's ``k`` most similar small sets, at a cost linear in the sets.
+def candidate_pairs(sets: DataFrame) -> DataFrame:
+    """``set``, ``other`` and their ``shared`` and ``either`` item counts, for sets that MinHash puts side by side.
 
-    Of all sets that share a given subset with a set, the smallest are the most similar to it. So each subset needs
-    only its ``k`` smallest holders, and the largest subset through which two sets meet is their whole overlap.
+    In each band, the sets with one first hash form a bucket that is sorted by the band's further hashes, so the likest
+    sets tend to be neighbours. A set meets a fixed number of others, whatever its size and however common its items.
     """
-    subsets = materialize(
-        sets.where(f"size <= {MAX_ENUMERATED_SIZE}")
-        .repartition(sets.sparkSession.sparkContext.defaultParallelism, "set")
-        .selectExpr("set", "size", "items", "explode(sequence(1, shiftleft(1, size) - 1)) AS mask")
-        .where(f"bit_count(mask) / size >= {min_similarity}D")
-        .selectExpr(
-            "set",
-            "size",
-            "bit_count(mask) AS shared",
-            f"{_fingerprint_sql('filter(items, (item, i) -> getbit(mask, i) = 1)')} AS subset",
-        )
-    )
-    smallest = (
-        top_per_key(subsets, ["subset"], ["size", "set"], k, "rank")
-        .groupBy("subset")
-        .agg(F.expr("collect_list((set AS other, size AS other_size)) AS holders"))
-        .where("size(holders) > 1")
-    )
-    return (
-        lookup_join(subsets, smallest, ["subset"], spread_by=["set"])
-        .selectExpr("set", "size", "shared", "inline(holders)")
-        .withColumn("either", F.expr("size + other_size - shared"))
-        .where(f"set != other AND shared / either >= {min_similarity}D")
-        .groupBy("set", "other")
-        .agg(F.max("shared").alias("shared"), F.min("either").alias("either"))
-    )
-
-
-def _overlaps_of_large_sets(sets: DataFrame, min_similarity: float) -> DataFrame:
-    """Every similar pair, both ways round, in which one set is too large to enumerate.
-
-    Uses the length and prefix filters of Bayardo et al., "Scaling Up All Pairs Similarity Search" (2007): similar
-    sets are of similar size, and share one of their rarest items.
-    """
-    large_enough = sets.where(f"size >= {min_similarity}D * {MAX_ENUMERATED_SIZE}")
-    holdings = large_enough.select("set", F.explode("items").alias("item"))
-    rarest = f"slice(items, 1, size(items) - CAST({min_similarity}D * size(items) AS INT) + 1)"
-    prefixes = materialize(
-        lookup_join(holdings, holdings.groupBy("item").count(), ["item"], spread_by=["set"])
-        .groupBy("set")
-        .agg(F.expr("sort_array(collect_list((count, item))).item AS items"))
-        .selectExpr("set", "items", f"explode({rarest}) AS item")
-    )
-    large = prefixes.where(f"size(items) > {MAX_ENUMERATED_SIZE}").selectExpr(
-        "item", "set AS other", "items AS other_items"
+    minima = f"""transform(sequence(1, {HASHES_PER_BAND}),
+        n -> array_min(transform(codes, code -> xxhash64(band, n, code))))"""
+    signed = materialize(
+        sets.repartition(shuffle_partitions(sets.sparkSession), "set")
+        .selectExpr("set", "transform(items, item -> xxhash64(item)) AS codes")
+        .selectExpr("*", f"explode(sequence(1, {BANDS})) AS band")
+        .selectExpr("set", "codes", f"{minima} AS signature")
+        .withColumn("bucket", F.col("signature")[0])
     )
+    placed = number_rows(signed, ["bucket"], ["signature", "set"], "place")
+    stretch = Window.partitionBy("bucket", F.expr(f"place DIV {_STRETCH}")).orderBy("place")
+    following = F.collect_list(F.expr("struct(set AS other, codes AS other_codes)"))
     return (
-        lookup_join(prefixes, large, ["item"], spread_by=["set"])
-        .where("size(items) < size(other_items) OR size(items) = size(other_items) AND set < other")
-        .where(f"size(items) / size(other_items) >= {min_similarity}D")
-        .withColumn("shared", F.size(F.array_intersect("items", "other_items")))
-        .withColumn("either", F.expr("size(items) + size(other_items) - shared"))
-        .where(f"shared / either >= {min_similarity}D")
-        .selectExpr("stack(2, set, other, other, set) AS (set, other)", "shared", "either")
-        .distinct()
+        placed.select("set", "codes", following.over(stretch.rowsBetween(1, COMPARED_WITH_NEXT)).alias("following"))
+        .selectExpr("set", "codes", "inline(following)")
+        .withColumn("shared", F.size(F.array_intersect("codes", "other_codes")))
+        .selectExpr("set", "other", "shared", "size(codes) + size(other_codes) - shared AS either")
     )

@@ -30,9 +30,6 @@ FEATURES = (
 # The risk given to every stay when there is no earlier stay to learn from.
 UNINFORMED_RISK = 0.5
 
-# The area under the ROC curve is computed from risks rounded to this many decimals.
-RISK_DECIMALS = 4
-
 
 def readmission_risk_model(
     spark: SparkSession,
@@ -91,12 +88,14 @@ def discharge_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _quality(scores: DataFrame) -> dict[str, float | None]:
-    bins = scores.groupBy(F.round("risk", RISK_DECIMALS)).agg(
-        F.count_if("readmitted"), F.count_if(~F.col("readmitted"))
+    """The exact area under the ROC curve: how often a readmitted stay outranks another, with ties counting half."""
+    by_risk = scores.groupBy("risk").agg(
+        F.expr("count_if(readmitted) AS back"), F.expr("count_if(NOT readmitted) AS others")
+    )
+    ranked = scan_in_order(by_risk, [], ["risk"], {"others_so_far": running_sum(F.col("others"))})
+    totals = ranked.selectExpr(
+        "coalesce(sum(back + others), 0) AS scored_stays",
+        "coalesce(sum(back), 0) AS readmitted",
+        "try_divide(sum(back * (others_so_far - others / 2)), double(sum(back)) * sum(others)) AS area_under_roc",
     )
-    readmitted = others = ranked_right = 0
-    for _, readmitted_here, others_here in sorted(bins.collect()):
-        ranked_right += readmitted_here * (others + others_here / 2)
-        readmitted, others = readmitted + readmitted_here, others + others_here
-    area = ranked_right / (readmitted * others) if readmitted and others else None
-    return {"scored_stays": readmitted + others, "readmitted": readmitted, "area_under_roc": area}
+    return totals.first().asDict()

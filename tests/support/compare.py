@@ -67,15 +67,21 @@ def assert_matches_sql(result: Result, job: str, data_dir: str | Path) -> None:
 
 
 def assert_nearest(found: list[tuple], sets: dict[str, set]) -> None:
-    """Assert that ``found`` gives each owner five others as similar as any, among those with a Jaccard index of 0.4."""
+    """Assert that ``found`` holds up to five exact, qualifying others per owner, with 97% of the best similarity."""
     assert len({row[:2] for row in found}) == len(found) and {row[0] for row in found} <= set(sets)
+    best = 0.0
     for owner, own in sets.items():
         exact = {other: (len(own & items), len(own & items) / len(own | items)) for other, items in sets.items()}
-        del exact[owner]
+        qualifying = {other: overlap for other, overlap in exact.items() if other != owner and overlap[1] >= 0.4}
         returned = {other: (shared, similarity) for key, other, shared, similarity in found if key == owner}
-        assert returned.items() <= exact.items()
-        best = sorted(similarity for _, similarity in exact.values() if similarity >= 0.4)[-5:]
-        assert sorted(similarity for _, similarity in returned.values()) == best
+        assert returned.items() <= qualifying.items() and len(returned) <= 5
+        best += sum(sorted(similarity for _, similarity in qualifying.values())[-5:])
+    assert sum(row[3] for row in found) >= 0.97 * best
+
+
+def folders_read(df: DataFrame) -> set[str]:
+    """The folders in which the plan of ``df`` has listed files."""
+    return {file.rpartition("/")[0] for file in df.inputFiles()}
 
 
 def _order(row: tuple) -> tuple:

@@ -74,7 +74,7 @@ def test_readmission_risk_ranks_later_stays(spark, folder, output):
     back, others = ([risk for *_, readmitted, risk in scores if readmitted == outcome] for outcome in (True, False))
     if min(len(back), len(others)) >= 60:
         area = fmean((a > b) + (a == b) / 2 for a in back for b in others)
-        assert area >= 0.65 and report_in(output)["area_under_roc"] == pytest.approx(area, abs=0.001)
+        assert area >= 0.65 and report_in(output)["area_under_roc"] == pytest.approx(area, abs=1e-12)
 
 
 def test_readmission_features_ignore_what_happens_after_discharge(spark, tmp_path):

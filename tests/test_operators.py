@@ -158,3 +158,20 @@ def test_nearest_baskets_are_the_true_nearest(spark, either_plan, baskets):
     assert_nearest(
         rows_of(itemsets.nearest_baskets(table, 5, 0.4)), {owner: set(items) for owner, items in baskets.items()}
     )
+
+
+def test_candidates_grow_in_proportion_to_patients_with_twenty_codes(spark):
+    rng = random.Random(1)
+    sets = [(str(n), sorted(map(str, rng.sample(range(240), 20)))) for n in range(4000)]
+    table = spark.createDataFrame(sets, "set string, items array<string>")
+    fewer, more = (itemsets.candidate_pairs(table.where(f"int(set) < {count}")).count() for count in (2000, 4000))
+    assert more < 2.4 * fewer and more <= 4000 * itemsets.BANDS * itemsets.COMPARED_WITH_NEXT
+
+
+def test_more_crowded_keys_than_can_be_listed_all_take_the_grid(spark, tiny_groups, monkeypatch, caplog):
+    monkeypatch.setattr(skew, "MAX_HOT_KEYS", 2)
+    points = spark.range(15).selectExpr("id % 5 AS key", "id AS at")
+    periods = spark.range(100).selectExpr("id % 5 AS key", "id - 50 AS start", "id AS end")
+    pairs = intervals.join_covering(points, periods, ["key"])
+    assert_same_rows(pairs, points.join(periods, "key").where("start <= at AND at < end"))
+    assert "_interval_key" not in pairs._jdf.queryExecution().optimizedPlan().toString() and "At least 2" in caplog.text
