@@ -17,7 +17,12 @@ from chartloom.session import build_session
 from chartloom.sources.storage import output_folder, write_table
 
 # How the text of an option is read, by the annotation of its parameter. Anything else is JSON.
-_READERS: dict[str, Callable[[str], Any]] = {"str": str, "str | None": str, "date": date.fromisoformat}
+_READERS: dict[str, Callable[[str], Any]] = {
+    "str": str,
+    "str | None": str,
+    "date": date.fromisoformat,
+    "date | None": date.fromisoformat,
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> int:

@@ -13,31 +13,57 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartloom.functions.csv_text import split_fields, split_fields_sql, split_records
-from chartloom.functions.names import can_be_quoted, quoted, text_array
+from chartloom.functions.names import distinct_names, quoted, text_array
 from chartloom.functions.sql_text import EMPTY, TEXT, type_rank_sql
 from chartloom.functions.values import parse_sql
 from chartloom.operators.columns import compute_once
 from chartloom.operators.skew import HotKeys, lookup_join
 from chartloom.schema import POS, Field
+from chartloom.session import shuffle_partitions
 
 RECORD_NO = "record_no"
-OTHER_FIELDS = "other_fields"
-PLACES = ("_places", "_other_places")
+PLACES = "_places"
 
-# The commonest undeclared columns become table columns; the values of any further ones go to a map.
-MAX_EXTRA_COLUMNS = 500
+# The records of a longer file are dealt out to all tasks as soon as they are told apart.
+FILE_BYTES_SETTING = "spark.chartloom.maxFileBytesPerTask"
+DEFAULT_FILE_BYTES = 4 << 20
 
-_RECORD_COLUMNS = (RECORD_NO, "raw", "ragged", OTHER_FIELDS)
+_RECORD_COLUMNS = (RECORD_NO, "raw", "ragged")
+
+
+def split_by_size(files: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """The files that one task can work through, and the larger ones or ``None`` if there is none."""
+    limit = int(files.sparkSession.conf.get(FILE_BYTES_SETTING, str(DEFAULT_FILE_BYTES)))
+    is_large = F.octet_length("file_text") > limit
+    if not files.where(is_large).count():
+        return files, None
+    return files.where(~is_large), files.where(is_large)
 
 
 def explode_records(files: DataFrame, keep: Sequence[str], outer: bool = False) -> DataFrame:
     """One row per record: ``keep``, ``record_no`` from 1, the ``raw`` text, its ``fields`` and ``ragged``.
 
-    With ``outer``, a file without records gives one row in which all but ``keep`` is null.
+    With ``outer``, a file without records gives one row in which all but ``keep`` is null. Only the records of very
+    large files are shuffled.
     """
+    small, large = split_by_size(files)
+    records = _with_fields(_raw_records(small, keep, outer), keep)
+    return records if large is None else records.unionByName(spread_records(large, keep, outer))
+
+
+def spread_records(files: DataFrame, keep: Sequence[str], outer: bool = False) -> DataFrame:
+    """As :func:`explode_records`, dealing every file's records to all tasks before their fields are split."""
+    raw = _raw_records(files, keep, outer)
+    return _with_fields(raw.repartition(shuffle_partitions(files.sparkSession), RECORD_NO), keep)
+
+
+def _raw_records(files: DataFrame, keep: Sequence[str], outer: bool) -> DataFrame:
     explode = F.posexplode_outer if outer else F.posexplode
     lines = files.select(*keep, F.size("names").alias("_width"), explode(split_records("file_text")))
-    records = lines.selectExpr(*keep, "_width", f"pos + 1L AS {RECORD_NO}", "col AS raw")
+    return lines.selectExpr(*keep, "_width", f"pos + 1L AS {RECORD_NO}", "col AS raw")
+
+
+def _with_fields(records: DataFrame, keep: Sequence[str]) -> DataFrame:
     return compute_once(records, "fields", split_fields("raw")).selectExpr(
         *keep, RECORD_NO, "raw", "fields", "size(fields) != _width AS ragged"
     )
@@ -45,13 +71,9 @@ def explode_records(files: DataFrame, keep: Sequence[str], outer: bool = False)
 
 @dataclass(frozen=True)
 class TableLayout:
-    """The columns to read: each field's ``csv_name`` is looked up in a file's ``names``.
-
-    With ``keep_others``, the non-empty fields of all remaining columns go to the map ``other_fields``.
-    """
+    """The columns to read: each field's ``csv_name`` is looked up in a file's ``names``."""
 
     fields: tuple[Field, ...]
-    keep_others: bool = False
 
     @classmethod
     def of_text(cls, columns: Mapping[str, str]) -> TableLayout:
@@ -59,18 +81,10 @@ class TableLayout:
         return cls(tuple(Field(name, "string", header) for name, header in columns.items()))
 
     @classmethod
-    def covering(cls, declared: Sequence[Field], extra: Iterable[str], reserved: Iterable[str]) -> TableLayout:
-        """The declared fields, a text column for each ``extra`` header name, and a map for anything else.
-
-        Spark ignores case in column names, so a name that is taken in that sense, or unsafe, stays in the map.
-        """
-        fields = list(declared)
-        taken = {name.lower() for name in (*reserved, *(f.name for f in declared), *_RECORD_COLUMNS)}
-        for name in extra:
-            if name.lower() not in taken and can_be_quoted(name):
-                taken.add(name.lower())
-                fields.append(Field(name, "string", name))
-        return cls(tuple(fields), keep_others=True)
+    def covering(cls, declared: Sequence[Field], extra: Sequence[str], reserved: Iterable[str]) -> TableLayout:
+        """The declared fields, and a text column for every ``extra`` header name, numbered where names clash."""
+        names = distinct_names(extra, taken=(*reserved, *(f.name for f in declared), *_RECORD_COLUMNS))
+        return cls((*declared, *(Field(name, "string", header) for name, header in zip(names, extra))))
 
 
 def read_records(files: DataFrame, layout: TableLayout, keep: Sequence[str], outer: bool = False) -> DataFrame:
@@ -79,37 +93,38 @@ def read_records(files: DataFrame, layout: TableLayout, keep: Sequence[str], out
     A column is null where the file lacks it, the field is empty, or the field does not fit the type.
     """
     located = locate_columns(files, layout)
-    records = explode_records(located, [*keep, *PLACES], outer)
+    records = explode_records(located, [*keep, PLACES], outer)
     return select_columns(records, layout, [*keep, RECORD_NO, "raw", "ragged"])
 
 
 def locate_columns(files: DataFrame, layout: TableLayout) -> DataFrame:
-    """Add :data:`PLACES`: where each column of ``layout`` is in the file, and where its other columns are."""
-    others = "array_except(names, _wanted)" if layout.keep_others else "CAST(array() AS ARRAY<STRING>)"
-    return (
-        files.withColumn("_wanted", text_array([f.csv_name for f in layout.fields]))
-        .selectExpr(
-            "*",
-            "transform(_wanted, n -> CAST(array_position(names, n) AS INT) - 1) AS _places",
-            f"transform({others}, n -> (n AS name, CAST(array_position(names, n) AS INT) - 1 AS place))"
-            " AS _other_places",
-        )
-        .drop("_wanted")
-    )
+    """Add :data:`PLACES`: where each column of ``layout`` is in the file, or -1."""
+    wanted = text_array([f.csv_name for f in layout.fields])
+    return files.withColumn(PLACES, F.transform(wanted, lambda name: F.array_position("names", name).cast("int") - 1))
 
 
 def select_columns(records: DataFrame, layout: TableLayout, keep: Sequence[str]) -> DataFrame:
     """Pick the located columns out of ``fields`` and give them their types."""
     columns = [
-        f"{parse_sql(f'get(fields, _places[{i}])', f.data_type)} AS {quoted(f.name)}"
+        f"{parse_sql(f'get(fields, {PLACES}[{i}])', f.data_type)} AS {quoted(f.name)}"
         for i, f in enumerate(layout.fields)
     ]
-    if layout.keep_others:
-        entries = "transform(_other_places, o -> (o.name AS name, get(fields, o.place) AS field))"
-        columns.append(f"map_from_entries(filter({entries}, e -> e.field != '')) AS {OTHER_FIELDS}")
     return records.selectExpr(*keep, *columns)
 
 
+def spread_type_ranks(files: DataFrame, records: DataFrame, key: str) -> DataFrame:
+    """``key``, ``names`` and ``ranks`` as in :func:`with_type_ranks`, from the files' :func:`spread_records`."""
+    ranks = (
+        records.select(key, F.posexplode("fields").alias("place", "field"))
+        .groupBy(key, "place")
+        .agg(F.expr(f"max({type_rank_sql('field')}) AS rank"))
+        .groupBy(key)
+        .agg(F.expr("sort_array(collect_list((place, rank))).rank AS ranks"))
+    )
+    padded = f"slice(concat(coalesce(ranks, array()), array_repeat({EMPTY}, size(names))), 1, size(names))"
+    return files.select(key, "names").join(ranks, key, "left").withColumn("ranks", F.expr(padded))
+
+
 def with_type_ranks(files: DataFrame) -> DataFrame:
     """Add each file's raw ``records`` and ``ranks``, the rank of the SQL type of each of its columns."""
     widen = f"(seen, field) -> IF(seen = {TEXT} OR field = '', seen, greatest(seen, {type_rank_sql('field')}))"

@@ -1,6 +1,7 @@
 """Jobs on the patient archive: one folder per patient, with a merged CSV file whose header is its own."""
 
 from chartloom.plans.archive.auditing import audit_passing_samples, audit_patient_files, audit_report, audit_top_errors
+from chartloom.plans.archive.custom_audit import audit_custom_queries
 from chartloom.plans.archive.reading import (
     adhoc_archive_sql,
     archive_utilization,
@@ -19,6 +20,7 @@ from chartloom.plans.archive.upkeep import backup_drift_check, leftover_files, r
 __all__ = [
     "adhoc_archive_sql",
     "archive_utilization",
+    "audit_custom_queries",
     "audit_passing_samples",
     "audit_patient_files",
     "audit_report",

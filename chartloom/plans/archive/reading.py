@@ -12,10 +12,10 @@ from chartloom.functions.names import text_array
 from chartloom.functions.values import clean_code_sql, parsed
 from chartloom.operators.columns import search
 from chartloom.operators.patient_queries import UTILIZATION_SUMMARY, answer
-from chartloom.operators.text_tables import MAX_EXTRA_COLUMNS, OTHER_FIELDS, RECORD_NO, TableLayout, read_records
+from chartloom.operators.text_tables import RECORD_NO, TableLayout, read_records
 from chartloom.plans.records.publishing import PRESCRIPTIONS_ARGS, PRESCRIPTIONS_QUERY
 from chartloom.schema import PATIENT_ID, POS, RESOURCES, Field
-from chartloom.sources.catalog import run_sql
+from chartloom.sources.catalog import stored_answer
 from chartloom.sources.file_logs import merged_files, read_patient_archive
 from chartloom.sources.storage import output_folder, write_table
 
@@ -28,7 +28,7 @@ DECLARED_COLUMNS = tuple(
 )
 
 # Names that the tables need for themselves, with or without a resource's prefix.
-_RESERVED = (PATIENT_ID, POS, *(f"{r}_{name}" for r in RESOURCES for name in ("", PATIENT_ID, POS, OTHER_FIELDS)))
+_RESERVED = (PATIENT_ID, POS, *(f"{r}_{name}" for r in RESOURCES for name in ("", PATIENT_ID, POS)))
 
 
 def file_manifest(files: DataFrame) -> DataFrame:
@@ -36,24 +36,22 @@ def file_manifest(files: DataFrame) -> DataFrame:
     return files.selectExpr(PATIENT_ID, "names AS columns")
 
 
-def merged_table(files: DataFrame, layout: TableLayout) -> DataFrame:
-    """The records of all merged files, as ``patient_id``, ``pos`` and the columns of ``layout``."""
-    records = read_records(files, layout, [PATIENT_ID])
+def merged_table(files: DataFrame, layout: TableLayout, outer: bool = False) -> DataFrame:
+    """The records of all merged files, as ``patient_id``, ``pos`` and the columns of ``layout``.
+
+    With ``outer``, a file without records gives one row that has only its ``patient_id``.
+    """
+    records = read_records(files, layout, [PATIENT_ID], outer)
     return records.selectExpr(
         PATIENT_ID, f"{RECORD_NO} - 1 AS {POS}", f"* EXCEPT ({PATIENT_ID}, {RECORD_NO}, raw, ragged)"
     )
 
 
-def merged_text(files: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """A merged table with just ``columns``, as written."""
-    return merged_table(files, TableLayout.of_text({column: column for column in columns}))
-
-
 def archive_layout(manifest: DataFrame, declared: Sequence[Field] = DECLARED_COLUMNS) -> TableLayout:
-    """A layout with room for every column of every file: the declared ones, then the others as text."""
+    """A layout with every column of every file: the declared ones, then the others as text, commonest first."""
     others = F.explode(F.array_except("columns", text_array([field.csv_name for field in declared])))
     commonest = manifest.select(others.alias("name")).groupBy("name").count().orderBy(F.desc("count"), "name")
-    return TableLayout.covering(declared, [row.name for row in commonest.take(MAX_EXTRA_COLUMNS)], _RESERVED)
+    return TableLayout.covering(declared, [row.name for row in commonest.collect()], _RESERVED)
 
 
 def read_merged_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -81,8 +79,12 @@ def read_merged_files(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def archive_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer the utilization summary from the merged files where they lie, without loading a database."""
-    merged = merged_text(merged_files(read_patient_archive(spark, data_dir)), UTILIZATION_SUMMARY.required)
+    """Answer the utilization summary from the merged files where they lie, without loading a database.
+
+    Every merged file gets a row; one without records has zeros and no latest encounter.
+    """
+    layout = TableLayout.of_text({column: column for column in UTILIZATION_SUMMARY.required})
+    merged = merged_table(merged_files(read_patient_archive(spark, data_dir)), layout, outer=True)
     return answer(merged.withColumn("encounters_START", parsed("encounters_START", "timestamp")), UTILIZATION_SUMMARY)
 
 
@@ -100,8 +102,9 @@ def adhoc_archive_sql(
     """Run any SQL on the merged files where they lie; by default, a summary of each patient's insulin prescriptions.
 
     ``:table`` names a view with ``patient_id``, ``pos`` and the typed columns of all files, so the same text runs
-    here and on the published records. Only the columns that the query uses are converted.
+    here and on the published records. Only the columns that the query uses are converted. SQL that fails, even
+    while running, raises :class:`QueryError`.
     """
     files = merged_files(read_patient_archive(spark, data_dir))
     merged_table(files, archive_layout(file_manifest(files))).createOrReplaceTempView(ARCHIVE_VIEW)
-    return run_sql(spark, query, {"table": ARCHIVE_VIEW, **args})
+    return stored_answer(spark, query, {"table": ARCHIVE_VIEW, **args})

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartloom.functions.names import sql_column_name, table_name
@@ -10,30 +10,21 @@ from chartloom.functions.sql_text import EMPTY, INTEGER, REAL, TEXT, type_name
 from chartloom.functions.values import ascii_lower
 from chartloom.operators.columns import compute_once
 from chartloom.operators.skew import lookup_join
-from chartloom.operators.sql_script import SCRIPT_BANNER, file_statements
-from chartloom.operators.text_tables import with_type_ranks
+from chartloom.operators.sql_script import file_statements, write_script
+from chartloom.operators.text_tables import split_by_size, spread_records, spread_type_ranks, with_type_ranks
 from chartloom.schema import PATIENT_ID
-from chartloom.sources.file_logs import merged_files, read_patient_archive
+from chartloom.sources.file_logs import merged_files, read_archive_headers, read_patient_archive
 from chartloom.sources.reports import write_report
 from chartloom.sources.storage import materialize, output_folder
 
 
-def write_script(statements: DataFrame, path: str) -> int:
-    """Replace ``path`` with a banner and the ordered statements, in text parts. Returns the number of tables."""
-    tables = Observation()
-    counted = statements.observe(tables, F.expr("count_if(stmt_no = 1) AS count")).select("statement")
-    banner = statements.sparkSession.range(1, numPartitions=1).select(F.lit(SCRIPT_BANNER))
-    banner.union(counted).write.mode("overwrite").text(path)
-    return tables.get.get("count", 0)
-
-
 def export_sql_script(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write ``script``, which drops, creates and fills one table per merged file, and report how many.
 
     Each column's type is inferred from that patient's own file. Returns the statements, numbered per patient.
     """
     output = output_folder(spark, data_dir, output_dir)
-    statements = file_statements(_exported_files(spark, data_dir))
+    statements = file_statements(_exported_files(read_patient_archive(spark, data_dir)))
     write_report(spark, f"{output}/report.json", {"patient_tables": write_script(statements, f"{output}/script")})
     return statements
 
@@ -59,7 +50,7 @@ def sql_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
     In the script one such patient's table would replace the other's, and such columns make ``CREATE`` fail.
     """
-    files = _exported_files(spark, data_dir)
+    files = _exported_files(read_archive_headers(spark, data_dir))
     files = compute_once(files, "folded", F.transform("names", lambda name: ascii_lower(sql_column_name(name))))
     repeated = """IF(size(array_distinct(folded)) = size(folded), NULL,
         zip_with(names, folded, (name, own) -> (name AS source_name, size(filter(folded, f -> f = own)) AS uses)))"""
@@ -82,10 +73,13 @@ def sql_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.unionByName(columns)
 
 
-def _exported_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return merged_files(read_patient_archive(spark, data_dir)).where("size(header) > 0")
+def _exported_files(archive: DataFrame) -> DataFrame:
+    return merged_files(archive).where("size(header) > 0")
 
 
 def _column_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
-    files = with_type_ranks(_exported_files(spark, data_dir))
+    small, large = split_by_size(_exported_files(read_patient_archive(spark, data_dir)))
+    files = with_type_ranks(small).select(PATIENT_ID, "names", "ranks")
+    if large is not None:
+        files = files.unionByName(spread_type_ranks(large, spread_records(large, [PATIENT_ID]), PATIENT_ID))
     return files.selectExpr(PATIENT_ID, "inline(arrays_zip(names, ranks)) AS (column_name, rank)")

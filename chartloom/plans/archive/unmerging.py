@@ -12,7 +12,7 @@ from chartloom.functions.names import quoted
 from chartloom.functions.values import clean_code
 from chartloom.operators.columns import project, union_all
 from chartloom.operators.skew import find_hot_keys, lookup_join
-from chartloom.operators.text_tables import OTHER_FIELDS, TableLayout
+from chartloom.operators.text_tables import TableLayout
 from chartloom.plans.archive.reading import DECLARED_COLUMNS, archive_layout, file_manifest, merged_table
 from chartloom.schema import PATIENT_ID, POS, RESOURCE, RESOURCES
 from chartloom.session import run_together
@@ -32,11 +32,6 @@ class _Share:
         prefix = f"{self.resource}_"
         return {f.name: f.name.removeprefix(prefix) for f in self.layout.fields if f.name.startswith(prefix)}
 
-    @property
-    def other_fields_sql(self) -> str:
-        own = f"map_filter({OTHER_FIELDS}, (name, field) -> startswith(name, '{self.resource}_'))"
-        return f"transform_keys({own}, (name, field) -> substr(name, {len(self.resource) + 2}))"
-
 
 def unmerge_patient_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Recover one table per resource from the merged files.
@@ -51,7 +46,7 @@ def unmerge_patient_files(spark: SparkSession, data_dir: str, output_dir: str |
     shares = [_Share(resource, layout) for resource in RESOURCES]
 
     # In columnar form the files are parsed once, and each resource then reads only its own columns.
-    in_use = ", ".join(f"{_filled_sql([*s.bare_names], s.other_fields_sql)} > 0 AS {s.resource}" for s in shares)
+    in_use = ", ".join(f"{_filled_sql([*s.bare_names])} > 0 AS {s.resource}" for s in shares)
     merged = materialize(merged_table(files, layout).withColumn("_in_use", F.expr(f"struct({in_use})")))
     last_rows = (F.expr(f"max({POS}) FILTER (WHERE _in_use.{resource}) AS {resource}") for resource in RESOURCES)
     ends = materialize(merged.groupBy(PATIENT_ID).agg(*last_rows))
@@ -59,7 +54,7 @@ def unmerge_patient_files(spark: SparkSession, data_dir: str, output_dir: str |
 
     def recover(share: _Share) -> DataFrame:
         renamed = (f"{quoted(old)} AS {quoted(new)}" for old, new in share.bare_names.items())
-        padded = merged.selectExpr(PATIENT_ID, POS, *renamed, f"{share.other_fields_sql} AS {OTHER_FIELDS}")
+        padded = merged.selectExpr(PATIENT_ID, POS, *renamed)
         end = ends.selectExpr(PATIENT_ID, f"{share.resource} AS _end")
         rows = lookup_join(padded, end, [PATIENT_ID], spread_by=[POS], hot=hot).where(f"{POS} <= _end")
         return _overview(write_table(rows.drop("_end"), f"{output}/{share.resource}"), share)
@@ -67,12 +62,13 @@ def unmerge_patient_files(spark: SparkSession, data_dir: str, output_dir: str |
     return union_all(run_together(spark, [partial(recover, share) for share in shares]))
 
 
-def _filled_sql(columns: list[str], other_fields: str) -> str:
-    return " + ".join([*(f"CAST({quoted(c)} IS NOT NULL AS INT)" for c in columns), f"size({other_fields})"])
+def _filled_sql(columns: list[str]) -> str:
+    """SQL that counts the non-empty text columns. Unlike a sum, it stays flat however many there are."""
+    return f"length(concat_ws('', {', '.join(f'left({quoted(column)}, 1)' for column in columns)}))"
 
 
 def _overview(table: DataFrame, share: _Share) -> DataFrame:
-    filled = F.expr(_filled_sql([*share.bare_names.values()], OTHER_FIELDS))
+    filled = F.expr(_filled_sql([*share.bare_names.values()]))
     described = table.withColumns({"_resource": F.lit(share.resource), "_filled": filled})
     shown = {PATIENT_ID: PATIENT_ID, "_resource": RESOURCE, POS: POS, "_filled": "filled_fields"}
     overview = project(described, {**shown, "CODE": "code", "DESCRIPTION": "description"})

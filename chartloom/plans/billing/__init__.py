@@ -8,6 +8,7 @@ from chartloom.plans.billing.ledger import (
     patient_running_balance,
     transfer_reconciliation,
 )
+from chartloom.plans.billing.payers import payer_summary
 
 __all__ = [
     "charges_by_payer",
@@ -16,5 +17,6 @@ __all__ = [
     "coverage_gaps",
     "facility_revenue_rollup",
     "patient_running_balance",
+    "payer_summary",
     "transfer_reconciliation",
 ]

@@ -10,12 +10,13 @@ from chartloom.plans.clinical.medication import (
     insulin_sugar_response,
     medication_eras,
 )
-from chartloom.plans.clinical.prompts import answer_doctor_prompt
+from chartloom.plans.clinical.prompts import answer_doctor_prompt, answer_doctor_prompts
 
 __all__ = [
     "active_problems_and_medications",
     "allergy_medication_conflicts",
     "answer_doctor_prompt",
+    "answer_doctor_prompts",
     "concurrent_medication_pairs",
     "daily_inpatient_census",
     "encounter_rollup",

@@ -1,137 +1,202 @@
-"""Answer a doctor's question by finding and citing the rows on record. No text is generated by a model."""
+"""Answer doctors' questions by finding and citing the rows on record. No text is generated by a model.
+
+Any number of questions are answered together, by joins with the records. :mod:`chartloom.plans.clinical.wordings` lists
+what can be asked. Every question gets at least one row, and its ``status`` says how to take it:
+
+- ``answered``: one row per patient, resource, item and reason, citing the latest of its ``times`` on record. ``rank``
+  orders a patient's rows, latest first. A negated question has one row per listed patient without such a record.
+- ``nothing_on_record``: the question was understood, and its patient and topic exist, but no row fits.
+- ``unknown_patient`` or ``unknown_topic``: no listed patient, or no description at all, fits the words used. A misspelt
+  drug therefore never reads as "nobody took it" or "everybody is free of it".
+- ``not_understood``: no wording fits.
+"""
 
 from __future__ import annotations
 
-import re
+from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chartloom.functions.names import text_array
-from chartloom.functions.times import UNKNOWN_TIME_SQL, instant_sql, utc_date
-from chartloom.operators.columns import compute_once
-from chartloom.plans.inputs import registered_patients, stack_tables
+from chartloom.errors import InputError
+from chartloom.functions.times import UNKNOWN_TIME_SQL, instant_sql, midnight, utc_date, utc_year
+from chartloom.operators.columns import union_all
+from chartloom.operators.ordered import first_per_key
+from chartloom.operators.skew import lookup_join
+from chartloom.plans.clinical.wordings import plain_text, with_intent
+from chartloom.plans.inputs import stack_tables
 from chartloom.schema import LINE_NO, PATIENT_ID, RESOURCE, Resource
-from chartloom.sources.storage import materialize
+from chartloom.session import run_together, shuffle_partitions
+from chartloom.sources.storage import exists, materialize
 from chartloom.sources.tables import read_tables
 
-EXAMPLE_PROMPT = "Which treatments are on record for patients with chronic sugar imbalance?"
-
-TREATMENT_RESOURCES = ("immunizations", "medications", "procedures")
-
-# Words by which a question asks for a resource.
-RESOURCE_WORDS = {
-    "allergies": "allergic allergies allergy intolerance intolerances",
-    "claims_transactions": "bill billed billing bills charge charges claim claims payment payments",
-    "conditions": "condition conditions diagnosed diagnoses diagnosis problem problems",
-    "encounters": "admission admissions appointment appointments encounter encounters stay stays visit visits",
-    "immunizations": "immunization immunizations vaccinated vaccination vaccinations vaccine vaccines",
-    "medications": "drug drugs medication medications medicine medicines prescribed prescription prescriptions",
-    "observations": "lab labs measurement measurements observation observations reading readings result results "
-    "test tests vitals",
-    "payer_transitions": "insurance insured insurer insurers payer payers",
-    "procedures": "operation operations procedure procedures surgeries surgery",
-}
-
-# Words that shape a question without saying what it is about.
-FILLER_WORDS = frozenset(
-    """
-    a about all an and any are at be been by can cite did do does ever for from get give given got had has have her
-    his how i in is it list me of on or patient patients please receive received record records s show take takes
-    taking tell that the their them there they this to treated treatment treatments was were what when which who
-    whom whose with
-    """.split()
-)
+EXAMPLE_PROMPT = "Which treatments were given for chronic sugar imbalance?"
+
+PROMPTS_TABLE = "doctor_prompts.parquet"
+PROMPTS_SCHEMA = "prompt_id bigint, asked_at timestamp, question string"
+
+_ENTRY = [RESOURCE, "item", "reason"]
 
 
-def answer_doctor_prompt(spark: SparkSession, data_dir: str, prompt: str = EXAMPLE_PROMPT) -> DataFrame:
-    """Answer a question such as "What was Ada Byrne prescribed for migraine?" with sentences that cite the record.
+def answer_doctor_prompt(
+    spark: SparkSession, data_dir: str, prompt: str = EXAMPLE_PROMPT, day: date | None = None
+) -> DataFrame:
+    """Answer one question, such as "Who was never prescribed insulin?", with sentences that cite the record.
 
-    Patients are picked out by id, or by first and last name; if none is named the question covers everyone. Words
-    such as "allergies" choose resources, and treatments are the default. The other words are the topic: the rows
-    cited are those whose description or reason has the most of them, shown in ``matched_words``. With a topic,
-    the treatments given for it are always included. Returns one row per patient, resource, item and reason.
+    "Currently" means at the start of ``day``, by default now.
     """
-    patients, naming = _patients_asked_about(spark, data_dir, prompt)
-    topic = _topic(prompt, naming)
-    asked = {resource for resource, cues in RESOURCE_WORDS.items() if set(cues.split()) & set(_words(prompt))}
-    if not asked or (topic and asked.isdisjoint(TREATMENT_RESOURCES)):
-        asked.update(TREATMENT_RESOURCES)
-    # A misspelt name or id must give no answer, rather than an answer about everybody else.
-    essential = text_array([word for word in topic if word in _name_like_words(prompt)])
-
-    rows = stack_tables(read_tables(spark, data_dir, sorted(asked)), _citable_columns)
-    matched = F.array_intersect(text_array(topic), _words_in(F.concat_ws(" ", "item", "reason")))
-    items = (
-        compute_once(rows, "matched_words", matched)
-        .where(F.size("matched_words") >= (len(topic) + 1) // 2)
-        .where(F.size(F.array_except(essential, "matched_words")) == 0)
-        .groupBy(PATIENT_ID, RESOURCE, "item", "reason", "matched_words")
-        .agg(F.count("*").alias("times"), F.max(F.struct("event_time", LINE_NO, "detail")).alias("cited"))
+    asked_at = midnight(day) if day else F.current_timestamp()
+    prompts = spark.range(1).select("id", asked_at, F.lit(prompt)).toDF("prompt_id", "asked_at", "question")
+    return answer_questions(spark, data_dir, prompts).drop("prompt_id")
+
+
+def answer_doctor_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer every question in the table ``doctor_prompts``, each as of the moment when it was asked."""
+    if not exists(spark, f"{data_dir}/{PROMPTS_TABLE}"):
+        raise InputError(f"{data_dir} holds no {PROMPTS_TABLE}.")
+    return answer_questions(spark, data_dir, spark.read.schema(PROMPTS_SCHEMA).parquet(f"{data_dir}/{PROMPTS_TABLE}"))
+
+
+def answer_questions(spark: SparkSession, data_dir: str, prompts: DataFrame) -> DataFrame:
+    """The answers to rows of ``prompt_id``, ``asked_at`` and ``question``. Equal questions are worked out once."""
+    prompts = materialize(with_intent(prompts).withColumn("question", F.expr("md5(to_json(struct(intent)))")))
+    questions = prompts.select("question", "intent").distinct()
+    wanted = questions.withColumn(RESOURCE, F.explode("intent.resources"))
+    resources = {row[0] for row in wanted.select(RESOURCE).distinct().collect()}
+    tables = read_tables(spark, data_dir, sorted(resources | {"patients"}))
+    columns = [LINE_NO, "birthdate", "first_name", "last_name"]
+    tables["patients"] = materialize(first_per_key(tables["patients"].dropna(subset="id"), ["id"], columns))
+    patients = tables["patients"].selectExpr(f"id AS {PATIENT_ID}", "first_name || ' ' || last_name AS name")
+    rows = stack_tables(tables, _citable_columns)
+
+    subjects, entries = run_together(
+        spark, [lambda: materialize(_subjects(wanted, patients)), lambda: materialize(_entries_meant(wanted, rows))]
     )
-    items = materialize(items.join(patients, PATIENT_ID))
-    best = items.where(F.size("matched_words") == items.agg(F.max(F.size("matched_words"))).scalar())
-    sentence = f"""concat_ws(' ', first_name, last_name, '(' || {PATIENT_ID} || '):', coalesce(item, 'an entry'),
-        'for ' || reason, 'is on record', IF(times = 1, 'once', times || ' times')) || concat_ws('',
-        ', last on ' || day, ' with ' || cited.detail, ' [', {RESOURCE}, ', line ', cited.{LINE_NO}, '].')"""
-    return best.withColumn("day", utc_date("cited.event_time")).selectExpr(
-        PATIENT_ID,
-        RESOURCE,
-        "item",
-        "reason",
-        "array_join(matched_words, ' ') AS matched_words",
-        "times",
-        "cited.event_time AS cited_time",
-        f"cited.{LINE_NO} AS cited_line_no",
-        f"{sentence} AS answer",
+    found = materialize(_find(rows, subjects, entries).join(patients, PATIENT_ID))
+    negated = entries.where("intent.negated").select("question", "intent").distinct()
+    answers = materialize(union_all([_citations(found.where("NOT negated")), _absences(negated, found, patients)]))
+    everything = union_all([answers, _without_answer(questions, answers, subjects, entries)])
+    asked_as = lookup_join(everything, prompts.select("question", "prompt_id"), ["question"], spread_by=[PATIENT_ID])
+    return asked_as.select(
+        "prompt_id", "status", PATIENT_ID, "rank", *_ENTRY, "times", "cited_time", "cited_line_no", "answer"
     )
 
 
-def _words(text: str) -> list[str]:
-    return re.findall(r"[^\W_]+", text.lower())
+def _citable_columns(resource: Resource) -> list[str]:
+    columns = {field.name for field in resource.fields}
+    item = {
+        "claims_transactions": "notes",
+        "patients": "'Birth date'",
+        "payer_transitions": "'cover by payer ' || payer",
+    }
+    detail = {
+        "allergies": "lower(severity1) || ' reaction'",
+        "observations": "'value ' || concat_ws(' ', obs_value, units)",
+    }
+    time = instant_sql(resource, resource.event_time)
+    return [
+        f"{item.get(resource.name, 'description')} AS item",
+        f"{'reasondescription' if 'reasondescription' in columns else 'string(NULL)'} AS reason",
+        f"{detail.get(resource.name, 'string(NULL)')} AS detail",
+        f"{time if resource.name == 'patients' else f'nullif({time}, {UNKNOWN_TIME_SQL})'} AS event_time",
+        f"{instant_sql(resource, resource.stop_time)} AS stop_time",
+    ]
+
+
+def _subjects(wanted: DataFrame, patients: DataFrame) -> DataFrame:
+    """Each question about a patient with every listed patient whom its words fit, for a name may be shared."""
+    namings = F.array(plain_text(F.concat(F.lit("patient "), PATIENT_ID)), plain_text("name"))
+    named = patients.select(PATIENT_ID, F.explode(F.array_distinct(namings)).alias("who")).dropna()
+    asking = wanted.withColumn("who", F.col("intent.who"))
+    return lookup_join(named, asking, ["who"], spread_by=[PATIENT_ID]).drop("who")
 
 
-def _topic(prompt: str, naming: list[str]) -> list[str]:
-    ignored = FILLER_WORDS.union(naming, *(cues.split() for cues in RESOURCE_WORDS.values()))
-    return [word for word in dict.fromkeys(_words(prompt)) if word not in ignored]
+def _is_meant(item: Column, reason: Column) -> Column:
+    topic_fits = F.col("intent.topic").isNull() | item.contains(F.col("intent.topic"))
+    return topic_fits & (F.col("intent.reason").isNull() | reason.contains(F.col("intent.reason")))
 
 
-def _name_like_words(prompt: str) -> list[str]:
-    """The words after the first that begin with a capital or hold a digit."""
-    return _words(" ".join(token for token in prompt.split()[1:] if token[0].isupper() or re.search(r"\d", token)))
+def _entries_meant(wanted: DataFrame, rows: DataFrame) -> DataFrame:
+    """Each question that has a topic or reason, with the distinct descriptions and reasons in the data that fit it."""
+    searching = wanted.where("intent.topic IS NOT NULL OR intent.reason IS NOT NULL")
+    entries = rows.select(*_ENTRY).distinct().withColumns({f"plain_{c}": plain_text(c) for c in ("item", "reason")})
+    pairs = _meet_in_blocks(entries, searching, _ENTRY, [RESOURCE])
+    meant = pairs.where(_is_meant(F.col("plain_item"), F.col("plain_reason")))
+    return meant.select("question", "intent", F.struct(*_ENTRY).alias("entry"))
 
 
-def _words_in(text: Column | str) -> Column:
-    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), 0)
+def _meet_in_blocks(rows: DataFrame, questions: DataFrame, spread_by: list[str], on: list[str]) -> DataFrame:
+    """Hold every question against every row that agrees ``on`` some columns, a block of rows per task."""
+    blocks = shuffle_partitions(rows.sparkSession)
+    in_every_block = questions.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    return rows.withColumn("block", F.pmod(F.hash(*spread_by), F.lit(blocks))).join(in_every_block, ["block", *on])
 
 
-def _patients_asked_about(spark: SparkSession, data_dir: str, prompt: str) -> tuple[DataFrame, list[str]]:
-    """The patients that the question names, or all if it names none, and the words used to name them."""
+def _find(rows: DataFrame, subjects: DataFrame, entries: DataFrame) -> DataFrame:
+    """Per question, patient and entry, how many ``times`` it fits the question, and its latest row as ``cited``."""
+    of_patients = lookup_join(rows, subjects, [PATIENT_ID, RESOURCE])
+    with_entry = rows.withColumn("entry", F.struct(*_ENTRY))
+    of_everyone = lookup_join(with_entry, entries.where("intent.who IS NULL"), ["entry"])
+    in_force = "coalesce(event_time <= intent.in_force_at, true) AND coalesce(stop_time > intent.in_force_at, true)"
+    return (
+        of_patients.where(_is_meant(plain_text("item"), plain_text("reason")))
+        .unionByName(of_everyone.drop("entry"))
+        .where(F.expr(in_force) & (F.col("intent.year").isNull() | (utc_year("event_time") == F.col("intent.year"))))
+        .groupBy("question", F.col("intent.negated").alias("negated"), PATIENT_ID, *_ENTRY)
+        .agg(F.count("*").alias("times"), F.max(F.struct("event_time", LINE_NO, "detail")).alias("cited"))
+    )
 
-    def spelled_out(name: str) -> Column:
-        phrase = F.concat(F.lit(" "), F.array_join(_words_in(name), " "), F.lit(" "))
-        # The plain test is cheap and rules out nearly everyone; the second one insists on whole words.
-        in_text = F.contains(F.lit(" ".join(prompt.lower().split())), F.lower(name))
-        return F.when(in_text & F.contains(F.lit(f" {' '.join(_words(prompt))} "), phrase), F.col(name))
 
-    patients = registered_patients(spark, data_dir, "first_name", "last_name")
-    patients = patients.withColumn("full_name", F.expr("first_name || ' ' || last_name"))
-    named = patients.withColumn("naming", F.concat_ws(" ", spelled_out(PATIENT_ID), spelled_out("full_name")))
-    named = named.where("naming != ''")
-    # These are words of the question, so there are only a few.
-    used = [row[0] for row in named.select(F.explode(_words_in("naming"))).distinct().collect()]
-    return (named if used else patients), used
+def _citations(found: DataFrame) -> DataFrame:
+    # A patient has one row per entry here, so the window is bounded by the code list.
+    latest_first = Window.partitionBy("question", PATIENT_ID).orderBy(F.desc("cited"), RESOURCE)
+    entry = """concat_ws(' ', coalesce(item, 'an entry'), 'for ' || reason, 'is on record',
+        IF(times = 1, 'once', times || ' times')) || concat_ws('', ', last on ' || day, ' with ' || cited.detail)"""
+    birth = "coalesce('born on ' || day, 'no birth date is on record')"
+    source = f"format_string(' [%s, line %d].', {RESOURCE}, cited.{LINE_NO})"
+    sentence = f"IF({RESOURCE} = 'patients', {birth}, {entry}) || {source}"
+    return found.withColumn("day", utc_date("cited.event_time")).select(
+        "question",
+        F.lit("answered").alias("status"),
+        PATIENT_ID,
+        F.row_number().over(latest_first).alias("rank"),
+        *_ENTRY,
+        "times",
+        F.col("cited.event_time").alias("cited_time"),
+        F.col(f"cited.{LINE_NO}").alias("cited_line_no"),
+        _about_patient(sentence),
+    )
 
 
-def _citable_columns(resource: Resource) -> list[str]:
-    columns = {field.name for field in resource.fields}
-    item = {"claims_transactions": "notes", "payer_transitions": "'cover by payer ' || payer"}
-    detail = {
-        "allergies": "lower(severity1) || ' reaction'", "observations": "'value ' || concat_ws(' ', obs_value, units)"
-    }
-    return [
-        f"{item.get(resource.name, 'description')} AS item",
-        f"{'reasondescription' if 'reasondescription' in columns else 'string(NULL)'} AS reason",
-        f"{detail.get(resource.name, 'string(NULL)')} AS detail",
-        f"nullif({instant_sql(resource, resource.event_time)}, {UNKNOWN_TIME_SQL}) AS event_time",
-    ]
+def _absences(negated: DataFrame, found: DataFrame, patients: DataFrame) -> DataFrame:
+    """For each negated question, the listed patients for whom nothing was found."""
+    everyone = _meet_in_blocks(patients, negated, [PATIENT_ID], [])
+    sentence = """concat_ws(' ', 'no', nvl2(intent.in_force_at, 'current', NULL), array_join(intent.resources, ' or '),
+        'on record mention', intent.topic, 'in ' || intent.year) || '.'"""
+    return everyone.join(found, ["question", PATIENT_ID], "left_anti").select(
+        "question",
+        F.lit("answered").alias("status"),
+        PATIENT_ID,
+        F.lit(1).alias("rank"),
+        F.lit(0).alias("times"),
+        _about_patient(sentence),
+    )
+
+
+def _about_patient(sentence: str) -> Column:
+    return F.expr(f"concat_ws(' ', name, '(' || {PATIENT_ID} || '):', {sentence}) AS answer")
+
+
+def _without_answer(questions: DataFrame, answers: DataFrame, subjects: DataFrame, entries: DataFrame) -> DataFrame:
+    """One row for each remaining question that says why it has no answer."""
+    remaining = questions.join(answers.select("question").distinct(), "question", "left_anti")
+    for flag, fitting in {"fits_patient": subjects, "fits_entry": entries}.items():
+        remaining = remaining.join(fitting.selectExpr("question", f"true AS {flag}").distinct(), "question", "left")
+    why = """CASE WHEN intent IS NULL THEN array('not_understood', 'This question was not understood.')
+        WHEN intent.who IS NOT NULL AND fits_patient IS NULL
+            THEN array('unknown_patient', 'No listed patient fits "' || intent.who || '".')
+        WHEN coalesce(intent.topic, intent.reason) IS NOT NULL AND fits_entry IS NULL
+            THEN array('unknown_topic', 'No record at all mentions "' || coalesce(intent.topic, intent.reason) || '".')
+        WHEN intent.negated THEN array('nothing_on_record', 'Every listed patient has such a record.')
+        ELSE array('nothing_on_record', 'Nothing on record fits this question.') END"""
+    return remaining.selectExpr("question", f"({why})[0] AS status", f"({why})[1] AS answer")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartloom.functions.csv_text import filled_cells
+from chartloom.functions.names import RESOURCE_FILE_PATH
 from chartloom.operators.ordered import number_rows
 from chartloom.operators.skew import find_hot_keys, lookup_join
 from chartloom.operators.sql_script import record_statements
@@ -42,14 +43,17 @@ class DeliveredRecords:
         last = self.finished.latest_version()
         load_no = 0 if last is None else last + 1
         if self.files.has_version(load_no):
-            self._run(log, load_no)
+            self._run(_only(log, self.files.read_version(load_no)), load_no)
             load_no += 1
-        headers = resource_headers(log).select("batch", "path", RESOURCE, "key_name", "names")
+        files = log.where(F.col("path").rlike(RESOURCE_FILE_PATH)).select("path", "arrived_at")
         if load_no > 0:
-            changed = headers.join(self.files.read(), "path", "left_anti").select("batch").distinct()
-            if changed.isEmpty():
+            files = files.withColumn("batch", F.substring_index("path", "/", 1))
+            changed = files.join(self.files.read().select("path"), "path", "left_anti").select("batch").distinct()
+            files = materialize(files.join(changed, "batch"))
+            if files.isEmpty():
                 return
-            headers = headers.join(changed, "batch")
+            log = _only(log, files)
+        headers = resource_headers(log).select("batch", "path", "arrived_at", RESOURCE, "key_name", "names")
         self.files.append(headers, load_no)
         self._run(log, load_no)
 
@@ -67,7 +71,7 @@ class DeliveredRecords:
     def _run(self, log: DataFrame, load_no: int) -> None:
         files = self.files.read_version(load_no)
         if not all(table.has_version(load_no) for table in (self.quarantine, self.manifest, self.records)):
-            self._merge(resource_files(log).join(files, "path", "left_semi"), files, load_no)
+            self._merge(resource_files(log), files, load_no)
         manifest = self.manifest.read_version(load_no)
         run_together(
             self.spark,
@@ -118,6 +122,13 @@ class DeliveredRecords:
             statements.select("batch", "statement").write.mode("overwrite").partitionBy("batch").text(path)
 
 
+def _only(log: DataFrame, files: DataFrame) -> DataFrame:
+    """The entries of ``files`` in the log. Their earliest arrival reaches the scan, which skips all older text."""
+    since = F.timestamp_micros(F.lit(files.agg(F.min(F.unix_micros("arrived_at"))).first()[0]))
+    recent = log.where((F.col("arrived_at") >= since) | F.col("arrived_at").isNull())
+    return recent.join(files.select("path"), "path", "left_semi")
+
+
 def _problems(files: DataFrame, manifest: DataFrame) -> DataFrame:
     keyless = files.where("key_name IS NULL").selectExpr("batch", "path", "'keyless_file' AS problem")
     unlisted = files.select("batch").distinct().join(manifest.select("batch").distinct(), "batch", "left_anti")

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartloom.functions.csv_text import header_names, with_header
-from chartloom.functions.names import ID_FIRST_KEY_NAMES, first_present, prefixed_name
+from chartloom.functions.names import ID_FIRST_KEY_NAMES, first_present, prefixed_name, storable_path
 from chartloom.schema import PATIENT_ID, RESOURCE
 from chartloom.sources.file_logs import keyed_records, read_delivery_log, resource_files, resource_headers
+from chartloom.sources.listings import record_written
 from chartloom.sources.named_files import measure_files, write_whole_files
 from chartloom.sources.storage import output_folder
 
@@ -18,14 +19,22 @@ def prefix_resource_files(spark: SparkSession, data_dir: str, output_dir: str |
 
     The prefix keeps columns of different resources apart when they are merged; join keys keep their names.
     Only the header changes, and running the job on its own output changes nothing. Returns each column's old
-    name beside the name and the record count found in the written file.
+    name beside the name and the record count found in the written file. Files of an earlier run that are no longer
+    delivered are withdrawn.
     """
     root = f"{output_folder(spark, data_dir, output_dir)}/deliveries"
     log = read_delivery_log(spark, data_dir)
     new_names = F.transform("header", lambda name: prefixed_name(name, RESOURCE))
-    parts = write_whole_files(resource_files(log).withColumn("file_text", with_header("file_text", new_names)), root)
-    written = measure_files(parts, root).select("path", header_names("header").alias("new_name"), "records")
-    both = written.join(resource_headers(log).selectExpr("path", "header AS old_name"), "path")
+    files = resource_files(log).select(
+        storable_path("path").alias("path"), with_header("file_text", new_names).alias("file_text")
+    )
+    parts = write_whole_files(files, root)
+    record_written(parts.select("path"), root)
+    written = measure_files(parts, root).select(
+        F.col("path").alias("stored_as"), header_names("header").alias("new_name"), "records"
+    )
+    headers = resource_headers(log).selectExpr("path", "header AS old_name")
+    both = written.join(headers.withColumn("stored_as", storable_path("path")), "stored_as")
     columns = both.selectExpr("path", "records", "posexplode(arrays_zip(old_name, new_name))")
     return columns.selectExpr("path", "pos + 1 AS column_no", "col.*", "records")
 

@@ -8,13 +8,10 @@ from urllib.parse import quote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartloom.errors import InputError
-from chartloom.functions.names import quoted, text_literal
+from chartloom.functions.names import RESOURCE_FILE_PATH, distinct_names, quoted
 from chartloom.functions.values import WRITTEN_FORMS, clean_code, parse_sql
 from chartloom.operators.columns import compute_once, union_all
-from chartloom.operators.ordered import top_per_key
 from chartloom.operators.text_tables import (
-    MAX_EXTRA_COLUMNS,
     PLACES,
     RECORD_NO,
     TableLayout,
@@ -26,10 +23,8 @@ from chartloom.operators.text_tables import (
 from chartloom.schema import PATIENT_ID, RESOURCE, RESOURCES, Field
 from chartloom.session import run_together
 from chartloom.sources.file_logs import KEY_FIELD, KEY_NAME, read_delivery_log, resource_files
-from chartloom.sources.storage import materialize, output_folder, write_table
-
-# Each resource becomes a table and a Spark job. Far more names than this mean stray files, not resources.
-MAX_RESOURCES = 1_000
+from chartloom.sources.reports import write_report
+from chartloom.sources.storage import child_names, exists, materialize, output_folder, read_json, write_table
 
 
 def load_resource_catalog(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -38,6 +33,9 @@ def load_resource_catalog(spark: SparkSession, data_dir: str, output_dir: str |
     Columns are aligned by name, the patient key becomes ``patient_id``, and each row keeps its ``source_path``
     and ``record_no``. Records with the wrong number of fields, or with a value that does not fit its declared
     type, go to ``quarantine`` instead. Returns the numbers of files and of loaded, ragged and mistyped records.
+
+    ``catalog.json`` maps each view to its table's folder; names that differ only in case get a number. A rerun
+    replaces the catalog: a resource that is no longer delivered loses its view, and its folder is listed as withdrawn.
     """
     output = output_folder(spark, data_dir, output_dir)
     files = resource_files(read_delivery_log(spark, data_dir), prefixed_keys=True)
@@ -51,12 +49,21 @@ def load_resource_catalog(spark: SparkSession, data_dir: str, output_dir: str |
         )
         return write_table(rejected, f"{output}/quarantine").selectExpr(RESOURCE, "reason AS counted_as")
 
-    loads = [partial(_load_table, files, resource, layout, output) for resource, layout in _layouts(files).items()]
+    layouts = _layouts(files)
+    # A name comes from a delivered path, so it is escaped before it becomes part of a folder name.
+    folders = {resource: f"resource={quote(resource, safe='')}" for resource in layouts}
+    paths = {resource: f"{output}/tables/{folder}" for resource, folder in folders.items()}
+    loads = [partial(_load_table, files, resource, layout, paths[resource]) for resource, layout in layouts.items()]
+    rejected, *tables = run_together(spark, [quarantine, *loads])
+    _replace_catalog(spark, output, dict(zip(distinct_names(layouts), zip(folders.values(), tables))))
+
+    stored = spark.read.schema("source_path string").parquet(*paths.values())
+    loaded = stored.select(F.regexp_extract("source_path", RESOURCE_FILE_PATH, 2), F.lit("loaded"))
     headed = files.where("size(names) > 0").selectExpr(RESOURCE, "'files' AS counted_as")
     counts = (
         F.expr(f"count_if(counted_as = '{name}') AS {name}") for name in ("files", "loaded", "ragged", "mistyped")
     )
-    return union_all([headed, *run_together(spark, [quarantine, *loads])]).groupBy(RESOURCE).agg(*counts)
+    return headed.union(rejected).union(loaded).groupBy(RESOURCE).agg(*counts)
 
 
 def ingest_observation_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -112,14 +119,11 @@ def _with_reason(records: DataFrame) -> DataFrame:
 def _layouts(files: DataFrame) -> dict[str, TableLayout]:
     """For each delivered resource, its declared fields followed by the other columns that its files have."""
     uses = files.select(RESOURCE, F.explode("names").alias("name")).groupBy(RESOURCE, "name").count()
-    commonest = top_per_key(uses, [RESOURCE], [F.desc("count"), "name"], MAX_EXTRA_COLUMNS, "rank")
-    by_resource = commonest.groupBy(RESOURCE).agg(F.expr("sort_array(collect_list((rank, name))).name"))
-    found = dict(by_resource.orderBy(RESOURCE).take(MAX_RESOURCES + 1))
-    if len(found) > MAX_RESOURCES:
-        raise InputError(f"The deliveries name more than {MAX_RESOURCES} resources; move stray CSV files away.")
+    by_resource = uses.groupBy(RESOURCE).agg(F.expr("sort_array(collect_list((-count AS order, name))).name"))
 
     layouts = {}
-    for resource, names in found.items():
+    # Declared resources come first, so that they keep their own names as views.
+    for resource, names in sorted(by_resource.collect(), key=lambda found: (found[0] not in RESOURCES, found[0])):
         declared = RESOURCES[resource].data_fields if resource in RESOURCES else ()
         declared = (KEY_FIELD, *declared) if declared or KEY_NAME in names else ()
         extra = [name for name in names if name not in {field.csv_name for field in declared}]
@@ -127,11 +131,19 @@ def _layouts(files: DataFrame) -> dict[str, TableLayout]:
     return layouts
 
 
-def _load_table(files: DataFrame, resource: str, layout: TableLayout, output: str) -> DataFrame:
+def _load_table(files: DataFrame, resource: str, layout: TableLayout, path: str) -> DataFrame:
     located = locate_columns(files.where(F.col(RESOURCE) == resource), layout)
-    records = _with_reason(explode_records(located, ["source_path", "typed", *PLACES]))
-    table = select_columns(records.where("reason IS NULL"), layout, ["source_path", RECORD_NO])
-    # The name comes from a delivered path, so it is escaped before it becomes part of a folder name.
-    stored = write_table(table, f"{output}/tables/resource={quote(resource, safe='')}")
-    stored.createOrReplaceTempView(quoted(resource))
-    return stored.selectExpr(f"{text_literal(resource)} AS {RESOURCE}", "'loaded' AS counted_as")
+    records = _with_reason(explode_records(located, ["source_path", "typed", PLACES]))
+    return write_table(select_columns(records.where("reason IS NULL"), layout, ["source_path", RECORD_NO]), path)
+
+
+def _replace_catalog(spark: SparkSession, output: str, views: dict[str, tuple[str, DataFrame]]) -> None:
+    """Make ``views``, each with its folder and table, the only ones of this output."""
+    path = f"{output}/catalog.json"
+    for view in read_json(spark, path)["views"] if exists(spark, path) else ():
+        spark.catalog.dropTempView(view)
+    for view, (_, table) in views.items():
+        table.createOrReplaceTempView(quoted(view))
+    folders = {view: folder for view, (folder, _) in views.items()}
+    withdrawn = sorted(set(child_names(spark, f"{output}/tables")) - set(folders.values()))
+    write_report(spark, path, {"views": folders, "withdrawn": withdrawn})

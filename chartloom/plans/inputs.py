@@ -7,11 +7,12 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chartloom.functions.names import quoted
 from chartloom.functions.times import instant_sql
 from chartloom.functions.values import parsed
 from chartloom.operators.columns import compute_once, union_all
 from chartloom.operators.ordered import first_per_key
-from chartloom.schema import CLINICAL_RESOURCES, LINE_NO, PATIENT_ID, RESOURCE, RESOURCES, Resource
+from chartloom.schema import CLINICAL_RESOURCES, LINE_NO, PATIENT_ID, RESOURCE, Resource, describe
 from chartloom.sources.tables import read_table, read_tables
 
 
@@ -19,17 +20,16 @@ def stack_tables(
     tables: Mapping[str, DataFrame], columns: Callable[[Resource], Sequence[str]] = lambda resource: ()
 ) -> DataFrame:
     """All rows of ``tables`` as ``resource``, ``line_no``, ``patient_id`` and the SQL that ``columns`` gives."""
+    resources = (describe(name, df.dtypes) for name, df in tables.items())
     return union_all(
-        df.selectExpr(
-            f"'{name}' AS {RESOURCE}", LINE_NO, f"{RESOURCES[name].key} AS {PATIENT_ID}", *columns(RESOURCES[name])
-        )
-        for name, df in tables.items()
+        tables[r.name].selectExpr(f"'{r.name}' AS {RESOURCE}", LINE_NO, f"{r.key} AS {PATIENT_ID}", *columns(r))
+        for r in resources
     )
 
 
 def rows_per_resource(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per listed patient, with a column of row counts named after each resource."""
-    counts = (F.expr(f"count_if({RESOURCE} = '{resource}') AS {resource}") for resource in tables)
+    counts = (F.expr(f"count_if({RESOURCE} = '{resource}') AS {quoted(resource)}") for resource in tables)
     return stack_tables(tables).dropna(subset=PATIENT_ID).groupBy(PATIENT_ID).agg(*counts).where("patients > 0")
 
 

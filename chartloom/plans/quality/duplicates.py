@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chartloom.functions.names import quoted
 from chartloom.functions.values import comparable_sql
 from chartloom.operators.graphs import connected_components
 from chartloom.operators.merge import cohort
@@ -15,7 +16,7 @@ from chartloom.plans.inputs import patient_list, stack_tables
 from chartloom.schema import LINE_NO, PATIENT_ID, RESOURCE, Resource
 from chartloom.session import run_together
 from chartloom.sources.storage import materialize, output_folder, write_table
-from chartloom.sources.tables import read_tables, table_path
+from chartloom.sources.tables import read_export, table_path
 
 IDENTITY_PAPERS = ("ssn", "drivers", "passport")
 UNKNOWN_SSN = "000-00-0000"
@@ -28,7 +29,7 @@ def remove_repeated_rows(spark: SparkSession, data_dir: str, output_dir: str | N
     The output is itself a data folder. Returns each removed row's line and the line of the copy that was kept.
     """
     output = output_folder(spark, data_dir, output_dir)
-    tables = read_tables(spark, data_dir)
+    tables = read_export(spark, data_dir)
     digests = materialize(stack_tables(tables, lambda r: [f"{_digest_sql(r)} AS digest"]).drop(PATIENT_ID))
     originals = digests.groupBy("digest").agg(F.min(LINE_NO).alias("kept_line_no"), F.count("*").alias("copies"))
     repeated, hot = run_together(
@@ -47,7 +48,7 @@ def remove_repeated_rows(spark: SparkSession, data_dir: str, output_dir: str | N
 
 
 def _digest_sql(resource: Resource) -> str:
-    values = ", ".join(f"'{i}', {comparable_sql(f.name, f.data_type)}" for i, f in enumerate(resource.fields))
+    values = ", ".join(f"'{i}', {comparable_sql(quoted(f.name), f.data_type)}" for i, f in enumerate(resource.fields))
     return f"unhex(sha2('{resource.name}' || to_json(named_struct({values})), 256))"
 
 

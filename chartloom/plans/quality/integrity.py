@@ -5,15 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chartloom.functions.names import quoted
 from chartloom.functions.times import UNKNOWN_TIME_SQL, utc_date
 from chartloom.functions.values import ascii_lower
 from chartloom.operators.merge import cohort
 from chartloom.operators.skew import find_hot_keys, lookup_join
 from chartloom.plans.inputs import clinical_events, patient_list, registered_patients, stack_tables
-from chartloom.schema import CLINICAL_RESOURCES, LINE_NO, PATIENT_ID, RESOURCE, RESOURCES
+from chartloom.schema import CLINICAL_RESOURCES, LINE_NO, PATIENT_ID, RESOURCE, describe
 from chartloom.session import run_together
 from chartloom.sources.storage import materialize, output_folder, write_table
-from chartloom.sources.tables import read_table, read_tables
+from chartloom.sources.tables import read_export, read_table, read_tables
 
 # The column by which each resource names its encounter.
 ENCOUNTER_LINKS = {
@@ -29,14 +30,14 @@ def cohort_exclusion_report(spark: SparkSession, data_dir: str, output_dir: str
     listed id, and otherwise ``unknown`` or ``null_key``. Returns rows and distinct keys by resource and status.
     """
     output = output_folder(spark, data_dir, output_dir)
-    tables = read_tables(spark, data_dir)
+    tables = read_export(spark, data_dir)
     rows = stack_tables(tables)
     classified = _with_status(rows.groupBy(RESOURCE, PATIENT_ID).count(), cohort(patient_list(spark, data_dir)))
     keys, hot = run_together(spark, [lambda: materialize(classified), lambda: find_hot_keys(rows, [PATIENT_ID])])
     unlisted = materialize(keys.where("status IN ('near_match', 'unknown')").select(PATIENT_ID, "status").distinct())
 
     def excluded_rows(resource: str) -> DataFrame:
-        keyed = tables[resource].withColumn(PATIENT_ID, F.col(RESOURCES[resource].key))
+        keyed = tables[resource].withColumn(PATIENT_ID, F.col(describe(resource, ()).key))
         marked = lookup_join(keyed, unlisted, [PATIENT_ID], "left", hot=hot)
         return marked.where(f"status IS NOT NULL OR {PATIENT_ID} IS NULL")
 
@@ -44,7 +45,7 @@ def cohort_exclusion_report(spark: SparkSession, data_dir: str, output_dir: str
         {resource: excluded_rows(resource) for resource in tables},
         lambda r: [
             "coalesce(status, 'null_key') AS status",
-            f"to_json(struct({', '.join(f.name for f in r.fields)}), map('timeZone', 'UTC')) AS row",
+            f"to_json(struct({', '.join(map(quoted, tables[r.name].columns))}), map('timeZone', 'UTC')) AS row",
         ],
     )
     write_table(quarantine, f"{output}/quarantine")

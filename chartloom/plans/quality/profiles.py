@@ -9,12 +9,12 @@ from chartloom.functions.values import clean_code
 from chartloom.operators.profiling import profile_fill
 from chartloom.plans.inputs import clinical_events, stack_tables
 from chartloom.schema import LINE_NO, PATIENT_ID, RESOURCE
-from chartloom.sources.tables import read_tables
+from chartloom.sources.tables import read_export
 
 
 def column_fill_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the missing (null, NaN or empty) and the distinct values in every column of every resource."""
-    return profile_fill({resource: table.drop(LINE_NO) for resource, table in read_tables(spark, data_dir).items()})
+    return profile_fill({resource: table.drop(LINE_NO) for resource, table in read_export(spark, data_dir).items()})
 
 
 def code_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +42,7 @@ def approx_heavy_patients(spark: SparkSession, data_dir: str, one_in: int = 1000
 
     Every task sends one count per key, not its rows, so this reads one column and the counts come out exact.
     """
-    sizes = stack_tables(read_tables(spark, data_dir)).dropna(subset=PATIENT_ID).groupBy(PATIENT_ID).count()
+    sizes = stack_tables(read_export(spark, data_dir)).dropna(subset=PATIENT_ID).groupBy(PATIENT_ID).count()
     total = sizes.agg(F.sum("count")).scalar()
     heavy = sizes.select(PATIENT_ID, F.col("count").alias("approx_rows"), total.alias("total_rows"))
     return heavy.where(f"approx_rows * {one_in} >= total_rows")

@@ -5,8 +5,9 @@ from chartloom.plans.records.auditing import audit_merged_records
 from chartloom.plans.records.exchange import claims_csv_round_trip, export_resource_folder
 from chartloom.plans.records.exporting import export_patient_csv_files, export_patient_slices
 from chartloom.plans.records.merging import medication_search, merge_patient_records, patient_chart_lookup
-from chartloom.plans.records.publishing import adhoc_patient_sql, publish_and_query_utilization
-from chartloom.plans.records.splitting import split_by_patient
+from chartloom.plans.records.publishing import adhoc_patient_sql, publish_and_query_utilization, query_patient_table
+from chartloom.plans.records.scripting import script_patient_database
+from chartloom.plans.records.splitting import fetch_patient_slice, split_by_patient
 from chartloom.plans.records.summaries import (
     clinical_record_counts,
     healthcare_summary,
@@ -24,6 +25,7 @@ __all__ = [
     "export_patient_csv_files",
     "export_patient_slices",
     "export_resource_folder",
+    "fetch_patient_slice",
     "healthcare_summary",
     "medication_search",
     "merge_patient_records",
@@ -32,5 +34,7 @@ __all__ = [
     "patient_resource_manifest",
     "procedures_by_cost_group",
     "publish_and_query_utilization",
+    "query_patient_table",
+    "script_patient_database",
     "split_by_patient",
 ]

@@ -14,7 +14,7 @@ from chartloom.operators.merge import cohort, merge_records, resource_manifest
 from chartloom.plans.records.merging import LINE_NUMBER_COLUMNS, prefixed_resources
 from chartloom.schema import PATIENT_ID, POS, RESOURCES
 from chartloom.sources.storage import output_folder
-from chartloom.sources.tables import read_tables
+from chartloom.sources.tables import read_export
 from chartloom.sources.versioned import KeyedTable
 
 MANIFEST_SCHEMA = f"{PATIENT_ID} string, resource_rows map<string, bigint>"
@@ -65,16 +65,16 @@ def append_to_merged_records(
 ) -> DataFrame:
     """Store the merged records up to ``new_year``, then append everything from that year on.
 
-    The patient list and undated rows belong to the first load. Returns the stored merged rows that took new
-    rows, marked ``updated`` if they already existed and ``inserted`` if the record had to grow.
+    The patient list, undeclared resources and undated rows belong to the first load. Returns the stored merged rows
+    that took new rows, marked ``updated`` if they already existed and ``inserted`` if the record had to grow.
     """
     store = RecordStore(spark, output_folder(spark, data_dir, output_dir))
-    tables = read_tables(spark, data_dir)
-    is_new = {
+    tables = read_export(spark, data_dir)
+    is_new = dict.fromkeys(tables, F.lit(False)) | {
         name: F.coalesce(F.expr(instant_sql(r, r.event_time)) >= midnight(date(new_year, 1, 1)), F.lit(False))
         for name, r in RESOURCES.items()
+        if name != "patients"
     }
-    is_new["patients"] = F.lit(False)
     history = prefixed_resources({name: df.where(~is_new[name]) for name, df in tables.items()})
     increment = prefixed_resources({name: df.where(is_new[name]) for name, df in tables.items()})
 

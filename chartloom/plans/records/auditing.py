@@ -11,7 +11,7 @@ from chartloom.operators.merge import merge_records, resource_manifest
 from chartloom.operators.patient_queries import AUDIT_QUERIES, PatientQuery, required_columns
 from chartloom.plans.records.merging import csv_named_resources
 from chartloom.schema import LINE_NO, PATIENT_ID
-from chartloom.sources.tables import read_tables
+from chartloom.sources.tables import read_export
 
 
 def audit_merged_records(
@@ -21,7 +21,7 @@ def audit_merged_records(
 
     A query fails for a patient who has no rows in a resource that it reads. Returns each answer or failure.
     """
-    resources = csv_named_resources(read_tables(spark, data_dir))
+    resources = csv_named_resources(read_export(spark, data_dir))
     needed = {PATIENT_ID, LINE_NO, *required_columns(queries)}
     narrow = {name: df.select(*(c for c in df.columns if c in needed)) for name, df in resources.items()}
     return audit(merge_records(narrow), resource_manifest(resources), queries)

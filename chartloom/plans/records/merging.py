@@ -7,16 +7,24 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chartloom.functions.names import quoted
 from chartloom.functions.values import matches_like
 from chartloom.operators.columns import prefix_columns, with_patient_key
-from chartloom.operators.merge import for_patient, merge_records, resource_manifest, restrict_to_cohort
+from chartloom.operators.merge import (
+    count_resource_rows,
+    for_patient,
+    merge_records,
+    patients_and_hot_keys,
+    restrict_to_cohort,
+)
 from chartloom.operators.ordered import number_rows
 from chartloom.operators.skew import find_hot_keys
 from chartloom.plans.inputs import patient_list
-from chartloom.schema import LINE_NO, PATIENT_ID, POS, RESOURCES
+from chartloom.schema import LINE_NO, PATIENT_ID, POS, RESOURCES, describe
 from chartloom.session import run_together
-from chartloom.sources.storage import output_folder, write_table
-from chartloom.sources.tables import read_table, read_tables
+from chartloom.sources.buckets import BucketedFolder
+from chartloom.sources.storage import materialize, output_folder, write_table
+from chartloom.sources.tables import read_export, read_table
 
 LINE_NUMBER_COLUMNS = tuple(f"{resource}_{LINE_NO}" for resource in RESOURCES)
 
@@ -51,15 +59,18 @@ def prefixed_resources(
     """Make tables ready to merge: one ``patient_id``, and ``columns`` or all of them as ``<resource>_<column>``."""
     prepared = {}
     for name, table in tables.items():
-        chosen = columns[name] if columns else [f"{LINE_NO} AS {name}_{LINE_NO}", f"* EXCEPT ({PATIENT_ID}, {LINE_NO})"]
-        keyed = with_patient_key(table, name).selectExpr(PATIENT_ID, LINE_NO, *chosen)
-        prepared[name] = prefix_columns(keyed, name, keep=(PATIENT_ID, LINE_NO))
+        everything = [f"{LINE_NO} AS {quoted(f'{name}_{LINE_NO}')}", f"* EXCEPT ({PATIENT_ID}, {LINE_NO})"]
+        declared_key = RESOURCES[name].key if name in RESOURCES else None
+        keyed = with_patient_key(table, name, declared_key if declared_key in table.columns else None)
+        chosen = keyed.selectExpr(PATIENT_ID, LINE_NO, *(columns.get(name, ()) if columns else everything))
+        prepared[name] = prefix_columns(chosen, name, keep=(PATIENT_ID, LINE_NO))
     return prepared
 
 
 def csv_named_resources(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """Make tables ready to merge under the names of merged CSV files, such as ``patients_FIRST``."""
-    columns = {name: [f"{f.name} AS `{f.csv_name}`" for f in RESOURCES[name].data_fields] for name in tables}
+    fields = {name: describe(name, table.dtypes).data_fields for name, table in tables.items()}
+    columns = {name: [f"{quoted(f.name)} AS {quoted(f.csv_name)}" for f in fields[name]] for name in tables}
     return prefixed_resources(tables, columns)
 
 
@@ -70,30 +81,43 @@ def merge_patient_records(spark: SparkSession, data_dir: str, output_dir: str |
     per resource. Returns the stored rows with their source line numbers and a few telling cells.
     """
     output = output_folder(spark, data_dir, output_dir)
-    resources = prefixed_resources(read_tables(spark, data_dir))
+    resources = prefixed_resources(read_export(spark, data_dir))
+    manifest, hot = patients_and_hot_keys(materialize(count_resource_rows(resources)))
     merged, _ = run_together(
         spark,
         [
-            lambda: write_table(merge_records(resources), f"{output}/merged"),
-            lambda: write_table(resource_manifest(resources).drop("columns"), f"{output}/manifest"),
+            lambda: write_table(merge_records(resources, manifest.select(PATIENT_ID), hot=hot), f"{output}/merged"),
+            lambda: write_table(manifest, f"{output}/manifest"),
         ],
     )
     return merged.select(PATIENT_ID, POS, *LINE_NUMBER_COLUMNS, *OVERVIEW_COLUMNS)
 
 
 def patient_chart_lookup(
-    spark: SparkSession, data_dir: str, patient_id: str | None = None, all_columns: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    patient_id: str | None = None,
+    all_columns: bool = False,
+    published_dir: str | None = None,
 ) -> DataFrame:
     """Open one patient's merged record, with its main columns or all of them; an unknown id gives no rows.
 
-    The id is pushed down to every scan, so only that patient's rows are merged. Without an id, the chart of
-    the first patient who has a prescription is shown.
+    To serve charts, publish the records once and pass that output folder as ``published_dir``: a lookup then reads
+    one small bucket and shuffles nothing. Otherwise the id is pushed down to a scan of every resource table. Without an
+    id, the chart of the first patient who has a prescription is shown.
     """
-    resources = prefixed_resources(read_tables(spark, data_dir), None if all_columns else CHART_COLUMNS)
     if patient_id is None:
-        treated = resources["medications"].select(PATIENT_ID).distinct()
-        patient_id = treated.join(resources["patients"], PATIENT_ID, "left_semi").agg(F.min(PATIENT_ID)).first()[0]
-    return merge_records({name: for_patient(df, patient_id) for name, df in resources.items()})
+        treated = read_table(spark, data_dir, "medications").selectExpr(f"patient AS {PATIENT_ID}").distinct()
+        listed = treated.join(patient_list(spark, data_dir), PATIENT_ID, "left_semi")
+        patient_id = listed.agg(F.min(PATIENT_ID)).first()[0]
+    if published_dir is None:
+        resources = prefixed_resources(read_export(spark, data_dir), None if all_columns else CHART_COLUMNS)
+        return merge_records({name: for_patient(df, patient_id) for name, df in resources.items()})
+    chart = BucketedFolder.at(spark, f"{published_dir}/records").read_patient(patient_id)
+    own_names = {f"{r.name}_{f.csv_name}": f"{r.name}_{f.name}" for r in RESOURCES.values() for f in r.fields}
+    chart = chart.toDF(*(own_names.get(name, name) for name in chart.columns))
+    main = (f"{resource}_{name}" for resource, names in CHART_COLUMNS.items() for name in names)
+    return chart if all_columns else chart.select(PATIENT_ID, POS, *main)
 
 
 def medication_search(spark: SparkSession, data_dir: str, pattern: str = "%insulin%") -> DataFrame:

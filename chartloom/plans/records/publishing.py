@@ -10,13 +10,20 @@ from collections.abc import Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from chartloom.functions.names import quoted, table_name
+from chartloom.functions.values import mentions
+from chartloom.operators.columns import union_all
 from chartloom.operators.merge import merge_records
+from chartloom.plans.inputs import rows_per_resource
 from chartloom.plans.records.merging import csv_named_resources
-from chartloom.sources.catalog import explaining_failure, publish, register, run_sql
+from chartloom.schema import PATIENT_ID
+from chartloom.sources.buckets import BucketedFolder, buckets_for
+from chartloom.sources.catalog import publish, register, run_sql, sql_on_patient_tables, stored_answer
 from chartloom.sources.reports import write_report
-from chartloom.sources.storage import is_complete, output_folder, write_table
-from chartloom.sources.tables import read_tables
+from chartloom.sources.storage import output_folder
+from chartloom.sources.tables import read_export, read_tables
 
 RECORDS_TABLE = "patient_records"
 
@@ -41,11 +48,25 @@ GROUP BY patient_id
 """
 PRESCRIPTIONS_ARGS = {"drug": "%insulin%"}
 
+PATIENT_SUMMARY_QUERY = """
+SELECT min(patient_id) AS patient_id,
+       :name AS table_name,
+       count(*) AS total_records,
+       count(DISTINCT medications_DESCRIPTION) AS unique_medications,
+       count(DISTINCT procedures_CODE) AS unique_procedures,
+       max(encounters_START) AS latest_encounter,
+       count_if(medications_DESCRIPTION RLIKE '(?i)insulin') AS insulin_rows
+FROM IDENTIFIER(:table)
+HAVING count(*) > 0
+"""
+
 
 def publish_records(spark: SparkSession, data_dir: str, output_dir: str, table: str = RECORDS_TABLE) -> int:
     """Merge all resources into catalog table ``table``, replacing it. Returns and reports the patient count."""
-    merged = merge_records(csv_named_resources(read_tables(spark, data_dir)))
-    patients = publish(merged, table, f"{output_dir}/records")
+    tables = read_export(spark, data_dir)
+    buckets = buckets_for(tables.values())
+    merged = merge_records(csv_named_resources(tables), partitions=buckets)
+    patients = publish(merged, table, f"{output_dir}/records", buckets)
     write_report(spark, f"{output_dir}/report.json", {"table": table, "patients": patients})
     return patients
 
@@ -73,10 +94,46 @@ def adhoc_patient_sql(
     table. The answer is stored as ``answer``, so that errors at run time raise :class:`QueryError` here too.
     """
     output = output_folder(spark, data_dir, output_dir)
-    if is_complete(spark, f"{output}/records"):
+    if BucketedFolder.is_at(spark, f"{output}/records"):
         register(spark, table, f"{output}/records")
     else:
         publish_records(spark, data_dir, output, table)
-    answer = run_sql(spark, query, {"table": table, **args})
-    with explaining_failure(query):
-        return write_table(answer, f"{output}/answer") if answer.columns else answer
+    return stored_answer(spark, query, {"table": table, **args}, f"{output}/answer")
+
+
+def query_patient_table(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    query: str | None = None,
+    table: str = RECORDS_TABLE,
+) -> DataFrame:
+    """Run SQL that names a patient's own table, such as ``SELECT * FROM patient_12345``, on the published records.
+
+    The name is ``patient_`` and the id, with underscores for hyphens and spaces. Records already published in
+    ``output_dir`` are queried as they are, and otherwise they are published first; only that patient's bucket is read.
+    Without a ``query``, summarizes the first patient on insulin and the patient with the most observations.
+    """
+    output = output_folder(spark, data_dir, output_dir)
+    path = f"{output}/records"
+    if not BucketedFolder.is_at(spark, path):
+        publish_records(spark, data_dir, output, table)
+    if query is not None:
+        return sql_on_patient_tables(spark, path, query)
+    return union_all(
+        sql_on_patient_tables(
+            spark, path, PATIENT_SUMMARY_QUERY, {"name": name, "table": quoted(name)}, ids={name: patient_id}
+        )
+        for patient_id, name in _example_patients(spark, data_dir).items()
+    )
+
+
+def _example_patients(spark: SparkSession, data_dir: str) -> dict[str | None, str]:
+    """Their ids and table names. Where there is no such patient, the id is ``None``, whose table has no rows."""
+    tables = read_tables(spark, data_dir, ["medications", "observations", "patients"])
+    tables["medications"] = tables["medications"].where(mentions("description", "insulin"))
+    chosen = rows_per_resource(tables).selectExpr(
+        f"""explode(array(min({PATIENT_ID}) FILTER (WHERE medications > 0),
+            min_by({PATIENT_ID}, (-observations, {PATIENT_ID})) FILTER (WHERE observations > 0))) AS {PATIENT_ID}"""
+    )
+    return dict(chosen.select(PATIENT_ID, table_name(F.coalesce(PATIENT_ID, F.lit("")))).collect())

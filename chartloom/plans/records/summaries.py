@@ -5,9 +5,12 @@ A merged record is as tall as its longest resource, so these jobs count rows per
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chartloom.functions.names import quoted
 from chartloom.operators.merge import merge_records
 from chartloom.operators.patient_queries import (
     AUDIT_QUERIES,
@@ -19,8 +22,8 @@ from chartloom.operators.patient_queries import (
 )
 from chartloom.plans.inputs import registered_patients, rows_per_resource, stack_tables
 from chartloom.plans.records.merging import prefixed_resources
-from chartloom.schema import PATIENT_ID, RESOURCE, RESOURCES
-from chartloom.sources.tables import read_table, read_tables
+from chartloom.schema import PATIENT_ID, RESOURCE
+from chartloom.sources.tables import read_export, read_table
 
 DESCRIBED_RESOURCES = ("medications", "conditions")
 
@@ -33,16 +36,15 @@ def patient_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clinical_record_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each patient's number of merged rows and of distinct medication and condition descriptions."""
-    rows = stack_tables(
-        read_tables(spark, data_dir), lambda r: ["description"] if r.name in DESCRIBED_RESOURCES else []
-    )
+    tables = read_export(spark, data_dir)
+    rows = stack_tables(tables, lambda r: ["description"] if r.name in DESCRIBED_RESOURCES else [])
     by_description = rows.dropna(subset=PATIENT_ID).groupBy(PATIENT_ID, RESOURCE, "description").count()
     by_patient = by_description.groupBy(PATIENT_ID).agg(
-        *(F.expr(f"sum(IF({RESOURCE} = '{r}', count, 0)) AS {r}") for r in RESOURCES),
+        *(F.expr(f"sum(IF({RESOURCE} = '{r}', count, 0)) AS {quoted(r)}") for r in tables),
         *(F.expr(f"count(description) FILTER (WHERE {RESOURCE} = '{r}') AS unique_{r}") for r in DESCRIBED_RESOURCES),
     )
     return by_patient.where("patients > 0").selectExpr(
-        PATIENT_ID, f"greatest({', '.join(RESOURCES)}) AS total_records", "unique_medications", "unique_conditions"
+        PATIENT_ID, f"{_tallest_sql(tables)} AS total_records", "unique_medications", "unique_conditions"
     )
 
 
@@ -64,7 +66,7 @@ def procedures_by_cost_group(spark: SparkSession, data_dir: str) -> DataFrame:
     Only the top rows of a record hold the amounts, so most procedures fall in the group where both are null.
     This shows why grouping a merged record by those cells does not give :func:`healthcare_summary`.
     """
-    tables = read_tables(spark, data_dir)
+    tables = read_export(spark, data_dir)
     columns = {"patients": ["healthcare_expenses", "healthcare_coverage"], "procedures": ["code"]}
     top = merge_records(prefixed_resources({name: tables[name] for name in columns}, columns)).selectExpr(
         PATIENT_ID,
@@ -74,7 +76,7 @@ def procedures_by_cost_group(spark: SparkSession, data_dir: str) -> DataFrame:
         "1L AS merged_rows",
     )
     # Below those two resources all three cells are null, so the rest of a record is one weighted row.
-    below = f"greatest({', '.join(RESOURCES)}) - greatest({', '.join(columns)}) AS merged_rows"
+    below = f"{_tallest_sql(tables)} - {_tallest_sql(columns)} AS merged_rows"
     padding = rows_per_resource(tables).selectExpr(PATIENT_ID, below).where("merged_rows > 0")
     rows = top.unionByName(padding, allowMissingColumns=True)
     height = F.sum("merged_rows").alias("merged_rows")
@@ -87,13 +89,18 @@ def patient_resource_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     def answers(*queries: PatientQuery) -> str:
         return " AND ".join(f"{resource} > 0" for query in queries for resource in query.resources)
 
-    held = ", ".join(f"IF({resource} > 0, '{resource}', NULL)" for resource in sorted(RESOURCES))
-    return rows_per_resource(read_tables(spark, data_dir)).selectExpr(
+    tables = read_export(spark, data_dir)
+    held = ", ".join(f"IF({quoted(resource)} > 0, '{resource}', NULL)" for resource in tables)
+    return rows_per_resource(tables).selectExpr(
         PATIENT_ID,
         f"concat_ws(',', {held}) AS resources",
-        f"{' + '.join(RESOURCES)} AS source_rows",
+        f"{' + '.join(map(quoted, tables))} AS source_rows",
         f"{answers(CLINICAL_RECORD_COUNT)} AS answers_record_count",
         f"{answers(HEALTHCARE_SUMMARY)} AS answers_healthcare_summary",
         f"{answers(UTILIZATION_SUMMARY)} AS answers_utilization",
         f"{answers(*AUDIT_QUERIES)} AS passes_audit",
     )
+
+
+def _tallest_sql(resources: Iterable[str]) -> str:
+    return f"greatest({', '.join(map(quoted, resources))})"

@@ -1,37 +1,49 @@
-"""Publish merged records in Spark's catalog and query them with SQL text."""
+"""Publish merged records in Spark's catalog, and query them, or one patient's own table, with SQL text."""
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from typing import Any
 
-from pyspark.errors import PySparkException
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chartloom.errors import InputError, QueryError
-from chartloom.functions.names import TABLE_NAME_SEPARATORS, quoted
+from chartloom.functions.names import quoted, table_name
 from chartloom.operators.columns import sanitize_columns
-from chartloom.operators.merge import for_patient
-from chartloom.schema import POS
+from chartloom.schema import PATIENT_ID, POS
+from chartloom.sources.buckets import BUCKET, BucketedFolder, bucket_of
+from chartloom.sources.storage import materialize, write_table
 
+_PATIENT_TABLE_PREFIX = "patient_"
 
-def publish(merged: DataFrame, table: str, path: str) -> int:
+
+def publish(merged: DataFrame, table: str, path: str, buckets: int) -> int:
     """Store ``merged`` at ``path`` as catalog table ``table``, replacing it. Returns the number of patients.
 
-    The table is deliberately not bucketed by patient: that would hand a catch-all patient to one task in every
-    later query. Merged records arrive sorted by patient, so Parquet statistics prune a patient filter instead.
+    The table is partitioned by ``patient_bucket``. Unlike Spark's own bucketing, that lets a catch-all patient span
+    many files, which later queries read side by side. Beside it lies a sorted directory of the patients' table names.
     """
-    sanitize_columns(merged).write.mode("overwrite").format("parquet").option("path", path).saveAsTable(table)
-    return merged.sparkSession.table(table).where(f"{POS} = 0").count()
+    spark, records = merged.sparkSession, sanitize_columns(merged)
+    placed = records.select("*", bucket_of(PATIENT_ID, buckets)).sortWithinPartitions(BUCKET, PATIENT_ID, POS)
+    writer = placed.write.mode("overwrite").format("parquet").options(path=path, partitionOverwriteMode="static")
+    writer.saveAsTable(table, partitionBy=BUCKET)
+    names = spark.table(table).where(f"{POS} = 0").select(F.lower(table_name(PATIENT_ID)).alias("name"), PATIENT_ID)
+    directory = write_table(names.orderBy("name"), _directory_path(path))
+    BucketedFolder(spark, path, buckets, records.schema).mark_complete()
+    return directory.count()
 
 
 def register(spark: SparkSession, table: str, path: str) -> None:
     """Enter records that were published at ``path`` in this session's catalog, unless it knows them already."""
+    schema = BucketedFolder.at(spark, path).schema
     if not spark.catalog.tableExists(table):
-        spark.catalog.createTable(table, path, "parquet")
-    elif set(spark.table(table).inputFiles()) != set(spark.read.parquet(path).inputFiles()):
+        layout = f"({schema.toDDL()}, {BUCKET} INT) USING parquet PARTITIONED BY ({BUCKET})"
+        spark.sql(f"CREATE TABLE {table} {layout} LOCATION :path", {"path": path})
+        spark.catalog.recoverPartitions(table)
+    elif set(spark.table(table).inputFiles()) != set(spark.read.schema(schema).parquet(path).inputFiles()):
         raise InputError(f"Table {table} holds other records than those at {path}; choose another table name.")
 
 
@@ -46,13 +58,65 @@ def explaining_failure(query: str) -> Iterator[None]:
 
 
 def run_sql(spark: SparkSession, query: str, args: Mapping[str, Any] | None = None) -> DataFrame:
-    """Run Spark SQL. ``:name`` markers are bound from ``args``; name a table with ``IDENTIFIER(:name)``."""
+    """Plan Spark SQL. ``:name`` markers are bound from ``args``; name a table with ``IDENTIFIER(:name)``."""
     with explaining_failure(query):
         return spark.sql(query, args=dict(args or {}))
 
 
-def create_patient_view(spark: SparkSession, table: str, patient_id: str) -> str:
-    """Expose one patient's rows of ``table`` under the name of that patient's table in a SQL script."""
-    view = "patient_" + re.sub(f"[{re.escape(TABLE_NAME_SEPARATORS)}]", "_", patient_id)
-    for_patient(spark.table(table), patient_id).createOrReplaceTempView(quoted(view))
-    return view
+def stored_answer(spark: SparkSession, query: str, args: Mapping[str, Any], path: str | None = None) -> DataFrame:
+    """Run SQL to its end, so that errors at run time raise :class:`QueryError` too, and keep the answer at ``path``."""
+    return _store(run_sql(spark, query, args), query, path)
+
+
+def sql_on_patient_tables(
+    spark: SparkSession,
+    path: str,
+    query: str,
+    args: Mapping[str, Any] | None = None,
+    ids: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Run SQL that names patients' own tables, such as ``patient_12345``, on the records published at ``path``.
+
+    Spark says which tables it does not know; each is looked up in the directory, or in ``ids``, and read from that
+    patient's bucket alone. A name that fits no patient or several, as SQL ignores case, raises :class:`QueryError`.
+    """
+    records, opened = BucketedFolder.at(spark, path), set()
+    with ExitStack() as views, explaining_failure(query):
+        while True:
+            try:
+                return _store(spark.sql(query, args=dict(args or {})), query, None)
+            except AnalysisException as error:
+                name = _unknown_table(error)
+                if not name.lower().startswith(_PATIENT_TABLE_PREFIX) or name in opened:
+                    raise
+            patient_id = ids[name] if ids and name in ids else _patient_named(spark, path, name)
+            records.read_patient(patient_id).createOrReplaceTempView(quoted(name))
+            views.callback(spark.catalog.dropTempView, name)
+            opened.add(name)
+
+
+def _store(answer: DataFrame, query: str, path: str | None) -> DataFrame:
+    """A statement without columns, such as ``CREATE VIEW``, has run already."""
+    if not answer.columns:
+        return answer
+    with explaining_failure(query):
+        return write_table(answer, path) if path else materialize(answer)
+
+
+def _directory_path(path: str) -> str:
+    return f"{path}_directory"
+
+
+def _unknown_table(error: AnalysisException) -> str:
+    if error.getCondition() != "TABLE_OR_VIEW_NOT_FOUND":
+        return ""
+    return error.getMessageParameters()["relationName"][1:-1].replace("``", "`")
+
+
+def _patient_named(spark: SparkSession, path: str, name: str) -> str:
+    directory = spark.read.schema(f"name string, {PATIENT_ID} string").parquet(_directory_path(path))
+    found = sorted(row[PATIENT_ID] for row in directory.where(F.col("name") == F.lower(F.lit(name))).take(2))
+    if len(found) != 1:
+        whom = f"several patients, such as {found}" if found else "no patient"
+        raise QueryError(f"The table {name} fits {whom}.")
+    return found[0]

@@ -1,20 +1,29 @@
-"""Read and write whole tables as CSV with Spark's own reader and writer."""
+"""Read and write whole tables as CSV."""
 
 from __future__ import annotations
 
+import logging
+import uuid
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from chartloom.errors import InputError
-from chartloom.functions.names import quoted
+from chartloom.functions.csv_text import split_fields
+from chartloom.functions.names import distinct_names, plain_name, quoted, text_literal
 from chartloom.functions.values import TIMESTAMP_FORMAT, clean_code_sql, parse_sql
-from chartloom.operators.columns import find_patient_key, strip_prefix
-from chartloom.operators.ordered import number_rows
+from chartloom.operators.columns import compute_once, find_patient_key, strip_prefix
 from chartloom.operators.profiling import profile_types
-from chartloom.schema import CODE_COLUMNS, LINE_NO, RESOURCES, Resource
-from chartloom.sources.storage import child_names
+from chartloom.schema import CODE_COLUMNS, LINE_NO, RESOURCES, Field, Resource
+from chartloom.session import run_together
+from chartloom.sources.csv_records import read_csv_records
+from chartloom.sources.storage import child_names, materialize, shared_folder
+
+log = logging.getLogger(__name__)
+
+QUARANTINE_SETTING = "spark.chartloom.quarantineDir"
 
 # RFC 4180 instead of Spark's defaults, which escape quotes with a backslash and trim values on writing.
 _DIALECT = {
@@ -29,8 +38,8 @@ _DIALECT = {
 
 _SPARK_TYPES = {"INTEGER": "bigint", "REAL": "double", "TEXT": "string"}
 
-# monotonically_increasing_id() counts the rows of a task in this many low bits.
-_ROW_BITS = 33
+# Digits that a number would not give back: a leading zero, or more than a 64-bit integer holds.
+_IDENTIFIER = r"\A-?(?:0[0-9]|[0-9]{19})"
 
 
 def write_csv(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
@@ -39,70 +48,88 @@ def write_csv(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> Non
     writer.option("partitionOverwriteMode", "static").partitionBy(*partition_by).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+def read_csv(spark: SparkSession, path: str | list[str], schema: StructType | str) -> DataFrame:
     """Read what :func:`write_csv` wrote. A header or value that does not fit ``schema`` is an error."""
     options = {**_DIALECT, "multiLine": True, "lineSep": "\n", "enforceSchema": False, "mode": "FAILFAST"}
     return spark.read.schema(schema).options(**options).csv(path)
 
 
-def read_resource(spark: SparkSession, path: str, resource: str, multi_line: bool = True) -> DataFrame:
+def read_resource(spark: SparkSession, path: str, resource: str) -> DataFrame:
     """Read a resource's CSV file, or a folder of parts with one header, adding ``line_no`` in file order.
 
-    One of the ten known resources gets its declared column names and types, however its header is prefixed
-    and its patient key is spelled, and its codes lose a trailing ``.0``. Any other table keeps its names, and
-    a column becomes numeric if all its values are. ``multi_line`` allows line breaks in quoted fields, but a
-    file is then read by one task; turn it off for large files that have none.
+    One of the ten known resources gets its declared column names and types, however its header is prefixed and its
+    patient key is spelled, and its codes lose a trailing ``.0``; other columns follow as text. Any other table keeps
+    its names, and a column becomes numeric if all its values are.
+
+    A record with the wrong number of fields, or with a value that does not fit its type, is set aside with a warning in
+    a new folder under ``spark.chartloom.quarantineDir``, by default under ``spark.checkpoint.dir``.
     """
-    text = spark.read.options(**_DIALECT, multiLine=multi_line, enforceSchema=False).csv(path)
-    numbered = _with_line_numbers(text)
-    numbered = numbered.toDF(*(name.removeprefix("\ufeff") for name in numbered.columns))
+    header, records = read_csv_records(spark, path)
+    records = compute_once(records, "fields", split_fields("raw"))
+    is_ragged = f"size(fields) != {len(header)}"
     if resource in RESOURCES:
-        return _with_declared_types(numbered, RESOURCES[resource])
-    return _with_inferred_types(numbered)
-
-
-def load_resources(spark: SparkSession, folder: str, multi_line: bool = True) -> dict[str, DataFrame]:
+        places = _declared_columns(header, RESOURCES[resource])
+    else:
+        places = _inferred_columns(header, records.where(f"NOT ({is_ragged})"), find_patient_key(header, resource))
+
+    values, misfits = [], []
+    for field, place in places.items():
+        text = f"get(fields, {place})"
+        value = parse_sql(text, field.data_type)
+        is_code = resource in RESOURCES and field.name in CODE_COLUMNS
+        values.append(f"{clean_code_sql(value) if is_code else value} AS {quoted(field.name)}")
+        if field.data_type != "string":
+            misfits.append(f"WHEN {text} != '' AND {value} IS NULL THEN {text_literal(f'mistyped {field.csv_name}')}")
+    reason = f"CASE WHEN {is_ragged} THEN 'ragged' {' '.join(misfits)} END AS reason"
+    checked = records.selectExpr(f"struct({', '.join([LINE_NO, *values])}) AS row", reason, "raw")
+    checked = materialize(checked.selectExpr("row", "reason", "IF(reason IS NULL, NULL, raw) AS raw"))
+    _set_aside(checked.where("reason IS NOT NULL").select(f"row.{LINE_NO}", "reason", "raw"), path, resource)
+    return checked.where("reason IS NULL").select("row.*")
+
+
+def load_resources(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """Read every ``<resource>.csv`` directly in ``folder`` and register each as a SQL view of that name."""
     names = [name.removesuffix(".csv") for name in child_names(spark, folder) if name.endswith(".csv")]
-    tables = {name: read_resource(spark, f"{folder}/{name}.csv", name, multi_line) for name in names}
-    for name, table in tables.items():
-        table.createOrReplaceTempView(quoted(name))
-    return tables
-
-
-def _with_line_numbers(text: DataFrame) -> DataFrame:
-    """Number rows by their file split and their place in it, which needs no sort of the rows themselves."""
-    split = ["_metadata.file_path AS _file", "_metadata.file_block_start AS _offset"]
-    splits = number_rows(text.selectExpr(*split).distinct(), [], ["_file", "_offset"], "_split_no")
-    rows = text.selectExpr("*", *split, f"monotonically_increasing_id() % {2**_ROW_BITS} AS _row_no")
-    line_no = f"shiftleft(_split_no, {_ROW_BITS}) + _row_no + 1 AS {LINE_NO}"
-    columns = (quoted(c) for c in text.columns if c.lower() != LINE_NO)
-    return rows.join(splits, ["_file", "_offset"]).selectExpr(line_no, *columns)
+    tables = run_together(spark, [partial(read_resource, spark, f"{folder}/{name}.csv", name) for name in names])
+    for view, table in zip(distinct_names(names), tables):
+        table.createOrReplaceTempView(quoted(view))
+    return dict(zip(names, tables))
 
 
-def _with_declared_types(text: DataFrame, resource: Resource) -> DataFrame:
-    header = text.columns[1:]
+def _declared_columns(header: list[str], resource: Resource) -> dict[Field, int]:
+    """The declared fields and then the header's other columns, each with its place in the header or -1."""
     key = find_patient_key(header, resource.name)
     if key is None and header:
         raise InputError(f"The file of {resource.name} has no patient key among its columns {header}.")
-    unclaimed = {strip_prefix(name, resource.name): name for name in header if name != key}
-    columns = []
+    unclaimed = {place: strip_prefix(name, resource.name) for place, name in enumerate(header)}
+    places = {}
     for field in resource.fields:
-        source = key if field.name == resource.key else unclaimed.pop(field.csv_name, None)
-        source = source or unclaimed.pop(field.name, None)
-        value = quoted(source) if source else "CAST(NULL AS STRING)"
-        value = clean_code_sql(value) if field.name in CODE_COLUMNS else parse_sql(value, field.data_type)
-        columns.append(f"{value} AS {field.name}")
-    return text.selectExpr(LINE_NO, *columns, *(f"{quoted(old)} AS {quoted(new)}" for new, old in unclaimed.items()))
-
-
-def _with_inferred_types(text: DataFrame) -> DataFrame:
-    if text.columns == [LINE_NO]:
-        return text
-    types = dict(profile_types(text.drop(LINE_NO)).collect())
-    widths = text.selectExpr(*(f"max(length({quoted(c)}))" for c in types)).first()
-    # Digit strings too long for a 64-bit integer are identifiers, and stay text.
-    types = {c: "TEXT" if t == "INTEGER" and width > 18 else t for (c, t), width in zip(types.items(), widths)}
-    return text.selectExpr(
-        LINE_NO, *(f"{parse_sql(quoted(c), _SPARK_TYPES[t])} AS {quoted(c)}" for c, t in types.items())
-    )
+        if field.name == resource.key:
+            places[field] = header.index(key) if key else -1
+        else:
+            named = (n for name in (field.csv_name, field.name) for n, bare in unclaimed.items() if bare == name)
+            places[field] = next((place for place in named if header[place] != key), -1)
+        unclaimed.pop(places[field], None)
+    names = distinct_names(unclaimed.values(), taken=[LINE_NO, "", *(field.name for field in resource.fields)])
+    return places | {Field(name, "string", header[place]): place for name, place in zip(names, unclaimed)}
+
+
+def _inferred_columns(header: list[str], records: DataFrame, key: str | None) -> dict[Field, int]:
+    if not header:
+        return {}
+    # A value that reads as an identifier is replaced by a word, which makes its column text.
+    texts = (f"IF(fields[{n}] RLIKE r'{_IDENTIFIER}', 'identifier', fields[{n}]) AS `{n}`" for n in range(len(header)))
+    types = {int(place): _SPARK_TYPES[name] for place, name in profile_types(records.selectExpr(*texts)).collect()}
+    return {
+        Field(name, "string" if header[place] == key else types[place], header[place]): place
+        for place, name in enumerate(distinct_names(header, taken=[LINE_NO, ""]))
+    }
+
+
+def _set_aside(rejected: DataFrame, path: str, resource: str) -> None:
+    if count := rejected.count():
+        spark = rejected.sparkSession
+        parent = spark.conf.get(QUARANTINE_SETTING, None) or f"{shared_folder(spark)}/quarantine"
+        folder = f"{parent}/{plain_name(resource)}-{uuid.uuid4().hex}"
+        rejected.write.parquet(folder)
+        log.warning("%d records of %s do not fit its columns and are set aside in %s.", count, path, folder)

@@ -9,7 +9,9 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +29,8 @@ from chartloom.functions.names import (
 from chartloom.operators.columns import compute_once
 from chartloom.operators.text_tables import explode_records
 from chartloom.schema import PATIENT_ID, RESOURCE, Field
-from chartloom.sources.storage import as_uri, exists
+from chartloom.sources.listings import without_withdrawn
+from chartloom.sources.storage import as_uri, exists, materialize, stored_bytes
 
 DELIVERY_LOG = "resource_files.parquet"
 DELIVERY_LOG_SCHEMA = "path string, arrived_at timestamp, file_text string"
@@ -38,41 +41,61 @@ PATIENT_ARCHIVE_SCHEMA = "path string, modified_at timestamp, file_text string"
 KEY_NAME = "<patient key>"
 KEY_FIELD = Field(PATIENT_ID, "string", KEY_NAME)
 
+_SMALLEST_SPLIT_BYTES = 4 << 20
+
 
 def read_file_tree(spark: SparkSession, root: str) -> DataFrame:
-    """``path`` relative to ``root``, ``modified_at`` and ``file_text`` of every non-empty CSV file below it."""
+    """``path`` relative to ``root``, ``modified_at`` and ``file_text`` of every CSV file below it.
+
+    Empty files are included, without a time. Files that a later run of their export has withdrawn are not.
+    """
     if not exists(spark, root):
         raise InputError(f"The folder {root} does not exist.")
-    files = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.csv").load(root)
+    scan = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.csv").load(root)
     depth = len(re.findall("[^/]+", as_uri(spark, root)))
-    return files.select(
-        F.regexp_replace("path", rf"\A(?:[^/]++/++){{{depth}}}", "").alias("path"),
-        F.col("modificationTime").alias("modified_at"),
-        F.col("content").cast("string").alias("file_text"),
-    )
+    path = F.regexp_replace("path", rf"\A(?:[^/]++/++){{{depth}}}", "").alias("path")
+    filled = scan.select(path, F.expr("modificationTime AS modified_at"), F.expr("string(content) AS file_text"))
+    # Spark has listed the empty files too, but never scans them.
+    listed = spark.createDataFrame(pa.table({"path": pa.array(map(unquote, scan.inputFiles()), pa.string())}))
+    empty = listed.select(path).join(scan.select(path), "path", "left_anti").withColumn("file_text", F.lit(""))
+    return without_withdrawn(filled.unionByName(empty, allowMissingColumns=True), root)
 
 
 def read_delivery_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``path``, ``arrived_at`` and ``file_text`` of everything that was delivered."""
-    if exists(spark, f"{data_dir}/{DELIVERY_LOG}"):
-        return spark.read.schema(DELIVERY_LOG_SCHEMA).parquet(f"{data_dir}/{DELIVERY_LOG}")
-    return read_file_tree(spark, f"{data_dir}/deliveries").withColumnRenamed("modified_at", "arrived_at")
+    """``path``, ``arrived_at`` and ``file_text`` of everything that was delivered, each path once.
+
+    Repeats are found from the paths alone and skipped by their place in the log, so no text is shuffled to drop them.
+    """
+    if not exists(spark, f"{data_dir}/{DELIVERY_LOG}"):
+        return read_file_tree(spark, f"{data_dir}/deliveries").withColumnRenamed("modified_at", "arrived_at")
+    log = spark.read.schema(DELIVERY_LOG_SCHEMA).parquet(f"{data_dir}/{DELIVERY_LOG}")
+    placed = log.withColumn("place", F.struct("_metadata.file_path", "_metadata.row_index"))
+    firsts = placed.groupBy("path").agg(F.min("place").alias("first"), F.count("*").alias("times")).where("times > 1")
+    repeats = materialize(placed.join(firsts, "path").where("place != first").select("place"))
+    return placed.join(repeats, "place", "left_anti").drop("place")
 
 
 def read_patient_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``path``, ``modified_at`` and ``file_text`` of every file in the patient folders."""
-    if exists(spark, f"{data_dir}/{PATIENT_ARCHIVE}"):
-        archive = spark.read.schema(PATIENT_ARCHIVE_SCHEMA).parquet(f"{data_dir}/{PATIENT_ARCHIVE}")
-    else:
-        tree = read_file_tree(spark, f"{data_dir}/patients")
-        archive = tree.withColumn("path", F.concat(F.lit("patients/"), "path"))
-    # CSV text shrinks tenfold in Parquet, so a few files can hold enough parsing for every core.
+    """``path``, ``modified_at`` and ``file_text`` of every file in the patient folders, for jobs that parse records."""
+    archive = _open_archive(spark, data_dir)
+    # CSV text shrinks tenfold in Parquet, so an archive too small to be split can hold parsing for every core.
     cores = spark.sparkContext.defaultParallelism
-    return archive.repartition(cores, "path") if archive.rdd.getNumPartitions() < cores else archive
+    return archive.repartition(cores, "path") if stored_bytes(archive) < cores * _SMALLEST_SPLIT_BYTES else archive
+
+
+def read_archive_headers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As :func:`read_patient_archive` with each text cut to its first line, and without any shuffle."""
+    return _open_archive(spark, data_dir).withColumn("file_text", header_line("file_text"))
+
+
+def _open_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    if exists(spark, f"{data_dir}/{PATIENT_ARCHIVE}"):
+        return spark.read.schema(PATIENT_ARCHIVE_SCHEMA).parquet(f"{data_dir}/{PATIENT_ARCHIVE}")
+    return read_file_tree(spark, f"{data_dir}/patients").withColumn("path", F.concat(F.lit("patients/"), "path"))
 
 
 def resource_files(log: DataFrame, resource: str | None = None, prefixed_keys: bool = False) -> DataFrame:
-    """Each delivered ``<batch>/<resource>.csv`` once, of one resource or of all, with its header described.
+    """The files ``<batch>/<resource>.csv`` of a log without repeats, of one resource or all, with headers described.
 
     Adds ``batch``, ``resource``, the ``header`` as written, ``key_name``, the name of the patient key, and
     ``names``: the header without resource prefixes, with :data:`KEY_NAME` for the key. The key must be spelled
@@ -82,7 +105,6 @@ def resource_files(log: DataFrame, resource: str | None = None, prefixed_keys: b
         log = log.where(F.col("path").endswith(f"/{resource}.csv"))
     files = (
         log.where(F.col("path").rlike(RESOURCE_FILE_PATH))
-        .dropDuplicates(["path"])
         .withColumn("batch", F.regexp_extract("path", RESOURCE_FILE_PATH, 1))
         .withColumn(RESOURCE, F.regexp_extract("path", RESOURCE_FILE_PATH, 2))
     )
@@ -95,8 +117,8 @@ def resource_files(log: DataFrame, resource: str | None = None, prefixed_keys: b
 
 
 def resource_headers(log: DataFrame) -> DataFrame:
-    """As :func:`resource_files` without the text, so that only headers are shuffled to drop repeated files."""
-    return resource_files(log.withColumn("file_text", header_line("file_text"))).drop("file_text")
+    """As :func:`resource_files`, without the text."""
+    return resource_files(log).drop("file_text")
 
 
 def keyed_records(files: DataFrame, keep: Sequence[str]) -> DataFrame:

@@ -1,23 +1,38 @@
 """Open the resource tables in a data folder.
 
 A resource is stored as ``ehr_<resource>.parquet`` or, straight from an export, as ``<resource>.csv``. Either
-may be one file or a folder of parts.
+may be one file or a folder of parts. Analyses name the declared resources and columns that they need; jobs that carry
+whole records use :func:`read_export`, which leaves nothing behind.
 """
 
 from __future__ import annotations
 
 import logging
+import re
 from collections.abc import Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from chartloom.errors import InputError
-from chartloom.schema import RESOURCES
+from chartloom.functions.names import distinct_names, plain_name
+from chartloom.operators.columns import find_patient_key, strip_prefix, with_patient_key
+from chartloom.schema import LINE_NO, PATIENT_ID, POS, RESOURCE, RESOURCES
+from chartloom.session import run_together
 from chartloom.sources.csv_files import read_resource
-from chartloom.sources.storage import exists
+from chartloom.sources.storage import child_names, exists
 
 log = logging.getLogger(__name__)
 
+# Set to "true" for a site that does not export all ten resources. The patient list must exist in any case.
+ALLOW_MISSING_SETTING = "spark.chartloom.allowMissingTables"
+
+_TABLE_FILE = re.compile(r"ehr_(?P<parquet>.+)\.parquet|(?P<csv>[^._].*)\.csv")
+
+# Working names of the record jobs, which no undeclared resource or column may take.
+_RESERVED = (LINE_NO, PATIENT_ID, POS, RESOURCE, "patient", "patient_bucket", "held")
+
 
 def table_path(data_dir: str, resource: str) -> str:
     """Where the Parquet table of ``resource`` lies."""
@@ -25,36 +40,71 @@ def table_path(data_dir: str, resource: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, resource: str) -> DataFrame:
-    """One resource under its declared schema."""
-    table = _open(spark, data_dir, resource)
-    if table is None:
-        raise InputError(f"{data_dir} holds neither ehr_{resource}.parquet nor {resource}.csv.")
-    return table
+    """One of the ten resources, with its declared columns."""
+    table = _open_declared(spark, data_dir, resource, with_others=resource == "patients")
+    return table.select(*table.columns[: len(RESOURCES[resource].fields) + 1])
 
 
 def read_tables(spark: SparkSession, data_dir: str, resources: Iterable[str] = RESOURCES) -> dict[str, DataFrame]:
-    """Several resources by name. Not every site exports all of them, so only the patient list must exist."""
-    tables = {}
-    for resource in resources:
-        table = read_table(spark, data_dir, resource) if resource == "patients" else _open(spark, data_dir, resource)
-        if table is None:
-            log.warning("%s has no table of %s; treating it as empty.", data_dir, resource)
-            table = spark.createDataFrame([], RESOURCES[resource].ddl).limit(0)
-        tables[resource] = table
-    return tables
-
-
-def _open(spark: SparkSession, data_dir: str, resource: str) -> DataFrame | None:
+    """Several of the ten resources by name, with their declared columns."""
+    return {resource: read_table(spark, data_dir, resource) for resource in resources}
+
+
+def read_export(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """Every resource in the folder that has a patient key, with all its columns, in the order of their names.
+
+    Undeclared resources and columns get names of letters, digits and underscores, numbered where they would clash, and
+    such a resource's key becomes ``patient_id``. A table without a patient key is left out with a warning.
+    """
+    stored = filter(None, map(_TABLE_FILE.fullmatch, child_names(spark, data_dir)))
+    others = sorted({match["parquet"] or match["csv"] for match in stored} - RESOURCES.keys())
+    # The patient list comes first, so that a fault in it is the one reported.
+    openers = {name: partial(_open_declared, spark, data_dir, name, True) for name in ("patients", *RESOURCES)}
+    for name, stored_as in zip(distinct_names(map(plain_name, others), taken=[*RESOURCES, *_RESERVED]), others):
+        openers[name] = partial(_open_undeclared, spark, data_dir, stored_as)
+    tables = zip(openers, run_together(spark, openers.values()))
+    return {name: _with_plain_names(table, name) for name, table in sorted(tables) if table is not None}
+
+
+def _open_declared(spark: SparkSession, data_dir: str, resource: str, with_others: bool) -> DataFrame:
     declared = RESOURCES[resource]
     parquet, csv = table_path(data_dir, resource), f"{data_dir}/{resource}.csv"
     if exists(spark, parquet):
-        # Under a declared schema an absent key would read as null, and the cohort would be silently empty.
-        if resource == "patients" and declared.key not in map(str.lower, spark.read.parquet(parquet).columns):
-            raise InputError(f"The patient table {parquet} has no key column '{declared.key}'.")
-        return spark.read.schema(declared.ddl).parquet(parquet)
+        if not with_others:
+            return spark.read.schema(declared.ddl).parquet(parquet)
+        stored, schema = spark.read.parquet(parquet).schema, StructType.fromDDL(declared.ddl)
+        # Under a declared schema an absent key would read as null, and all rows would silently belong to nobody.
+        if declared.key not in map(str.lower, stored.names):
+            raise InputError(f"The table {parquet} has no key column '{declared.key}'.")
+        others = (field for field in stored if field.name.lower() not in schema.names)
+        return spark.read.schema(StructType([*schema, *others])).parquet(parquet)
     if exists(spark, csv):
-        table = read_resource(spark, csv, resource)
-        return table.select(*table.columns[: len(declared.fields) + 1])
+        return read_resource(spark, csv, resource)
     if not exists(spark, data_dir):
         raise InputError(f"The data folder {data_dir} does not exist.")
-    return None
+    absent = f"{data_dir} holds neither ehr_{resource}.parquet nor {resource}.csv."
+    if resource == "patients":
+        raise InputError(absent)
+    if spark.conf.get(ALLOW_MISSING_SETTING, "false").lower() != "true":
+        raise InputError(f"{absent} Set {ALLOW_MISSING_SETTING} to true to read it as empty.")
+    return spark.createDataFrame([], declared.ddl).limit(0)
+
+
+def _open_undeclared(spark: SparkSession, data_dir: str, resource: str) -> DataFrame | None:
+    parquet, csv = table_path(data_dir, resource), f"{data_dir}/{resource}.csv"
+    table = spark.read.parquet(parquet) if exists(spark, parquet) else read_resource(spark, csv, resource)
+    if find_patient_key(table.columns, resource) is None:
+        log.warning("The table %s in %s has no patient key, so it is in no patient's record.", resource, data_dir)
+        return None
+    if LINE_NO not in table.columns:
+        raise InputError(f"The table {parquet} has no column {LINE_NO} to give its rows an order.")
+    keyed = with_patient_key(table, resource)
+    return keyed.selectExpr(f"bigint({LINE_NO}) AS {LINE_NO}", PATIENT_ID, f"* EXCEPT ({LINE_NO}, {PATIENT_ID})")
+
+
+def _with_plain_names(table: DataFrame, resource: str) -> DataFrame:
+    fields = RESOURCES[resource].fields if resource in RESOURCES else ()
+    fixed, others = table.columns[: max(2, len(fields) + 1)], table.columns[max(2, len(fields) + 1) :]
+    bare = (plain_name(strip_prefix(plain_name(name), resource)) for name in others)
+    names = distinct_names(bare, taken=[*fixed, *_RESERVED, *(field.csv_name for field in fields)])
+    return table.toDF(*fixed, *names) if others else table

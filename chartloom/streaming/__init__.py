@@ -1,8 +1,9 @@
 """Structured Streaming jobs.
 
 A job takes in every file that has arrived since its last run with the same ``output_dir``, then stops and returns
-its table. Clinical rows come hours to years late and none may be dropped, so there are no watermarks: state lives
-in RocksDB or in the stored tables. Sinks are keyed by batch number, so a replayed batch doubles nothing.
+its table. Clinical rows come hours to years late and none may be dropped, so there are no watermarks. Counters per
+day or patient live in RocksDB; whatever grows with the rows lives only in partitioned tables, to which a batch adds
+without reading the history. Sinks are keyed by batch number, so a replayed batch doubles nothing.
 """
 
 from chartloom.streaming.files import stream_audit_files, stream_split_deliveries

@@ -22,6 +22,7 @@ from chartloom.sources.file_logs import (
     merged_files,
     resource_files,
 )
+from chartloom.sources.partitioned import PartitionedTable
 from chartloom.sources.storage import materialize, output_folder
 from chartloom.sources.versioned import AppendOnlyTable, KeyedTable
 from chartloom.streaming.runner import append_sink, batch_sink, catch_up, stream_files, upsert_sink
@@ -30,40 +31,51 @@ STORE_SCHEMA = f"""{PATIENT_ID} string, {RESOURCE} string, path string, {RECORD_
     fields map<string, string>"""
 
 
+def delivered_records(spark: SparkSession, output_dir: str) -> PartitionedTable:
+    """The store that :func:`stream_split_deliveries` keeps."""
+    return PartitionedTable(spark, f"{output_dir}/records", STORE_SCHEMA, [PATIENT_ID, RESOURCE])
+
+
+def read_delivered_slice(spark: SparkSession, output_dir: str, patient_id: str, resource: str) -> DataFrame:
+    """One patient's records of one resource from that store, of which a single partition is opened."""
+    wanted = spark.range(1).select(F.lit(patient_id).alias(PATIENT_ID), F.lit(resource).alias(RESOURCE))
+    nearby = delivered_records(spark, output_dir).read(near=wanted)
+    return nearby.where((F.col(PATIENT_ID) == patient_id) & (F.col(RESOURCE) == resource))
+
+
 def stream_split_deliveries(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Append the records of newly delivered files to ``records``, clustered by patient and resource.
+    """Append the records of newly delivered files to ``records``, partitioned by a hash of patient and resource.
 
     ``paths`` remembers every file taken in, so one that is logged again is skipped however late it comes. Ragged
     records go to ``quarantine``. Returns each patient's records, files and last arrival per resource.
     """
     output = output_folder(spark, data_dir, output_dir)
-    store = AppendOnlyTable(spark, f"{output}/records", STORE_SCHEMA)
+    store = delivered_records(spark, output)
     quarantine = AppendOnlyTable(spark, f"{output}/quarantine")
-    paths = AppendOnlyTable(spark, f"{output}/paths", "path string")
+    paths = PartitionedTable(spark, f"{output}/paths", "path string", ["path"])
 
     def split(log: DataFrame, batch_no: int) -> None:
-        files = materialize(resource_files(log).join(paths.read(before=batch_no), "path", "left_anti"))
+        seen = paths.read(before=batch_no, near=log.select("path"))
+        files = materialize(resource_files(log.dropDuplicates(["path"]).join(seen, "path", "left_anti")))
         records = keyed_records(files, [RESOURCE, "path", "arrived_at", "names"])
         fields = F.map_filter(filled_cells("names", "fields"), lambda name, _: name != KEY_NAME).alias("fields")
         kept = records.dropna(subset=PATIENT_ID).select(PATIENT_ID, RESOURCE, "path", RECORD_NO, "arrived_at", fields)
-        # Rebalancing, unlike repartitioning, lets Spark split the share of a patient with very many records.
-        clustered = kept.hint("rebalance", PATIENT_ID).sortWithinPartitions(PATIENT_ID, RESOURCE, "path", RECORD_NO)
         ragged = records.where("ragged").selectExpr("path", RECORD_NO, "'ragged' AS reason", "raw")
         run_together(
             spark,
             [
-                lambda: store.append(clustered, batch_no),
+                lambda: store.add(kept, batch_no),
                 lambda: quarantine.append(ragged, batch_no),
-                lambda: paths.append(files.select("path"), batch_no),
+                lambda: paths.add(files.select("path"), batch_no),
             ],
         )
 
     deliveries = stream_files(spark, f"{data_dir}/{DELIVERY_LOG}", DELIVERY_LOG_SCHEMA)
     catch_up(spark, output, {"records": batch_sink(deliveries, split)})
     return store.read().groupBy(PATIENT_ID, RESOURCE).agg(
-        F.count("*").alias("records"), F.count_distinct("path").alias("files"), F.max("arrived_at").alias(
-            "last_arrival"
-        )
+        F.count("*").alias("records"),
+        F.count_distinct("path").alias("files"),
+        F.max("arrived_at").alias("last_arrival"),
     )
 
 

@@ -5,93 +5,116 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartloom.functions.times import DAY_SECONDS, is_dated, utc_date
+from chartloom.functions.times import DAY_SECONDS, epoch_day, is_dated, utc_date
 from chartloom.operators.intervals import aggregate_covering, merge_intervals
-from chartloom.operators.ordered import running_min
+from chartloom.operators.ordered import first_per_key, last_per_key, running_min
 from chartloom.operators.skew import lookup_join
 from chartloom.plans.clinical.measurements import PULSE_CODE
 from chartloom.plans.inputs import numeric_readings
 from chartloom.schema import LINE_NO
+from chartloom.sources.partitioned import PartitionedTable
 from chartloom.sources.storage import materialize, output_folder
-from chartloom.sources.versioned import AppendOnlyTable, KeyedTable
-from chartloom.streaming.runner import batch_sink, catch_up, stream_table, upsert_sink
+from chartloom.streaming.runner import batch_sink, catch_up, combining_sink, stream_table
 
 HIGH_PULSE = 100
 SESSION_PAUSE_MICROS = 30 * 60 * 10**6
-RESULT_WINDOW_MICROS = 7 * DAY_SECONDS * 10**6
+RESULT_WINDOW_DAYS = 7
 
-SESSIONS_SCHEMA = """patient string, session_start timestamp, session_end timestamp, readings bigint,
-    high_readings bigint, max_pulse double"""
-RESULTS_SCHEMA = f"""{LINE_NO} bigint, patient string, encounter string, code string, obs_value string,
-    provider string, delay_seconds bigint"""
+_DAY_MICROS = DAY_SECONDS * 10**6
+
+
+def latest_observations(spark: SparkSession, output_dir: str) -> PartitionedTable:
+    """The table that :func:`stream_latest_observations` keeps."""
+    keys, values = ["patient", "code"], ["obs_time", "obs_value", "units", LINE_NO]
+    return PartitionedTable(
+        spark,
+        f"{output_dir}/latest",
+        f"patient string, code string, obs_time timestamp, obs_value string, units string, {LINE_NO} bigint",
+        keys,
+        combine=lambda rows: last_per_key(rows, keys, values, F.struct("obs_time", LINE_NO)),
+    )
 
 
 def stream_latest_observations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep ``latest``: each patient's most recently taken value of every measure, which a late row never sets back."""
     output = output_folder(spark, data_dir, output_dir)
-    keys = ["patient", "code"]
-    observations = stream_table(spark, data_dir, "observations").dropna(subset=[*keys, "obs_time"])
-    newest = observations.groupBy(*keys).agg(F.max(F.struct("obs_time", LINE_NO, "obs_value", "units")).alias("row"))
-    newest = newest.select(*keys, "row.obs_time", "row.obs_value", "row.units", f"row.{LINE_NO}")
-
-    latest = KeyedTable(spark, f"{output}/latest", keys, newest.schema)
-    catch_up(spark, output, {"latest": upsert_sink(newest, latest)})
+    observations = stream_table(spark, data_dir, "observations").dropna(subset=["patient", "code", "obs_time"])
+    latest = latest_observations(spark, output)
+    catch_up(spark, output, {"latest": combining_sink(observations, latest)})
     return latest.read()
 
 
+def daily_vitals(spark: SparkSession, output_dir: str) -> PartitionedTable:
+    """The table that :func:`stream_daily_vitals` keeps. It holds each day's ``total``, from which the mean follows."""
+
+    def add_up(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("patient", "code", "units", "obs_date").agg(
+            F.sum("readings").alias("readings"),
+            F.min("min_value").alias("min_value"),
+            F.max("max_value").alias("max_value"),
+            F.sum("total").alias("total"),
+        )
+
+    schema = """patient string, code string, units string, obs_date date, readings bigint, min_value double,
+        max_value double, total double"""
+    return PartitionedTable(spark, f"{output_dir}/daily", schema, ["patient"], F.unix_date("obs_date"), add_up)
+
+
 def stream_daily_vitals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep ``daily``: count, range and mean of each patient's vital signs per day. A late reading corrects its day."""
     output = output_folder(spark, data_dir, output_dir)
     measure = ["patient", "code", "units"]
     vitals = stream_table(spark, data_dir, "observations").where("category = 'vital-signs'").dropna(subset=measure)
-    days = (
-        numeric_readings(vitals.where(is_dated("obs_time")))
-        .groupBy(*measure, utc_date("obs_time").alias("obs_date"))
-        .agg(
-            F.count("*").alias("readings"),
-            F.min("value").alias("min_value"),
-            F.max("value").alias("max_value"),
-            F.avg("value").alias("mean_value"),
-        )
+    readings = numeric_readings(vitals.where(is_dated("obs_time"))).select(
+        *measure,
+        utc_date("obs_time").alias("obs_date"),
+        F.expr("1L AS readings"),
+        *(F.col("value").alias(name) for name in ("min_value", "max_value", "total")),
     )
-    daily = KeyedTable(spark, f"{output}/daily", [*measure, "obs_date"], days.schema)
-    catch_up(spark, output, {"daily": upsert_sink(days, daily)})
-    return daily.read()
+    daily = daily_vitals(spark, output)
+    catch_up(spark, output, {"daily": combining_sink(readings, daily)})
+    return daily.read().selectExpr("* EXCEPT (total)", "total / readings AS mean_value")
+
+
+def read_sessions(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The sessions that :func:`stream_monitoring_sessions` keeps, with those that late readings have bridged as one."""
+    table = _sessions(spark, output_dir)
+    # Sessions are stored by their start, so two that a later batch joins may lie in different partitions.
+    return _join_sessions(table.read()) if table.batches() > 1 else table.read()
 
 
 def stream_monitoring_sessions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep ``sessions``: each patient's runs of pulse readings less than 30 minutes apart, with the high readings.
 
-    Spark's session windows need a watermark, or else rewrite every session in every batch. Here a batch is merged
-    with only the stored sessions near it, and those that a late reading joins together are replaced by one.
+    Spark's session windows need a watermark, or else rewrite every session in every batch. Here a batch stores the
+    sessions of its own readings and reads no earlier one; sessions that meet are joined by compaction and on reading.
     """
     output = output_folder(spark, data_dir, output_dir)
-    keys = ["patient", "session_start"]
-    sessions = KeyedTable(spark, f"{output}/sessions", keys, SESSIONS_SCHEMA)
+    sessions = _sessions(spark, output)
 
     def extend(readings: DataFrame, batch_no: int) -> None:
-        stretches = materialize(_half_hour_stretches(readings))
-        if sessions.latest_version(before=batch_no) is None:
-            sessions.upsert(_join_stretches(stretches), batch_no)
-            return
-        nearby = materialize(_sessions_near(sessions.read(before=batch_no), stretches))
-        joined = materialize(_join_stretches(stretches.unionByName(nearby.select(*stretches.columns))))
-        sessions.upsert(joined, batch_no, delete=nearby.join(joined, keys, "left_anti"))
+        sessions.add(_join_sessions(materialize(_half_hour_sessions(readings))), batch_no)
 
     pulses = stream_table(spark, data_dir, "observations").where(f"code = '{PULSE_CODE}' AND patient IS NOT NULL")
     readings = numeric_readings(pulses.where(is_dated("obs_time"))).select("patient", "obs_time", "value")
     catch_up(spark, output, {"sessions": batch_sink(readings, extend)})
-    return sessions.read()
+    return read_sessions(spark, output)
+
 
+def _sessions(spark: SparkSession, output_dir: str) -> PartitionedTable:
+    schema = """patient string, session_start timestamp, session_end timestamp, readings bigint, high_readings bigint,
+        max_pulse double"""
+    folder = f"{output_dir}/sessions"
+    return PartitionedTable(spark, folder, schema, ["patient"], epoch_day("session_start"), _join_sessions)
 
-def _half_hour_stretches(readings: DataFrame) -> DataFrame:
+
+def _half_hour_sessions(readings: DataFrame) -> DataFrame:
     """Readings within one half hour of the clock always share a session, so they are added up before any sort."""
     return (
-        readings.withColumn("at", F.unix_micros("obs_time"))
-        .groupBy("patient", F.expr(f"at DIV {SESSION_PAUSE_MICROS} AS half_hour"))
+        readings.groupBy("patient", F.expr(f"unix_micros(obs_time) DIV {SESSION_PAUSE_MICROS} AS half_hour"))
         .agg(
-            F.min("at").alias("start"),
-            F.max("at").alias("end"),
+            F.min("obs_time").alias("session_start"),
+            F.max("obs_time").alias("session_end"),
             F.count("*").alias("readings"),
             F.count_if(F.col("value") > HIGH_PULSE).alias("high_readings"),
             F.max("value").alias("max_pulse"),
@@ -100,21 +123,14 @@ def _half_hour_stretches(readings: DataFrame) -> DataFrame:
     )
 
 
-def _sessions_near(stored: DataFrame, stretches: DataFrame) -> DataFrame:
-    spans = stretches.groupBy("patient").agg(F.min("start").alias("earliest"), F.max("end").alias("latest"))
-    in_micros = stored.withColumns({"start": F.unix_micros("session_start"), "end": F.unix_micros("session_end")})
-    return lookup_join(in_micros, spans, ["patient"], spread_by=["start"]).where(
-        f"end > earliest - {SESSION_PAUSE_MICROS} AND start < latest + {SESSION_PAUSE_MICROS}"
-    )
-
-
-def _join_stretches(stretches: DataFrame) -> DataFrame:
+def _join_sessions(sessions: DataFrame) -> DataFrame:
     totals = [
         F.sum("readings").alias("readings"),
         F.sum("high_readings").alias("high_readings"),
         F.max("max_pulse").alias("max_pulse"),
     ]
-    return merge_intervals(stretches, ["patient"], SESSION_PAUSE_MICROS - 1, totals).selectExpr(
+    in_micros = sessions.withColumns({"start": F.unix_micros("session_start"), "end": F.unix_micros("session_end")})
+    return merge_intervals(in_micros, ["patient"], SESSION_PAUSE_MICROS - 1, totals).selectExpr(
         "patient",
         "timestamp_micros(start) AS session_start",
         "timestamp_micros(end) AS session_end",
@@ -124,11 +140,27 @@ def _join_stretches(stretches: DataFrame) -> DataFrame:
     )
 
 
+def encounter_results(spark: SparkSession, output_dir: str) -> PartitionedTable:
+    """The table that :func:`stream_encounter_results` keeps; ``seen_by`` is the encounter's first matching version."""
+    values = ["patient", "encounter", "code", "obs_value", "at", "seen_by"]
+    schema = f"""{LINE_NO} bigint, patient string, encounter string, code string, obs_value string, at bigint,
+        seen_by struct<version: struct<{LINE_NO}: bigint, provider: string>, start: bigint>"""
+    return PartitionedTable(
+        spark,
+        f"{output_dir}/results",
+        schema,
+        [LINE_NO],
+        F.floor(F.col("at") / _DAY_MICROS),
+        lambda rows: first_per_key(rows, [LINE_NO], values, "seen_by"),
+    )
+
+
 def stream_encounter_results(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep ``results``: each lab result with the provider of its encounter, if taken within a week of its start.
 
-    Both streams are kept in ``arrivals``, and a batch matches again only the encounters that it touches. Unlike a
-    stream-to-stream join, this can correct a result when an earlier version of its encounter turns up late.
+    Both streams are kept in ``arrivals``. A batch opens only the partitions within a week of its own rows, and matches
+    again only the encounters that it touches. Unlike a stream-to-stream join, this can correct a result when an
+    earlier version of its encounter turns up late.
     """
     output = output_folder(spark, data_dir, output_dir)
     visit = ["encounter", "patient"]
@@ -142,27 +174,24 @@ def stream_encounter_results(spark: SparkSession, data_dir: str, output_dir: str
         "id AS encounter", "patient", "unix_micros(start_time) AS start", f"struct({LINE_NO}, provider) AS version"
     )
     both = labs.unionByName(encounters.dropna(), allowMissingColumns=True)
-    arrivals = AppendOnlyTable(spark, f"{output}/arrivals", both.schema)
-    results = KeyedTable(spark, f"{output}/results", [LINE_NO], RESULTS_SCHEMA)
+    day = F.floor(F.coalesce("at", "start") / _DAY_MICROS)
+    arrivals = PartitionedTable(spark, f"{output}/arrivals", both.schema, visit, day)
+    results = encounter_results(spark, output)
 
     def match(batch: DataFrame, batch_no: int) -> None:
-        arrivals.append(batch, batch_no)
-        rows = arrivals.read_version(batch_no)
+        rows = materialize(batch)
+        arrivals.add(rows, batch_no)
         if batch_no > 0:
-            touched = rows.select(*visit).distinct()
-            earlier = lookup_join(arrivals.read(before=batch_no), touched, visit, spread_by=[LINE_NO, "version"])
+            nearby = arrivals.read(before=batch_no, near=rows, within_days=RESULT_WINDOW_DAYS)
+            earlier = lookup_join(nearby, rows.select(*visit).distinct(), visit, spread_by=[LINE_NO, "version"])
             rows = rows.unionByName(materialize(earlier))
         windows = rows.dropna(subset="start").selectExpr(
-            *encounters.columns, f"start + {RESULT_WINDOW_MICROS + 1} AS end"
+            *encounters.columns, f"start + {RESULT_WINDOW_DAYS * _DAY_MICROS + 1} AS end"
         )
         first_version = {"seen_by": running_min(F.struct("version", "start"))}
         matched = aggregate_covering(rows.dropna(subset="at").select(*labs.columns), windows, visit, first_version)
-        found = ["seen_by.version.provider", "(at - seen_by.start) DIV 1000000 AS delay_seconds"]
-        results.upsert(
-            matched.where("seen_by IS NOT NULL").selectExpr(
-                LINE_NO, "patient", "encounter", "code", "obs_value", *found
-            ), batch_no
-        )
+        results.add(matched.where("seen_by IS NOT NULL"), batch_no)
 
     catch_up(spark, output, {"results": batch_sink(both, match)})
-    return results.read()
+    found = ["seen_by.version.provider", "(at - seen_by.start) DIV 1000000 AS delay_seconds"]
+    return results.read().selectExpr("* EXCEPT (at, seen_by)", *found)

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from chartloom.plans.inputs import patient_list, stack_tables
 from chartloom.plans.records.summaries import DESCRIBED_RESOURCES
 from chartloom.schema import LINE_NO, PATIENT_ID, RESOURCE, RESOURCES
+from chartloom.sources.partitioned import PartitionedTable
 from chartloom.sources.storage import materialize, output_folder
 from chartloom.sources.versioned import KeyedTable
-from chartloom.streaming.runner import append_sink, catch_up, stream_table, upsert_sink
+from chartloom.streaming.runner import append_sink, catch_up, combining_sink, stream_table, upsert_sink
 
 STREAMED_RESOURCES = tuple(resource for resource in RESOURCES if resource != "patients")
 
@@ -55,6 +56,18 @@ def stream_record_counts(spark: SparkSession, data_dir: str, output_dir: str | N
     return summary.read()
 
 
+def ledger_table(spark: SparkSession, output_dir: str) -> PartitionedTable:
+    """The table that :func:`stream_ledger_once` keeps, with all columns of the transactions."""
+    declared = RESOURCES["claims_transactions"]
+    first = F.min_by(F.struct(LINE_NO, *(f.name for f in declared.fields if f.name != "id")), LINE_NO).alias("first")
+
+    def once(rows: DataFrame) -> DataFrame:
+        grouped = rows.groupBy("id").agg(first, F.sum("deliveries").alias("deliveries"))
+        return grouped.select("id", "first.*", "deliveries")
+
+    return PartitionedTable(spark, f"{output_dir}/ledger", f"{declared.ddl}, deliveries bigint", ["id"], combine=once)
+
+
 def stream_ledger_once(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep ``ledger``: each transaction once, as first written in its source, with how often it was delivered.
 
@@ -63,13 +76,10 @@ def stream_ledger_once(spark: SparkSession, data_dir: str, output_dir: str | Non
     """
     output = output_folder(spark, data_dir, output_dir)
     transactions = stream_table(spark, data_dir, "claims_transactions")
-    first = F.min_by(F.struct(*transactions.drop("id").columns), LINE_NO).alias("first")
-    once = transactions.dropna(subset="id").groupBy("id").agg(first, F.count("*").alias("deliveries"))
-    once = once.select("id", "first.*", "deliveries")
-
-    ledger = KeyedTable(spark, f"{output}/ledger", ["id"], once.schema)
+    ledger = ledger_table(spark, output)
+    identified = combining_sink(transactions.dropna(subset="id").withColumn("deliveries", F.lit(1)), ledger)
     unidentified = append_sink(transactions.where("id IS NULL"), f"{output}/quarantine")
-    catch_up(spark, output, {"ledger": upsert_sink(once, ledger), "quarantine": unidentified})
+    catch_up(spark, output, {"ledger": identified, "quarantine": unidentified})
     return ledger.read().select(
         "id", LINE_NO, "claimid", "patientid", "txn_type", "fromdate", "amount", "payments", "deliveries"
     )

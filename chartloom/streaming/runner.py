@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from chartloom.errors import InputError
 from chartloom.schema import RESOURCES
 from chartloom.session import session_settings
+from chartloom.sources.partitioned import PartitionedTable
 from chartloom.sources.storage import exists, temporary_stages
 from chartloom.sources.tables import table_path
 from chartloom.sources.versioned import KeyedTable
@@ -61,6 +62,11 @@ def batch_sink(rows: DataFrame, write: Callable[[DataFrame, int], None]) -> Data
     return rows.writeStream.foreachBatch(write_and_clean_up)
 
 
+def combining_sink(rows: DataFrame, table: PartitionedTable) -> DataStreamWriter:
+    """Combine each batch by itself and add it to ``table``. No earlier row is read, and executors keep no state."""
+    return batch_sink(rows, lambda batch, batch_no: table.add(table.combine(batch), batch_no))
+
+
 def upsert_sink(
     aggregates: DataFrame, table: KeyedTable, finish: Callable[[DataFrame], DataFrame] = lambda changed: changed
 ) -> DataStreamWriter:

@@ -1,6 +1,7 @@
 """Made-up inputs, brute-force versions of the jobs, and comparison helpers."""
 
+from chartloom.operators.text_tables import FILE_BYTES_SETTING
 from chartloom.session import GROUP_ROWS_SETTING
 
-# Makes a dozen rows too many for one task and forbids automatic broadcasts, as very large data would.
-TINY_GROUPS = {GROUP_ROWS_SETTING: "12", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+# Makes a dozen rows or a few kilobytes too much for one task and forbids automatic broadcasts, as huge data would.
+TINY_GROUPS = {GROUP_ROWS_SETTING: "12", FILE_BYTES_SETTING: "4000", "spark.sql.autoBroadcastJoinThreshold": "-1"}

@@ -10,7 +10,7 @@ from collections import Counter, defaultdict
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
 from decimal import ROUND_HALF_UP, Decimal
-from itertools import groupby, pairwise
+from itertools import groupby, pairwise, zip_longest
 
 from chartloom.schema import RESOURCES
 from tests.support.compare import records_of
@@ -325,7 +325,7 @@ def read_merged_files(folder):
 
 
 def archive_utilization(folder):
-    for file in (file for file in archived(folder) if file.records):
+    for file in archived(folder):
         starts = [time for text in file.column("encounters_START") if (time := typed(text, "timestamp"))]
         uniques = distinct(file.column("medications_DESCRIPTION")), distinct(file.column("procedures_CODE"))
         yield file.patient_id, len(file.records), *uniques, max(starts, default=None)
@@ -525,3 +525,104 @@ def frequent_condition_sets(folder):
                 yield from grow([*codes, code], having)
 
     return grow([], everyone)
+
+
+def audit_custom_queries(folder):
+    def numbers(texts):
+        values = [typed(text, "double") for text in texts if text]
+        if None in values:
+            raise ValueError
+        return values
+
+    def peaks(values, codes, types):
+        by_code = defaultdict(list)
+        for value, code, kind in zip(values, codes, types):
+            if code and kind == "numeric":
+                by_code[code].append(value)
+        return [max(numbers(by_code[code]), default=None) for code in sorted(by_code)]
+
+    def ratio(*columns):
+        expenses, coverage = (max(numbers(column), default=None) for column in columns)
+        return [None if None in (expenses, coverage) else expenses / coverage]
+
+    queries = {
+        "Peak Readings": (peaks, ["observations_VALUE", "observations_CODE", "observations_TYPE"]),
+        "Expense Ratio": (ratio, ["patients_HEALTHCARE_EXPENSES", "patients_HEALTHCARE_COVERAGE"]),
+        "Medication Cost": (lambda costs: [sum(numbers(costs)) if any(costs) else None], ["medications_TOTALCOST"]),
+    }
+    statuses = {KeyError: "missing_column", ValueError: "bad_value", ZeroDivisionError: "division_by_zero"}
+    for file in archived(folder):
+        columns = {name: file.column(name) for name in file.names}
+        for name, (query, needed) in queries.items():
+            try:
+                rows = query(*(columns[column] for column in needed))
+                yield file.patient_id, name, "ok", len(rows), rows[0] if rows else None, None
+            except tuple(statuses) as failure:
+                yield file.patient_id, name, statuses[type(failure)], None, None, AnyMessage()
+
+
+class AnyMessage:
+    def __eq__(self, other):
+        return isinstance(other, str) and other != ""
+
+
+def merge_any_resources(folder):
+    files = sorted(delivered(folder), key=lambda file: file.path)
+    listed = {key for file in files if file.resource == "patients" for key, _, _ in file.keyed()}
+    rows_before = Counter()
+    for file in files:
+        for key, _, record in file.keyed():
+            for written, name, field in zip(file.header, file.names, record):
+                if key in listed and written != file.key and field:
+                    yield key, rows_before[key, file.resource], file.resource, f"{file.resource}_{name}", field
+            rows_before[key, file.resource] += 1
+
+
+def fetch_patient_slice(folder):
+    observed = {key: held["observations"] for key, held in slices(folder, ["observations"]).items() if key and held}
+    for key in sorted(observed)[:1]:
+        for pos, row in enumerate(observed[key]):
+            yield key, pos, *(row[field.name] or None for field in RESOURCES["observations"].data_fields)
+
+
+def query_patient_table(folder):
+    patients = {key: defaultdict(list, tables) for key, tables in slices(folder).items()}
+
+    def values(key, resource, column):
+        return [row[column] for row in patients[key][resource] if row[column] is not None]
+
+    def insulin_rows(key):
+        return sum(b"insulin" in text.encode().lower() for text in values(key, "medications", "description"))
+
+    observed = sorted((-len(t["observations"]), key) for key, t in patients.items() if t["observations"])
+    for key in {*sorted(filter(insulin_rows, patients))[:1], *(key for _, key in observed[:1])}:
+        uniques = distinct(values(key, "medications", "description")), distinct(values(key, "procedures", "code"))
+        height = max(map(len, patients[key].values()))
+        latest = max(values(key, "encounters", "start_time"), default=None)
+        yield key, "patient_" + re.sub("[- ]", "_", key), height, *uniques, latest, insulin_rows(key)
+
+
+def script_patient_database(folder):
+    def literal(value):
+        if is_missing(value):
+            return "NULL"
+        if isinstance(value, float):
+            plain = f"{Decimal(repr(value)):f}"
+            return plain if "." in plain else f"{plain}.0"
+        if isinstance(value, int):
+            return str(value)
+        text = f"{value:%Y-%m-%dT%H:%M:%SZ}" if isinstance(value, datetime) else str(value)
+        return "'" + text.translate({ord("'"): "''", ord("\n"): " "}) + "'"
+
+    def sql_type(field, rows):
+        filled = any(not is_missing(row[field.name]) for row in rows)
+        return {"bigint": "INTEGER", "double": "REAL"}.get(field.data_type, "TEXT") if filled else "TEXT"
+
+    for key, tables in slices(folder).items():
+        fields = [(name, field) for name in tables for field in RESOURCES[name].data_fields]
+        definitions = ["patient_id TEXT", *(f"{n}_{f.csv_name} {sql_type(f, tables[n])}" for n, f in fields)]
+        merged = (dict(zip(tables, rows)) for rows in zip_longest(*tables.values(), fillvalue={}))
+        lines = [", ".join(map(literal, [key, *(row[n].get(f.name) for n, f in fields)])) for row in merged]
+        if key:
+            table = "patient_" + re.sub("[- ]", "_", key)
+            yield key, table, ", ".join(definitions), len(lines), lines[0], lines[-1], sum(map(len, lines))

@@ -209,8 +209,25 @@ def odd_archive(seed: int = 1) -> list[tuple[str, datetime, str]]:
     return [(path, at("2026-03-01") + timedelta(hours=rng.randrange(96)), text) for path, text in texts.items()]
 
 
+def write_prompts(folder: Path, questions: Iterable[str | None], asked_at: datetime) -> str:
+    """Write ``doctor_prompts``, numbered from 0."""
+    schema = pa.schema({"prompt_id": pa.int64(), "asked_at": ARROW_TYPES["timestamp"], "question": pa.string()})
+    rows = [{"prompt_id": n, "asked_at": asked_at, "question": text} for n, text in enumerate(questions)]
+    pq.write_table(pa.Table.from_pylist(rows, schema), folder / "doctor_prompts.parquet")
+    return str(folder)
+
+
+def write_files(folder: Path, texts: Mapping[str, str]) -> str:
+    """Write a folder tree from paths and texts."""
+    for path, text in texts.items():
+        (folder / path).parent.mkdir(parents=True, exist_ok=True)
+        (folder / path).write_bytes(text.encode())
+    return str(folder)
+
+
 def write_odd_folder(folder: Path, seed: int = 1) -> str:
-    """A data folder with all twelve tables of odd rows."""
+    """A data folder with every table, all of odd rows."""
     write_file_table(folder, "resource_files", odd_deliveries(seed))
     write_file_table(folder, "patient_files", odd_archive(seed))
+    write_prompts(folder, [None, "Who was never prescribed insulin?", "List the visits of patient p1"], at(DAYS[-2]))
     return write_tables(folder, **odd_tables(seed))

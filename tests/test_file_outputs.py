@@ -1,5 +1,6 @@
 """What the jobs on delivered and archived files write, and how they behave when stopped or run again."""
 
+import json
 import sqlite3
 from collections import Counter
 from contextlib import closing
@@ -7,8 +8,12 @@ from pathlib import Path
 
 import pytest
 
+from chartloom.errors import QueryError
+from chartloom.operators.checked_queries import CheckedQuery, count_distinct, of_numbers
 from chartloom.plans import archive, deliveries
+from chartloom.plans.archive.reading import archive_layout
 from chartloom.plans.deliveries.building import DeliveredRecords
+from chartloom.sources.buckets import BucketedFolder
 from tests.support import brute_force, made_up
 from tests.support.compare import assert_same_rows, report_in, rows_of
 from tests.support.made_up import at
@@ -40,7 +45,7 @@ def test_loaded_resources_are_typed_views_with_a_quarantine(spark, odd, tmp_path
 
     assert_same_rows(summary, [("patients", 2, 2, 1, 1), ("providers", 1, 1, 0, 0)])
     loaded = spark.sql(
-        "SELECT source_path, record_no, patient_id, zip, income, WARD, other_fields['ward'] FROM patients"
+        "SELECT source_path, record_no, patient_id, zip, income, WARD, ward_2 FROM patients"
     )
     assert_same_rows(
         loaded, [("a/patients.csv", 1, "1", "01930", 8, "W", "w"), ("b/patients.csv", 1, "4", "None", *[None] * 3)]
@@ -111,7 +116,9 @@ def test_patient_updates_give_the_same_table_in_any_order_and_when_repeated(spar
     assert spark.read.parquet(str(max(Path(output, "patients").iterdir()))).isEmpty()
 
 
-def test_the_script_opens_with_a_banner_and_keeps_each_patient_together(spark, odd, output):
+@pytest.mark.parametrize("folder", ["odd", "odd_and_hot"])
+def test_the_script_opens_with_a_banner_and_keeps_each_patient_together(spark, request, folder, output):
+    odd = request.getfixturevalue(folder)
     archive.export_sql_script(spark, odd, output)
     script, blocks = script_in(f"{output}/script"), {}
     for patient_id, _, statement in brute_force.export_sql_script(odd):
@@ -142,14 +149,16 @@ def test_the_audit_writes_its_errors_and_statuses(spark, odd, tmp_path):
         assert_same_rows(spark.read.parquet(f"{tmp_path}/{folder}/status").select("patient_id", "success"), statuses)
 
 
-def test_the_archive_table_has_room_for_every_column_of_every_file(spark, odd, output):
+def test_the_archive_table_has_a_column_for_every_column_of_every_file(spark, odd, output):
     archive.read_merged_files(spark, odd, output)
     files = {file.patient_id: file for file in brute_force.archived(odd)}
-    assert dict(spark.read.parquet(f"{output}/manifest").collect()) == {key: file.names for key, file in files.items()}
-    for row in spark.read.parquet(f"{output}/merged").collect():
-        file = files[row.patient_id]
-        filled = {name for name, field in zip(file.names, file.records[row.pos]) if field}
-        assert filled <= row.asDict().keys() | row.other_fields.keys()
+    manifest = spark.read.parquet(f"{output}/manifest")
+    assert dict(manifest.collect()) == {key: file.names for key, file in files.items()}
+    fields = {field.csv_name: field for field in archive_layout(manifest).fields}
+    for row in spark.read.parquet(f"{output}/merged").toArrow().to_pylist():
+        file = files[row["patient_id"]]
+        for name, text in zip(file.names, file.records[row["pos"]]):
+            assert row[fields[name].name] == brute_force.typed(text, fields[name].data_type)
 
 
 def test_unmerged_tables_hold_every_field_under_its_bare_name(spark, odd, output):
@@ -158,6 +167,93 @@ def test_unmerged_tables_hold_every_field_under_its_bare_name(spark, odd, output
     for row in spark.read.parquet(f"{output}/conditions").collect():
         file = files[row.patient_id]
         cells = zip(file.names, file.records[row.pos])
-        expected = {n.removeprefix("conditions_"): field for n, field in cells if field and n.startswith("conditions_")}
-        stored = {name: field for name, field in list(row.asDict().items())[2:-1] if field}
-        assert stored | row.other_fields == expected
+        expected = [(n.removeprefix("conditions_"), text) for n, text in cells if text and n.startswith("conditions_")]
+        stored = list(row.asDict().items())[2:]
+        assert_same_rows([(n.removesuffix("_2").replace("_{", "${"), text) for n, text in stored if text], expected)
+
+
+def test_six_hundred_undeclared_columns_are_all_real_columns(spark, tmp_path):
+    names, values = [f"X{n}" for n in range(600)], ",".join(map(str, range(600)))
+    texts = {
+        "patients/patient_a/merged_patient_data.csv": ",".join(f"observations_{n}" for n in names) + f"\n{values}",
+        "deliveries/a/observations.csv": f"PATIENT,{','.join(names)}\na,{values}",
+    }
+    data = made_up.write_files(tmp_path / "in", texts)
+    archive.read_merged_files(spark, data, f"{tmp_path}/read")
+    assert {f"observations_{name}" for name in names} < set(spark.read.parquet(f"{tmp_path}/read/merged").columns)
+    assert archive.unmerge_patient_files(spark, data, f"{tmp_path}/apart").first().filled_fields == 600
+    assert set(names) < set(spark.read.parquet(f"{tmp_path}/apart/observations").columns)
+    last_by_name = "SELECT observations_X99 FROM IDENTIFIER(:table)"
+    assert rows_of(archive.adhoc_archive_sql(spark, data, last_by_name)) == [("99",)]
+    deliveries.load_resource_catalog(spark, data)
+    assert rows_of(spark.table("observations").select(*names)) == [tuple(values.split(","))]
+
+
+def test_sql_that_fails_while_reading_the_archive_is_a_clear_error(spark, odd):
+    with pytest.raises(QueryError, match="CAST_INVALID_INPUT"):
+        archive.adhoc_archive_sql(spark, odd, "SELECT int(medications_DESCRIPTION) AS n FROM IDENTIFIER(:table)")
+
+
+def test_loading_again_replaces_the_catalog_and_names_that_differ_in_case_get_two_views(spark, tmp_path, output):
+    texts = {"deliveries/a/patients.csv": "Id\n1\n", "deliveries/a/Patients.csv": "NOTE\nmade up\n"}
+    deliveries.load_resource_catalog(spark, made_up.write_files(tmp_path / "both", texts), output)
+    both = spark.sql("SELECT patient_id FROM patients UNION ALL SELECT NOTE FROM Patients_2")
+    assert rows_of(both) == [("1",), ("made up",)]
+    del texts["deliveries/a/Patients.csv"]
+    summary = deliveries.load_resource_catalog(spark, made_up.write_files(tmp_path / "one", texts), output)
+    assert rows_of(summary) == [("patients", 1, 1, 0, 0)] and not spark.catalog.tableExists("Patients_2")
+    catalog = json.loads(Path(output, "catalog.json").read_text())
+    assert catalog == {"views": {"patients": "resource=patients"}, "withdrawn": ["resource=Patients"]}
+
+
+def test_prefixing_stores_any_batch_name_and_withdraws_files_no_longer_delivered(spark, tmp_path, output):
+    files = [(f"{batch}/patients.csv", at("2026-01-01"), "Id\n1\n") for batch in ("a", ".", "..", "%.")]
+    for run, delivered in enumerate([files, files[:1]]):
+        data = made_up.write_file_table(tmp_path / str(run), "resource_files", delivered)
+        assert_same_rows(deliveries.prefix_resource_files(spark, data, output), brute_force.prefix_resource_files(data))
+        assert deliveries.detect_patient_keys(spark, output).count() == len(delivered)
+
+
+def test_any_delivered_resource_is_sliced_published_and_reported(spark, tmp_path, output):
+    texts = {
+        "deliveries/b/patients.csv": "Id,BLOOD TYPE,blood-type\n1,A,a\n2,B\n",
+        "deliveries/b/care plans.csv": "PATIENT,GOAL\n1,second\n3,unlisted\n",
+        "deliveries/a/care plans.csv": "care plans_GOAL,patient\nfirst,1\n",
+        "deliveries/a/providers.csv": "Id\n9\n",
+    }
+    deliveries.merge_any_resources(spark, made_up.write_files(tmp_path / "full", texts), output)
+    columns = "pos, care_plans_GOAL, patients_BLOOD_TYPE, patients_blood_type_2"
+    merged = spark.sql(f"SELECT {columns} FROM all_delivered_records")
+    assert_same_rows(merged, [(0, "first", "A", "a"), (1, "second", None, None)])
+    plans = BucketedFolder.at(spark, f"{output}/slices").read_patient("1").where("resource = 'care plans'")
+    assert_same_rows(plans.select("pos", "cells.GOAL"), [(0, "first"), (1, "second")])
+    assert dict(spark.read.parquet(f"{output}/manifest").collect()) == {"1": {"care plans": 2, "patients": 1}}
+    assert rows_of(spark.read.parquet(f"{output}/quarantine")) == [("b/patients.csv", 2, "ragged", "2,B")]
+    assert rows_of(spark.read.parquet(f"{output}/keyless_files")) == [("a/providers.csv",)]
+
+    del texts["deliveries/b/patients.csv"]
+    assert deliveries.merge_any_resources(spark, made_up.write_files(tmp_path / "unlisted", texts), output).isEmpty()
+    assert report_in(output)["usable_patient_list"] is False
+
+
+def test_a_bad_value_or_a_broken_query_fails_nothing_else(spark, tmp_path, output):
+    texts = {"fine": "x\n2\n4\n", "word": "x\n2\nmany\n", "huge": "x\n900\n", "bare": "x\n", "other": "y\n1\n"}
+    files = {f"patients/patient_{patient}/merged_patient_data.csv": text for patient, text in texts.items()}
+    data = made_up.write_files(tmp_path / "in", files)
+    queries = [
+        CheckedQuery("mean", of_numbers("avg", "x").failing_if(lambda sql: f"{sql} > 300", "implausible", "too high")),
+        CheckedQuery("kinds", count_distinct("x")),
+        CheckedQuery("broken", of_numbers("no_such_function", "x")),
+    ]
+    outcomes = {row[:2]: row[2:] for row in rows_of(archive.audit_custom_queries(spark, data, output, queries))}
+    assert [outcomes[patient, "mean"] for patient in texts] == [
+        ("ok", 1, 3.0, None),
+        ("bad_value", None, None, "x is not a number: many"),
+        ("implausible", None, None, "too high"),
+        ("ok", 1, None, None),
+        ("missing_column", None, None, "missing: x"),
+    ]
+    assert [outcomes[patient, "kinds"][2] for patient in texts] == [2.0, 2.0, 1.0, 0.0, None]
+    assert outcomes["fine", "broken"][0] == "query_failed" and "no_such_function" in outcomes["fine", "broken"][3]
+    errors = [(*key, outcome[3]) for key, outcome in outcomes.items() if outcome[0] != "ok"]
+    assert_same_rows(spark.read.parquet(f"{output}/errors"), errors)

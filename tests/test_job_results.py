@@ -1,6 +1,7 @@
 """Every job with a fixed result, against its DuckDB SQL or a brute-force version."""
 
 import inspect
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -16,6 +17,7 @@ WITH_BRUTE_FORCE = [job for job in JOBS if hasattr(brute_force, job)]
 # These have a bound or a purpose instead of one right answer, and tests of their own.
 OPEN_ENDED = [
     "answer_doctor_prompt",
+    "answer_doctor_prompts",
     "approx_observation_percentiles",
     "approx_patients_per_code",
     "expense_model",
@@ -33,10 +35,25 @@ def data_dir(request):
 
 
 @pytest.fixture(scope="module")
-def results(request, spark, data_dir, odd):
+def written_plans(spark, data_dir):
+    """The physical plan of everything that the jobs write from this data folder."""
+    plans, frame = [], type(spark.range(0))
+    writer_of = frame.write.fget
+
+    def note_and_write(df):
+        plans.append(df._jdf.queryExecution().sparkPlan().toString())
+        return writer_of(df)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frame, "write", property(note_and_write))
+        yield plans
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir, odd, written_plans):
     """The future result of each selected job. Small jobs leave cores idle, so several run at a time."""
     tests = (item for item in request.session.items if item.module is request.module and hasattr(item, "callspec"))
-    selected = dict.fromkeys(test.callspec.params["job"] for test in tests)
+    selected = dict.fromkeys(test.callspec.params["job"] for test in tests if "job" in test.callspec.params)
 
     def run(job):
         own_table = {"table": job} if "table" in inspect.signature(JOBS[job]).parameters else {}
@@ -58,3 +75,7 @@ def test_job_matches_its_sql(results, data_dir, job):
 @pytest.mark.parametrize("job", WITH_BRUTE_FORCE)
 def test_job_matches_brute_force(results, data_dir, job):
     assert_same_rows(results[job].result(), getattr(brute_force, job)(data_dir))
+
+
+def test_nothing_is_written_through_a_cross_join_or_python_row_by_row(results, written_plans):
+    assert not [plan for plan in written_plans if re.search("BatchEvalPython|CartesianProduct|NestedLoop", plan)]

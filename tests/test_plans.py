@@ -12,7 +12,13 @@ from chartloom.plans import clinical, population, records
 from chartloom.plans.archive.auditing import audit_files
 from chartloom.plans.records.merging import prefixed_resources
 from chartloom.session import session_settings
-from chartloom.sources.file_logs import merged_files, read_patient_archive
+from chartloom.sources.file_logs import (
+    merged_files,
+    read_archive_headers,
+    read_delivery_log,
+    read_patient_archive,
+    resource_files,
+)
 from chartloom.sources.tables import read_tables
 
 READ_ONLY_JOBS = [name for name, job in JOBS.items() if "output_dir" not in inspect.signature(job).parameters]
@@ -71,3 +77,13 @@ def test_the_audit_reads_the_archive_once(spark, odd, plan_of):
 
 def test_the_sql_script_needs_no_shuffle(spark, odd, plan_of):
     assert "Exchange" not in plan_of(file_statements(merged_files(spark.read.parquet(f"{odd}/patient_files.parquet"))))
+
+
+def test_no_text_is_shuffled_to_drop_repeated_deliveries_or_to_read_headers(spark, odd, capsys):
+    resource_files(read_delivery_log(spark, odd)).explain()
+    merged_files(read_archive_headers(spark, odd)).explain()
+    assert "Exchange hashpartitioning" not in capsys.readouterr().out
+
+
+def test_the_records_of_a_very_large_file_are_dealt_to_all_tasks(spark, odd_and_hot, plan_of):
+    assert "hashpartitioning(record_no" in plan_of(audit_files(merged_files(read_patient_archive(spark, odd_and_hot))))

@@ -1,10 +1,13 @@
 """Questions in plain language. The questions, patients and drugs are made up for the tests."""
 
+from datetime import date
+from pathlib import Path
+
 import pytest
 
-from chartloom.plans.clinical import answer_doctor_prompt
-from tests.support import made_up
-from tests.support.compare import records_of
+from chartloom.plans.clinical import answer_doctor_prompt, answer_doctor_prompts
+from tests.support import brute_force, made_up
+from tests.support.compare import assert_same_rows, records_of
 from tests.support.made_up import at
 
 
@@ -15,11 +18,12 @@ def clinic(tmp_path_factory):
         tmp_path_factory.mktemp("clinic"),
         patients=[
             {"id": "mrn-1", "first_name": "Adä", "last_name": "O'Byrne"},
-            {"id": "mrn-12", "first_name": "Bo", "last_name": "Lind"},
+            {"id": "mrn-12", "first_name": "Bo", "last_name": "Lind", "birthdate": date(1970, 1, 1)},
+            {"id": "mrn-3", "first_name": "Bo", "last_name": "Lind"},
         ],
         medications=[
-            {"patient": "mrn-1", **calmex, "start_time": at("2024-05-01")},
-            {"patient": "mrn-1", **calmex, "start_time": at("2021-01-01")},
+            {"patient": "mrn-1", **calmex, "start_time": at("2024-05-01"), "stop_time": at("2025-01-01")},
+            {"patient": "mrn-1", **calmex, "start_time": at("2021-01-01"), "stop_time": at("2021-02-01")},
             {"patient": "mrn-1", "description": "Tussol", "reasondescription": "Chronic cough"},
             {"patient": "mrn-12", **calmex},
             {"patient": "unlisted", **calmex},
@@ -30,22 +34,86 @@ def clinic(tmp_path_factory):
     )
 
 
-@pytest.mark.parametrize(
-    ("prompt", "cited"),
-    [
-        ("What treatments has patient mrn-12 had?", {("mrn-12", "Calmex 5 mg"), ("mrn-12", "Head scan")}),
-        ("Show Bo Lind's allergies", {("mrn-12", "Birch pollen")}),
-        ("Which drugs were given for chronic MIGRAINE?", {("mrn-1", "Calmex 5 mg"), ("mrn-12", "Calmex 5 mg")}),
-        ("Who was diagnosed with a cough?", {("mrn-1", "Chronic cough"), ("mrn-1", "Tussol")}),
-        ("What was given for gout?", set()),
-        ("What does Nobody Known take?", set()),
-        ("What did Bo Lynd take for chronic migraine?", set()),
-        ("What did patient mrn-99 take for chronic migraine?", set()),
-        ("Who currently takes Tussol?", {("mrn-1", "Tussol")}),
-    ],
-)
-def test_a_question_selects_patients_resources_and_topic(spark, clinic, prompt, cited):
-    assert {(row.patient_id, row.item) for row in answer_doctor_prompt(spark, clinic, prompt).collect()} == cited
+CALMEX, TUSSOL, SCAN = "Calmex 5 mg", "Tussol", "Head scan"
+
+CITATIONS = {
+    "What treatments has patient mrn-12 had?": {("mrn-12", CALMEX), ("mrn-12", SCAN)},
+    "Summarize the treatments of Bo Lind": {("mrn-12", CALMEX), ("mrn-12", SCAN)},
+    "Show Bo Lind's allergies": {("mrn-12", "Birch pollen")},
+    "Which drugs were given for chronic MIGRAINE?": {("mrn-1", CALMEX), ("mrn-12", CALMEX)},
+    "What was given for chronic": {("mrn-1", CALMEX), ("mrn-1", TUSSOL), ("mrn-12", CALMEX), ("mrn-12", SCAN)},
+    "Who was diagnosed with a cough?": {("mrn-1", "Chronic cough")},
+    " HOW was  patient MRN-1 treated for a cough . ": {("mrn-1", TUSSOL)},
+    "Who currently takes Tussol?": {("mrn-1", TUSSOL)},
+    "Who was prescribed Calmex in 2024?": {("mrn-1", CALMEX)},
+    "Was Bo Lind ever treated with scan?": {("mrn-12", SCAN)},
+    "What medications is Adä O'Byrne currently taking?": {("mrn-1", TUSSOL)},
+    "Who was never prescribed Tussol?": {("mrn-12", None), ("mrn-3", None)},
+    "Which patients were not prescribed calmex in 2021": {("mrn-12", None), ("mrn-3", None)},
+    "Who is not currently taking Calmex?": {("mrn-1", None), ("mrn-3", None)},
+    "When was Bo Lind born?": {("mrn-12", "Birth date"), ("mrn-3", "Birth date")},
+}
+
+NO_ANSWER = {
+    "What was given for gout?": "unknown_topic",
+    "Who was never prescribed Tusol?": "unknown_topic",
+    "Who was prescribed %?": "unknown_topic",
+    "Was Bo Lind prescribed Calmex before 2020?": "unknown_topic",
+    "What did Bo Lynd take for chronic migraine?": "unknown_patient",
+    "What did patient mrn-99 take for chronic migraine?": "unknown_patient",
+    "Was Bo Lind never prescribed Calmex?": "unknown_patient",
+    "Was Bo Lind prescribed Tussol?": "nothing_on_record",
+    "List the insurance periods of patient mrn-1 in 2020": "nothing_on_record",
+    "What does Nobody Known take?": "not_understood",
+    "Who wasn't prescribed Calmex?": "not_understood",
+    "": "not_understood",
+    None: "not_understood",
+}
+
+
+@pytest.fixture(scope="module")
+def answers_to(spark, clinic):
+    questions = [*CITATIONS, *NO_ANSWER]
+    rows = answer_doctor_prompts(spark, made_up.write_prompts(Path(clinic), questions, at("2025-01-01"))).collect()
+    return {question: [row for row in rows if row.prompt_id == n] for n, question in enumerate(questions)}
+
+
+@pytest.mark.parametrize(("prompt", "cited"), CITATIONS.items())
+def test_a_question_selects_patients_resources_and_topic(answers_to, prompt, cited):
+    assert_same_rows([(r.status, r.patient_id, r.item) for r in answers_to[prompt]], [("answered", *c) for c in cited])
+
+
+@pytest.mark.parametrize(("prompt", "status"), NO_ANSWER.items())
+def test_a_question_without_an_answer_says_why(answers_to, prompt, status):
+    (row,) = answers_to[prompt]
+    assert (row.status, row.patient_id) == (status, None) and row.answer
+
+
+def test_births_and_absences_are_put_into_words(answers_to):
+    assert sorted(row.answer for row in answers_to["When was Bo Lind born?"]) == [
+        "Bo Lind (mrn-12): born on 1970-01-01 [patients, line 2].",
+        "Bo Lind (mrn-3): no birth date is on record [patients, line 3].",
+    ]
+    absences = {row.answer for row in answers_to["Who is not currently taking Calmex?"]}
+    assert "Bo Lind (mrn-3): no current medications on record mention calmex." in absences
+
+
+def test_every_question_of_the_sample_is_answered_or_declined(spark, sample):
+    prompts, answers = records_of(sample, "doctor_prompts"), answer_doctor_prompts(spark, sample).collect()
+    assert {row.prompt_id for row in answers} == {prompt["prompt_id"] for prompt in prompts}
+    assert len({row.prompt_id for row in answers if row.status == "answered"}) > 0.6 * len(prompts)
+
+    def patients_for(question):
+        ids = {p["prompt_id"] for p in prompts if (p["question"] or "").lower().strip(" ?.") == question}
+        return {row.patient_id for row in answers if row.prompt_id in ids}
+
+    listed = brute_force.slices(sample, ["medications"])
+    prescriptions = [row for tables in listed.values() for row in tables.get("medications", ())]
+    insulin = [row for row in prescriptions if "insulin" in (row["description"] or "").lower()]
+    assert patients_for("who was prescribed insulin") == {row["patient"] for row in insulin}
+    assert patients_for("who was never prescribed insulin") == listed.keys() - {row["patient"] for row in insulin}
+    in_2024 = {row["patient"] for row in insulin if row["start_time"] and row["start_time"].year == 2024}
+    assert patients_for("who was prescribed insulin in 2024") == in_2024 != set()
 
 
 def test_the_answer_is_a_sentence_with_a_citation(spark, clinic):

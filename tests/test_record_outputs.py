@@ -1,6 +1,8 @@
 """What the jobs on resource tables write, and how they behave when run again or given bad input."""
 
 import json
+import sqlite3
+from contextlib import closing
 from pathlib import Path
 
 import pyarrow as pa
@@ -12,11 +14,14 @@ from chartloom.plans import archive, quality, records
 from chartloom.plans.records.appending import RecordStore
 from chartloom.plans.records.splitting import read_slice
 from chartloom.schema import RESOURCES
-from chartloom.sources.catalog import create_patient_view, run_sql
-from chartloom.sources.storage import OUTPUT_MARKER
+from chartloom.session import session_settings
+from chartloom.sources import catalog
+from chartloom.sources.catalog import run_sql
+from chartloom.sources.listings import withdrawn_files
+from chartloom.sources.tables import ALLOW_MISSING_SETTING
 from chartloom.sources.versioned import KeyedTable
 from tests.support import brute_force, made_up
-from tests.support.compare import assert_matches_sql, assert_same_rows, records_of, report_in, rows_of
+from tests.support.compare import assert_matches_sql, assert_same_rows, folders_read, records_of, report_in, rows_of
 
 
 def test_slices_are_stored_in_source_order_and_fetched_from_one_bucket(spark, odd_and_hot, output):
@@ -32,9 +37,7 @@ def test_slices_are_stored_in_source_order_and_fetched_from_one_bucket(spark, od
     fetched = read_slice(spark, output, "0-catch-all", "conditions")
     assert on_disk == [row.line_no for row in fetched.collect()] == expected
     assert fetched.columns == ["line_no", *(field.name for field in RESOURCES["conditions"].fields)]
-    assert "pmod" in fetched._jdf.queryExecution().sparkPlan().collectLeaves().head().metadata().apply(
-        "PartitionFilters"
-    )
+    assert len(folders_read(fetched)) == 1 < len({file.parent for file in files})
     assert read_slice(spark, output, "nobody", "conditions").isEmpty()
 
 
@@ -71,7 +74,7 @@ def test_a_chart_is_looked_up_by_any_id(spark, odd):
 def test_exported_files_hold_every_value_at_its_position(spark, odd_and_hot, output):
     records.export_patient_csv_files(spark, odd_and_hot, output)
     expected = {key: tables for key, tables in brute_force.slices(odd_and_hot).items() if key}
-    files = [path for path in Path(output).rglob("*") if path.is_file() and OUTPUT_MARKER not in path.name]
+    files = [path for path in Path(output, "patients").rglob("*") if path.is_file()]
     assert len(files) == len(expected) and {path.name for path in files} == {"merged_patient_data.csv"}
     for path in files:
         header, lines = brute_force.parse_csv(path.read_bytes().decode())
@@ -114,8 +117,8 @@ def test_the_published_table_is_replaced_and_answers_sql(spark, odd, output):
     assert rows_of(answer) == [(height,)] and set(spark.table("patient_records").inputFiles()) == published
     assert report_in(output) == {"table": "patient_records", "patients": len(patients)}
 
-    assert create_patient_view(spark, "patient_records", "0-catch-all") == "patient_0_catch_all"
-    assert run_sql(spark, "SELECT COUNT(*), MAX(encounters_START) FROM patient_0_catch_all;").first()[0] == height
+    own_table = "SELECT COUNT(*), MAX(encounters_START) FROM patient_0_catch_all;"
+    assert records.query_patient_table(spark, odd, output, own_table).first()[0] == height
     assert rows_of(run_sql(spark, query, {"table": "patient_records", "id": "' OR ''='"})) == [(0,)]
 
 
@@ -170,3 +173,95 @@ def test_every_excluded_row_is_quarantined_with_its_status(spark, odd, output):
     descriptions = {row["line_no"]: row["description"] for row in records_of(odd, "ehr_conditions")}
     for row in quarantine.where("resource = 'conditions'").collect():
         assert json.loads(row.row).get("description") == descriptions[row.line_no]
+
+
+@pytest.fixture(scope="module")
+def published(spark, odd, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("published"))
+    records.publish_and_query_utilization(spark, odd, folder, table="served_records")
+    return folder
+
+
+def test_a_chart_is_served_from_one_bucket_of_the_published_records(spark, odd, published):
+    chart = records.patient_chart_lookup(spark, odd, "0-catch-all", published_dir=published)
+    assert len(folders_read(chart)) == 1 < len(folders_read(spark.table("served_records")))
+    assert_matches_sql(records.patient_chart_lookup(spark, odd, published_dir=published), "patient_chart_lookup", odd)
+    assert records.patient_chart_lookup(spark, odd, "nobody", all_columns=True, published_dir=published).isEmpty()
+
+
+def test_sql_on_patients_own_tables_opens_only_their_buckets(spark, odd, published, monkeypatch):
+    monkeypatch.setattr(catalog, "materialize", lambda answer: answer)
+    heights = {key: max(map(len, tables.values())) for key, tables in brute_force.slices(odd).items()}
+    one = records.query_patient_table(spark, odd, published, "SELECT * FROM PATIENT_0_catch_all")
+    assert one.count() == heights["0-catch-all"] and len(folders_read(one)) == 1
+    two = "SELECT count(*) FROM `patient_../6%2F` UNION ALL SELECT count(*) FROM patient_0_catch_all"
+    counts = rows_of(records.query_patient_table(spark, odd, published, two))
+    assert counts == [(heights["../6%2F"],), (heights["0-catch-all"],)]
+    assert not spark.catalog.tableExists("patient_0_catch_all")
+
+
+def test_a_table_name_that_fits_no_patient_or_several_is_a_clear_error(spark, tmp_path, output):
+    data = made_up.write_tables(tmp_path / "in", patients=[{"id": "b 2"}, {"id": "B-2"}, {"id": "c"}])
+    mistakes = {"* FROM patient_x": "no patient", "* FROM patient_b_2": "several", "1 / pos FROM patient_c": "DIVIDE"}
+    for query, message in (mistakes | {"* FROM elsewhere": "cannot be found"}).items():
+        with pytest.raises(QueryError, match=message):
+            records.query_patient_table(spark, data, output, f"SELECT {query}")
+
+
+def test_an_eleventh_resource_and_an_undeclared_column_reach_every_output(spark, tmp_path):
+    data = made_up.write_tables(tmp_path / "in")
+    pq.write_table(pa.table({"line_no": [1], "id": ["007"], "BLOOD TYPE": ["A"]}), f"{data}/ehr_patients.parquet")
+    further = {"careplans.csv": "Id,PATIENT,WEEKS\nx,007,3\ny,007,\nz,007,1\n", "fees.csv": "FEE\n1\n"}
+    made_up.write_files(tmp_path / "in", further)
+    expected = [(0, "A", "x", 3), (1, None, "y", None), (2, None, "z", 1)]
+    columns = ["pos", "patients_BLOOD_TYPE", "careplans_Id", "careplans_WEEKS"]
+
+    records.merge_patient_records(spark, data, f"{tmp_path}/merge")
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/merge/merged").select(*columns), expected)
+    query = f"SELECT {', '.join(columns)} FROM patient_007"
+    assert_same_rows(records.query_patient_table(spark, data, query=query), expected)
+    assert records.split_by_patient(spark, data, f"{tmp_path}/split").count() == 2
+    fetched = records.fetch_patient_slice(spark, f"{tmp_path}/no input needed", f"{tmp_path}/split", "007", "careplans")
+    assert_same_rows(fetched, [("007", pos, *cells) for pos, _, *cells in expected])
+    assert len(folders_read(fetched)) == 1
+    assert rows_of(records.clinical_record_counts(spark, data)) == [("007", 3, 0, 0)]
+    definitions = records.script_patient_database(spark, data).first().definitions
+    assert "careplans_WEEKS INTEGER" in definitions and definitions.endswith("patients_BLOOD_TYPE TEXT")
+
+
+def test_a_missing_table_is_an_error_unless_it_is_allowed(spark, tmp_path):
+    pq.write_table(pa.table({"line_no": [1], "id": ["a"]}), tmp_path / "ehr_patients.parquet")
+    with pytest.raises(InputError, match=ALLOW_MISSING_SETTING):
+        records.clinical_record_counts(spark, str(tmp_path))
+    with session_settings(spark, {ALLOW_MISSING_SETTING: "true"}):
+        assert rows_of(records.clinical_record_counts(spark, str(tmp_path))) == [("a", 1, 0, 0)]
+
+
+def test_files_that_a_rerun_no_longer_writes_are_withdrawn_from_every_reader(spark, tmp_path, output):
+    patients = [{"id": "kept"}, {"id": "gone"}]
+    first = made_up.write_tables(tmp_path / "a", patients=patients, conditions=[{"patient": "kept"}])
+    corrected = made_up.write_tables(tmp_path / "b", patients=patients[:1])
+    for data in (first, corrected):
+        records.export_patient_slices(spark, data, output)
+    withdrawn = withdrawn_files(spark, f"{output}/patients")
+    assert_same_rows(withdrawn, [("patient_gone/patients.csv",), ("patient_kept/conditions.csv",)])
+    assert rows_of(archive.resume_folder_merge(spark, output)) == [("kept", 0, 1, "Id", "kept")]
+    records.export_patient_slices(spark, first, output)
+    assert withdrawn_files(spark, f"{output}/patients").isEmpty()
+
+
+def test_the_script_of_the_resource_tables_loads_in_sqlite(spark, sample_data, output):
+    data = str(sample_data / "sf0.001")
+    for _ in range(2):
+        described = records.script_patient_database(spark, data, output).collect()
+    script = "".join(part.read_bytes().decode() for part in sorted(Path(output, "script").glob("part-*")))
+    assert script.startswith("-- ") and report_in(output) == {"patient_tables": len(described)}
+    patients = brute_force.slices(data)
+    with closing(sqlite3.connect(":memory:")) as database:
+        database.executescript(script)
+        for row in described:
+            assert database.execute(f"SELECT count(*) FROM {row.table_name}").fetchone() == (row.inserts,)
+            ledger = patients[row.patient_id].get("claims_transactions", ())
+            if charges := [(entry["chargeid"], entry["amount"]) for entry in ledger]:
+                stored = f"SELECT claims_transactions_CHARGEID, claims_transactions_AMOUNT FROM {row.table_name}"
+                assert database.execute(stored).fetchmany(len(charges)) == charges

@@ -1,5 +1,6 @@
 """Readers, writers and stored tables. All files and patients are made up."""
 
+import random
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -7,20 +8,16 @@ from types import SimpleNamespace
 import pytest
 from pyspark import TaskContext
 from pyspark.errors import PythonException
+from pyspark.sql import functions as F
 
 from chartloom.errors import StorageError
 from chartloom.plans import archive, deliveries, records
 from chartloom.session import session_settings
-from chartloom.sources import csv_files, named_files, storage, versioned
+from chartloom.sources import csv_files, named_files, partitioned, storage, versioned
+from chartloom.sources.tables import ALLOW_MISSING_SETTING
 from tests.support import brute_force
-from tests.support.compare import assert_same_rows, records_of, rows_of
-
-
-def write_files(folder, texts):
-    for path, text in texts.items():
-        (folder / path).parent.mkdir(parents=True, exist_ok=True)
-        (folder / path).write_bytes(text.encode())
-    return str(folder)
+from tests.support.compare import assert_same_rows, folders_read, records_of, rows_of
+from tests.support.made_up import AWKWARD_TEXTS, csv_text, write_files
 
 
 def test_a_folder_of_csv_files_loads_as_typed_views(spark, tmp_path):
@@ -39,7 +36,8 @@ def test_a_folder_of_csv_files_loads_as_typed_views(spark, tmp_path):
     observations = tables["observations"].orderBy("line_no").select("patient", "code", "obs_value")
     assert rows_of(observations) == [("007", "8302-2", "None"), ("007", "8", None)]
     assert [data_type for _, data_type in tables["fees"].dtypes[1:]] == ["bigint", "double", "string", "string"]
-    assert rows_of(records.clinical_record_counts(spark, str(tmp_path))) == [("007", 2, 0, 0)]
+    with session_settings(spark, {ALLOW_MISSING_SETTING: "true"}):
+        assert rows_of(records.clinical_record_counts(spark, str(tmp_path))) == [("007", 2, 0, 0)]
 
 
 def test_line_numbers_follow_the_file_across_splits_and_parts(spark, tmp_path):
@@ -48,16 +46,58 @@ def test_line_numbers_follow_the_file_across_splits_and_parts(spark, tmp_path):
         for p in (1, 2)
     }
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
-        table = csv_files.read_resource(spark, f"{write_files(tmp_path, parts)}/conditions.csv", "conditions", False)
+        table = csv_files.read_resource(spark, f"{write_files(tmp_path, parts)}/conditions.csv", "conditions")
         codes = [row.code for row in table.orderBy("line_no").collect()]
     assert codes == [f"{p}-{n}" for p in (1, 2) for n in range(900 * p)]
 
 
+def test_one_file_with_quoted_line_breaks_is_read_by_many_tasks_in_order(spark, tmp_path):
+    rng = random.Random(1)
+    notes = [rng.choice(AWKWARD_TEXTS) for _ in range(300)] + ["a long\n\nnote\n" * 300] + ["plain"] * 300
+    text = csv_text(rng, [["PATIENT", "DESCRIPTION"], *(["a", note] for note in notes)])
+    path = f"{write_files(tmp_path, {'conditions.csv': text})}/conditions.csv"
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
+        assert spark.read.text(path).rdd.getNumPartitions() > 10
+        table = csv_files.read_resource(spark, path, "conditions")
+    assert [row.description or "" for row in table.orderBy("line_no").collect()] == notes
+
+
+def test_records_that_do_not_fit_are_set_aside_with_their_text(spark, tmp_path, caplog):
+    folder = write_files(tmp_path / "in", {"patients.csv": "Id,BIRTHDATE\na,1980-03-09\nb,3/9/1980\nc\n"})
+    with session_settings(spark, {csv_files.QUARANTINE_SETTING: f"{tmp_path}/aside"}):
+        assert rows_of(csv_files.read_resource(spark, f"{folder}/patients.csv", "patients").select("id")) == [("a",)]
+    aside = spark.read.parquet(f"{tmp_path}/aside/patients-*")
+    assert_same_rows(aside, [(2, "mistyped BIRTHDATE", "b,3/9/1980"), (3, "ragged", "c")])
+    assert "2 records" in caplog.text
+
+
+def test_a_partitioned_table_compacts_and_reads_only_what_a_batch_touches(spark, output, monkeypatch):
+    monkeypatch.setattr(partitioned, "FAN_IN", 2)
+
+    def add_up(rows):
+        return rows.groupBy("day").agg(F.sum("n").alias("n"))
+
+    table = partitioned.PartitionedTable(spark, output, "day bigint, n bigint", ["day"], F.col("day"), add_up)
+    history, today = (spark.range(0, days, 200).selectExpr("id AS day", "1L AS n") for days in (2000, 1))
+    assert table.read().isEmpty()
+    table.add(history, 0)
+    for batch_no in (1, 1, 2, 3, 4, 0):
+        table.add(today, batch_no)
+    assert_same_rows(table.read(), [(0, 5), *((day, 1) for day in range(200, 2000, 200))])
+    assert rows_of(table.read(before=3, near=today)) == [(0, 3)]
+    assert sorted(folder.split("/")[-2][:3] for folder in folders_read(table.read(near=today))) == ["3-4", "4-1"]
+    assert table.read(near=today, within_days=200).count() == 2
+    layers = sorted(Path(output, "layers").iterdir())
+    assert [len(list(layer.glob("partition=*"))) for layer in layers] == [10] + [1] * 6
+
+
 def test_file_jobs_run_on_a_real_folder_tree(spark, odd, tmp_path):
     texts = {row["path"]: row["file_text"] for row in records_of(odd, "patient_files")}
     texts |= {f"deliveries/{row['path']}": row["file_text"] for row in records_of(odd, "resource_files")}
     tree = write_files(tmp_path / "a tree", texts)
     assert_same_rows(archive.read_merged_files(spark, tree), brute_force.read_merged_files(odd))
+    assert "" in (text for path, text in texts.items() if path.endswith("/merged_patient_data.csv"))
+    assert_same_rows(archive.audit_report(spark, tree), brute_force.audit_report(odd))
     assert_same_rows(deliveries.ingest_observation_files(spark, tree), brute_force.ingest_observation_files(odd))
 
 

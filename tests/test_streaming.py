@@ -12,10 +12,12 @@ from pyspark.sql.streaming import DataStreamWriter
 from chartloom import streaming
 from chartloom.jobs import JOBS
 from chartloom.session import session_settings
+from chartloom.sources.partitioned import PartitionedTable
 from chartloom.sources.versioned import AppendOnlyTable
+from chartloom.streaming.files import delivered_records, read_delivered_slice
 from chartloom.streaming.runner import BATCH_BYTES_SETTING
 from tests.support import brute_force, made_up
-from tests.support.compare import assert_matches_sql, assert_same_rows, records_of, sql_file
+from tests.support.compare import assert_matches_sql, assert_same_rows, folders_read, records_of, sql_file
 from tests.support.made_up import at
 
 
@@ -92,7 +94,10 @@ def test_delivered_records_are_stored_or_quarantined_once(spark, run_in_stages,
     run_in_stages("stream_split_deliveries")
     files = list(brute_force.delivered(odd))
     kept = [(key, f.path, number + 1, f.get(record, "CODE")) for f in files for key, number, record in f.keyed()]
-    stored = AppendOnlyTable(spark, f"{output}/records").read()
+    stored = delivered_records(spark, output).read()
+    one_slice = read_delivered_slice(spark, output, "0-catch-all", "conditions")
+    assert one_slice.count() == sum(key == "0-catch-all" and "/conditions" in path for key, path, *_ in kept) > 0
+    assert len({folder.rpartition("/")[2] for folder in folders_read(one_slice)}) == 1
     assert_same_rows(stored.select("patient_id", "path", "record_no", "fields.CODE"), kept)
     ragged = [(f.path, n) for f in files for n, record in enumerate(f.records, 1) if len(record) != len(f.header)]
     assert_same_rows(AppendOnlyTable(spark, f"{output}/quarantine").read().select("path", "record_no"), ragged)
@@ -114,3 +119,22 @@ def test_a_late_reading_joins_two_sessions(spark, tmp_path, output):
     assert_same_rows(
         sessions.select("session_start", "readings"), [(at("2025-01-01 10:00"), 3), (at("2025-01-01 11:20"), 1)]
     )
+
+
+def test_a_small_batch_after_years_of_history_opens_only_its_own_period(spark, tmp_path, output, monkeypatch):
+    visits = [{"id": str(year), "patient": "a", "start_time": at(f"{year}-03-01")} for year in range(2016, 2026)]
+    late = [{"encounter": "2020", "patient": "a", "category": "laboratory", "obs_time": at("2020-03-02")}]
+    deliver(made_up.write_tables(tmp_path / "history", encounters=visits), tmp_path / "in")
+    streaming.stream_encounter_results(spark, str(tmp_path / "in"), output)
+
+    opened, read = set(), PartitionedTable.read
+
+    def read_and_note(table, **where):
+        opened.update(folders_read(rows := read(table, **where)))
+        return rows
+
+    monkeypatch.setattr(PartitionedTable, "read", read_and_note)
+    deliver(made_up.write_tables(tmp_path / "late", observations=late), tmp_path / "in")
+    (result,) = streaming.stream_encounter_results(spark, str(tmp_path / "in"), output).collect()
+    assert result.delay_seconds == 86_400 and sum("/arrivals/" in folder for folder in opened) == 1
+    assert not list(Path(output).rglob("state"))
