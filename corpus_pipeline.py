@@ -50,7 +50,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply the stages to ``documents``. Each one's result is a Parquet table under its name in a new ``output_dir``."""
+    """Apply the stages to ``documents``. Each writes a Parquet table under its name in a new ``output_dir``."""
     folder = output_dir or fresh_folder(spark, "corpus")
     require_empty(spark, folder)
     docs = read_corpus_table(spark, data_dir, "documents")
