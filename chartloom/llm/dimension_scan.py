@@ -1,8 +1,9 @@
-"""The scan of one inverted list by ADSampling: Gao and Long, "High-Dimensional Approximate Nearest Neighbor Search" (2023).
+"""Scan inverted lists by adaptive dimension sampling.
 
 After a random rotation, the first ``d`` of ``D`` coordinates hold about ``d / D`` of any squared distance. The scan
 adds up distances one block of columns at a time. After each block it tests, for every pair still alive, the hypothesis
-that the candidate is nearer than the query's current k-th best, and abandons the pair once that is rejected.
+that the candidate is nearer than the query's current k-th best, and abandons the pair once that is rejected. The test
+is that of Gao and Long, "High-Dimensional Approximate Nearest Neighbor Search" (2023).
 """
 
 from __future__ import annotations

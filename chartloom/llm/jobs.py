@@ -1,8 +1,8 @@
 """Each corpus operator applied to a whole table of a data folder, with the settings that we run it with.
 
 The folder holds, as Parquet, whichever of these a job reads: ``documents`` (``doc_id``, ``text``), ``labels``
-(``doc_id``, ``quality``), ``benchmark`` (``item_id``, ``text``), ``embeddings`` (``vec_id``, ``embedding``) and ``pages``
-(``page_id``, ``url``, ``html``). Jobs that write files take a new ``output_dir``, by default one under
+(``doc_id``, ``quality``), ``benchmark`` (``item_id``, ``text``), ``embeddings`` (``vec_id``, ``embedding``) and
+``pages`` (``page_id``, ``url``, ``html``). Jobs that write files take a new ``output_dir``, by default one under
 ``spark.checkpoint.dir``, and report on what they read back from it.
 """
 
@@ -56,8 +56,9 @@ def shard_documents(
     ``law`` says what the shards are balanced by, here ``rows``. Another number of shards means another shuffle, so
     ``grown_shard``, a document's place if one shard were added, is null.
     """
+    folder = output_dir or fresh_folder(spark, "shards")
     documents = read_corpus_table(spark, data_dir, "documents")
-    stored = shuffle_into_shards(documents, output_dir or fresh_folder(spark, "shards"), shards, seed, is_file_scan=True)
+    stored = shuffle_into_shards(documents, folder, shards, seed, is_file_scan=True)
     return stored.select(
         "doc_id",
         (_text_bytes() + 1).alias("size"),

@@ -46,26 +46,11 @@ def scan_licenses(
     if not 0 < min_dice <= 1:
         raise ValueError("min_dice must lie above 0 and at most at 1.")
     compiled = _compile(docs.sparkSession, templates)
-    candidates = F.from_json(F.lit(json.dumps(compiled)), _TEMPLATES)
-    known = ", ".join(f"{bigram}L" for bigram in sorted({b for template in compiled for b in template["bigrams"]}))
-    is_known = f"bigram IN ({known})" if known else "false"
-
-    texts = docs.select(F.col(id_column).alias("doc_id"), whole_text(text_column).alias("text"))
     passages = F.concat(F.split("text", _SENTENCE_END), F.split("text", _LINE_WITHOUT_WORDS), F.array("text"))
-    measured = F.transform(F.array_distinct(passages), lambda p: F.struct(p.alias("text"), _bigrams(p).alias("bigrams")))
-    with_known = F.expr(
-        f"transform(passages, p -> struct(p.text, size(p.bigrams) AS size, filter(p.bigrams, bigram -> {is_known}) AS known))"
-    )
-    promising = F.filter(with_known, lambda p: _dice(F.size(p["known"]), p["size"], F.size(p["known"])) >= min_dice)
-    best = F.transform(promising, lambda passage: _best_match(passage, candidates, min_dice))
-    ordered = F.sort_array(F.filter(best, lambda match: -match["negative_dice"] >= min_dice))
-    matches = F.transform(
-        ordered,
-        lambda m: F.struct(m["license"].alias("license"), (-m["negative_dice"]).alias("dice"), m["passage"].alias("passage")),
-    )
     return (
-        texts.select("doc_id", measured.alias("passages"))
-        .select("doc_id", matches.alias("matches"))
+        docs.select(F.col(id_column).alias("doc_id"), whole_text(text_column).alias("text"))
+        .select("doc_id", F.transform(F.array_distinct(passages), _with_bigrams).alias("passages"))
+        .select("doc_id", _matches("passages", compiled, min_dice).alias("matches"))
         .selectExpr(
             "doc_id",
             "get(matches, 0).license AS license",
@@ -92,6 +77,10 @@ def _bigrams(passage: Column) -> Column:
     return F.array_distinct(_once(F.regexp_extract_all(normalised, F.lit(_WORD), 0), pair_up))
 
 
+def _with_bigrams(passage: Column) -> Column:
+    return F.struct(passage.alias("text"), _bigrams(passage).alias("bigrams"))
+
+
 def _compile(spark: SparkSession, templates: Iterable[tuple[str, str]]) -> list[dict]:
     """The caller's templates with their bigrams, computed by the very expression that documents go through."""
     listed = F.from_json(F.lit(json.dumps(list(templates))), "array<array<string>>")
@@ -104,13 +93,31 @@ def _dice(shared: Column, ours: Column, theirs: Column) -> Column:
     return F.try_divide(2 * shared, ours + theirs)
 
 
+def _matches(passages: str, templates: list[dict], min_dice: float) -> Column:
+    """The ``license``, ``dice`` and ``passage`` of each of the passages that is like some template, best first."""
+    known = ", ".join(f"{bigram}L" for bigram in sorted({b for template in templates for b in template["bigrams"]}))
+    in_any_template = f"filter(p.bigrams, bigram -> {f'bigram IN ({known})' if known else 'false'})"
+    sized = F.expr(f"transform({passages}, p -> struct(p.text, size(p.bigrams) AS size, {in_any_template} AS known))")
+    promising = F.filter(sized, lambda p: _dice(F.size(p["known"]), p["size"], F.size(p["known"])) >= min_dice)
+    candidates = F.from_json(F.lit(json.dumps(templates)), _TEMPLATES)
+    best = F.transform(promising, lambda passage: _best_match(passage, candidates, min_dice))
+
+    def as_match(found: Column) -> Column:
+        dice = (-found["negative_dice"]).alias("dice")
+        return F.struct(found["license"].alias("license"), dice, found["passage"].alias("passage"))
+
+    return F.transform(F.sort_array(F.filter(best, lambda found: -found["negative_dice"] >= min_dice)), as_match)
+
+
 def _best_match(passage: Column, templates: Column, min_dice: float) -> Column:
     """The likest of the templates that their size does not rule out, as a struct that sorts best first."""
     size = passage["size"]
 
     def score(template: Column) -> Column:
         dice = _dice(F.size(F.array_intersect(passage["known"], template["bigrams"])), size, template["size"])
-        return F.struct((-dice).alias("negative_dice"), template["license"].alias("license"), passage["text"].alias("passage"))
+        return F.struct(
+            (-dice).alias("negative_dice"), template["license"].alias("license"), passage["text"].alias("passage")
+        )
 
     of_similar_size = F.filter(templates, lambda t: _dice(F.least(size, t["size"]), size, t["size"]) >= min_dice)
     return F.array_min(F.transform(of_similar_size, score))

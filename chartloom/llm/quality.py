@@ -29,7 +29,8 @@ def train_quality_model(
 
     The sample is chosen by a hash of the id, so it does not depend on how the tables are partitioned. Labels other than
     0 and 1, null labels, null ids and labels without a document take no part. A repeated id counts once for each label
-    it has, with its greatest text. With nothing to learn from, every score is 0.5.
+    it has, with its greatest text. A text that would fill over a quarter of ``sample_bytes`` is left out of the sample
+    rather than cut. With nothing to learn from, every score is 0.5.
     """
     texts = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
     marks = labels.select(F.col(id_column).alias("doc_id"), F.col(label_column).cast("long").alias("label"))

@@ -30,8 +30,8 @@ _SHINGLES_AT_ONCE = 1 << 15
 def simhash(text: Column | str, shingle_words: int = SHINGLE_WORDS) -> Column:
     """The 64-bit fingerprint of the whole text, as a long.
 
-    Words lie between ASCII white space, with A-Z in lower case. A bit is set if it is set in more than half of the XXH64
-    hashes of the text's shingles, repeats included. Too few words make one shingle; no words, or null, give zero.
+    Words lie between ASCII white space, with A-Z in lower case. A bit is set if it is set in more than half of the
+    XXH64 hashes of the text's shingles, repeats included. Too few words make one shingle; no words, or null, give zero.
     """
     if shingle_words < 1:
         raise ValueError("shingle_words must be at least 1.")

@@ -1,4 +1,6 @@
-"""A text classifier on hashed subword embeddings, after Joulin et al., "Bag of Tricks for Efficient Text Classification".
+"""A text classifier on hashed subword embeddings.
+
+It follows Joulin et al., "Bag of Tricks for Efficient Text Classification" (2016).
 
 A word's vector is the mean of the learned vectors of the word itself and of its character n-grams, all hashed into one
 table. A document's vector is the mean over its words, and a linear layer with a softmax turns it into probabilities.

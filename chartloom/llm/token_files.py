@@ -2,7 +2,7 @@
 
 A folder holds shards in ascending order of document id:
 
-- ``shard-<n>.ids``: the ids of all its documents end to end, little-endian, 2 bytes each if the vocabulary allows, or 4.
+- ``shard-<n>.ids``: the ids of all its documents end to end, little-endian, in 2 bytes each or if need be 4.
 - ``shard-<n>.idx``: a header and two Elias-Fano sequences: the documents' boundaries and their ids. A boundary takes
   about 13 bits for documents of a thousand tokens, where a table of offsets takes 64.
 - ``manifest``: a Parquet table with one row per shard, written last.

@@ -180,9 +180,7 @@ def _normalise(
         with source.open(name) as packed, target.create(f"{name}.idx") as index, target.create(name) as out:
             try:
                 for headers, member in _members(gzip.GzipFile(fileobj=packed, mode="rb"), level):
-                    entry = {"archive": name, "offset": offset, "length": len(member)}
-                    entry |= {k: headers[h].decode(errors="replace") for k, h in _INDEXED_HEADERS.items() if h in headers}
-                    index.write(json.dumps(entry).encode() + b"\n")
+                    index.write(_index_line(name, offset, len(member), headers))
                     offset += out.write(member)
                     count += 1
             except (EOFError, ValueError, gzip.BadGzipFile, zlib.error) as damage:
@@ -190,6 +188,11 @@ def _normalise(
         yield pa.record_batch([[name], [count], [error]], schema=_NORMALISED)
 
 
+def _index_line(archive: str, offset: int, length: int, headers: dict[bytes, bytes]) -> bytes:
+    stated = {key: headers[name].decode(errors="replace") for key, name in _INDEXED_HEADERS.items() if name in headers}
+    return json.dumps({"archive": archive, "offset": offset, "length": length, **stated}).encode() + b"\n"
+
+
 def _members(stream: BinaryIO, level: int) -> Iterator[tuple[dict[bytes, bytes], bytes]]:
     """The headers of each record in an inflated stream, and the record as a gzip member."""
     next_line = partial(stream.readline, BUFFER_BYTES)

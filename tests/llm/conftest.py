@@ -19,7 +19,8 @@ def odd_docs(spark, tmp_path_factory):
     """Null, blank, very long, repeated and unusual rows, with extra columns named like the operators' own."""
     rows = random.Random(1).sample(ODD_DOCUMENTS, len(ODD_DOCUMENTS))
     path = str(tmp_path_factory.mktemp("corpus") / "documents.parquet")
-    frame_of(spark, rows).repartition(3).selectExpr("*", *(f"'own' AS `{n}`" for n in CLASHING_NAMES)).write.parquet(path)
+    clashing = (f"'own' AS `{name}`" for name in CLASHING_NAMES)
+    frame_of(spark, rows).repartition(3).selectExpr("*", *clashing).write.parquet(path)
     return spark.read.parquet(path)
 
 

@@ -21,7 +21,8 @@ def embeddings_of(spark, rows):
 
 def clustered(rows, dimensions, clusters):
     rng = np.random.default_rng(0)
-    return rng.normal(size=(clusters, dimensions))[rng.integers(clusters, size=rows)] + rng.normal(0, 0.3, (rows, dimensions))
+    centres = rng.normal(size=(clusters, dimensions))
+    return centres[rng.integers(clusters, size=rows)] + rng.normal(0, 0.3, (rows, dimensions))
 
 
 def recall_of(found, vectors, query_ids):

@@ -79,6 +79,7 @@ def test_held_out_labels_are_predicted_well_and_never_learned(spark, sample, tmp
         assert np.mean([guess == label for n, held_out, _, guess in scored if held_out and truth.get(n) == label]) > 0.9
 
     flipped = F.expr("IF(crc32(string(doc_id)) % 5 = 0, 1 - quality, quality)")
-    spark.read.parquet(f"{sample}/labels.parquet").withColumn("quality", flipped).write.parquet(f"{tmp_path}/labels.parquet")
-    spark.read.parquet(f"{sample}/documents.parquet").select("doc_id", "text").write.parquet(f"{tmp_path}/documents.parquet")
+    labels, documents = (jobs.read_corpus_table(spark, sample, name) for name in ("labels", "documents"))
+    labels.withColumn("quality", flipped).write.parquet(f"{tmp_path}/labels.parquet")
+    documents.select("doc_id", "text").write.parquet(f"{tmp_path}/documents.parquet")
     assert_same_rows(jobs.score_document_quality(spark, str(tmp_path)), scored)

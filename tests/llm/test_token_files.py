@@ -60,7 +60,9 @@ def test_a_full_word_memory_changes_nothing(encoder, monkeypatch):
         assert len(encoder.known_words) == 50
 
 
-@pytest.mark.parametrize(("name", "end_id", "id_bytes"), [(jobs.WORD_TOKENIZER, 1, 2), (jobs.BYTE_TOKENIZER, 70_000, 4)])
+@pytest.mark.parametrize(
+    ("name", "end_id", "id_bytes"), [(jobs.WORD_TOKENIZER, 1, 2), (jobs.BYTE_TOKENIZER, 70_000, 4)]
+)
 def test_odd_documents_come_back_in_order(spark, odd_docs, output, name, end_id, id_bytes):
     manifest = write_token_files(odd_docs, output, tokenizer_path(name), end_id)
     stored = sorted(rows_of(read_token_files(spark, output)), key=lambda row: row[1])
