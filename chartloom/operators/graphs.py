@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from chartloom.operators.skew import NO_HOT_KEYS, HotKeys, find_hot_keys, lookup_join
 from chartloom.session import max_group_rows
-from chartloom.sources.storage import materialize
+from chartloom.sources.storage import RollingStage, materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -19,13 +19,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Beyond" (2014). Edges never grow in number, and even a long chain takes a logarithmic number of steps.
     """
     oriented = edges.selectExpr("greatest(source, target) AS high", "least(source, target) AS low")
-    edges = materialize(oriented.where("high != low").distinct())
+    steps = RollingStage()
+    edges = steps.store(oriented.where("high != low").distinct())
     while True:
         unsettled, widest = _inspect(edges)
         if not unsettled:
             return edges.selectExpr("high AS node", "low AS component")
         hot = None if widest > max_group_rows(edges.sparkSession) else NO_HOT_KEYS
-        edges = materialize(_small_star(_large_star(edges, hot), hot))
+        edges = steps.store(_small_star(_large_star(edges, hot), hot))
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -71,13 +72,13 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping:
             nodes.selectExpr("node AS source", "node AS target", "0D AS share")
         )
     )
-    received, passed_on = nodes.selectExpr("node", "0D AS amount"), 0.0
+    steps, received, passed_on = RollingStage(), nodes.selectExpr("node", "0D AS amount"), 0.0
     for _ in range(iterations if count else 0):
         scores = received.selectExpr("node AS source", f"amount + {(1 - passed_on) / count!r}D AS score")
         flows = lookup_join(shares, scores, ["source"], spread_by=["target"], hot=hot)
         total = Observation()
         received = flows.groupBy(F.col("target").alias("node")).agg(F.expr("sum(share * score) AS amount"))
-        received = materialize(received.observe(total, F.expr("sum(amount) AS amount")))
+        received = steps.store(received.observe(total, F.expr("sum(amount) AS amount")))
         passed_on = total.get["amount"]
     # Whatever did not travel along an edge, by damping or at a dead end, is shared equally.
     return received.selectExpr("node", f"amount + {(1 - passed_on) / max(count, 1)!r}D AS score")

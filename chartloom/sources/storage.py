@@ -139,7 +139,26 @@ def materialize(df: DataFrame, partition_by: str | None = None) -> DataFrame:
 
     The table is removed when the enclosing :func:`temporary_stages` block ends, or else with the application.
     """
-    path = fresh_folder(df.sparkSession, "stage")
+    return _store_stage(df, fresh_folder(df.sparkSession, "stage"), partition_by)
+
+
+class RollingStage:
+    """The latest step of an iteration, stored as by :func:`materialize`. Each step removes the one before it."""
+
+    def __init__(self) -> None:
+        self._path: str | None = None
+
+    def store(self, df: DataFrame) -> DataFrame:
+        """Compute the next step. The table that the last call returned cannot be read afterwards."""
+        previous, self._path = self._path, fresh_folder(df.sparkSession, "stage")
+        stored = _store_stage(df, self._path, None)
+        if previous is not None:
+            file_system, location = _resolve(df.sparkSession, previous)
+            file_system.delete(location, True)
+        return stored
+
+
+def _store_stage(df: DataFrame, path: str, partition_by: str | None) -> DataFrame:
     stored = write_table(df, path, partition_by)
     file_system, location = _resolve(df.sparkSession, path)
     if (cleanup := _STAGE_CLEANUP.get()) is not None:

@@ -189,6 +189,13 @@ def test_temporary_stages_remove_only_what_was_staged_inside_them(spark):
     assert before.count() == storage.materialize(spark.range(3)).count() == 3
 
 
+def test_an_iteration_keeps_only_its_latest_step(spark):
+    steps = storage.RollingStage()
+    first = steps.store(spark.range(3))
+    files = first.inputFiles()
+    assert steps.store(first.union(first)).count() == 6 and not any(storage.exists(spark, file) for file in files)
+
+
 def test_a_cluster_must_name_its_checkpoint_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(StorageError, match="spark.checkpoint.dir"):
