@@ -70,7 +70,10 @@ def cut_contaminated_spans(
     text_column: str = "text",
     broadcast_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
-    """All rows of ``docs``, less each hit word and the separators after it. Clean and null texts stay as they are."""
+    """All rows of ``docs``, less each hit word and the separators after it. Clean and null texts stay as they are.
+
+    The words on either side of a cut become neighbours, and are not searched again.
+    """
     found = _hits_by_document(docs, benchmark, window_words, id_column, text_column, broadcast_bytes, clean_too=False)
     spans = materialize(found.select("key", "spans"))
     rows = lookup_join(keyed_rows(docs, id_column, text_column), spans, ["key"], "left", spread_by=["key"])

@@ -21,15 +21,16 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartloom.llm.batches import offsets_of, runs_of
 from chartloom.llm.dimension_scan import AdaptiveScan, Vectors, as_matrix, unit_rows
 from chartloom.llm.frames import look_up
+from chartloom.llm.task_files import require_empty
 from chartloom.operators.ordered import top_per_key
 from chartloom.session import shuffle_partitions
-from chartloom.sources.storage import materialize
+from chartloom.sources.storage import materialize, read_json, write_json
 
 # The paper's epsilon: a larger value abandons candidates later and misses fewer.
 SIGNIFICANCE = 2.1
@@ -61,7 +62,7 @@ class Quantizer:
 
     rotation: np.ndarray
     centroids: np.ndarray
-    block_starts: range
+    block_starts: np.ndarray
 
     def affinities(self, vectors: pa.Array) -> np.ndarray:
         """The cosine of each vector with each centroid."""
@@ -107,7 +108,7 @@ def build_index(
     quantizer = Quantizer(
         rotation=np.linalg.qr(random.normal(size=(dimensions, dimensions))).Q,
         centroids=_spherical_k_means(training.astype(np.float32), max(1, min(math.isqrt(count), len(training) // 8))),
-        block_starts=range(settings.block_dimensions, dimensions, settings.block_dimensions),
+        block_starts=np.arange(settings.block_dimensions, dimensions, settings.block_dimensions),
     )
     blocks = ", ".join(f"block_{n} array<float>" for n in range(len(quantizer.block_starts) + 1))
     rows = materialize(
@@ -116,6 +117,24 @@ def build_index(
     return VectorIndex(rows, quantizer, *_calibrate(rows, quantizer, trial, settings))
 
 
+def save_index(index: VectorIndex, folder: str) -> None:
+    """Store an index in a new ``folder``, so that later applications can search it."""
+    spark = index.rows.sparkSession
+    require_empty(spark, folder)
+    index.rows.write.parquet(f"{folder}/rows")
+    quantizer = index.quantizer and {name: values.tolist() for name, values in vars(index.quantizer).items()}
+    figures = {"probes": index.probes, "list_recall": index.list_recall}
+    write_json(spark, f"{folder}/index.json", {**figures, "quantizer": quantizer})
+
+
+def load_index(spark: SparkSession, folder: str) -> VectorIndex:
+    """The index that :func:`save_index` stored."""
+    stored = read_json(spark, f"{folder}/index.json")
+    if stored["quantizer"]:
+        stored["quantizer"] = Quantizer(**{name: np.array(values) for name, values in stored["quantizer"].items()})
+    return VectorIndex(spark.read.parquet(f"{folder}/rows"), **stored)
+
+
 def search(
     index: VectorIndex,
     queries: DataFrame,

@@ -8,7 +8,7 @@ import pytest
 
 from chartloom.llm import jobs
 from chartloom.llm.dimension_scan import AdaptiveScan, Vectors, unit_rows
-from chartloom.llm.neighbours import build_index, search
+from chartloom.llm.neighbours import build_index, load_index, save_index, search
 from tests.llm import plain
 from tests.llm.corpus import frame_of
 from tests.support.compare import assert_same_rows, records_of, rows_of
@@ -48,12 +48,13 @@ def test_the_scan_abandons_most_candidates_early_and_keeps_the_nearest():
     assert np.mean(scan.matches().ids.reshape(50, 5) == np.argsort(-points[:50] @ points.T)[:, 1:6]) > 0.98
 
 
-def test_clustered_vectors_need_few_probes_and_a_third_of_copies_does_no_harm(spark):
+def test_clustered_vectors_need_few_probes_and_a_third_of_copies_does_no_harm(spark, output):
     points = clustered(3000, 24, 30)
     points[::3] = points[0]
     vectors = dict(enumerate(points.tolist()))
     table = embeddings_of(spark, vectors.items())
-    index = build_index(table)
+    save_index(build_index(table), output)
+    index = load_index(spark, output)
     assert index.rows.count() == 3000 and index.probes < len(index.quantizer.centroids) / 4
     found = rows_of(search(index, table.where("vec_id % 50 = 0"), 5, task_components=24 * 16))
     assert recall_of(found, vectors, range(0, 3000, 50)) >= 0.9
