@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from chartloom.llm.frames import whole_text
 
 # A task's working memory is a small multiple of this, or of the longest text if that is longer.
-SLICE_BYTES = 6 << 20
+SLICE_BYTES = 4 << 20
 
 
 class Pieces(NamedTuple):
@@ -84,8 +84,21 @@ def text_slices(texts: pa.Array) -> Iterator[pa.Array]:
 
 def map_texts(text: Column | str, work: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
     """The column that ``work`` computes from slices of whole texts, none of them null."""
+    return map_slices(whole_text(text), text_slices, work, result_type)
 
-    def in_slices(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([work(part) for part in text_slices(texts)])
 
-    return F.arrow_udf(in_slices, result_type)(whole_text(text))
+def map_slices(
+    column: Column | str,
+    slices_of: Callable[[pa.Array], Iterator[pa.Array]],
+    work: Callable[[pa.Array], pa.Array],
+    result_type: str,
+) -> Column:
+    """The column that ``work`` computes slice by slice. Each slice's result is sent on before the next is begun."""
+
+    def in_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            for part in slices_of(batch):
+                yield work(part)
+                pa.default_memory_pool().release_unused()
+
+    return F.arrow_udf(in_slices, result_type)(column)

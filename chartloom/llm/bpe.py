@@ -8,15 +8,24 @@ and only the pairs beside a merge are filed anew. The results are those of the `
 from __future__ import annotations
 
 import heapq
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
-from chartloom.llm.batches import SLICE_BYTES, bounded_ranges, cut_bytes, flat_bytes, map_texts, offsets_of, runs_of
+from chartloom.llm.batches import (
+    SLICE_BYTES,
+    bounded_ranges,
+    cut_bytes,
+    flat_bytes,
+    map_slices,
+    map_texts,
+    offsets_of,
+    runs_of,
+)
 from chartloom.llm.byte_vocabulary import ByteVocabulary
 
 _GONE = -1
@@ -32,12 +41,7 @@ def decode(ids: Column | str, vocabulary: ByteVocabulary) -> Column:
 
     A null array is the empty text. Null and unknown ids are skipped, and bytes that are not UTF-8 become U+FFFD.
     """
-
-    def in_slices(lists: pa.Array) -> pa.Array:
-        ranges = bounded_ranges(lists.offsets.to_numpy(), SLICE_BYTES // 4)
-        return pa.concat_arrays([_decode(vocabulary, lists[start:stop]) for start, stop in ranges])
-
-    return F.arrow_udf(in_slices, "string")(ids)
+    return map_slices(ids, _id_slices, partial(_decode, vocabulary), "string")
 
 
 def round_trip(text: Column | str, vocabulary: ByteVocabulary) -> Column:
@@ -125,6 +129,10 @@ def _encode(vocabulary: ByteVocabulary, texts: pa.Array) -> pa.ListArray:
     return pieces.chain(merge_pre_tokens(vocabulary, pieces.distinct))
 
 
+def _id_slices(lists: pa.ListArray) -> Iterator[pa.ListArray]:
+    return (lists[start:stop] for start, stop in bounded_ranges(lists.offsets.to_numpy(), SLICE_BYTES // 4))
+
+
 def _decode(vocabulary: ByteVocabulary, lists: pa.ListArray) -> pa.Array:
     ids = lists.flatten()
     known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(vocabulary.token_bytes)))
