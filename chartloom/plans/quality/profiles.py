@@ -42,7 +42,8 @@ def approx_heavy_patients(spark: SparkSession, data_dir: str, one_in: int = 1000
 
     Every task sends one count per key, not its rows, so this reads one column and the counts come out exact.
     """
-    sizes = stack_tables(read_export(spark, data_dir)).dropna(subset=PATIENT_ID).groupBy(PATIENT_ID).count()
+    tables = read_export(spark, data_dir, all_columns=False)
+    sizes = stack_tables(tables).dropna(subset=PATIENT_ID).groupBy(PATIENT_ID).count()
     total = sizes.agg(F.sum("count")).scalar()
     heavy = sizes.select(PATIENT_ID, F.col("count").alias("approx_rows"), total.alias("total_rows"))
     return heavy.where(f"approx_rows * {one_in} >= total_rows")

@@ -106,18 +106,24 @@ def patient_chart_lookup(
     one small bucket and shuffles nothing. Otherwise the id is pushed down to a scan of every resource table. Without an
     id, the chart of the first patient who has a prescription is shown.
     """
-    if patient_id is None:
-        treated = read_table(spark, data_dir, "medications").selectExpr(f"patient AS {PATIENT_ID}").distinct()
-        listed = treated.join(patient_list(spark, data_dir), PATIENT_ID, "left_semi")
-        patient_id = listed.agg(F.min(PATIENT_ID)).first()[0]
-    if published_dir is None:
-        resources = prefixed_resources(read_export(spark, data_dir), None if all_columns else CHART_COLUMNS)
-        return merge_records({name: for_patient(df, patient_id) for name, df in resources.items()})
-    chart = BucketedFolder.at(spark, f"{published_dir}/records").read_patient(patient_id)
+    if published_dir is None or patient_id is None:
+        tables = read_export(spark, data_dir, all_columns)
+        resources = prefixed_resources(tables, None if all_columns else CHART_COLUMNS)
+        if patient_id is None:
+            treated = resources["patients"].join(resources["medications"].select(PATIENT_ID).distinct(), PATIENT_ID)
+            patient_id = treated.agg(F.min(PATIENT_ID)).first()[0]
+        if published_dir is None:
+            return merge_records({name: for_patient(df, patient_id) for name, df in resources.items()})
+    return _published_chart(BucketedFolder.at(spark, f"{published_dir}/records"), patient_id, all_columns)
+
+
+def _published_chart(records: BucketedFolder, patient_id: str | None, all_columns: bool) -> DataFrame:
+    """Published columns have the names of CSV files; a chart shows them under the tables' own."""
     own_names = {f"{r.name}_{f.csv_name}": f"{r.name}_{f.name}" for r in RESOURCES.values() for f in r.fields}
-    chart = chart.toDF(*(own_names.get(name, name) for name in chart.columns))
-    main = (f"{resource}_{name}" for resource, names in CHART_COLUMNS.items() for name in names)
-    return chart if all_columns else chart.select(PATIENT_ID, POS, *main)
+    published_as = {own_names.get(name, name): name for name in records.schema.names}
+    main = [PATIENT_ID, POS, *(f"{resource}_{name}" for resource, names in CHART_COLUMNS.items() for name in names)]
+    shown = (f"{quoted(published_as[name])} AS {quoted(name)}" for name in (published_as if all_columns else main))
+    return records.read_patient(patient_id).selectExpr(*shown)
 
 
 def medication_search(spark: SparkSession, data_dir: str, pattern: str = "%insulin%") -> DataFrame:

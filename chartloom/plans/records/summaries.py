@@ -36,7 +36,7 @@ def patient_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clinical_record_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each patient's number of merged rows and of distinct medication and condition descriptions."""
-    tables = read_export(spark, data_dir)
+    tables = read_export(spark, data_dir, all_columns=False)
     rows = stack_tables(tables, lambda r: ["description"] if r.name in DESCRIBED_RESOURCES else [])
     by_description = rows.dropna(subset=PATIENT_ID).groupBy(PATIENT_ID, RESOURCE, "description").count()
     by_patient = by_description.groupBy(PATIENT_ID).agg(
@@ -66,7 +66,7 @@ def procedures_by_cost_group(spark: SparkSession, data_dir: str) -> DataFrame:
     Only the top rows of a record hold the amounts, so most procedures fall in the group where both are null.
     This shows why grouping a merged record by those cells does not give :func:`healthcare_summary`.
     """
-    tables = read_export(spark, data_dir)
+    tables = read_export(spark, data_dir, all_columns=False)
     columns = {"patients": ["healthcare_expenses", "healthcare_coverage"], "procedures": ["code"]}
     top = merge_records(prefixed_resources({name: tables[name] for name in columns}, columns)).selectExpr(
         PATIENT_ID,
@@ -89,7 +89,7 @@ def patient_resource_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     def answers(*queries: PatientQuery) -> str:
         return " AND ".join(f"{resource} > 0" for query in queries for resource in query.resources)
 
-    tables = read_export(spark, data_dir)
+    tables = read_export(spark, data_dir, all_columns=False)
     held = ", ".join(f"IF({quoted(resource)} > 0, '{resource}', NULL)" for resource in tables)
     return rows_per_resource(tables).selectExpr(
         PATIENT_ID,

@@ -30,7 +30,7 @@ from chartloom.operators.columns import compute_once
 from chartloom.operators.text_tables import explode_records
 from chartloom.schema import PATIENT_ID, RESOURCE, Field
 from chartloom.sources.listings import without_withdrawn
-from chartloom.sources.storage import as_uri, exists, materialize, stored_bytes
+from chartloom.sources.storage import as_uri, exists, materialize, spread_if_small
 
 DELIVERY_LOG = "resource_files.parquet"
 DELIVERY_LOG_SCHEMA = "path string, arrived_at timestamp, file_text string"
@@ -41,8 +41,6 @@ PATIENT_ARCHIVE_SCHEMA = "path string, modified_at timestamp, file_text string"
 KEY_NAME = "<patient key>"
 KEY_FIELD = Field(PATIENT_ID, "string", KEY_NAME)
 
-_SMALLEST_SPLIT_BYTES = 4 << 20
-
 
 def read_file_tree(spark: SparkSession, root: str) -> DataFrame:
     """``path`` relative to ``root``, ``modified_at`` and ``file_text`` of every CSV file below it.
@@ -77,10 +75,7 @@ def read_delivery_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_patient_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """``path``, ``modified_at`` and ``file_text`` of every file in the patient folders, for jobs that parse records."""
-    archive = _open_archive(spark, data_dir)
-    # CSV text shrinks tenfold in Parquet, so an archive too small to be split can hold parsing for every core.
-    cores = spark.sparkContext.defaultParallelism
-    return archive.repartition(cores, "path") if stored_bytes(archive) < cores * _SMALLEST_SPLIT_BYTES else archive
+    return spread_if_small(_open_archive(spark, data_dir), "path")
 
 
 def read_archive_headers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ from chartloom.errors import StorageError
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 OUTPUT_MARKER = "_CHARTLOOM_OUTPUT"
 
+_SMALLEST_SPLIT_BYTES = 4 << 20
 _STAGE_CLEANUP: ContextVar[ExitStack | None] = ContextVar("stage_cleanup", default=None)
 
 
@@ -122,6 +123,12 @@ def stored_bytes(table: DataFrame) -> int:
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def spread_if_small(table: DataFrame, key: str) -> DataFrame:
+    """Deal a table too small for Spark to split to all cores. A few compressed megabytes of text are much work."""
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return table.repartition(cores, key) if stored_bytes(table) < cores * _SMALLEST_SPLIT_BYTES else table
+
+
 def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Replace the Parquet table at ``path`` with ``df`` and return the table as stored."""
     writer = df.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")

@@ -42,7 +42,8 @@ def table_path(data_dir: str, resource: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, resource: str) -> DataFrame:
     """One of the ten resources, with its declared columns."""
     table = _open_declared(spark, data_dir, resource, with_others=resource == "patients")
-    return table.select(*table.columns[: len(RESOURCES[resource].fields) + 1])
+    undeclared = table.columns[len(RESOURCES[resource].fields) + 1 :]
+    return table.drop(*undeclared) if undeclared else table
 
 
 def read_tables(spark: SparkSession, data_dir: str, resources: Iterable[str] = RESOURCES) -> dict[str, DataFrame]:
@@ -50,16 +51,18 @@ def read_tables(spark: SparkSession, data_dir: str, resources: Iterable[str] = R
     return {resource: read_table(spark, data_dir, resource) for resource in resources}
 
 
-def read_export(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+def read_export(spark: SparkSession, data_dir: str, all_columns: bool = True) -> dict[str, DataFrame]:
     """Every resource in the folder that has a patient key, with all its columns, in the order of their names.
 
     Undeclared resources and columns get names of letters, digits and underscores, numbered where they would clash, and
-    such a resource's key becomes ``patient_id``. A table without a patient key is left out with a warning.
+    such a resource's key becomes ``patient_id``. A table without a patient key is left out with a warning. A job that
+    needs no undeclared column of the ten saves a look at each table's schema by turning ``all_columns`` off.
     """
     stored = filter(None, map(_TABLE_FILE.fullmatch, child_names(spark, data_dir)))
     others = sorted({match["parquet"] or match["csv"] for match in stored} - RESOURCES.keys())
     # The patient list comes first, so that a fault in it is the one reported.
-    openers = {name: partial(_open_declared, spark, data_dir, name, True) for name in ("patients", *RESOURCES)}
+    open_declared = partial(_open_declared, with_others=True) if all_columns else read_table
+    openers = {name: partial(open_declared, spark, data_dir, name) for name in ("patients", *RESOURCES)}
     for name, stored_as in zip(distinct_names(map(plain_name, others), taken=[*RESOURCES, *_RESERVED]), others):
         openers[name] = partial(_open_undeclared, spark, data_dir, stored_as)
     tables = zip(openers, run_together(spark, openers.values()))

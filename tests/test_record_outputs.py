@@ -42,9 +42,12 @@ def test_slices_are_stored_in_source_order_and_fetched_from_one_bucket(spark, od
 
 
 def test_splitting_again_replaces_the_earlier_slices(spark, tmp_path, output):
+    made_up.write_files(tmp_path / "first", {"devices.csv": "PATIENT,CODE\n"})
     for patient_id in ("first", "second"):
         data = made_up.write_tables(tmp_path / patient_id, patients=[{"id": patient_id}])
         assert rows_of(records.split_by_patient(spark, data, output)) == [(patient_id, "patients", 1, 1, 1)]
+    with pytest.raises(InputError, match="no resource 'devices'"):
+        read_slice(spark, output, "first", "devices")
 
 
 def test_a_missing_or_keyless_patient_table_is_a_clear_error(spark, tmp_path):
