@@ -23,7 +23,7 @@ from chartloom.llm.simhash import near_duplicate_groups
 from chartloom.llm.subword_model import SubwordModel
 from chartloom.llm.token_counts import token_count
 from chartloom.llm.token_files import read_token_files, write_token_files
-from chartloom.sources.storage import fresh_folder
+from chartloom.sources.storage import fresh_folder, spread_if_small
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -35,6 +35,11 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents of a data folder, for an operator that works on them where they lie."""
+    return spread_if_small(read_corpus_table(spark, data_dir, "documents"), "doc_id")
+
+
 def nearest_embeddings(spark: SparkSession, data_dir: str, k: int = 5, query_every: int = 50) -> DataFrame:
     """The ``k`` nearest other embeddings, by cosine, of each embedding whose id is divisible by ``query_every``."""
     embeddings = read_corpus_table(spark, data_dir, "embeddings")
@@ -44,7 +49,7 @@ def nearest_embeddings(spark: SparkSession, data_dir: str, k: int = 5, query_eve
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SimHash fingerprint in hexadecimal, and the smallest id in its group of near duplicates."""
-    groups = near_duplicate_groups(read_corpus_table(spark, data_dir, "documents"))
+    groups = near_duplicate_groups(read_documents(spark, data_dir))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
@@ -75,14 +80,13 @@ def count_document_tokens(
 ) -> DataFrame:
     """Every document's bytes and tokens, and whether it has more than ``limit`` tokens."""
     tokens = token_count("text", load_vocabulary(tokenizer_path(BYTE_TOKENIZER, tokenizer_dir)))
-    documents = read_corpus_table(spark, data_dir, "documents")
-    counted = documents.select("doc_id", _text_bytes().alias("n_bytes"), tokens.alias("n_tokens"))
+    counted = read_documents(spark, data_dir).select("doc_id", _text_bytes().alias("n_bytes"), tokens.alias("n_tokens"))
     return counted.withColumn("over_limit", F.col("n_tokens") > limit)
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, how many of its words repeat benchmark passages, and a digest of the items they come from."""
-    found = find_contamination(*(read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark")))
+    found = find_contamination(read_documents(spark, data_dir), read_corpus_table(spark, data_dir, "benchmark"))
     return found.select(
         "doc_id",
         "n_words",
@@ -120,7 +124,7 @@ def archive_pages(
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences that each document states, with the passages that state them."""
-    return scan_licenses(read_corpus_table(spark, data_dir, "documents"))
+    return scan_licenses(read_documents(spark, data_dir))
 
 
 def fit_quality_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> SubwordModel:
@@ -130,7 +134,7 @@ def fit_quality_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> Su
 
 def score_document_quality(spark: SparkSession, data_dir: str, threshold: float = quality.KEEP_THRESHOLD) -> DataFrame:
     """Every document's quality score and verdict. The labels of ``held_out`` documents were not seen in training."""
-    documents = read_corpus_table(spark, data_dir, "documents")
+    documents = read_documents(spark, data_dir)
     score = quality.quality_score("text", fit_quality_model(spark, documents, data_dir))
     scored = documents.select("doc_id", _is_held_out().alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
@@ -150,7 +154,7 @@ def encode_and_decode(docs: DataFrame, tokenizer_dir: str | None = None) -> Data
 
 def tokenize_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode every document, and give digests of both, to check a tokenizer against a corpus."""
-    return encode_and_decode(read_corpus_table(spark, data_dir, "documents"), tokenizer_dir).drop("ids")
+    return encode_and_decode(read_documents(spark, data_dir), tokenizer_dir).drop("ids")
 
 
 def _is_held_out() -> Column:
