@@ -13,7 +13,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 
 from chartloom.llm.decontamination import drop_contaminated
-from chartloom.llm.jobs import encode_and_decode, fit_quality_model, read_corpus_table
+from chartloom.llm.jobs import encode_and_decode, fit_quality_model, read_corpus_table, read_documents
 from chartloom.llm.quality import drop_low_quality
 from chartloom.llm.simhash import drop_near_duplicates
 from chartloom.llm.task_files import require_empty
@@ -53,7 +53,7 @@ def run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> Da
     """Apply the stages to ``documents``. Each writes a Parquet table under its name in a new ``output_dir``."""
     folder = output_dir or fresh_folder(spark, "corpus")
     require_empty(spark, folder)
-    docs = read_corpus_table(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     for name, stage in STAGES:
         with temporary_stages():
             stage(spark, docs, data_dir).write.parquet(f"{folder}/{name}")
