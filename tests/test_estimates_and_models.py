@@ -155,7 +155,6 @@ def test_suggestions_fall_back_to_common_drugs_and_never_use_later_ones(spark, t
 @pytest.mark.parametrize(
     "job",
     [
-        "answer_doctor_prompt",
         "approx_observation_percentiles",
         "approx_patients_per_code",
         "expense_model",

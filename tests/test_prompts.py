@@ -89,6 +89,13 @@ def test_a_question_without_an_answer_says_why(answers_to, prompt, status):
     assert (row.status, row.patient_id) == (status, None) and row.answer
 
 
+def test_empty_tables_give_a_status_row_and_no_citation(spark, empty):
+    assert [(row.status, row.patient_id) for row in answer_doctor_prompt(spark, empty).collect()] == [
+        ("unknown_topic", None)
+    ]
+    assert answer_doctor_prompts(spark, made_up.write_prompts(Path(empty), [], at("2025-01-01"))).collect() == []
+
+
 def test_births_and_absences_are_put_into_words(answers_to):
     assert sorted(row.answer for row in answers_to["When was Bo Lind born?"]) == [
         "Bo Lind (mrn-12): born on 1970-01-01 [patients, line 2].",
