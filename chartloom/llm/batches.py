@@ -76,9 +76,9 @@ def bounded_ranges(offsets: np.ndarray, limit: int) -> Iterator[tuple[int, int]]
         start = stop
 
 
-def text_slices(texts: pa.Array) -> Iterator[pa.Array]:
-    """``texts`` in order, about ``SLICE_BYTES`` at a time."""
-    for start, stop in bounded_ranges(flat_bytes(texts)[1], SLICE_BYTES):
+def text_slices(texts: pa.Array, slice_bytes: int | None = None) -> Iterator[pa.Array]:
+    """``texts`` in order, about ``slice_bytes`` at a time, by default ``SLICE_BYTES``."""
+    for start, stop in bounded_ranges(flat_bytes(texts)[1], slice_bytes or SLICE_BYTES):
         yield texts[start:stop]
 
 

@@ -41,6 +41,8 @@ _MAGIC = b"CLEFIDX1"
 # The magic, the bytes per token id, the number of documents without an id, and the smallest document id.
 _HEADER = "<8sBQq"
 _DOCUMENTS_PER_LOOKUP = 4096
+# Bytes of text. Every slice is looked up among all remembered words, so fewer and larger ones cost less.
+_ENCODED_AT_ONCE = 6 << 20
 _SHARDS = pa.schema({name: pa.int64() for name in ("shard", "documents", "tokens", "first_id", "last_id")})
 
 
@@ -153,7 +155,7 @@ def _write_shard(
     with files.create(_shard_name(shard, "ids")) as out:
         for batch in chain([first], batches):
             doc_ids.append(batch["doc_id"].drop_null().to_numpy().copy())
-            for texts in text_slices(batch["text"]):
+            for texts in text_slices(batch["text"], _ENCODED_AT_ONCE):
                 encoded = encoder.encode(texts)
                 sizes = encoded.value_lengths().to_numpy()
                 out.write(np.insert(encoded.flatten().to_numpy().astype(f"<u{id_bytes}"), sizes.cumsum(), end_id))
