@@ -107,7 +107,7 @@ def lookup_join(
     table: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
-    spread_by: Sequence[str] = (LINE_NO,),
+    spread_by: Sequence[Column | str] = (LINE_NO,),
     hot: HotKeys | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` that has few rows per key; ``how`` is inner, left, left_semi or left_anti.
