@@ -3,7 +3,7 @@
 Texts are compared as words: runs of digits, ASCII letters and non-ASCII characters, with A-Z in lower case. A *window*
 is ``window_words`` consecutive words of a benchmark item, or the whole of a shorter item; an item without words has
 none. Every position of every document is hashed and probed in one generated loop, and a hit counts only once its words
-have been compared. Only hits and one short row per document are shuffled, and nothing leaves the JVM.
+have been compared. Only hits are grouped, one short row per document is stored, and nothing leaves the JVM.
 """
 
 from __future__ import annotations
@@ -16,8 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartloom.llm.frames import keyed_rows, look_up, row_key, whole_text
-from chartloom.operators.skew import lookup_join
+from chartloom.llm.frames import keyed_rows, look_up, row_key, salted_join, whole_text
 from chartloom.sources.storage import materialize
 
 WINDOW_WORDS = 10
@@ -41,11 +40,18 @@ def find_contamination(
 
     Returns ``doc_id``, ``n_words``, ``n_hit`` (words inside an occurrence of a window), ``spans`` (the longest runs of
     such words, as ``start`` from 0 and ``stop`` beyond the end) and the sorted, distinct ``item_ids`` that occur.
-    A null text has no words. An item with a null id marks words but is not listed.
+    A null text has no words, and repeated rows each get their result. An item with a null id marks words but is not
+    listed. Against an empty benchmark every document is clean, and an empty table gives no rows.
     """
-    found = _hits_by_document(docs, benchmark, window_words, id_column, text_column, broadcast_bytes)
-    each_copy = found.select("*", F.explode(F.sequence(F.lit(1), "copies")))
-    return each_copy.select("key.doc_id", "n_words", "n_hit", "spans", "item_ids")
+    scanned = _scan(docs, benchmark, window_words, id_column, text_column, broadcast_bytes, clean_too=True)
+    documents = scanned.where("opens").select("key", "n_words")
+    return salted_join(documents, _by_document(scanned), "key", "left").selectExpr(
+        "key.doc_id",
+        "n_words",
+        "coalesce(n_hit, 0L) AS n_hit",
+        "coalesce(spans, array()) AS spans",
+        "coalesce(item_ids, array()) AS item_ids",
+    )
 
 
 def drop_contaminated(
@@ -57,9 +63,9 @@ def drop_contaminated(
     broadcast_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
     """The rows of ``docs``, unchanged, that hold no window of ``benchmark``. Null and empty texts are clean."""
-    found = _hits_by_document(docs, benchmark, window_words, id_column, text_column, broadcast_bytes, clean_too=False)
+    hits = _scan(docs, benchmark, window_words, id_column, text_column, broadcast_bytes, clean_too=False)
     rows = keyed_rows(docs, id_column, text_column)
-    return look_up(rows, found.select("key"), "key", "left_anti", spread_by=["key"]).select("row.*")
+    return look_up(rows, hits.select("key").distinct(), "key", "left_anti").select("row.*")
 
 
 def cut_contaminated_spans(
@@ -74,9 +80,9 @@ def cut_contaminated_spans(
 
     The words on either side of a cut become neighbours, and are not searched again.
     """
-    found = _hits_by_document(docs, benchmark, window_words, id_column, text_column, broadcast_bytes, clean_too=False)
-    spans = materialize(found.select("key", "spans"))
-    rows = lookup_join(keyed_rows(docs, id_column, text_column), spans, ["key"], "left", spread_by=["key"])
+    hits = _scan(docs, benchmark, window_words, id_column, text_column, broadcast_bytes, clean_too=False)
+    spans = materialize(_by_document(hits).select("key", "spans"))
+    rows = salted_join(keyed_rows(docs, id_column, text_column), spans, "key", "left")
     text = F.col("row")[text_column]
     # With a word put in front, piece 0 holds what precedes the text's first word and piece n + 1 holds word n.
     pieces = F.regexp_extract_all(
@@ -142,15 +148,16 @@ def _probe(texts: DataFrame, windows: DataFrame, lengths: Sequence[int], clean_t
     )
 
 
-def _hits_by_document(
+def _scan(
     docs: DataFrame,
     benchmark: DataFrame,
     window_words: int,
     id_column: str,
     text_column: str,
     broadcast_bytes: int,
-    clean_too: bool = True,
+    clean_too: bool,
 ) -> DataFrame:
+    """The stored rows of :func:`_probe` for all windows of ``benchmark``."""
     if window_words < 1:
         raise ValueError("window_words must be at least 1.")
     windows = materialize(_benchmark_windows(benchmark, window_words))
@@ -161,15 +168,18 @@ def _hits_by_document(
     in_part = [windows.where(F.pmod("window_hash", F.lit(parts)) == part) for part in range(parts)]
     scans = [_probe(texts, some, lengths or [window_words], clean_too and n == 0) for n, some in enumerate(in_part)]
     # Storing each part's hits lets its broadcast go before the next is built.
-    hits = scans[0] if parts == 1 else reduce(DataFrame.unionByName, map(materialize, scans))
+    return reduce(DataFrame.unionByName, map(materialize, scans))
+
 
+def _by_document(scanned: DataFrame) -> DataFrame:
+    """``n_hit``, ``spans`` and ``item_ids`` of each ``key`` with hits. Copies of a row add nothing to its sets."""
     covered = F.transform(F.collect_set("hit"), lambda h: F.sequence(h["start"], h["start"] + h["window_length"] - 1))
-    grouped = hits.groupBy("key", "n_words").agg(
-        F.count_if("opens").alias("copies"),
+    hits = scanned.where("hit IS NOT NULL")
+    grouped = hits.groupBy("key").agg(
         F.sort_array(F.array_distinct(F.flatten(covered))).alias("hit_words"),
         F.sort_array(F.array_distinct(F.flatten(F.collect_set("items")))).alias("item_ids"),
     )
     after = F.transform("hit_words", lambda word: word + 1)
     starts, stops = F.array_except("hit_words", after), F.array_except(after, "hit_words")
     spans = F.zip_with(starts, stops, lambda start, stop: F.struct(start.alias("start"), stop.alias("stop")))
-    return grouped.withColumns({"n_hit": F.size("hit_words").cast("long"), "spans": spans})
+    return grouped.select("key", F.size("hit_words").cast("long").alias("n_hit"), spans.alias("spans"), "item_ids")

@@ -29,13 +29,22 @@ def keyed_rows(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     return docs.select(row_key(id_column, text_column).alias("key"), F.struct("*").alias("row"))
 
 
-def look_up(rows: DataFrame, table: DataFrame, key: str, how: str, spread_by: Sequence[str]) -> DataFrame:
+def look_up(rows: DataFrame, table: DataFrame, key: str, how: str, spread_by: Sequence[str] = ()) -> DataFrame:
     """Join ``rows`` to a ``table`` with one short row per ``key``, which is computed once and counted.
 
     A table within ``spark.chartloom.maxBroadcastRows`` is broadcast, so that ``rows`` stay where they are. A larger one
-    is joined by a shuffle in which very common keys are salted with ``spread_by``.
+    goes through :func:`salted_join`.
     """
     stored = materialize(table)
     if stored.count() <= int(rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS))):
         return rows.join(F.broadcast(stored), key, how)
-    return lookup_join(rows, stored, [key], how, spread_by)
+    return salted_join(rows, stored, key, how, spread_by)
+
+
+def salted_join(rows: DataFrame, table: DataFrame, key: str, how: str, spread_by: Sequence[str] = ()) -> DataFrame:
+    """Join ``rows`` to a ``table`` with one row per ``key``, without gathering a very common key in one task.
+
+    Such a key is salted by the columns ``spread_by`` and by the partition that a row comes from. That parts even rows
+    that are equal in every column, and a repeated task still sends each row to the same place.
+    """
+    return lookup_join(rows, table, [key], how, [*spread_by, F.spark_partition_id()])

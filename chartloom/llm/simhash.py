@@ -69,9 +69,9 @@ def drop_near_duplicates(
     stays = F.col("key") == F.col("representative")
     unusual = materialize(marked.groupBy("key", stays.alias("stays")).count().where("count > 1 OR NOT stays"))
     rows = keyed_rows(docs, id_column, text_column)
-    kept = look_up(rows, unusual.select("key"), "key", "left_anti", spread_by=["key"])
+    kept = look_up(rows, unusual.select("key"), "key", "left_anti")
     if not unusual.where("stays").isEmpty():
-        repeated = look_up(rows, unusual.where("stays").select("key"), "key", "left_semi", spread_by=["key"])
+        repeated = look_up(rows, unusual.where("stays").select("key"), "key", "left_semi")
         kept = kept.unionByName(repeated.groupBy("key").agg(F.min_by("row", F.to_json("row")).alias("row")))
     return kept.select("row.*")
 

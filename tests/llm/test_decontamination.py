@@ -1,7 +1,9 @@
 """Benchmark passages are found exactly. The benchmark items here are made up for the tests."""
 
 import re
+from collections import Counter
 from hashlib import sha256
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pytest
@@ -9,6 +11,7 @@ from pyspark.sql import functions as F
 
 from chartloom.llm import decontamination, jobs
 from chartloom.llm.decontamination import cut_contaminated_spans, drop_contaminated, find_contamination
+from chartloom.session import session_settings
 from tests.llm import plain
 from tests.llm.corpus import ODD_DOCUMENTS, executed_plan, frame_of, prose
 from tests.support.compare import assert_same_rows, records_of
@@ -71,8 +74,20 @@ def test_empty_tables_give_no_rows_or_no_hits(odd_docs, no_docs, benchmark):
     assert [row.n_hit for row in find_contamination(odd_docs, benchmark.limit(0)).collect()] == [0] * len(ODD_DOCUMENTS)
 
 
-def test_windows_are_probed_in_one_generated_loop_without_python(odd_docs, benchmark):
-    plan = executed_plan(find_contamination(odd_docs, benchmark))
+def test_a_third_of_identical_rows_is_spread_over_tasks(spark, benchmark, as_if_huge):
+    docs = spark.range(0, 900, 1, 16).selectExpr("IF(id % 3 = 0, NULL, id) AS doc_id", "'one more' AS text")
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        found = find_contamination(docs, benchmark).withColumn("task", F.spark_partition_id()).collect()
+    assert [(row.n_words, row.n_hit, row.item_ids) for row in found] == [(2, 1, [3])] * 900
+    copies_by_task = Counter(row.task for row in found if row.doc_id is None)
+    assert copies_by_task.total() == 300 and max(copies_by_task.values()) < 150
+
+
+def test_windows_are_probed_in_one_generated_loop_without_python(odd_docs, benchmark, monkeypatch):
+    stored = Mock(wraps=decontamination.materialize)
+    monkeypatch.setattr(decontamination, "materialize", stored)
+    assert not re.search("Python|Arrow|SortMergeJoin", executed_plan(find_contamination(odd_docs, benchmark)))
+    plan = executed_plan(*stored.call_args.args)
     (stage,) = re.findall(r"\*\((\d+)\) BroadcastHashJoin", plan)
     assert plan.count(f"*({stage}) Generate") == 2 and not re.search("Python|Arrow|SortMergeJoin", plan)
 
