@@ -6,7 +6,7 @@ import textwrap
 import pytest
 
 from chartloom.llm import jobs
-from chartloom.llm.license_templates import LICENSE_PARAGRAPHS, STANDARD_TEMPLATES
+from chartloom.llm.license_templates import LICENSE_HEADINGS, LICENSE_PARAGRAPHS, LICENSE_TEXTS, STANDARD_TEMPLATES
 from chartloom.llm.licenses import scan_licenses
 from tests.llm import plain
 from tests.llm.corpus import ODD_DOCUMENTS, executed_plan, frame_of, prose
@@ -42,6 +42,14 @@ def test_reworded_wrapped_and_commented_licences_are_found_and_lookalikes_are_no
     assert 0.8 < found[0].dice < 1 and (found[4].license, found[4].dice) == ("ISC", 1.0)
 
 
+def test_whole_licence_files_and_headers_without_blank_lines_are_told_apart(spark):
+    files = [(name, f"Copyright (c) 2020 Nobody\n\n{text}") for name, text in LICENSE_TEXTS]
+    files += [(name, as_comment(text.replace("the copyright holder", "Nobody Ltd"))) for name, text in LICENSE_TEXTS]
+    files += [(name, f"\n{textwrap.indent(heading, ' ' * 20)}\n\n{prose(4, 900)}") for name, heading in LICENSE_HEADINGS]
+    docs = frame_of(spark, enumerate(text for _, text in files))
+    assert [row.licenses for row in scan_licenses(docs).orderBy("doc_id").collect()] == [[name] for name, _ in files]
+
+
 @pytest.mark.parametrize("min_dice", [0.3, 0.8, 1.0])
 def test_the_size_bounds_lose_no_match(spark, min_dice):
     shortened = [" ".join(text.split()[:words]) for text in PARAGRAPHS.values() for words in range(2, 60, 3)]
