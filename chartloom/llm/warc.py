@@ -41,6 +41,7 @@ READ_SPAN_BYTES = 2 << 20
 _INDEXED_HEADERS = {"record_type": b"warc-type", "record_id": b"warc-record-id", "url": b"warc-target-uri"}
 _GZIP_FRAMING = zlib.MAX_WBITS | 16
 _RECORD_END = b"\r\n\r\n"
+_USUAL_HEADER_BYTES = 2048
 _WRITTEN = pa.schema({"archive": pa.string(), "records": pa.int64()})
 _NORMALISED = _WRITTEN.append(pa.field("error", pa.string()))
 
@@ -122,9 +123,9 @@ def read_archives(spark: SparkSession, folder: str, where: Column | str = "true"
     records = spread.sortWithinPartitions("archive", "offset").mapInArrow(inflate, "head binary, block binary")
 
     is_http = F.coalesce(F.lower(_header("head", "Content-Type")).startswith("application/http"), F.lit(False))
-    # Latin-1 gives every byte one character, so this finds a byte position whatever the payload's encoding.
-    http_end = F.instr(F.decode(F.substring("block", 1, 1 << 16), "ISO-8859-1"), _RECORD_END.decode())
-    cut = records.withColumn("http_bytes", F.coalesce(F.when(is_http, F.nullif(http_end, F.lit(0)) + 3), F.lit(0)))
+    # Headers are nearly always short, so the whole block is searched only if they do not end near its start.
+    http_end = F.coalesce(_headers_end(F.substring("block", 1, _USUAL_HEADER_BYTES)), _headers_end(F.col("block")))
+    cut = records.withColumn("http_bytes", F.coalesce(F.when(is_http, http_end), F.lit(0)))
     http, payload = F.substring("block", 1, F.col("http_bytes")), F.substr("block", F.col("http_bytes") + 1)
     is_revisit = F.col("record_type") == "revisit"
     stated_digest = F.substring_index(_header("head", "WARC-Payload-Digest"), "sha256:", -1)
@@ -154,6 +155,13 @@ def _header_block(first_line: str, headers: dict[str, Column], content_length: C
     return F.concat_ws("\r\n", F.lit(first_line), *lines, F.lit("\r\n")).cast("binary")
 
 
+def _headers_end(block: Column) -> Column:
+    """The number of bytes up to and including the first blank line, or null without one."""
+    # Latin-1 gives every byte one character, so this finds a byte position whatever the payload's encoding.
+    blank_line = F.instr(F.decode(block, "ISO-8859-1"), _RECORD_END.decode())
+    return F.nullif(blank_line, F.lit(0)) + len(_RECORD_END) - 1
+
+
 def _header(head: Column | str, name: str) -> Column:
     text = (F.col(head) if isinstance(head, str) else head).cast("string")
     return F.get(F.regexp_extract_all(text, F.lit(rf"\n(?i:{name}):[ \t]*([^\r\n]*)")), 0)

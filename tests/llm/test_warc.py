@@ -72,6 +72,15 @@ def test_every_record_becomes_its_own_member_with_its_bytes_unchanged(spark, tmp
     assert fetched.payload == blocks[b"resource"]
 
 
+def test_http_headers_of_any_length_are_parted_from_the_payload(spark, tmp_path, output):
+    blocks = [b"HTTP/1.1 200 OK\r\nX-Filler: %s\r\n\r\n\xffbody\r\n\r\n" % (b"x" * n) for n in (1, 2019, 100_000)]
+    records = [foreign_record(b"response\r\ncontent-type: application/http", block) for block in blocks]
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in/long.warc.gz").write_bytes(gzip.compress(b"".join(records)))
+    warc.normalise_archives(spark, f"{tmp_path}/in", output)
+    assert [row.payload for row in warc.read_archives(spark, output).collect()] == [b"\xffbody\r\n\r\n"] * 3
+
+
 def test_damaged_archives_keep_the_records_before_the_damage(spark, tmp_path, output):
     good, noise = foreign_record(b"resource", b"fine"), foreign_record(b"resource", random.Random(1).randbytes(900_000))
     archives = {
