@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from chartloom.llm.batches import map_texts
 from chartloom.llm.frames import whole_text
 from chartloom.llm.subword_model import SubwordModel, SubwordSettings, fit_subword_model
+from chartloom.sources.storage import materialize
 
 SAMPLE_ROWS = 4_000
 SAMPLE_BYTES = 16 << 20
@@ -42,17 +43,17 @@ def train_quality_model(
         .orderBy(*draw)
         .limit(sample_rows)
     )
-    # Both the broadcast and the running total below cover no more than sample_rows rows.
-    sample = (
+    # Each broadcast below covers no more than sample_rows rows, and the running total sees only their sizes.
+    drawn = materialize(
         texts.join(F.broadcast(chosen), "doc_id")
         .groupBy("doc_id", "label")
         .agg(F.max(whole_text("text")).alias("text"))
-        .where(F.octet_length("text") <= sample_bytes // 4)
-        .withColumn("bytes_so_far", F.sum(F.octet_length("text") + 1).over(Window.orderBy(*draw)))
-        .where(F.col("bytes_so_far") <= sample_bytes)
-        .toArrow()
-        .sort_by("bytes_so_far")
+        .withColumn("bytes", F.octet_length("text"))
+        .where(F.col("bytes") <= sample_bytes // 4)
     )
+    bytes_so_far = F.sum(F.col("bytes") + 1).over(Window.orderBy(*draw)).alias("bytes_so_far")
+    fitting = drawn.select("doc_id", "label", bytes_so_far).where(F.col("bytes_so_far") <= sample_bytes)
+    sample = drawn.join(F.broadcast(fitting), ["doc_id", "label"]).toArrow().sort_by("bytes_so_far")
     return fit_subword_model(sample["text"].combine_chunks(), sample["label"].to_numpy(), 2, settings)
 
 
