@@ -125,6 +125,14 @@ class _PairIndex:
 
 
 def _encode(vocabulary: ByteVocabulary, texts: pa.Array) -> pa.ListArray:
+    encoded = [_encode_section(vocabulary, section) for section in vocabulary.sections(texts)]
+    if len(encoded) == 1:
+        return encoded[0]
+    ids = pa.concat_arrays([section.flatten() for section in encoded])
+    return pa.ListArray.from_arrays([0, len(ids)], ids)
+
+
+def _encode_section(vocabulary: ByteVocabulary, texts: pa.Array) -> pa.ListArray:
     pieces = vocabulary.pre_tokenize(texts)
     return pieces.chain(merge_pre_tokens(vocabulary, pieces.distinct))
 

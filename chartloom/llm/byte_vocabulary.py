@@ -6,6 +6,7 @@ import json
 import os
 import re
 import sys
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
 from itertools import pairwise
@@ -17,7 +18,7 @@ from tokenizers import Regex
 from tokenizers.normalizers import Replace
 
 from chartloom.errors import InputError
-from chartloom.llm.batches import Pieces, cut_bytes, flat_bytes
+from chartloom.llm.batches import SLICE_BYTES, Pieces, cut_bytes, flat_bytes
 
 TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
 
@@ -26,6 +27,11 @@ OTHER, LETTER, NUMBER, SPACE = range(4)
 # What the byte-level split takes together with a leading apostrophe.
 CONTRACTIONS = (b"s", b"t", b"re", b"ve", b"m", b"ll", b"d")
 
+SECTION_BYTES = SLICE_BYTES
+
+# The last blank or line break of a run always starts a pre-token. No white space begins with a byte that may follow it.
+_PRE_TOKEN_START = re.compile(rb"[ \n](?=[!-~\xC3-\xE0\xE4-\xF4])")
+
 
 @dataclass(frozen=True, eq=False)
 class ByteVocabulary:
@@ -45,6 +51,20 @@ class ByteVocabulary:
         found = np.searchsorted(self.sorted_pairs, pairs)
         return np.where(self.sorted_pairs[found] == pairs, self.pair_ranks[found], -1)
 
+    def sections(self, texts: pa.Array) -> Iterator[pa.Array]:
+        """``texts`` as they are, or a single very long one in consecutive sections that encode as the whole does.
+
+        Working memory then depends on ``SECTION_BYTES`` and the longest stretch without a blank, not on the text.
+        """
+        data, start = flat_bytes(texts)[0], 0
+        if len(texts) > 1 or re.search(b"[ \n]", b"".join(self.special_ids)):
+            yield texts
+            return
+        while cut := _PRE_TOKEN_START.search(data.data, start + SECTION_BYTES):
+            yield cut_bytes(data, np.array([start, cut.start()]))
+            start = cut.start()
+        yield cut_bytes(data, np.array([start, len(data)]))
+
     def pre_tokenize(self, texts: pa.Array) -> Pieces:
         """Cut out special strings, and the rest into contractions and runs of letters, digits, spaces or other signs.
 

@@ -32,8 +32,12 @@ def prove_whole_tokens(vocabulary: ByteVocabulary) -> pa.Array:
 
 
 def _count(vocabulary: ByteVocabulary, whole_tokens: pa.Array, texts: pa.Array) -> pa.Array:
+    return pa.array(sum(_count_section(vocabulary, whole_tokens, section) for section in vocabulary.sections(texts)))
+
+
+def _count_section(vocabulary: ByteVocabulary, whole_tokens: pa.Array, texts: pa.Array) -> np.ndarray:
     pieces = vocabulary.pre_tokenize(texts)
     counts = np.ones(len(pieces.distinct), np.int32)
     rest = np.flatnonzero(~pc.is_in(pieces.distinct, whole_tokens).to_numpy(zero_copy_only=False))
     counts[rest] = merge_pre_tokens(vocabulary, pieces.distinct.take(rest)).value_lengths().to_numpy()
-    return pa.array(np.diff(offsets_of(counts[pieces.indices])[pieces.bounds]))
+    return np.diff(offsets_of(counts[pieces.indices])[pieces.bounds])

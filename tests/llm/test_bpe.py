@@ -3,6 +3,7 @@
 import json
 from hashlib import sha256
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow as pa
 import pytest
@@ -11,7 +12,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from chartloom.errors import InputError
-from chartloom.llm import batches, bpe, jobs
+from chartloom.llm import batches, bpe, byte_vocabulary, jobs, token_counts
 from chartloom.llm.byte_vocabulary import load_vocabulary, tokenizer_path
 from chartloom.llm.token_counts import prove_whole_tokens, token_count
 from tests.llm.corpus import ODD_DOCUMENTS, frame_of
@@ -45,6 +46,16 @@ def test_any_batch_of_texts_encodes_as_in_the_library(vocabulary, library_tokeni
     assert own_ids(vocabulary, texts) == [library_ids(library_tokenizer, text) for text in texts]
 
 
+@settings(max_examples=200, deadline=None, database=None)
+@given(st.lists(TEXTS, max_size=4).map(" ".join), st.integers(1, 30))
+def test_a_text_cut_into_sections_encodes_and_counts_as_a_whole(vocabulary, library_tokenizer, text, section_bytes):
+    texts, expected = pa.array([f"{text} ends\nhere"]), library_ids(library_tokenizer, f"{text} ends\nhere")
+    with patch.object(byte_vocabulary, "SECTION_BYTES", section_bytes):
+        assert len(list(vocabulary.sections(texts))) > 1 or len(text) < section_bytes
+        assert bpe._encode(vocabulary, texts).to_pylist() == [expected]
+        assert token_counts._count(vocabulary, prove_whole_tokens(vocabulary), texts).to_pylist() == [len(expected)]
+
+
 def test_nothing_is_joined_across_the_end_of_a_text(vocabulary, library_tokenizer):
     texts = ["a <|endof", "text|> it'", "s ", "", " b  ", "c'l", "l", "a", "a", "aaaaaaa"]
     assert own_ids(vocabulary, texts) == [library_ids(library_tokenizer, text) for text in texts]
