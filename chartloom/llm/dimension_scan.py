@@ -52,24 +52,30 @@ class Matches(NamedTuple):
 
 
 class AdaptiveScan:
-    """The best ``k`` candidates of some queries, as lists are scanned one after another."""
+    """The best ``k`` candidates of some queries, as lists are scanned one after another.
 
-    def __init__(self, queries: Vectors, k: int, significance: float, skip_own_id: bool) -> None:
+    ``to_beat`` is, for each query, the k-th best cosine that it has found elsewhere. Nothing clearly worse is kept.
+    """
+
+    def __init__(
+        self, queries: Vectors, k: int, significance: float, skip_own_id: bool, to_beat: np.ndarray | float = -np.inf
+    ) -> None:
         self.queries, self.k, self.skip_own_id = queries, k, skip_own_id
         seen = np.cumsum([block.shape[1] for block in queries.blocks])
         # After d dimensions, reject above this multiple of the squared k-th distance; the last test is exact.
         self.rejection_ratios = np.minimum(1, seen / seen[-1] * (1 + significance / np.sqrt(seen)) ** 2).astype("f4")
-        self.nearest = np.full((len(queries.ids), k), np.inf, np.float32)
+        self.nearest = np.full((len(queries.ids), k), 2 - 2 * np.reshape(to_beat, (-1, 1)), np.float32)
         self.found = [Matches(np.empty(0, np.intp), np.empty(0, np.int64), np.empty(0))]
         self.blocks_compared = 0
 
     def scan(self, probing: np.ndarray, candidates: Vectors, members: np.ndarray) -> None:
         """Compare the queries at rows ``probing`` with the ``candidates`` at rows ``members``."""
-        start, width = 0, 8 * self.k
+        widest = max(self.k, _TILE_PAIRS // len(probing))
+        start, width = 0, widest if np.isfinite(self.nearest[probing, -1]).all() else 8 * self.k
         while start < len(members):
             self._scan_tile(probing, candidates, members[start : start + width])
             # Tiles grow, so that a query has a tight bound before it meets most of a list.
-            start, width = start + width, max(self.k, min(4 * width, _TILE_PAIRS // len(probing)))
+            start, width = start + width, min(4 * width, widest)
 
     def matches(self) -> Matches:
         """The best matches of all lists scanned so far."""
@@ -91,6 +97,8 @@ class AdaptiveScan:
             partial += _squares(ours.take(rows, axis=0) - theirs.take(columns, axis=0))
             alive = partial <= ratio * bounds[rows] + np.float32(_SLACK)
             rows, columns, partial = rows[alive], columns[alive], partial[alive]
+        if not len(rows):
+            return
 
         distances = np.full(first.shape, np.inf, np.float32)
         distances[rows, columns] = partial

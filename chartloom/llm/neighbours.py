@@ -7,6 +7,9 @@ For a search, the lists are laid end to end and cut into *shelves* of bounded si
 shelves. A query travels once to each shelf that holds a list it probes, in blocks of bounded size. Nothing that grows
 with either table is collected or broadcast.
 
+A query first scans only its nearest list. The k-th distance found there travels with it to all its other lists, so
+that their hypothesis tests start from a tight bound, and a shelf returns only what beats it.
+
 Rows take no part if their id or vector is null, or the vector is zero, holds a null or non-finite component, or has
 another length than most. Rows equal in id and vector count once.
 """
@@ -14,7 +17,7 @@ another length than most. Rows equal in id and vector count once.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -157,9 +160,19 @@ def search(
     else:
         dimensions = len(index.quantizer.rotation)
         asking = _usable(queries, id_column, vector_column).where(F.size("vector") == dimensions)
+        shelves = _Shelves.of(index, k, max(1, task_components // dimensions))
         scan = partial(_scan_shelf, index.quantizer, k, significance, skip_own_id)
-        shelved = _meet_on_shelves(index, asking, k, max(1, task_components // dimensions))
-        found = shelved.applyInArrow(lambda visitors, shelf: scan(visitors, shelf), _RESULT)
+        route = partial(_route, index.quantizer, index.probes, k + 1, shelves.starts, shelves.shelf_rows)
+
+        at_home = shelves.visit(asking.withColumn("to_beat", F.lit(None).cast("double")), partial(route, True), scan)
+        nearby = materialize(_ranked(at_home, k))
+        kth = nearby.where(F.col("rank") == k).selectExpr("query_id AS vec_id", "score AS to_beat")
+        further = shelves.visit(look_up(asking, kth, "vec_id", "left", ["vector"]), partial(route, False), scan)
+        found = nearby.drop("rank").unionByName(further)
+    return _ranked(found, k)
+
+
+def _ranked(found: DataFrame, k: int) -> DataFrame:
     ranked = top_per_key(found, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
     return ranked.select("query_id", "rank", "vec_id", "score")
 
@@ -223,30 +236,41 @@ def _brute_force(trial: np.ndarray, wanted: int, batches: Iterable[pa.RecordBatc
     yield pa.record_batch({"query": queries, "list_id": lists.ravel(), "score": scores.ravel()})
 
 
-def _meet_on_shelves(index: VectorIndex, queries: DataFrame, k: int, task_rows: int):
-    """Queries and candidates, grouped together by ``shelf`` and by the ``turn`` in which a block of queries visits."""
-    tasks = shuffle_partitions(queries.sparkSession)
-    # Of equal vectors only the k + 1 smallest ids can be in any answer, so a huge group of copies costs nothing more.
-    candidates = materialize(top_per_key(index.rows, ["list_id", "vector"], ["vec_id"], k + 1, "copy").drop("copy"))
-    sizes = np.zeros(len(index.quantizer.centroids), np.int64)
-    for list_id, size in candidates.groupBy("list_id").count().collect():
-        sizes[list_id] = size
-    starts = offsets_of(sizes)
-    shelf_rows = min(task_rows, max(_SMALLEST_SHELF, math.ceil(starts[-1] / tasks)))
-    start, stop = (F.get(F.from_json(F.lit(str(starts.tolist())), "array<long>"), F.col("list_id") + n) for n in (0, 1))
-    place = start + F.pmod(F.xxhash64("vec_id"), stop - start)
-    shelves = candidates.withColumn("shelf", F.floor(place / shelf_rows))
-
-    route = partial(_route, index.quantizer, index.probes, k + 1, starts, shelf_rows)
-    visits = materialize(queries.mapInArrow(route, f"{queries.schema.toDDL()}, shelf long, lists array<int>"))
-    turns = visits.groupBy("shelf").agg(F.ceil(F.count("*") / task_rows).alias("turns"))
-    visits, shelves = (look_up(side, turns, "shelf", "inner", spread_by=["vec_id"]) for side in (visits, shelves))
-    sides = (
-        visits.withColumn("turn", F.pmod(F.xxhash64("vec_id"), F.col("turns"))),
-        shelves.withColumn("turn", F.explode(F.sequence(F.lit(0), F.col("turns") - 1))),
-    )
-    left, right = (side.repartition(tasks, "shelf", "turn").groupBy("shelf", "turn") for side in sides)
-    return left.cogroup(right)
+@dataclass(frozen=True)
+class _Shelves:
+    """The ``candidates`` with their ``shelf``. The lists begin at ``starts`` when they are laid end to end."""
+
+    candidates: DataFrame
+    starts: np.ndarray
+    shelf_rows: int
+    task_rows: int
+
+    @classmethod
+    def of(cls, index: VectorIndex, k: int, task_rows: int) -> _Shelves:
+        # Of equal vectors only the k + 1 smallest ids can be in an answer, so a huge group of copies costs no more.
+        candidates = materialize(top_per_key(index.rows, ["list_id", "vector"], ["vec_id"], k + 1, "copy").drop("copy"))
+        sizes = np.zeros(len(index.quantizer.centroids), np.int64)
+        for list_id, size in candidates.groupBy("list_id").count().collect():
+            sizes[list_id] = size
+        starts, tasks = offsets_of(sizes), shuffle_partitions(candidates.sparkSession)
+        shelf_rows = min(task_rows, max(_SMALLEST_SHELF, math.ceil(starts[-1] / tasks)))
+        all_starts = F.from_json(F.lit(str(starts.tolist())), "array<long>")
+        start, stop = (F.get(all_starts, F.col("list_id") + n) for n in (0, 1))
+        place = start + F.pmod(F.xxhash64("vec_id"), stop - start)
+        return cls(candidates.withColumn("shelf", F.floor(place / shelf_rows)), starts, shelf_rows, task_rows)
+
+    def visit(self, queries: DataFrame, route: Callable, scan: Callable[[pa.Table, pa.Table], pa.Table]) -> DataFrame:
+        """``scan`` each shelf with the queries that ``route`` sends there, a bounded block of them in each ``turn``."""
+        visits = materialize(queries.mapInArrow(route, f"{queries.schema.toDDL()}, shelf long, lists array<int>"))
+        turns = visits.groupBy("shelf").agg(F.ceil(F.count("*") / self.task_rows).alias("turns"))
+        visits, shelves = (look_up(side, turns, "shelf", "inner", ["vec_id"]) for side in (visits, self.candidates))
+        sides = (
+            visits.withColumn("turn", F.pmod(F.xxhash64("vec_id", "vector"), F.col("turns"))),
+            shelves.withColumn("turn", F.explode(F.sequence(F.lit(0), F.col("turns") - 1))),
+        )
+        tasks = shuffle_partitions(queries.sparkSession)
+        left, right = (side.repartition(tasks, "shelf", "turn").groupBy("shelf", "turn") for side in sides)
+        return left.cogroup(right).applyInArrow(lambda visitors, shelf: scan(visitors, shelf), _RESULT)
 
 
 def _route(
@@ -255,16 +279,20 @@ def _route(
     least_rows: int,
     starts: np.ndarray,
     shelf_rows: int,
+    at_home: bool,
     batches: Iterable[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    """A row for each query and shelf with the ``lists`` to probe there; more lists if these hold too few rows."""
+    """A row for each query and shelf with the ``lists`` to probe there.
+
+    ``at_home`` these are the fewest nearest lists that hold ``least_rows``, and otherwise the rest of the ``probes``.
+    """
     sizes = np.diff(starts)
     first_shelf = starts[:-1] // shelf_rows
     shelves_spanned = np.where(sizes > 0, (starts[1:] - 1) // shelf_rows - first_shelf + 1, 0)
     for rows in _in_parts(batches):
         for n, order in enumerate(np.argsort(-quantizer.affinities(rows["vector"]), axis=1)):
             enough = np.searchsorted(np.cumsum(sizes[order]), least_rows) + 1
-            probed = np.sort(order[: max(probes, enough)]).astype(np.int32)
+            probed = np.sort(order[:enough] if at_home else order[enough:probes]).astype(np.int32)
             spans = shelves_spanned[probed]
             lists = np.repeat(probed, spans)
             shelves = first_shelf[lists] + np.arange(len(lists)) - np.repeat(offsets_of(spans)[:-1], spans)
@@ -281,7 +309,7 @@ def _scan_shelf(
     # A fixed order makes every run of the task abandon the same candidates.
     shelf = shelf.sort_by([("list_id", "ascending"), ("vec_id", "ascending")])
     queries, candidates = Vectors.of(quantizer.with_blocks(visitors)), Vectors.of(shelf)
-    scan = AdaptiveScan(queries, k, significance, skip_own_id)
+    scan = AdaptiveScan(queries, k, significance, skip_own_id, visitors["to_beat"].fill_null(-math.inf).to_numpy())
     wanted = visitors["lists"].combine_chunks()
     wanted_lists, wanted_by = wanted.flatten().to_numpy(), pc.list_parent_indices(wanted).to_numpy()
     list_ids = shelf["list_id"].to_numpy()

@@ -38,10 +38,25 @@ def recall_of(found, vectors, query_ids):
     return hits / len(found)
 
 
+def in_blocks(points):
+    rotated = (points @ np.linalg.qr(np.random.default_rng(1).normal(size=(128, 128))).Q).astype(np.float32)
+    return Vectors(np.arange(len(points)), points, np.hsplit(rotated, 8))
+
+
+def test_a_bound_from_elsewhere_ends_a_far_list_at_its_first_block_and_keeps_ties():
+    points = unit_rows(clustered(2000, 128, 20))
+    everything, scores = in_blocks(points), points @ points[0]
+    fifth, far = np.argsort(-scores)[5], np.flatnonzero(scores < 0.5)
+    unbounded, bounded = (AdaptiveScan(everything, 5, 2.1, True, to_beat) for to_beat in (-math.inf, scores[fifth]))
+    for scan in (unbounded, bounded):
+        scan.scan(np.arange(1), everything, np.append(far, fifth))
+    assert bounded.matches().ids.tolist() == [fifth]
+    assert bounded.blocks_compared == len(far) + 8 < unbounded.blocks_compared / 4
+
+
 def test_the_scan_abandons_most_candidates_early_and_keeps_the_nearest():
     points = unit_rows(clustered(2000, 128, 20))
-    rotated = (points @ np.linalg.qr(np.random.default_rng(1).normal(size=(128, 128))).Q).astype(np.float32)
-    everything = Vectors(np.arange(2000), points, np.hsplit(rotated, 8))
+    everything = in_blocks(points)
     scan = AdaptiveScan(everything, 5, 2.1, skip_own_id=True)
     scan.scan(np.arange(50), everything, np.arange(2000))
     assert scan.blocks_compared < 0.25 * 50 * 2000 * 8
