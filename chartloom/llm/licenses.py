@@ -2,9 +2,10 @@
 
 A licence may be a sentence, a paragraph or a whole file, so all three are compared as *passages*. A passage is
 normalised to lower-case words without punctuation or comment marks, and "licence" reads as "license". Dice is
-``2 * shared / (ours + theirs)`` over distinct bigrams, and two exact bounds spare nearly all comparisons:
+``2 * shared / (ours + theirs)`` over distinct bigrams, and three exact bounds spare nearly all comparisons:
 
-- a passage shares no more bigrams with a template than it has in common with all templates together;
+- a passage shares no more bigrams with a template than its document does, so most documents are never split up;
+- it shares no more than it has in common with all templates together;
 - it shares no more than the smaller of the two has, so only templates of a similar size can reach the threshold.
 
 The scan is one projection with the templates as constants: no join, no shuffle, and nothing leaves the JVM.
@@ -47,10 +48,13 @@ def scan_licenses(
         raise ValueError("min_dice must lie above 0 and at most at 1.")
     compiled = _compile(docs.sparkSession, templates)
     passages = F.concat(F.split("text", _SENTENCE_END), F.split("text", _LINE_WITHOUT_WORDS), F.array("text"))
+    worth_comparing = F.when(F.size("candidates") > 0, F.array_distinct(passages)).otherwise(F.array())
     return (
         docs.select(F.col(id_column).alias("doc_id"), whole_text(text_column).alias("text"))
-        .select("doc_id", F.transform(F.array_distinct(passages), _with_bigrams).alias("passages"))
-        .select("doc_id", _matches("passages", compiled, min_dice).alias("matches"))
+        .withColumn("bigrams", _bigrams(F.col("text")))
+        .select("doc_id", "text", _candidates("bigrams", compiled, min_dice).alias("candidates"))
+        .select("doc_id", "candidates", F.transform(worth_comparing, _with_bigrams).alias("passages"))
+        .select("doc_id", _matches("passages", F.col("candidates"), compiled, min_dice).alias("matches"))
         .selectExpr(
             "doc_id",
             "get(matches, 0).license AS license",
@@ -93,13 +97,31 @@ def _dice(shared: Column, ours: Column, theirs: Column) -> Column:
     return F.try_divide(2 * shared, ours + theirs)
 
 
-def _matches(passages: str, templates: list[dict], min_dice: float) -> Column:
-    """The ``license``, ``dice`` and ``passage`` of each of the passages that is like some template, best first."""
+def _in_any_template(bigrams: str, templates: list[dict]) -> str:
+    """SQL for those of the ``bigrams`` that some template has."""
     known = ", ".join(f"{bigram}L" for bigram in sorted({b for template in templates for b in template["bigrams"]}))
-    in_any_template = f"filter(p.bigrams, bigram -> {f'bigram IN ({known})' if known else 'false'})"
-    sized = F.expr(f"transform({passages}, p -> struct(p.text, size(p.bigrams) AS size, {in_any_template} AS known))")
+    return f"filter({bigrams}, bigram -> {f'bigram IN ({known})' if known else 'false'})"
+
+
+def _candidates(bigrams: str, templates: list[dict], min_dice: float) -> Column:
+    """The templates of which a document with these ``bigrams`` holds enough for some passage of it to match."""
+
+    def may_match(known: Column, template: Column) -> Column:
+        def enough(shared: Column) -> Column:
+            return _dice(shared, shared, template["size"]) >= min_dice
+
+        return enough(F.size(known)) & _once(F.size(F.array_intersect(known, template["bigrams"])), enough)
+
+    listed = F.from_json(F.lit(json.dumps(templates)), _TEMPLATES)
+    known_bigrams = F.expr(_in_any_template(bigrams, templates))
+    return _once(known_bigrams, lambda known: F.filter(listed, lambda template: may_match(known, template)))
+
+
+def _matches(passages: str, candidates: Column, templates: list[dict], min_dice: float) -> Column:
+    """The ``license``, ``dice`` and ``passage`` of each of the passages that is like some candidate, best first."""
+    known = _in_any_template("p.bigrams", templates)
+    sized = F.expr(f"transform({passages}, p -> struct(p.text, size(p.bigrams) AS size, {known} AS known))")
     promising = F.filter(sized, lambda p: _dice(F.size(p["known"]), p["size"], F.size(p["known"])) >= min_dice)
-    candidates = F.from_json(F.lit(json.dumps(templates)), _TEMPLATES)
     best = F.transform(promising, lambda passage: _best_match(passage, candidates, min_dice))
 
     def as_match(found: Column) -> Column:
