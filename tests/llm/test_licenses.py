@@ -45,7 +45,7 @@ def test_reworded_wrapped_and_commented_licences_are_found_and_lookalikes_are_no
 def test_whole_licence_files_and_headers_without_blank_lines_are_told_apart(spark):
     files = [(name, f"Copyright (c) 2020 Nobody\n\n{text}") for name, text in LICENSE_TEXTS]
     files += [(name, as_comment(text.replace("the copyright holder", "Nobody Ltd"))) for name, text in LICENSE_TEXTS]
-    files += [(name, f"\n{textwrap.indent(heading, ' ' * 20)}\n\n{prose(4, 900)}") for name, heading in LICENSE_HEADINGS]
+    files += [(name, f"\n{textwrap.indent(title, ' ' * 20)}\n\n{prose(4, 900)}") for name, title in LICENSE_HEADINGS]
     docs = frame_of(spark, enumerate(text for _, text in files))
     assert [row.licenses for row in scan_licenses(docs).orderBy("doc_id").collect()] == [[name] for name, _ in files]
 
