@@ -248,7 +248,7 @@ class _Shelves:
     @classmethod
     def of(cls, index: VectorIndex, k: int, task_rows: int) -> _Shelves:
         # Of equal vectors only the k + 1 smallest ids can be in an answer, so a huge group of copies costs no more.
-        candidates = materialize(top_per_key(index.rows, ["list_id", "vector"], ["vec_id"], k + 1, "copy").drop("copy"))
+        candidates = materialize(_first_copies(index.rows, k + 1))
         sizes = np.zeros(len(index.quantizer.centroids), np.int64)
         for list_id, size in candidates.groupBy("list_id").count().collect():
             sizes[list_id] = size
@@ -273,6 +273,15 @@ class _Shelves:
         return left.cogroup(right).applyInArrow(lambda visitors, shelf: scan(visitors, shelf), _RESULT)
 
 
+def _first_copies(rows: DataFrame, copies: int) -> DataFrame:
+    """The ``copies`` smallest ids of each vector. Hashes are counted, and only vectors that may have more are moved."""
+    hashed = rows.withColumn("digest", F.xxhash64("vector"))
+    common = hashed.groupBy("digest").count().where(F.col("count") > copies)
+    marked = look_up(hashed, common, "digest", "left", ["vec_id"])
+    first = top_per_key(marked.where("count IS NOT NULL"), ["digest", "vector"], ["vec_id"], copies, "copy")
+    return marked.where("count IS NULL").select(rows.columns).unionByName(first.select(rows.columns))
+
+
 def _route(
     quantizer: Quantizer,
     probes: int,
