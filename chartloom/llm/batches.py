@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -82,6 +83,18 @@ def text_slices(texts: pa.Array, slice_bytes: int | None = None) -> Iterator[pa.
         yield texts[start:stop]
 
 
+def text_sections(texts: pa.Array, boundary: re.Pattern[bytes], section_bytes: int) -> Iterator[pa.Array]:
+    """Several ``texts`` as they are, or a single one cut before the first ``boundary`` after every ``section_bytes``."""
+    if len(texts) > 1:
+        yield texts
+        return
+    data, start = flat_bytes(texts)[0], 0
+    while cut := boundary.search(data.data, start + section_bytes):
+        yield cut_bytes(data, np.array([start, cut.start()]))
+        start = cut.start()
+    yield cut_bytes(data, np.array([start, len(data)]))
+
+
 def map_texts(text: Column | str, work: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
     """The column that ``work`` computes from slices of whole texts, none of them null."""
     return map_slices(whole_text(text), text_slices, work, result_type)

@@ -18,7 +18,7 @@ from tokenizers import Regex
 from tokenizers.normalizers import Replace
 
 from chartloom.errors import InputError
-from chartloom.llm.batches import SLICE_BYTES, Pieces, cut_bytes, flat_bytes
+from chartloom.llm.batches import SLICE_BYTES, Pieces, cut_bytes, flat_bytes, text_sections
 
 TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
 
@@ -56,14 +56,8 @@ class ByteVocabulary:
 
         Working memory then depends on ``SECTION_BYTES`` and the longest stretch without a blank, not on the text.
         """
-        data, start = flat_bytes(texts)[0], 0
-        if len(texts) > 1 or re.search(b"[ \n]", b"".join(self.special_ids)):
-            yield texts
-            return
-        while cut := _PRE_TOKEN_START.search(data.data, start + SECTION_BYTES):
-            yield cut_bytes(data, np.array([start, cut.start()]))
-            start = cut.start()
-        yield cut_bytes(data, np.array([start, len(data)]))
+        could_cut_a_special = re.search(b"[ \n]", b"".join(self.special_ids))
+        return iter([texts]) if could_cut_a_special else text_sections(texts, _PRE_TOKEN_START, SECTION_BYTES)
 
     def pre_tokenize(self, texts: pa.Array) -> Pieces:
         """Cut out special strings, and the rest into contractions and runs of letters, digits, spaces or other signs.

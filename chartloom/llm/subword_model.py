@@ -10,6 +10,7 @@ the one before it is read as a ditto mark, which makes stuffed text visible.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import chain, pairwise
@@ -18,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from chartloom.llm.batches import Pieces, flat_bytes, offsets_of, split_words, text_slices
+from chartloom.llm.batches import SLICE_BYTES, Pieces, flat_bytes, offsets_of, split_words, text_sections, text_slices
 from chartloom.llm.byte_vocabulary import code_points
 
 # White space is never part of a word, so it can mark a word's ends and stand for the ditto mark.
@@ -28,6 +29,13 @@ _DITTO = "\t"
 # An odd multiplier with well mixed bits: 2**64 over the golden ratio.
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
+# Hashing takes some fifty bytes for each character, so characters are hashed this many at a time.
+_SIGNS_AT_ONCE = 1 << 15
+
+# A longer text is scored in sections that each begin just before a word.
+_SECTION_BYTES = SLICE_BYTES
+_BEFORE_WORD = re.compile(rb"\s\S")
+
 
 @dataclass(frozen=True)
 class SubwordSettings:
@@ -52,14 +60,27 @@ class SubwordModel:
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         """A row of class probabilities for each text."""
-        words = _words_with_dittos(texts)
-        features = _Features.of(words.distinct, self.settings)
-        logits = []
+        sums, counts, last_word = 0, 0, None
+        for section in text_sections(pc.ascii_ltrim_whitespace(texts), _BEFORE_WORD, _SECTION_BYTES):
+            words = split_words(section.cast(pa.large_string()))
+            distinct, indices, bounds = _with_dittos(words, last_word)
+            sums += np.column_stack([np.add.reduceat(of[indices], bounds[:-1]) for of in self._word_logits(distinct)])
+            counts += np.diff(bounds)
+            last_word = words.distinct[words.indices[-1]].as_py()
+        return _softmax(sums / counts[:, None])
+
+    def _word_logits(self, words: pa.Array) -> np.ndarray:
+        """For each class, the logit of each word alone."""
+        sizes = _feature_counts(words, self.settings)
+        offsets, done = offsets_of(sizes), 0
         # Means and the output layer commute, so each table row is projected first and one number is summed per class.
-        for projected in np.ascontiguousarray((self.embeddings @ self.output).T):
-            by_word = np.add.reduceat(projected[features.rows], features.offsets[:-1]) / np.diff(features.offsets)
-            logits.append(np.add.reduceat(by_word[words.indices], words.bounds[:-1]) / np.diff(words.bounds))
-        return _softmax(np.column_stack(logits))
+        projected = np.ascontiguousarray((self.embeddings @ self.output).T, np.float64)
+        sums = np.zeros((len(projected), len(words)))
+        for rows in _table_rows(words, self.settings):
+            touched, bounds = _overlap(offsets, done, done + len(rows))
+            sums[:, touched] += np.add.reduceat(projected.take(rows, axis=1), bounds[:-1], axis=1)
+            done += len(rows)
+        return np.divide(sums, sizes, out=sums)
 
 
 def fit_subword_model(texts: pa.Array, labels: np.ndarray, classes: int, settings: SubwordSettings) -> SubwordModel:
@@ -86,32 +107,46 @@ def fit_subword_model(texts: pa.Array, labels: np.ndarray, classes: int, setting
     return SubwordModel(settings, embeddings, output)
 
 
-@dataclass(frozen=True)
-class _Features:
-    """The table ``rows`` of words end to end, and each word's ``offsets`` in them."""
-
-    rows: np.ndarray
-    offsets: np.ndarray
-
-    @classmethod
-    def of(cls, words: pa.Array, settings: SubwordSettings) -> _Features:
-        marked = pc.binary_join_element_wise(_WORD_END, words.cast(pa.string()), _WORD_END, "")
-        signs = code_points(flat_bytes(marked)[0].tobytes().decode())
-        lengths = pc.utf8_length(marked).to_numpy()
-        starts = offsets_of(lengths)
-        to_word_end = (np.repeat(starts[1:], lengths) - np.arange(len(signs))).astype(np.uint64)
-
-        # Column 0 is for the whole word, at its first sign; the others are for the n-grams that start at each sign.
-        table = np.full((len(signs), settings.longest_ngram - settings.shortest_ngram + 2), -1, np.int32)
-        drop = np.uint64(64 - settings.hash_bits)
-        table[starts[:-1], 0] = np.add.reduceat(_mix(to_word_end << np.uint64(32) | signs), starts[:-1]) >> drop
-        rolling = np.ones(len(signs), np.uint64)
+def _feature_counts(words: pa.Array, settings: SubwordSettings) -> np.ndarray:
+    """How many table rows each word uses: one for itself and one for each n-gram, the marks at its ends included."""
+    lengths = pc.utf8_length(words).to_numpy().astype(np.int64) + 2
+    return 1 + sum(np.maximum(lengths - n + 1, 0) for n in range(settings.shortest_ngram, settings.longest_ngram + 1))
+
+
+def _table_rows(words: pa.Array, settings: SubwordSettings) -> Iterator[np.ndarray]:
+    """The table rows of all words end to end, a stretch of characters at a time. A stretch may end inside a word."""
+    marked = pc.binary_join_element_wise(_WORD_END, words.cast(pa.string()), _WORD_END, "")
+    text, offsets = str(flat_bytes(marked)[0].data, "utf-8"), offsets_of(pc.utf8_length(marked).to_numpy())
+    drop, carried = np.uint64(64 - settings.hash_bits), np.uint64(0)
+    for start in range(0, len(text), _SIGNS_AT_ONCE):
+        size = min(_SIGNS_AT_ONCE, len(text) - start)
+        reach = size + settings.longest_ngram - 1
+        signs = code_points(text[start : start + reach].ljust(reach))
+        touched, bounds = _overlap(offsets, start, start + size)
+        ends = offsets[1:][touched] - start
+        to_word_end = (np.repeat(ends, np.diff(bounds)) - np.arange(size)).astype(np.uint64)
+
+        # A word's own hash is a sum over its signs, so that of an unfinished word carries into the next stretch.
+        word_hashes = np.add.reduceat(_mix(to_word_end << np.uint64(32) | signs[:size]), bounds[:-1])
+        word_hashes[:1] += carried
+        finished = ends <= size
+        carried = word_hashes[~finished].sum()
+
+        # Column 0 is for the whole word, at its last sign; the others are for the n-grams that start at each sign.
+        table = np.full((size, settings.longest_ngram - settings.shortest_ngram + 2), -1, np.int32)
+        table[ends[finished] - 1, 0] = word_hashes[finished] >> drop
+        rolling = np.ones(size, np.uint64)
         for n in range(1, settings.longest_ngram + 1):
-            rolling = (rolling + np.roll(signs, 1 - n)) * _MULTIPLIER
+            rolling = (rolling + signs[n - 1 : n - 1 + size]) * _MULTIPLIER
             if n >= settings.shortest_ngram:
                 np.copyto(table[:, 1 + n - settings.shortest_ngram], rolling >> drop, "unsafe", to_word_end >= n)
-        ngrams = sum(np.maximum(lengths - n + 1, 0) for n in range(settings.shortest_ngram, settings.longest_ngram + 1))
-        return cls(table[table >= 0], offsets_of(1 + ngrams))
+        yield table[table >= 0]
+
+
+def _overlap(offsets: np.ndarray, start: int, stop: int) -> tuple[slice, np.ndarray]:
+    """Which of the runs at ``offsets`` reach into ``start:stop``, and their offsets within that stretch."""
+    first, last = np.searchsorted(offsets, [start, stop - 1], "right") - 1
+    return slice(first, last + 1), np.clip(offsets[first : last + 2], start, stop) - start
 
 
 def _mix(values: np.ndarray) -> np.ndarray:
@@ -119,19 +154,20 @@ def _mix(values: np.ndarray) -> np.ndarray:
     return (values ^ values >> np.uint64(32)) * _MULTIPLIER
 
 
-def _words_with_dittos(texts: pa.Array) -> Pieces:
-    distinct, indices, bounds = split_words(texts)
+def _with_dittos(words: Pieces, word_before: str | None = None) -> Pieces:
+    distinct, indices, bounds = words
     repeats = indices == np.roll(indices, 1)
     repeats[bounds[:-1]] = False
+    repeats[0] = distinct[indices[0]].as_py() == word_before
     with_ditto = pa.concat_arrays([distinct, pa.array([_DITTO], distinct.type)])
     return Pieces(with_ditto, np.where(repeats, len(distinct), indices), bounds)
 
 
 def _examples(texts: pa.Array, settings: SubwordSettings) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each text, the distinct table rows it uses and the share of each in its mean."""
-    words = _words_with_dittos(texts)
-    features = _Features.of(words.distinct, settings)
-    rows_of_word, sizes = pa.ListArray.from_arrays(features.offsets, features.rows), np.diff(features.offsets)
+    words = _with_dittos(split_words(texts))
+    sizes, stretches = _feature_counts(words.distinct, settings), list(_table_rows(words.distinct, settings))
+    rows_of_word = pa.ListArray.from_arrays(offsets_of(sizes), np.concatenate(stretches))
     for start, stop in pairwise(words.bounds):
         used, counts = np.unique(words.indices[start:stop], return_counts=True)
         rows, places = np.unique(rows_of_word.take(used).values.to_numpy(), return_inverse=True)

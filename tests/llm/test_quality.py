@@ -1,5 +1,6 @@
 """The quality classifier, by its accuracy on labels that it has not seen."""
 
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -7,7 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from chartloom.llm import jobs, quality
+from chartloom.llm import jobs, quality, subword_model
 from chartloom.llm.quality import drop_low_quality, quality_score, train_quality_model
 from chartloom.llm.subword_model import SubwordSettings, fit_subword_model
 from tests.llm.corpus import ODD_DOCUMENTS, frame_of, prose
@@ -39,6 +40,38 @@ def test_the_softmax_tells_three_kinds_of_unseen_text_apart():
     assert model.probabilities(texts([149])) == pytest.approx(probabilities[-3:])
 
 
+@pytest.mark.parametrize("signs", [4, 7, 64])
+def test_where_stretches_of_characters_end_changes_neither_model_nor_score(monkeypatch, signs):
+    texts = pa.array([prose(1, 40), shouting(2), "", "a", "żółć😀" * 50 + " end end", stuffed(3)])
+    labels = np.array([1, 0, 0, 1, 0, 0])
+    model = fit_subword_model(texts, labels, 2, SubwordSettings())
+    expected = model.probabilities(texts)
+    monkeypatch.setattr(subword_model, "_SIGNS_AT_ONCE", signs)
+    assert np.array_equal(fit_subword_model(texts, labels, 2, SubwordSettings()).embeddings, model.embeddings)
+    assert model.probabilities(texts) == pytest.approx(expected, rel=1e-12)
+
+
+@pytest.mark.parametrize("section_bytes", [1, 50])
+def test_a_text_scored_in_sections_scores_as_the_whole_does(monkeypatch, section_bytes):
+    texts = pa.array([prose(1, 40), stuffed(2), "", " " * 200, " " * 99 + "é é\n\n" + "\t" * 99 + "é x" + " " * 99])
+    model = fit_subword_model(texts, np.array([1, 0, 0, 0, 1]), 2, SubwordSettings(hash_bits=10))
+    expected = model.probabilities(texts)
+    monkeypatch.setattr(subword_model, "_SECTION_BYTES", section_bytes)
+    in_sections = np.vstack([model.probabilities(texts[n : n + 1]) for n in range(len(texts))])
+    assert in_sections == pytest.approx(expected, rel=1e-12)
+
+
+def test_a_huge_text_without_blanks_is_scored_in_a_small_multiple_of_its_size():
+    model = fit_subword_model(pa.array([prose(1, 40), shouting(2)]), np.array([1, 0]), 2, SubwordSettings())
+    blob = pa.array(["abcdefgh" * (1 << 20)])
+    tracemalloc.start()
+    try:
+        assert model.probabilities(blob).sum() == pytest.approx(1)
+        assert tracemalloc.get_traced_memory()[1] < 3 * blob.nbytes
+    finally:
+        tracemalloc.stop()
+
+
 def test_odd_documents_and_labels_train_score_and_filter(spark, odd_docs):
     junk = frame_of(spark, [(n, shouting(n)) for n in range(100, 110)])
     docs = odd_docs.unionByName(junk, allowMissingColumns=True)
