@@ -5,6 +5,8 @@ Texts are read once and never shuffled. Documents with one fingerprint count as
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
 from functools import partial
 from itertools import islice, repeat
 
@@ -23,8 +25,9 @@ SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
 HASH_SEED = 42
 
-# Few enough for their bits to be counted in 16-bit integers.
-_SHINGLES_AT_ONCE = 1 << 15
+# A text is split into words about this many bytes at a time: few enough to count their bits in 16-bit integers.
+_SECTION_BYTES = 1 << 16
+_WHITE_SPACE = re.compile(rb"\s")
 
 
 def simhash(text: Column | str, shingle_words: int = SHINGLE_WORDS) -> Column:
@@ -101,15 +104,29 @@ def _with_representative(
 
 
 def _fingerprints(shingle_words: int, texts: pa.Array) -> pa.Array:
-    majorities = [_majority_bits(text.lower().split(), shingle_words) for text in texts.cast(pa.binary()).to_pylist()]
+    majorities = [_majority_bits(text, shingle_words) for text in texts.cast(pa.binary()).to_pylist()]
     return pa.array(np.packbits(majorities, bitorder="little").view("<i8"))
 
 
-def _majority_bits(words: list[bytes], shingle_words: int) -> np.ndarray:
-    shingles = map(b" ".join, zip(*(islice(words, n, None) for n in range(min(shingle_words, len(words))))))
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(HASH_SEED)), "<u8")
-    votes = np.zeros(64, np.int64)
-    for start in range(0, len(hashes), _SHINGLES_AT_ONCE):
-        bits = np.unpackbits(hashes[start : start + _SHINGLES_AT_ONCE].view(np.uint8), bitorder="little")
-        votes += bits.reshape(-1, 64).sum(axis=0, dtype=np.uint16)
-    return 2 * votes > len(hashes)
+def _majority_bits(text: bytes, shingle_words: int) -> np.ndarray:
+    votes, total = np.zeros(64, np.int64), 0
+    for words in _word_sections(text, shingle_words):
+        shingles = map(b" ".join, zip(*(islice(words, n, None) for n in range(min(shingle_words, len(words))))))
+        hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(HASH_SEED)), "<u8")
+        votes += np.unpackbits(hashes.view(np.uint8), bitorder="little").reshape(-1, 64).sum(axis=0, dtype=np.uint16)
+        total += len(hashes)
+    return 2 * votes > total
+
+
+def _word_sections(text: bytes, shingle_words: int) -> Iterator[list[bytes]]:
+    """The words in lists that overlap so that each shingle lies in exactly one; a text of too few words is one list."""
+    words, start, is_short = [], 0, True
+    while start < len(text):
+        cut = _WHITE_SPACE.search(text, start + _SECTION_BYTES)
+        stop = cut.start() if cut else len(text)
+        words, start = words + text[start:stop].lower().split(), stop
+        if len(words) >= shingle_words:
+            yield words
+            words, is_short = words[len(words) - shingle_words + 1 :], False
+    if is_short:
+        yield words

@@ -6,11 +6,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from chartloom.llm import jobs, popcount_grid
+from chartloom.llm import jobs, popcount_grid, simhash
 from chartloom.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from chartloom.session import GROUP_ROWS_SETTING, session_settings
 from tests.llm import plain
-from tests.llm.corpus import ODD_DOCUMENTS, frame_of
+from tests.llm.corpus import ODD_DOCUMENTS, frame_of, prose
 from tests.support.compare import assert_same_rows, rows_of
 
 
@@ -95,3 +95,14 @@ def test_the_job_agrees_with_all_pairs_on_the_sample(spark, sample, sample_texts
     expected = [(doc_id, f"{value:016x}", first) for doc_id, value, first in expected_groups(sample_texts.items())]
     assert_same_rows(jobs.near_duplicate_documents(spark, sample), expected)
     assert len({row[2] for row in expected}) < len({row[1] for row in expected})
+
+
+@pytest.mark.parametrize("section_bytes", [1, 9, 100])
+def test_where_a_text_is_cut_into_sections_changes_no_fingerprint(monkeypatch, section_bytes):
+    texts = ["", " \t ", "One", "a  B\x0bc" + " " * 300, "a b c d" + "\n" * 300, "x" * 500 + " É\x1fy", prose(5, 400)]
+    monkeypatch.setattr(simhash, "_SECTION_BYTES", section_bytes)
+    assert simhash._fingerprints(4, pa.array(texts)).to_pylist() == [signed(plain.simhash(text)) for text in texts]
+
+
+def test_votes_do_not_overflow_in_a_long_text_of_one_letter_words():
+    assert simhash._fingerprints(4, pa.array(["a " * 200_000])).to_pylist() == [signed(plain.simhash("a a a a"))]
