@@ -15,6 +15,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from chartloom.llm.batches import bounded_ranges, offsets_of
 from chartloom.llm.task_files import require_empty
 from chartloom.session import session_settings
 from chartloom.sources.storage import materialize, write_small_file
@@ -25,6 +26,9 @@ MAX_MATRIX_CELLS = 4_000_000
 # monotonically_increasing_id() counts a partition's rows in this many low bits.
 _ROW_BITS = 33
 
+# The largest population from which numpy draws.
+_NUMPY_ROWS = 10**9 - 1
+
 
 def shuffle_into_shards(
     rows: DataFrame, folder: str, shards: int, seed: int = 0, is_file_scan: bool = False
@@ -55,20 +59,35 @@ def shuffle_into_shards(
 
 
 def draw_matrix(partition_sizes: Sequence[int], shards: int, random: np.random.Generator) -> np.ndarray:
-    """How many rows each partition sends to each shard, distributed as under a uniform permutation of all rows."""
-    whole, rest = divmod(sum(partition_sizes), shards)
-    room = [whole + (shard < rest) for shard in range(shards)]
+    """How many rows each partition sends to each shard, distributed as under a uniform permutation of all rows.
+
+    Neighbouring partitions first draw as one block and then share out what the block drew, which gives the same
+    distribution. Only the few draws of blocks are too large for numpy.
+    """
+    offsets = offsets_of(partition_sizes)
+    whole, rest = divmod(int(offsets[-1]), shards)
+    room = whole + (np.arange(shards) < rest)
     matrix = np.zeros((len(partition_sizes), shards), np.int64)
-    for partition, unsent in enumerate(partition_sizes):
-        later_room = sum(room)
-        for shard in range(shards):
-            later_room -= room[shard]
-            matrix[partition, shard] = sent = hypergeometric(room[shard], later_room, unsent, random)
-            room[shard] -= sent
-            unsent -= sent
+    for start, stop in bounded_ranges(offsets, _NUMPY_ROWS):
+        block = _deal(int(offsets[stop] - offsets[start]), room.tolist(), random)
+        room -= block
+        for partition in range(start, stop - 1):
+            matrix[partition] = random.multivariate_hypergeometric(block, partition_sizes[partition])
+            block -= matrix[partition]
+        matrix[stop - 1] = block
     return matrix
 
 
+def _deal(rows: int, room: Sequence[int], random: np.random.Generator) -> np.ndarray:
+    """How many of ``rows`` land in each shard when they take free places at random."""
+    sent, later_room = [], sum(room)
+    for places in room:
+        later_room -= places
+        sent.append(hypergeometric(places, later_room, rows, random))
+        rows -= sent[-1]
+    return np.array(sent, np.int64)
+
+
 def hypergeometric(good: int, bad: int, draws: int, random: np.random.Generator) -> int:
     """How many of ``draws`` items taken without replacement are good. Unlike numpy's, it allows over 10**9 items.
 

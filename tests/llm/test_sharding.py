@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from chartloom.errors import StorageError
-from chartloom.llm import jobs
+from chartloom.llm import jobs, sharding
 from chartloom.llm.sharding import draw_matrix, hypergeometric, shuffle_into_shards
 from tests.support.compare import assert_same_rows, rows_of
 
@@ -42,6 +42,23 @@ def test_the_matrix_has_exact_margins():
     assert matrix.sum(axis=0).tolist() == [130] * 6 + [129] * 2
 
 
+@pytest.mark.parametrize("block_rows", [1, 5, 100])
+def test_the_whole_matrix_follows_its_law_however_partitions_form_blocks(monkeypatch, block_rows):
+    monkeypatch.setattr(sharding, "_NUMPY_ROWS", block_rows)
+    sizes, rng = [2, 3, 1, 4], np.random.default_rng(0)
+    seen = Counter(tuple(draw_matrix(sizes, 2, rng)[:, 0].tolist()) for _ in range(4000))
+    for to_first_shard, times in seen.items():
+        ways = math.prod(map(math.comb, sizes, to_first_shard))
+        assert sum(to_first_shard) == 5 and times / 4000 == pytest.approx(ways / math.comb(10, 5), abs=0.02)
+
+
+def test_a_matrix_for_tens_of_billions_of_rows_has_exact_margins():
+    sizes = [3 * 10**9, *[400_000] * 50_000, 0, 10**9]
+    matrix = draw_matrix(sizes, 8, np.random.default_rng(1))
+    assert matrix.min() >= 0 and matrix.sum(axis=1).tolist() == sizes
+    assert matrix.sum(axis=0).tolist() == [3 * 10**9] * 8
+
+
 def test_rows_travel_as_the_matrix_says_and_end_up_well_mixed(spark, tmp_path):
     spark.range(0, 6001, 1, 7).withColumn("source", F.spark_partition_id()).write.parquet(f"{tmp_path}/in")
     rows = spark.read.parquet(f"{tmp_path}/in")
