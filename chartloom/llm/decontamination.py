@@ -24,7 +24,9 @@ WINDOW_WORDS = 10
 # A larger set of windows is broadcast in several parts of about this size, with a scan of the documents for each.
 BROADCAST_BYTES = 128 << 20
 
-_SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+_SEPARATORS = "".join(sign for sign in map(chr, range(128)) if not sign.isalnum())
+# Java looks single characters of a class up in a table, but tries ranges one after another.
+_SEPARATOR_CLASS = "".join(f"\\x{ord(sign):02X}" for sign in _SEPARATORS)
 _ROW_OVERHEAD_BYTES = 64
 
 
@@ -86,7 +88,7 @@ def cut_contaminated_spans(
     text = F.col("row")[text_column]
     # With a word put in front, piece 0 holds what precedes the text's first word and piece n + 1 holds word n.
     pieces = F.regexp_extract_all(
-        F.concat(F.lit("0 "), whole_text(text)), F.lit(f"[^{_SEPARATORS}]+[{_SEPARATORS}]*"), 0
+        F.concat(F.lit("0 "), whole_text(text)), F.lit(f"[^{_SEPARATOR_CLASS}]+[{_SEPARATOR_CLASS}]*"), 0
     )
     is_hit = F.col("spans").isNotNull()
     hit_pieces = F.flatten(F.transform("spans", lambda span: F.sequence(span["start"] + 1, span["stop"])))
@@ -97,8 +99,10 @@ def cut_contaminated_spans(
 
 
 def _words(text: Column | str) -> Column:
-    folded = F.translate(whole_text(text), string.ascii_uppercase, string.ascii_lowercase)
-    return F.regexp_extract_all(folded, F.lit(f"[^{_SEPARATORS}]+"), 0)
+    """One pass folds the case and turns separators into blanks, so that no regular expression has to run."""
+    blanks = " " * len(_SEPARATORS)
+    folded = F.translate(whole_text(text), string.ascii_uppercase + _SEPARATORS, string.ascii_lowercase + blanks)
+    return F.array_remove(F.split(folded, " "), "")
 
 
 def _window_hash(lengths: Sequence[int]) -> Column:

@@ -47,6 +47,12 @@ def test_odd_documents_match_a_plain_search_in_one_broadcast_or_several(odd_docs
     assert_as_plain(find_contamination(odd_docs, benchmark, broadcast_bytes=broadcast_bytes), ODD_DOCUMENTS)
 
 
+def test_exactly_the_ascii_signs_that_are_no_letter_or_digit_part_words(spark, benchmark):
+    signs = [*range(0x100), 0x2003, 0x212A, 0x1F600]
+    docs = [(sign, "{0}Two{0}{0}words{0}".format(chr(sign))) for sign in signs]
+    assert_as_plain(find_contamination(frame_of(spark, docs), benchmark), docs)
+
+
 def test_a_hash_that_collides_is_no_hit(spark, benchmark, monkeypatch):
     monkeypatch.setattr(decontamination, "_window_hash", lambda lengths: F.col("length").cast("long"))
     docs = [row for row in ODD_DOCUMENTS if row[0] != 9]
