@@ -84,7 +84,7 @@ def text_slices(texts: pa.Array, slice_bytes: int | None = None) -> Iterator[pa.
 
 
 def text_sections(texts: pa.Array, boundary: re.Pattern[bytes], section_bytes: int) -> Iterator[pa.Array]:
-    """Several ``texts`` as they are, or a single one cut before the first ``boundary`` after every ``section_bytes``."""
+    """Several ``texts`` as they are, or a single one cut at the first ``boundary`` after every ``section_bytes``."""
     if len(texts) > 1:
         yield texts
         return
