@@ -2,8 +2,10 @@
 
 Texts are compared as words: runs of digits, ASCII letters and non-ASCII characters, with A-Z in lower case. A *window*
 is ``window_words`` consecutive words of a benchmark item, or the whole of a shorter item; an item without words has
-none. Every position of every document is hashed and probed in one generated loop, and a hit counts only once its words
-have been compared. Only hits are grouped, one short row per document is stored, and nothing leaves the JVM.
+none. Every position of every document is probed in one generated loop: first by the hash of its few leading words,
+which tells the lengths of the windows that may start there, then by the hash of each such window. A hit counts only
+once its words have been compared. Only hits are grouped, one short row per document is stored, and nothing leaves the
+JVM.
 """
 
 from __future__ import annotations
@@ -28,6 +30,7 @@ _SEPARATORS = "".join(sign for sign in map(chr, range(128)) if not sign.isalnum(
 # Java looks single characters of a class up in a table, but tries ranges one after another.
 _SEPARATOR_CLASS = "".join(f"\\x{ord(sign):02X}" for sign in _SEPARATORS)
 _ROW_OVERHEAD_BYTES = 64
+_LEAD_WORDS = 3
 
 
 def find_contamination(
@@ -105,10 +108,15 @@ def _words(text: Column | str) -> Column:
     return F.array_remove(F.split(folded, " "), "")
 
 
+def _words_hash(count: int) -> Column:
+    """The hash of ``count`` of the ``words`` from ``start`` on. It reads them in place and builds no string."""
+    words = ", ".join(f"get(words, start + {n})" for n in range(count))
+    return F.expr(f"xxhash64({words})")
+
+
 def _window_hash(lengths: Sequence[int]) -> Column:
-    """The hash of the ``length`` words from ``start`` on. It reads the words in place and builds no string."""
-    words = [F.get("words", F.col("start") + n) for n in range(max(lengths))]
-    return F.coalesce(*(F.when(F.col("length") == length, F.xxhash64(*words[:length])) for length in lengths))
+    """The hash of the ``length`` words from ``start`` on, where ``length`` is one of ``lengths``."""
+    return F.coalesce(*(F.when(F.col("length") == length, _words_hash(length)) for length in lengths))
 
 
 def _window_text() -> Column:
@@ -130,14 +138,25 @@ def _benchmark_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
     )
 
 
+def _leads(windows: DataFrame, lead_words: int) -> DataFrame:
+    """Each hash of a window's first words, with the ``lengths`` of all that begin so: at most one row per window."""
+    in_words = windows.withColumns({"words": F.split("window", " "), "start": F.lit(0)})
+    return in_words.groupBy(_words_hash(lead_words).alias("lead")).agg(F.collect_set("window_length").alias("lengths"))
+
+
 def _probe(texts: DataFrame, windows: DataFrame, lengths: Sequence[int], clean_too: bool) -> DataFrame:
     """A row for each verified hit and, if ``clean_too``, one that ``opens`` each document."""
-    last_start = F.greatest(F.size("words") - min(lengths), F.lit(0))
-    positions = texts.withColumn("start", F.explode(F.sequence(F.lit(0), last_start)))
-    probes = positions.withColumn("length", F.explode(F.lit(list(lengths))))
+    last_start, lead_words = F.greatest(F.size("words") - min(lengths), F.lit(0)), min(_LEAD_WORDS, *lengths)
+    at_opening = (F.col("start") == 0) & F.lit(clean_too)
+    probes = (
+        texts.withColumn("start", F.explode(F.sequence(F.lit(0), last_start)))
+        .join(F.broadcast(_leads(windows, lead_words)), _words_hash(lead_words) == F.col("lead"), "left")
+        .where(at_opening | F.col("lead").isNotNull())
+        .select("key", "words", "start", F.posexplode_outer("lengths").alias("turn", "length"))
+    )
     # As a test of both sides at once, the comparison stays out of the join key and runs only where hashes agree.
     verified = F.equal_null(F.nullif(F.col("window"), _window_text()), F.lit(None))
-    opens = (F.col("start") == 0) & (F.col("length") == min(lengths)) & F.lit(clean_too)
+    opens = at_opening & (F.coalesce("turn", F.lit(0)) == 0)
     is_hit = F.col("window").isNotNull()
     return (
         probes.join(F.broadcast(windows), (_window_hash(lengths) == F.col("window_hash")) & verified, "left")

@@ -53,6 +53,15 @@ def test_exactly_the_ascii_signs_that_are_no_letter_or_digit_part_words(spark, b
     assert_as_plain(find_contamination(frame_of(spark, docs), benchmark), docs)
 
 
+def test_items_of_every_length_that_begin_alike_are_told_apart(spark):
+    words = [f"w{n}" for n in range(12)]
+    items = [(length, " ".join(words[:length])) for length in range(4, 13)]
+    docs = [(2 * n + pad, " ".join(["x"] * pad + words[:n])) for n in range(13) for pad in (0, 1)]
+    found = find_contamination(frame_of(spark, docs), frame_of(spark, items, item_id=pa.int64(), text=pa.string()))
+    expected = [(n, count, len(hit), listed) for n, count, hit, listed in plain.contamination(docs, items)]
+    assert_same_rows(found.drop("spans"), expected)
+
+
 def test_a_hash_that_collides_is_no_hit(spark, benchmark, monkeypatch):
     monkeypatch.setattr(decontamination, "_window_hash", lambda lengths: F.col("length").cast("long"))
     docs = [row for row in ODD_DOCUMENTS if row[0] != 9]
@@ -94,7 +103,8 @@ def test_windows_are_probed_in_one_generated_loop_without_python(odd_docs, bench
     monkeypatch.setattr(decontamination, "materialize", stored)
     assert not re.search("Python|Arrow|SortMergeJoin", executed_plan(find_contamination(odd_docs, benchmark)))
     plan = executed_plan(*stored.call_args.args)
-    (stage,) = re.findall(r"\*\((\d+)\) BroadcastHashJoin", plan)
+    stage, lead_stage = re.findall(r"\*\((\d+)\) BroadcastHashJoin", plan)
+    assert stage == lead_stage
     assert plan.count(f"*({stage}) Generate") == 2 and not re.search("Python|Arrow|SortMergeJoin", plan)
 
 
