@@ -9,7 +9,6 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -78,8 +77,15 @@ def search(df: DataFrame, column: str, pattern: str) -> DataFrame:
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """Stack frames by column name; a column that one of them lacks is null there."""
-    return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
+    """Stack frames by column name; a column that one of them lacks is null there.
+
+    Each union pads both its sides anew, so frames are joined by halves: the plan stays shallow however many they are.
+    """
+    frames = list(frames)
+    if len(frames) <= 1:
+        return frames[0]
+    half = len(frames) // 2
+    return union_all(frames[:half]).unionByName(union_all(frames[half:]), allowMissingColumns=True)
 
 
 def compute_once(df: DataFrame, name: str, value: Column) -> DataFrame:

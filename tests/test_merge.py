@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 
 from chartloom.errors import InputError
 from chartloom.operators import audit, patient_queries
+from chartloom.operators.columns import union_all
 from chartloom.operators.merge import merge_records, resource_manifest
 from chartloom.operators.sql_script import sql_script
 from tests.support.compare import assert_same_rows, rows_of
@@ -115,3 +116,11 @@ def test_a_hostile_id_and_a_mixed_column_survive_the_script(spark, tiny_groups):
         (kept,), (table,) = database.execute("SELECT name FROM sqlite_master").fetchall()
         stored = database.execute(f"""SELECT patient_id, a_value FROM "{table.replace('"', '""')}" """).fetchall()
     assert kept == "kept" and stored == [(hostile.replace("\n", " "), value) for value in values]
+
+
+def test_many_frames_are_stacked_in_column_order_by_a_shallow_plan(spark):
+    stacked = union_all(spark.range(n, n + 1, 1, 1).selectExpr("id", f"id AS own_{n}") for n in range(40))
+    assert stacked.columns == ["id", *(f"own_{n}" for n in range(40))]
+    assert sorted(stacked.collect()) == [(n, *(n if own == n else None for own in range(40))) for n in range(40)]
+    plan = stacked._jdf.queryExecution().analyzed().treeString()
+    assert max(line.find("Range") for line in plan.splitlines()) < 60
