@@ -22,7 +22,7 @@ from chartloom.errors import InputError
 from chartloom.functions.times import UNKNOWN_TIME_SQL, instant_sql, midnight, utc_date, utc_year
 from chartloom.operators.columns import union_all
 from chartloom.operators.ordered import first_per_key
-from chartloom.operators.skew import lookup_join
+from chartloom.operators.skew import likely_matches, lookup_join
 from chartloom.plans.clinical.wordings import plain_text, with_intent
 from chartloom.plans.inputs import stack_tables
 from chartloom.schema import LINE_NO, PATIENT_ID, RESOURCE, Resource
@@ -36,6 +36,8 @@ PROMPTS_TABLE = "doctor_prompts.parquet"
 PROMPTS_SCHEMA = "prompt_id bigint, asked_at timestamp, question string"
 
 _ENTRY = [RESOURCE, "item", "reason"]
+_PHRASE = [RESOURCE, "field", "phrase"]
+_TEXT = [RESOURCE, "field", "text"]
 
 
 def answer_doctor_prompt(
@@ -70,18 +72,29 @@ def answer_questions(spark: SparkSession, data_dir: str, prompts: DataFrame) ->
     rows = stack_tables(tables, _citable_columns)
 
     subjects, entries = run_together(
-        spark, [lambda: materialize(_subjects(wanted, patients)), lambda: materialize(_entries_meant(wanted, rows))]
+        spark, [lambda: materialize(_subjects(wanted, patients)), lambda: materialize(rows.select(*_ENTRY).distinct())]
     )
-    found = materialize(_find(rows, subjects, entries).join(patients, PATIENT_ID))
-    negated = entries.where("intent.negated").select("question", "intent").distinct()
+    known, meant = _entries_meant(wanted, entries)
+    found = materialize(_find(rows, subjects, meant).join(_shuffled(patients), PATIENT_ID))
+    negated = known.where("intent.negated").distinct()
     answers = materialize(union_all([_citations(found.where("NOT negated")), _absences(negated, found, patients)]))
-    everything = union_all([answers, _without_answer(questions, answers, subjects, entries)])
-    asked_as = lookup_join(everything, prompts.select("question", "prompt_id"), ["question"], spread_by=[PATIENT_ID])
+    everything = union_all([answers, _without_answer(questions, answers, subjects, known)])
+    prompt_ids = _shuffled(prompts.select("question", "prompt_id"))
+    asked_as = lookup_join(everything, prompt_ids, ["question"], spread_by=[PATIENT_ID])
     return asked_as.select(
         "prompt_id", "status", PATIENT_ID, "rank", *_ENTRY, "times", "cited_time", "cited_line_no", "answer"
     )
 
 
+def _shuffled(table: DataFrame) -> DataFrame:
+    """Keep both sides of the join with ``table`` from being broadcast.
+
+    Questions and their matches repeat so much that they are far larger in memory than on disk, and Spark's estimate
+    does not see the rows that an ``explode`` adds.
+    """
+    return table.hint("merge")
+
+
 def _citable_columns(resource: Resource) -> list[str]:
     columns = {field.name for field in resource.fields}
     item = {
@@ -108,7 +121,7 @@ def _subjects(wanted: DataFrame, patients: DataFrame) -> DataFrame:
     namings = F.array(plain_text(F.concat(F.lit("patient "), PATIENT_ID)), plain_text("name"))
     named = patients.select(PATIENT_ID, F.explode(F.array_distinct(namings)).alias("who")).dropna()
     asking = wanted.withColumn("who", F.col("intent.who"))
-    return lookup_join(named, asking, ["who"], spread_by=[PATIENT_ID]).drop("who")
+    return lookup_join(named, _shuffled(asking), ["who"], spread_by=[PATIENT_ID]).drop("who")
 
 
 def _is_meant(item: Column, reason: Column) -> Column:
@@ -116,27 +129,42 @@ def _is_meant(item: Column, reason: Column) -> Column:
     return topic_fits & (F.col("intent.reason").isNull() | reason.contains(F.col("intent.reason")))
 
 
-def _entries_meant(wanted: DataFrame, rows: DataFrame) -> DataFrame:
-    """Each question that has a topic or reason, with the distinct descriptions and reasons in the data that fit it."""
-    searching = wanted.where("intent.topic IS NOT NULL OR intent.reason IS NOT NULL")
-    entries = rows.select(*_ENTRY).distinct().withColumns({f"plain_{c}": plain_text(c) for c in ("item", "reason")})
-    pairs = _meet_in_blocks(entries, searching, _ENTRY, [RESOURCE])
-    meant = pairs.where(_is_meant(F.col("plain_item"), F.col("plain_reason")))
-    return meant.select("question", "intent", F.struct(*_ENTRY).alias("entry"))
+def _entries_meant(wanted: DataFrame, entries: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The questions whose topic or reason fits some entry, and those about everyone with each ``entry`` that fits.
+
+    A wording has a topic or a reason, never both. Each distinct phrase is therefore held against each distinct text
+    once, however many questions and entries share them.
+    """
+    phrase = ["nvl2(intent.topic, 'item', 'reason') AS field", "coalesce(intent.topic, intent.reason) AS phrase"]
+    searching = wanted.selectExpr("*", *phrase).dropna(subset="phrase")
+    text = F.expr("stack(2, 'item', item, 'reason', reason) AS (field, text)")
+    texts = entries.select(F.struct(*_ENTRY).alias("entry"), RESOURCE, text).dropna(subset="text")
+    vocabulary = texts.select(*_TEXT).distinct().withColumn("plain", plain_text("text"))
+    pairs = _meet_in_blocks(vocabulary, searching.select(*_PHRASE).distinct(), ["text"], [RESOURCE, "field"])
+    fits = materialize(pairs.where("contains(plain, phrase)").select(*_PHRASE, "text"))
+
+    known = searching.join(_shuffled(fits.select(*_PHRASE).distinct()), _PHRASE, "left_semi")
+    meant = searching.where("intent.who IS NULL").join(_shuffled(fits), _PHRASE).join(_shuffled(texts), _TEXT)
+    return materialize(known.select("question", "intent")), materialize(meant.select("question", "intent", "entry"))
 
 
 def _meet_in_blocks(rows: DataFrame, questions: DataFrame, spread_by: list[str], on: list[str]) -> DataFrame:
     """Hold every question against every row that agrees ``on`` some columns, a block of rows per task."""
     blocks = shuffle_partitions(rows.sparkSession)
     in_every_block = questions.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    return rows.withColumn("block", F.pmod(F.hash(*spread_by), F.lit(blocks))).join(in_every_block, ["block", *on])
+    in_one_block = rows.withColumn("block", F.pmod(F.hash(*spread_by), F.lit(blocks)))
+    return in_one_block.join(_shuffled(in_every_block), ["block", *on])
+
+
+def _asked_about(rows: DataFrame, questions: DataFrame, keys: list[str]) -> DataFrame:
+    """Join ``rows`` to the questions that share their ``keys``, leaving most other rows out of the shuffle."""
+    return lookup_join(likely_matches(rows, questions, keys), _shuffled(questions), keys)
 
 
 def _find(rows: DataFrame, subjects: DataFrame, entries: DataFrame) -> DataFrame:
     """Per question, patient and entry, how many ``times`` it fits the question, and its latest row as ``cited``."""
-    of_patients = lookup_join(rows, subjects, [PATIENT_ID, RESOURCE])
-    with_entry = rows.withColumn("entry", F.struct(*_ENTRY))
-    of_everyone = lookup_join(with_entry, entries.where("intent.who IS NULL"), ["entry"])
+    of_patients = _asked_about(rows, subjects, [PATIENT_ID, RESOURCE])
+    of_everyone = _asked_about(rows.withColumn("entry", F.struct(*_ENTRY)), entries, ["entry"])
     in_force = "coalesce(event_time <= intent.in_force_at, true) AND coalesce(stop_time > intent.in_force_at, true)"
     return (
         of_patients.where(_is_meant(plain_text("item"), plain_text("reason")))
@@ -173,7 +201,7 @@ def _absences(negated: DataFrame, found: DataFrame, patients: DataFrame) -> Data
     everyone = _meet_in_blocks(patients, negated, [PATIENT_ID], [])
     sentence = """concat_ws(' ', 'no', nvl2(intent.in_force_at, 'current', NULL), array_join(intent.resources, ' or '),
         'on record mention', intent.topic, 'in ' || intent.year) || '.'"""
-    return everyone.join(found, ["question", PATIENT_ID], "left_anti").select(
+    return everyone.join(_shuffled(found), ["question", PATIENT_ID], "left_anti").select(
         "question",
         F.lit("answered").alias("status"),
         PATIENT_ID,
@@ -187,11 +215,12 @@ def _about_patient(sentence: str) -> Column:
     return F.expr(f"concat_ws(' ', name, '(' || {PATIENT_ID} || '):', {sentence}) AS answer")
 
 
-def _without_answer(questions: DataFrame, answers: DataFrame, subjects: DataFrame, entries: DataFrame) -> DataFrame:
+def _without_answer(questions: DataFrame, answers: DataFrame, subjects: DataFrame, known: DataFrame) -> DataFrame:
     """One row for each remaining question that says why it has no answer."""
-    remaining = questions.join(answers.select("question").distinct(), "question", "left_anti")
-    for flag, fitting in {"fits_patient": subjects, "fits_entry": entries}.items():
-        remaining = remaining.join(fitting.selectExpr("question", f"true AS {flag}").distinct(), "question", "left")
+    remaining = questions.join(_shuffled(answers.select("question").distinct()), "question", "left_anti")
+    for flag, fitting in {"fits_patient": subjects, "fits_entry": known}.items():
+        flagged = fitting.selectExpr("question", f"true AS {flag}").distinct()
+        remaining = remaining.join(_shuffled(flagged), "question", "left")
     why = """CASE WHEN intent IS NULL THEN array('not_understood', 'This question was not understood.')
         WHEN intent.who IS NOT NULL AND fits_patient IS NULL
             THEN array('unknown_patient', 'No listed patient fits "' || intent.who || '".')
