@@ -11,14 +11,19 @@ from pyspark.sql import functions as F
 from chartloom.errors import InputError
 from chartloom.functions.times import instant_sql, midnight
 from chartloom.operators.merge import cohort, merge_records, resource_manifest
+from chartloom.operators.skew import hash_to_tasks, likely_matches
 from chartloom.plans.records.merging import LINE_NUMBER_COLUMNS, prefixed_resources
 from chartloom.schema import PATIENT_ID, POS, RESOURCES
-from chartloom.sources.storage import output_folder
+from chartloom.session import tasks_for
+from chartloom.sources.storage import materialize, output_folder
 from chartloom.sources.tables import read_export
 from chartloom.sources.versioned import KeyedTable
 
 MANIFEST_SCHEMA = f"{PATIENT_ID} string, resource_rows map<string, bigint>"
 
+# A merged row, with a place for every column, takes about as much memory as this many source rows.
+_MERGED_ROW_WEIGHT = 5
+
 
 class RecordStore:
     """Merged records that grow by numbered loads, with a manifest of each patient's rows per resource.
@@ -53,9 +58,15 @@ class RecordStore:
         loads = {"first_load": F.lit(load_no), "last_load": F.lit(load_no)}
         if self.records.latest_version() is None:
             return merge_records(resources, listed).withColumns(loads)
-        new = merge_records(resources, listed, after=self.manifest.read()).withColumns(loads)
+        keys, manifest = [PATIENT_ID, POS], self.manifest.read()
+        heights = manifest.selectExpr(PATIENT_ID, "array_max(map_values(resource_rows)) AS _height")
+        merged = materialize(merge_records(resources, listed.join(heights, PATIENT_ID, "left"), after=manifest))
+        # Most stored rows take no new cell, and are left out before the shuffle.
+        old = likely_matches(self.records.read(), merged.where(f"{POS} < _height"), keys)
+        tasks = tasks_for(merged.sparkSession, _MERGED_ROW_WEIGHT * merged.count())
+        new, old = (hash_to_tasks(df, keys, tasks) for df in (merged.drop("_height").withColumns(loads), old))
         # Sparse rows are far larger in memory than on disk, so their file size must not invite a broadcast.
-        both = new.alias("new").join(self.records.read().hint("merge").alias("old"), [PATIENT_ID, POS], "left")
+        both = new.alias("new").join(old.hint("merge").alias("old"), keys, "left")
         cells = (f"coalesce(old.{c}, new.{c}) AS {c}" for c in new.columns if c not in (PATIENT_ID, POS, "last_load"))
         return both.selectExpr(PATIENT_ID, POS, *cells, "new.last_load")
 
