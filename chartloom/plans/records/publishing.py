@@ -7,6 +7,7 @@ written for one patient's exported table needs only a filter or grouping on ``pa
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +21,14 @@ from chartloom.plans.inputs import rows_per_resource
 from chartloom.plans.records.merging import csv_named_resources
 from chartloom.schema import PATIENT_ID
 from chartloom.sources.buckets import BucketedFolder, buckets_for
-from chartloom.sources.catalog import publish, register, run_sql, sql_on_patient_tables, stored_answer
+from chartloom.sources.catalog import (
+    in_published_order,
+    publish,
+    register,
+    run_sql,
+    sql_on_patient_tables,
+    stored_answer,
+)
 from chartloom.sources.reports import write_report
 from chartloom.sources.storage import output_folder
 from chartloom.sources.tables import read_export, read_tables
@@ -65,7 +73,8 @@ def publish_records(spark: SparkSession, data_dir: str, output_dir: str, table:
     """Merge all resources into catalog table ``table``, replacing it. Returns and reports the patient count."""
     tables = read_export(spark, data_dir)
     buckets = buckets_for(tables.values())
-    merged = merge_records(csv_named_resources(tables), partitions=buckets)
+    arrange = partial(in_published_order, buckets=buckets)
+    merged = merge_records(csv_named_resources(tables), partitions=buckets, arrange=arrange)
     patients = publish(merged, table, f"{output_dir}/records", buckets)
     write_report(spark, f"{output_dir}/report.json", {"table": table, "patients": patients})
     return patients

@@ -20,19 +20,25 @@ from chartloom.sources.storage import materialize, write_table
 _PATIENT_TABLE_PREFIX = "patient_"
 
 
+def in_published_order(merged: DataFrame, buckets: int) -> DataFrame:
+    """Add each merged row's ``patient_bucket``, and sort every task's rows as :func:`publish` stores them."""
+    return merged.select("*", bucket_of(PATIENT_ID, buckets)).sortWithinPartitions(BUCKET, PATIENT_ID, POS)
+
+
 def publish(merged: DataFrame, table: str, path: str, buckets: int) -> int:
     """Store ``merged`` at ``path`` as catalog table ``table``, replacing it. Returns the number of patients.
 
     The table is partitioned by ``patient_bucket``. Unlike Spark's own bucketing, that lets a catch-all patient span
     many files, which later queries read side by side. Beside it lies a sorted directory of the patients' table names.
+    Rows that have been through :func:`in_published_order` are not sorted again.
     """
     spark, records = merged.sparkSession, sanitize_columns(merged)
-    placed = records.select("*", bucket_of(PATIENT_ID, buckets)).sortWithinPartitions(BUCKET, PATIENT_ID, POS)
+    placed = records if BUCKET in records.columns else in_published_order(records, buckets)
     writer = placed.write.mode("overwrite").format("parquet").options(path=path, partitionOverwriteMode="static")
     writer.saveAsTable(table, partitionBy=BUCKET)
     names = spark.table(table).where(f"{POS} = 0").select(F.lower(table_name(PATIENT_ID)).alias("name"), PATIENT_ID)
     directory = write_table(names.orderBy("name"), _directory_path(path))
-    BucketedFolder(spark, path, buckets, records.schema).mark_complete()
+    BucketedFolder(spark, path, buckets, records.drop(BUCKET).schema).mark_complete()
     return directory.count()
 
 
